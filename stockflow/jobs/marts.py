@@ -1,0 +1,28 @@
+"""Publish the marts as named views of the session."""
+
+from pyspark.sql import DataFrame
+
+from stockflow.operators.marts import low_stock, rejections_by_reason
+
+LOW_STOCK_VIEW = "low_stock_alerts"
+QUARANTINE_VIEW = "quarantine_summary"
+
+
+def publish_low_stock(levels: DataFrame) -> DataFrame:
+    """Publish the view `low_stock_alerts` over the stock table, and return it."""
+    return _publish(LOW_STOCK_VIEW, low_stock(levels))
+
+
+def publish_quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Publish the view `quarantine_summary` over the quarantine table, and return it."""
+    return _publish(QUARANTINE_VIEW, rejections_by_reason(quarantine))
+
+
+def publish_marts(levels: DataFrame, quarantine: DataFrame) -> dict[str, DataFrame]:
+    """Publish both views, and return them by name."""
+    return {LOW_STOCK_VIEW: publish_low_stock(levels), QUARANTINE_VIEW: publish_quarantine_summary(quarantine)}
+
+
+def _publish(name: str, rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
