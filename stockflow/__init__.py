@@ -1,3 +1 @@
 """Stock movements and price changes on Spark, from the event topic to stock, prices and checks."""
-
-__version__ = "0.1.0"

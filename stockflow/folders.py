@@ -23,6 +23,11 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def staging(parent: str) -> str:
+    """A new path under `parent` for a write in progress. Spark's readers skip it."""
+    return f"{parent}/_staging/{uuid.uuid4().hex}"
+
+
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Give a completely written folder its final name, so that readers see all of it or nothing."""
     system, location = _locate(spark, path)

@@ -1,6 +1,6 @@
 """Event time and lateness. Days and weeks are UTC, whatever the time zone of the session."""
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ def parse_instant(text: Column) -> Column:
     """
     text = F.trim(text)
     with_seconds = F.regexp_replace(text, rf"\A({_TO_MINUTE})(?!:)", "$1:00")
+    # Nearly every sender writes a fraction and this offset, which can be told without a pattern.
+    is_usual = text.endswith("+00:00") & (F.substring(text, 20, 1) == ".")
     complete = (
-        F.when(text.rlike(rf"\A{_TO_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
+        F.when(is_usual | text.rlike(rf"\A{_TO_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
         .when(text.rlike(rf"\A{_TO_MINUTE}(?:{_SECONDS})?\z"), F.concat(with_seconds, F.lit("Z")))
         .when(text.rlike(rf"\A{_TO_MINUTE}{_OFFSET}\z"), with_seconds)
     )
@@ -49,6 +51,12 @@ def arrival_date() -> Column:
     return utc_date("kafka_timestamp").alias("arrival_date")
 
 
+def arrived_on(day: date) -> Column:
+    """Whether a message reached the topic on a UTC date, as a range that a scan can skip files by."""
+    start = datetime.combine(day, time.min, timezone.utc)
+    return (F.col("kafka_timestamp") >= start) & (F.col("kafka_timestamp") < start + timedelta(days=1))
+
+
 def microseconds(span: timedelta) -> int:
     """A span of time in the unit of `unix_micros`."""
     return span // timedelta(microseconds=1)

@@ -37,7 +37,7 @@ def scalar_text(value: Column, body: Column, path: str) -> Column:
     """
     doubtful = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
     sent = F.try_variant_get(F.try_parse_json(body), f"$.{path}", "variant")
-    return F.when(doubtful, F.when(json_type(sent) == "string", value)).otherwise(value)
+    return F.when(doubtful, F.when(~json_type(sent).isin("boolean", "object", "array"), value)).otherwise(value)
 
 
 def field_types(body: Column) -> Column:

@@ -5,11 +5,13 @@
                              -> dim_product
 """
 
-import time
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from itertools import chain
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,29 +24,11 @@ from stockflow.sources.tables import Table
 from stockflow.sources.topics import Topic
 from stockflow.streaming.bronze import start_ingest
 from stockflow.streaming.prices import start_price_history
-from stockflow.streaming.runner import StreamOptions, finish
+from stockflow.streaming.runner import RunningStreams, StreamOptions, finish, running
 from stockflow.streaming.silver import start_exact_clean, start_quarantine
 from stockflow.streaming.stock import start_stock_levels
 
 
-@dataclass(frozen=True)
-class LiveStreams:
-    """The running streams of all layers, each after the one that feeds it."""
-
-    queries: list[StreamingQuery]
-
-    def settle(self) -> None:
-        """Wait until the messages that are on the topic now have reached every layer."""
-        for query in self.queries:
-            query.processAllAvailable()
-
-    def wait(self, poll: timedelta = timedelta(seconds=1)) -> None:
-        """Block until one of the streams ends, and raise its error if it failed."""
-        while all(query.isActive for query in self.queries):
-            time.sleep(poll.total_seconds())
-        finish(*(query for query in self.queries if not query.isActive))
-
-
 class Layers:
     """The five tables under `root`. Every stream saves its own progress there, too."""
 
@@ -56,6 +40,7 @@ class Layers:
         self.clean = Table(spark, self.path("clean"), schemas.CLEAN)
         self.stock_levels = stock_table(spark, self.path("stock_levels"))
         self.dim_product = dimension_table(spark, self.path("dim_product"))
+        self._publishing = Lock()
 
     def path(self, name: str) -> str:
         """Where a table of this name belongs."""
@@ -77,33 +62,31 @@ class Layers:
         Without a `topic`, the raw table is taken as it is. `starting_versions` load a dimension
         that does not exist yet. Each layer resumes from its progress, so this is safe to repeat.
         """
-        self._prepare(starting_versions)
+        self._seed(starting_versions)
         if topic:
             finish(start_ingest(topic, self.bronze, self.options("bronze")))
-        finish(*self._start_silver(None))
-        finish(*self._start_gold(None))
+        self._drain(self._start_silver())
+        self._drain(self._start_gold())
         self.publish_marts()
 
     @contextmanager
     def follow(
         self, topic: Topic, starting_versions: DataFrame | None = None, interval: timedelta = timedelta(seconds=1)
-    ) -> Iterator[LiveStreams]:
+    ) -> Iterator[RunningStreams]:
         """Keep all layers and marts following the topic for as long as the block lasts.
 
         The progress is that of `catch_up`, so either can take over from the other.
         """
-        self._prepare(starting_versions)
+        self._seed(starting_versions)
         self.publish_marts()
-        with ExitStack() as running:
-            queries = [start_ingest(topic, self.bronze, self.options("bronze", interval=interval))]
-            running.callback(lambda: [query.stop() for query in queries])
-            queries.extend(self._start_silver(interval))
-            queries.extend(self._start_gold(interval))
-            yield LiveStreams(queries)
+        ingest = start_ingest(topic, self.bronze, self.options("bronze", interval=interval))
+        with running(chain([ingest], self._start_silver(interval), self._start_gold(interval))) as streams:
+            yield streams
 
     def publish_marts(self) -> dict[str, DataFrame]:
         """Point the named views at the tables as they stand now, and return them by name."""
-        return marts.publish_marts(self.stock_levels.read(), self.quarantine.read())
+        with self._publishing:
+            return marts.publish_marts(self.stock_levels.read(), self.quarantine.read())
 
     def check(self) -> DataFrame:
         """Run all data-quality checks on the stored tables and return their report."""
@@ -115,7 +98,7 @@ class Layers:
         No stream may be running. The dimension keeps its history and is brought to the latest prices.
         """
         # Raw rows that the streams had not reached would otherwise be quarantined a second time.
-        finish(*self._start_silver(None))
+        self._drain(self._start_silver())
         silver.rebuild(self.bronze.read(), self.clean, self.quarantine)
         self.catch_up()
 
@@ -126,23 +109,31 @@ class Layers:
         """
         return silver.repair(self.clean, self.quarantine, self.dim_product.read(), warehouses)
 
-    def _prepare(self, starting_versions: DataFrame | None) -> None:
+    def _seed(self, starting_versions: DataFrame | None) -> None:
         if starting_versions is not None:
             seed_once(self.dim_product, starting_versions)
 
-    def _start_silver(self, interval: timedelta | None) -> Iterator[StreamingQuery]:
-        options = self.options("quarantine", self.bronze, interval)
-        if interval is not None:
-            options = replace(options, after_batch=lambda _: marts.publish_quarantine_summary(self.quarantine.read()))
-        yield start_quarantine(self.bronze.stream(), self.quarantine, options)
-        yield start_exact_clean(self.bronze.stream(), self.clean, self.options("clean", self.bronze, interval))
-
-    def _start_gold(self, interval: timedelta | None) -> Iterator[StreamingQuery]:
-        options = self.options("stock_levels", self.clean, interval)
-        if interval is not None:
-            options = replace(options, after_batch=lambda _: marts.publish_low_stock(self.stock_levels.read()))
-        yield start_stock_levels(self.clean.stream(), self.stock_levels, options)
-        yield start_price_history(self.clean.stream(), self.dim_product, self.options("dim_product", self.clean, interval))
+    def _start_silver(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
+        options = partial(self.options, source=self.bronze, interval=interval)
+        yield start_quarantine(self.bronze.stream(), self.quarantine, self._refreshing_marts(options("quarantine")))
+        yield start_exact_clean(self.bronze.stream(), self.clean, options("clean"))
+
+    def _start_gold(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
+        options = partial(self.options, source=self.clean, interval=interval)
+        events = self.clean.stream()
+        yield start_stock_levels(events, self.stock_levels, self._refreshing_marts(options("stock_levels")))
+        yield start_price_history(events, self.dim_product, options("dim_product"))
+
+    def _refreshing_marts(self, options: StreamOptions) -> StreamOptions:
+        """A view keeps the files that it was made from, so a stream without an end renews them per batch."""
+        if options.interval is None:
+            return options
+        return replace(options, after_batch=lambda _: self.publish_marts())
+
+    @staticmethod
+    def _drain(queries: Iterator[StreamingQuery]) -> None:
+        with running(queries) as streams:
+            streams.wait_for_all()
 
 
 def run_all_layers(spark: SparkSession, topic: Topic, starting_versions: DataFrame | None, root: str) -> DataFrame:

@@ -62,10 +62,8 @@ def not_yet_clean(events: DataFrame, clean: DataFrame) -> DataFrame:
 
 def layer_counts(**layers: DataFrame) -> DataFrame:
     """The size of each named layer and the late events that it holds."""
-    return stack(
-        rows.select(F.lit(name).alias("layer"), F.count("*").alias("n"), F.count_if("is_late").alias("late_events_kept"))
-        for name, rows in layers.items()
-    )
+    counts = F.count("*").alias("n"), F.count_if("is_late").alias("late_events_kept")
+    return stack(rows.select(F.lit(name).alias("layer"), *counts) for name, rows in layers.items())
 
 
 def rule_outcome_counts(bronze: DataFrame) -> DataFrame:
@@ -108,8 +106,8 @@ def repair_outcomes(quarantine: DataFrame, clean: DataFrame, products: DataFrame
     filled = materialize(fill_missing_ids(quarantine.drop("raw_json", "is_invalid"), products, warehouses))
     candidates = first_arrivals(filled.where(is_valid())).select("event_id", *LOG_POSITION)
     recovered = not_yet_clean(candidates, clean).select(*LOG_POSITION, F.lit("recovered").alias("outcome"))
-    other_outcome = F.when(is_valid(), "duplicate").otherwise("still_invalid")
-    return filled.join(recovered, list(LOG_POSITION), "left").withColumn("outcome", F.coalesce("outcome", other_outcome))
+    outcome = F.coalesce("outcome", F.when(is_valid(), "duplicate").otherwise("still_invalid"))
+    return filled.join(recovered, list(LOG_POSITION), "left").withColumn("outcome", outcome)
 
 
 def _sole_values(rows: DataFrame, key: str, value: str) -> DataFrame:

@@ -12,6 +12,7 @@ from stockflow.domain import HISTORY_START, OPEN_END
 from stockflow.functions.aggregates import total
 from stockflow.functions.events import is_price_update
 from stockflow.operators.keys import first_per_key
+from stockflow.operators.ordered import OrderedGroups, following
 
 
 def open_versions(prices: DataFrame, start: Column) -> DataFrame:
@@ -51,6 +52,25 @@ def version_changes(versions: DataFrame, latest: DataFrame) -> DataFrame:
     return reviewed.select(*opened.columns).unionByName(opened)
 
 
+def chained_versions(points: OrderedGroups) -> DataFrame:
+    """Each product's prices in order of their start as versions that end where the next one starts."""
+    period = {"effective_end_ts": F.coalesce("next_start", F.lit(OPEN_END)), "is_current": F.isnull("next_start")}
+    chained = points.scan(next_start=following(F.col("effective_start_ts")))
+    return chained.rows.withColumns(period).select(*schemas.PRODUCT_VERSIONS.names)
+
+
+def mended_versions(versions: DataFrame) -> DataFrame:
+    """A damaged dimension as sound histories, trusting each row's start and price but not its end or flag.
+
+    Rows without a product, start or price cannot be placed and are left out. Of the rows with one
+    start, a current one stays, then the one that lasted longest, then the dearest.
+    """
+    placeable = versions.where("product_id IS NOT NULL AND effective_start_ts IS NOT NULL AND unit_price IS NOT NULL")
+    preference = map(F.desc_nulls_last, ("is_current", "effective_end_ts", "unit_price", "product_description"))
+    points = first_per_key(placeable, ["product_id", "effective_start_ts"], list(preference))
+    return chained_versions(OrderedGroups.of(points, ["product_id"], ["effective_start_ts"]))
+
+
 def current_products(versions: DataFrame) -> DataFrame:
     """One current row per product. Of several, the newest wins, then the dearest."""
     order = [F.desc_nulls_last(name) for name in ("effective_start_ts", "unit_price", "product_description")]

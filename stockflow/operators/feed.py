@@ -147,7 +147,8 @@ def allowance_losses(bronze: DataFrame, delay_minutes: Sequence[int] = CANDIDATE
         for minutes in delay_minutes
     )
     counted = join_lookup(timed, fronts, ["ingestion_timestamp"]).agg(F.array(*candidates).alias("candidates"))
-    return counted.select(F.inline("candidates")).withColumn("dropped_share", F.try_divide("dropped_rows", "timed_rows"))
+    losses = counted.select(F.inline("candidates"))
+    return losses.withColumn("dropped_share", F.try_divide("dropped_rows", "timed_rows"))
 
 
 def rejection_rates(bronze: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ right with one summary row per slice:
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -136,10 +136,11 @@ def last_known(value: Column) -> Scan:
 class OrderedGroups:
     """Rows that have been sorted and cut into slices, ready for any number of scans."""
 
-    sliced: DataFrame
     keys: Sequence[str]
-    cut_groups: DataFrame
-    """The keys at which a slice begins, at most one row per slice. No other group spans slices."""
+    sliced: DataFrame
+    """All rows, in one partition per slice."""
+    spanning: DataFrame | None
+    """The rows of the groups that a cut may have split, which are at most one per cut. None without a cut."""
 
     @classmethod
     def of(
@@ -147,8 +148,8 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Sort `rows` by `keys` and `order`; without keys they form one group.
 
-        `slices` defaults to the session's shuffle partitions. The sorted rows are written out,
-        because range bounds come from a sample and every scan and retry must see the same ones.
+        By default Spark chooses the number of `slices` as for any shuffle. The sorted rows are written
+        out, because range bounds come from a sample and every scan and retry must see the same ones.
         """
         if not keys:
             rows, keys = rows.withColumn(_ONLY_GROUP, F.lit(True)), [_ONLY_GROUP]
@@ -157,36 +158,43 @@ class OrderedGroups:
         numbered = ranged.sortWithinPartitions(*sort).withColumn(_POSITION, F.monotonically_increasing_id())
         slice_no = F.shiftright(_POSITION, _ROW_BITS)
         after_cut = (slice_no > 0) & (F.col(_POSITION) == F.shiftleft(slice_no, _ROW_BITS))
-        stored = materialize(numbered.withColumns({_SLICE: slice_no, _AFTER_CUT: after_cut}))
-        return cls(stored.drop(_AFTER_CUT), keys, stored.where(_AFTER_CUT).select(*keys))
+        stored = materialize(numbered.withColumns({_SLICE: slice_no.cast("int"), _AFTER_CUT: after_cut}))
+
+        written = len(stored.inputFiles())
+        cut_groups = F.broadcast(stored.where(_AFTER_CUT).select(*keys))
+        spanning = join_null_safe(stored, cut_groups, keys, "left_semi") if written > 1 else None
+        return cls(keys, stored.repartitionById(max(written, 1), _SLICE), spanning)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns that scans have added."""
-        return self.sliced.drop(_SLICE, _POSITION, _ONLY_GROUP)
+        return self.sliced.drop(_SLICE, _POSITION, _AFTER_CUT, _ONLY_GROUP)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows for the next scan, without sorting again."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return self._transform(lambda rows: rows.where(condition))
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per named scan."""
         piece = [*self.keys, _SLICE]
         inside = Window.partitionBy(*piece).orderBy(_POSITION)
-        scanned = self.sliced.withColumns({name: scan.within(inside) for name, scan in scans.items()})
-        # At most two carries per slice, however large the data: one for each of its ends.
-        joined = join_null_safe(scanned, F.broadcast(self._carries(scans)), piece, "left")
+        own_parts = {name: scan.within(inside) for name, scan in scans.items()}
+        scanned = self._transform(lambda rows: rows.withColumns(own_parts))
+        if self.spanning is None:
+            return scanned
+
+        summaries = self.spanning.groupBy(*piece).agg(*(scan.summary.alias(name) for name, scan in scans.items()))
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = (scan.across(F.col(name), across).alias(_carry(name)) for name, scan in scans.items())
+        # A slice has at most two summaries, one for each of its ends, however large the data.
+        carries = F.broadcast(summaries.select(*piece, *carried))
         results = {name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
-        return replace(self, sliced=joined.withColumns(results).drop(*map(_carry, scans)))
-
-    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        spanning = join_null_safe(self.sliced, F.broadcast(self.cut_groups), self.keys, "left_semi")
-        summaries = spanning.groupBy(*self.keys, _SLICE).agg(
-            *(scan.summary.alias(name) for name, scan in scans.items())
+        return scanned._transform(
+            lambda rows: join_null_safe(rows, carries, piece, "left").withColumns(results).drop(*map(_carry, scans))
         )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carries = (scan.across(F.col(name), slices).alias(_carry(name)) for name, scan in scans.items())
-        return summaries.select(*self.keys, _SLICE, *carries)
+
+    def _transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        return OrderedGroups(self.keys, step(self.sliced), None if self.spanning is None else step(self.spanning))
 
 
 def _carry(name: str) -> str:

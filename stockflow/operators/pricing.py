@@ -8,7 +8,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow import schemas
 from stockflow.domain import HISTORY_START, OPEN_END, PRICE_UPDATE, STOCK_POSITION
 from stockflow.functions.aggregates import total_if
 from stockflow.functions.clock import microseconds
@@ -21,9 +20,9 @@ from stockflow.functions.events import (
     sells_units,
     units_out,
 )
-from stockflow.operators.dimension import latest_prices
+from stockflow.operators.dimension import chained_versions, latest_prices
 from stockflow.operators.keys import first_per_key, stack
-from stockflow.operators.ordered import OrderedGroups, following, last_known, previous, running_sum
+from stockflow.operators.ordered import OrderedGroups, last_known, previous, running_sum
 from stockflow.scratch import materialize
 
 RESPONSE_PERIOD = timedelta(hours=1)
@@ -34,8 +33,8 @@ def with_opening_prices(events: DataFrame, products: DataFrame) -> DataFrame:
 
     Those updates have no `event_id`, so a real one at the same instant ranks above them.
     """
-    priced = first_per_key(products.where("product_id IS NOT NULL AND unit_price IS NOT NULL"), ["product_id"], ["line_no"])
-    opening = priced.select(
+    priced = products.where("product_id IS NOT NULL AND unit_price IS NOT NULL")
+    opening = first_per_key(priced, ["product_id"], ["line_no"]).select(
         "product_id",
         "product_description",
         F.lit(PRICE_UPDATE).alias("event_type"),
@@ -54,14 +53,9 @@ def price_history(events: DataFrame, products: DataFrame) -> DataFrame:
         F.col("new_price").alias("unit_price"),
         F.col("event_ts").alias("effective_start_ts"),
     )
-    changes = (
-        OrderedGroups.of(decisive, ["product_id"], ["effective_start_ts"])
-        .scan(price_before=previous(F.col("unit_price")))
-        .where(~F.col("unit_price").eqNullSafe(F.col("price_before")))
-        .scan(next_start=following(F.col("effective_start_ts")))
-    )
-    period = {"effective_end_ts": F.coalesce("next_start", F.lit(OPEN_END)), "is_current": F.isnull("next_start")}
-    return changes.rows.withColumns(period).select(*schemas.PRODUCT_VERSIONS.names)
+    in_time = OrderedGroups.of(decisive, ["product_id"], ["effective_start_ts"])
+    compared = in_time.scan(price_before=previous(F.col("unit_price")))
+    return chained_versions(compared.where(~F.col("unit_price").eqNullSafe(F.col("price_before"))))
 
 
 def current_prices(events: DataFrame, products: DataFrame) -> DataFrame:

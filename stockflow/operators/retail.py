@@ -51,7 +51,8 @@ def product_list(clean: DataFrame, size: int = 300) -> DataFrame:
     order = numbers_first(F.col("stock_code"))
     codes = clean.select("stock_code").distinct().orderBy(*order).limit(size)
     lines = clean.join(F.broadcast(codes), "stock_code", "left_semi")
-    return catalog(materialize(lines.select("row_id", "stock_code", "description", "price"))).orderBy(*order).limit(size)
+    listed = materialize(lines.select("row_id", "stock_code", "description", "price"))
+    return catalog(listed).orderBy(*order).limit(size)
 
 
 def warehouse_list(clean: DataFrame, size: int = 8) -> DataFrame:

@@ -17,7 +17,9 @@ HORIZON_DAYS = 7
 LOOKBACK_DAYS = 21
 
 
-def low_stock_chances(events: DataFrame, cut: date, training_weeks: int = 3, threshold: int = LOW_STOCK_UNITS) -> DataFrame:
+def low_stock_chances(
+    events: DataFrame, cut: date, training_weeks: int = 3, threshold: int = LOW_STOCK_UNITS
+) -> DataFrame:
     """For each position with at least `threshold` units at `cut`: the `risk`, and whether it `fell_low`.
 
     The same question is put at each of the `training_weeks` weekly cuts before, whose answers were

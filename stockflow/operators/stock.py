@@ -96,8 +96,9 @@ def flow_rollup(events: DataFrame) -> DataFrame:
     group whose value is null.
     """
     levels = ("warehouse_id", "event_date", "movement_type")
+    movements = events.where(is_movement()).withColumn("event_date", utc_date("event_ts"))
     # A rollup copies each row once per depth, so it runs on the finest totals, not on movements.
-    finest = events.where(is_movement()).withColumn("event_date", utc_date("event_ts")).groupBy(*levels).agg(*flow_totals())
+    finest = movements.groupBy(*levels).agg(*flow_totals())
     figures = [name for name in finest.columns if name not in levels]
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     totals = finest.rollup(*levels).agg(depth, *(F.sum(name).alias(name) for name in figures))

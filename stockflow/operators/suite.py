@@ -135,4 +135,4 @@ def _count_values(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _result(table: str, check: str, offenders: DataFrame, violations: Column) -> DataFrame:
-    return offenders.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), violations.alias("violations"))
+    return offenders.select(F.lit(table), F.lit(check), violations).toDF("table_name", "check_name", "violations")

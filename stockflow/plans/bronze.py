@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.aggregates import total
-from stockflow.functions.clock import utc_date
-from stockflow.operators.feed import last_arrival_day
+from stockflow.functions.clock import arrived_on
 from stockflow.operators.messages import reparse, to_messages
 from stockflow.plans.inputs import Inputs
 from stockflow.scratch import scratch_folder
@@ -27,8 +26,8 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw history to the destination topic as keyed JSON messages, and return them."""
     messages = to_messages(Inputs(spark, data_dir).bronze())
-    topic_from_settings(spark, "destination", scratch_folder(spark, "topic")).publish(messages)
-    return messages
+    published = topic_from_settings(spark, "destination", scratch_folder(spark, "topic")).publish(messages)
+    return published.select(*(F.col(name).cast(kind) for name, kind in messages.dtypes))
 
 
 def bronze_reparse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,8 @@ def bronze_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Inputs(spark, data_dir).bronze()
     archive = DailyArchive(spark, scratch_folder(spark, "archive"))
     archive.store(bronze)
-    archive.store(bronze.where(utc_date("kafka_timestamp") == last_arrival_day(bronze)))
+    if days := archive.days():
+        archive.store(bronze.where(arrived_on(days[-1])))
     return (
         archive.read()
         .groupBy("arrival_date")

@@ -12,7 +12,8 @@ SELECT kafka_partition, kafka_offset,
     {json_text("source_system")} AS source_system,
     {json_number("unit_cost")} AS unit_cost,
     {json_text("lot.code")} AS lot_code,
-    if(json_type(body, '$.lot.pallets') = 'ARRAY', json_array_length(body, '$.lot.pallets')::INTEGER, NULL) AS pallet_count
+    if(json_type(body, '$.lot.pallets') = 'ARRAY', json_array_length(body, '$.lot.pallets')::INTEGER, NULL)
+        AS pallet_count
 FROM (SELECT kafka_partition, kafka_offset, if(json_valid(raw_json), raw_json, NULL) AS body FROM bronze_events)
 """
 

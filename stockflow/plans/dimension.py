@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from stockflow.functions.clock import utc_week
 from stockflow.functions.events import is_price_update
 from stockflow.jobs.dimension import merge_prices, seed_once
+from stockflow.jobs.lists import export_products
 from stockflow.operators import dimension
 from stockflow.operators.pricing import price_history
 from stockflow.plans.inputs import Inputs
 from stockflow.scratch import materialize
+from stockflow.sources.csv_files import read_product_file
 from stockflow.streaming.prices import start_price_history
 from stockflow.streaming.runner import finish
 
@@ -26,6 +28,16 @@ def dim_product_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def dim_product_seed_from_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a new installation: derive the product file from invoice lines, and start the dimension from it."""
+    inputs = Inputs(spark, data_dir)
+    layers = inputs.empty_layers()
+    product_file = layers.path("product_file")
+    export_products(inputs.invoice_lines(), product_file)
+    seed_once(layers.dim_product, dimension.seed_versions(read_product_file(spark, product_file)))
+    return layers.dim_product.read()
+
+
 def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all clean price updates as one batch into a stored copy of the dimension, and return it."""
     inputs = Inputs(spark, data_dir)
@@ -57,6 +69,11 @@ def price_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def dim_product_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damaged dimension with its histories mended: no gaps, no overlaps and one current row each."""
+    return dimension.mended_versions(Inputs(spark, data_dir).versions())
+
+
 def latest_price_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest price update of every product by event time."""
     return dimension.latest_prices(Inputs(spark, data_dir).events())

@@ -1,25 +1,48 @@
 """What the queries of `dimension` return, in SQL for DuckDB."""
 
-from stockflow.plans.inputs_sql import EVENTS, PRICE_HISTORY, PRODUCT_FILE, latest, merged
+from stockflow.plans.inputs_sql import EVENTS, HISTORY_START, OPEN_END, PRICE_HISTORY, PRODUCT_FILE, latest, merged
+from stockflow.plans.retail_sql import PRODUCT_LIST
 
 SEED_VERSIONS = f"WITH {PRODUCT_FILE} FROM seed"
 
+SEED_VERSIONS_FROM_INVOICES = rf"""
+SELECT regexp_replace(stock_code, '[\r\n]+', ' ', 'g') AS product_id,
+    nullif(regexp_replace(description, '[\r\n]+', ' ', 'g'), '') AS product_description,
+    unit_price, {HISTORY_START} AS effective_start_ts, {OPEN_END} AS effective_end_ts, true AS is_current
+FROM ({PRODUCT_LIST})
+"""
+
 VERSIONS_AFTER_ONE_BATCH = f"WITH {EVENTS} FROM ({merged('product_versions', 'clean')})"
 
+_NEXT_WEEK = "(SELECT max(week) + 1 FROM states)"
+
 VERSIONS_AFTER_WEEKLY_BATCHES = f"""
 WITH RECURSIVE {EVENTS}, {PRODUCT_FILE},
-weekly AS MATERIALIZED (SELECT *, dense_rank() OVER (ORDER BY date_trunc('week', kafka_timestamp)) AS week FROM updates),
+weekly AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY date_trunc('week', kafka_timestamp)) AS week FROM updates),
 states AS (
     SELECT 0::BIGINT AS week, * FROM seed
     UNION ALL
-    SELECT (SELECT max(week) + 1 FROM states), *
-    FROM ({merged("(SELECT * EXCLUDE (week) FROM states)", "(FROM weekly WHERE week = (SELECT max(week) + 1 FROM states))")})
-    WHERE (SELECT max(week) FROM states) < (SELECT max(week) FROM weekly))
+    SELECT {_NEXT_WEEK}, *
+    FROM ({merged("(SELECT * EXCLUDE (week) FROM states)", f"(FROM weekly WHERE week = {_NEXT_WEEK})")})
+    WHERE {_NEXT_WEEK} <= (SELECT max(week) FROM weekly))
 SELECT * EXCLUDE (week) FROM states WHERE week = (SELECT max(week) FROM states)
 """
 
 COMPLETE_HISTORY = f"WITH {EVENTS}, {PRODUCT_FILE}, {PRICE_HISTORY} FROM history"
 
+MENDED_VERSIONS = f"""
+WITH points AS (
+    FROM product_versions WHERE product_id IS NOT NULL AND effective_start_ts IS NOT NULL AND unit_price IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, effective_start_ts
+        ORDER BY is_current DESC, effective_end_ts DESC, unit_price DESC, product_description DESC) = 1)
+SELECT product_id, product_description, unit_price, effective_start_ts,
+    lead(effective_start_ts, 1, {OPEN_END}) OVER in_time AS effective_end_ts,
+    lead(effective_start_ts) OVER in_time IS NULL AS is_current
+FROM points WINDOW in_time AS (PARTITION BY product_id ORDER BY effective_start_ts)
+"""
+
 LATEST_PRICES = f"WITH {EVENTS} {latest('clean')}"
 
 LACKING_CURRENT_VERSION = f"""
@@ -48,6 +71,7 @@ PAST_PRICE_LIST = """
 SELECT product_id, unit_price, effective_start_ts, count(*) OVER (PARTITION BY product_id) AS versions_in_force
 FROM product_versions
 WHERE product_id IS NOT NULL
-    AND effective_start_ts <= TIMESTAMPTZ '2026-01-20 00:00:00+00' AND effective_end_ts > TIMESTAMPTZ '2026-01-20 00:00:00+00'
+    AND effective_start_ts <= TIMESTAMPTZ '2026-01-20 00:00:00+00'
+    AND effective_end_ts > TIMESTAMPTZ '2026-01-20 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY effective_start_ts DESC, unit_price DESC NULLS LAST) = 1
 """

@@ -59,7 +59,8 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str, pause: datetime =
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
     topic = FolderTopic(layers.path("topic"))
-    start, options = partial(start_ingest, topic, layers.bronze), layers.options("bronze")
+    start = partial(start_ingest, topic, layers.bronze)
+    options = layers.options("bronze")
     early, late = split_at(inputs.messages(), pause)
 
     topic.publish(early)
@@ -120,7 +121,8 @@ def dim_product_crash_recovery(spark: SparkSession, data_dir: str, pause: dateti
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
     seed_once(layers.dim_product, inputs.versions())
-    start, options = partial(start_price_history, layers.clean.stream(), layers.dim_product), layers.options("dim_product")
+    start = partial(start_price_history, layers.clean.stream(), layers.dim_product)
+    options = layers.options("dim_product")
     early, late = split_at(materialize(inputs.events().where(is_price_update())), pause)
 
     layers.clean.append(early)

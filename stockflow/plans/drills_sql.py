@@ -20,7 +20,8 @@ SELECT event_id,
     CASE WHEN bool_or(early) THEN 'first_run'
          WHEN bool_or(coalesce(event_ts > (FROM cut), true)) THEN 'second_run'
          ELSE 'too_late' END AS outcome,
-    bool_or(early) AND bool_or(NOT early) AND (count(event_ts) < count(*) OR min(event_ts) < max(event_ts)) AS may_repeat
+    bool_or(early) AND bool_or(NOT early)
+        AND (count(event_ts) < count(*) OR min(event_ts) < max(event_ts)) AS may_repeat
 FROM valid GROUP BY event_id
 """
 

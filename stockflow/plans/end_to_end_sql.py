@@ -11,7 +11,8 @@ levels AS ({totals("new_clean")}),
 dimension AS ({merged("seed", "new_clean")})"""
 
 _PRICED_LEVELS = """
-SELECT *, (SELECT max(unit_price) FROM dimension d WHERE d.product_id = levels.product_id AND is_current) AS current_price
+SELECT *,
+    (SELECT max(unit_price) FROM dimension d WHERE d.product_id = levels.product_id AND is_current) AS current_price
 FROM levels"""
 
 FIRST_RUN_FIGURES = f"""

@@ -20,7 +20,8 @@ FROM bronze_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING deliverie
 """
 
 OFFSET_GAPS = """
-SELECT kafka_partition, lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) + 1 AS first_missing,
+SELECT kafka_partition,
+    lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) + 1 AS first_missing,
     kafka_offset - 1 AS last_missing, kafka_offset - first_missing AS missing_count, kafka_timestamp AS resumed_at
 FROM bronze_events QUALIFY missing_count > 0
 """
@@ -32,7 +33,8 @@ WITH top AS (
 sizes AS (
     SELECT kafka_partition, count(*) AS message_count,
         count(*) / (SELECT count(*) FROM topic_messages) AS message_share,
-        coalesce(sum(octet_length(message_value)), 0)::BIGINT AS value_bytes, count(DISTINCT message_key) AS distinct_keys
+        coalesce(sum(octet_length(message_value)), 0)::BIGINT AS value_bytes,
+        count(DISTINCT message_key) AS distinct_keys
     FROM topic_messages GROUP BY 1)
 SELECT sizes.*, decode(message_key) AS top_key, coalesce(messages, 0) AS top_key_count
 FROM sizes LEFT JOIN top USING (kafka_partition)

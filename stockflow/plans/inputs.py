@@ -7,6 +7,7 @@ from stockflow.operators.cleaning import clean_events
 from stockflow.scratch import scratch_folder
 from stockflow.sources.csv_files import parse_product_lines
 from stockflow.sources.dataset import Dataset
+from stockflow.sources.tables import Table
 from stockflow.sources.topics import Topic, topic_from_settings
 
 
@@ -33,6 +34,12 @@ class Inputs(Dataset):
         """The clean events of the raw history."""
         return clean_events(self.bronze())
 
+    def event_stream(self, *columns: str) -> DataFrame:
+        """Some columns of the clean events as a stream, from a scratch table that holds just those."""
+        stored = Table(self.spark, scratch_folder(self.spark, "events"))
+        stored.append(self.events().select(*columns))
+        return stored.stream()
+
     def products(self) -> DataFrame:
         """The records of the product file."""
         return parse_product_lines(self.read("product_csv_lines"))
@@ -52,9 +59,3 @@ class Inputs(Dataset):
     def empty_layers(self) -> Layers:
         """Layers in a new scratch folder."""
         return Layers(self.spark, scratch_folder(self.spark, "layers"))
-
-    def cleaned_layers(self) -> Layers:
-        """Layers in a new scratch folder whose clean table holds the clean events."""
-        layers = self.empty_layers()
-        layers.clean.append(self.events())
-        return layers

@@ -6,19 +6,23 @@ ARRIVAL_ORDER = "kafka_timestamp, kafka_partition, kafka_offset"
 KNOWN_TYPES = "('SALE', 'RESTOCK', 'RETURN', 'TRANSFER', 'ADJUSTMENT')"
 
 
+def _json_value(path: str, json_types: str, sql_type: str) -> str:
+    return f"if(json_type(body, '$.{path}') IN ({json_types}), TRY_CAST(body ->> '$.{path}' AS {sql_type}), NULL)"
+
+
 def json_text(path: str) -> str:
     """A string or number in the column `body`, as text."""
-    return f"if(json_type(body, '$.{path}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'), body ->> '$.{path}', NULL)"
+    return _json_value(path, "'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'", "VARCHAR")
 
 
 def json_integer(path: str, sql_type: str) -> str:
     """An integer in the column `body`, if it fits the type."""
-    return f"if(json_type(body, '$.{path}') IN ('BIGINT', 'UBIGINT'), TRY_CAST(body ->> '$.{path}' AS {sql_type}), NULL)"
+    return _json_value(path, "'BIGINT', 'UBIGINT'", sql_type)
 
 
 def json_number(path: str) -> str:
     """Any number in the column `body`."""
-    return f"if(json_type(body, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), TRY_CAST(body ->> '$.{path}' AS DOUBLE), NULL)"
+    return _json_value(path, "'BIGINT', 'UBIGINT', 'DOUBLE'", "DOUBLE")
 
 
 def judged(raw: str) -> str:
@@ -126,7 +130,8 @@ products AS (
         if(regexp_full_match(fields[3], '[-+\d.eE ]+'), TRY_CAST(fields[3] AS DOUBLE), NULL) AS unit_price
     FROM records),
 seed AS (
-    SELECT * EXCLUDE (line_no), {HISTORY_START} AS effective_start_ts, {OPEN_END} AS effective_end_ts, true AS is_current
+    SELECT * EXCLUDE (line_no),
+        {HISTORY_START} AS effective_start_ts, {OPEN_END} AS effective_end_ts, true AS is_current
     FROM products)"""
 
 # history: the complete price history. It needs EVENTS and PRODUCT_FILE.

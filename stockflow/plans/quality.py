@@ -33,15 +33,15 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_movement_types_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movements of an unknown type, before and after cleaning."""
     inputs = Inputs(spark, data_dir)
-    shown = [*LOG_POSITION, "event_id", "movement_type"]
-    return checks.offenders_by_layer(checks.has_unknown_movement_type(), shown, bronze=inputs.bronze(), clean=inputs.events())
+    offends, shown = checks.has_unknown_movement_type(), [*LOG_POSITION, "event_id", "movement_type"]
+    return checks.offenders_by_layer(offends, shown, bronze=inputs.bronze(), clean=inputs.events())
 
 
 def check_restock_never_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative restocks before and after cleaning; none may be left after it."""
     inputs = Inputs(spark, data_dir)
-    shown = [*LOG_POSITION, "event_id", "quantity_change"]
-    return checks.offenders_by_layer(checks.is_negative_restock(), shown, bronze=inputs.bronze(), clean=inputs.events())
+    offends, shown = checks.is_negative_restock(), [*LOG_POSITION, "event_id", "quantity_change"]
+    return checks.offenders_by_layer(offends, shown, bronze=inputs.bronze(), clean=inputs.events())
 
 
 def check_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from stockflow.plans.inputs_sql import ARRIVAL_ORDER, EVENTS, KNOWN_TYPES, OPEN_END, merged
 
-_BOTH_LAYERS = "(SELECT 'bronze' AS layer, * FROM bronze_events UNION ALL BY NAME SELECT 'clean' AS layer, * FROM clean)"
+_BOTH_LAYERS = """(
+    SELECT 'bronze' AS layer, * FROM bronze_events UNION ALL BY NAME SELECT 'clean' AS layer, * FROM clean)"""
 _UNKNOWN_TYPE = f"event_type = 'inventory_movement' AND movement_type NOT IN {KNOWN_TYPES}"
 _NEGATIVE_RESTOCK = "movement_type = 'RESTOCK' AND quantity_change < 0"
 _OTHER_EVENT_TYPE = "event_type NOT IN ('inventory_movement', 'price_update')"
+_UNBALANCED = "SELECT 1 FROM judged HAVING count(*) != count(quarantine_reason) + (SELECT count(*) FROM clean)"
 
 
 def _overlaps(dimension: str) -> str:
@@ -17,7 +19,9 @@ def _overlaps(dimension: str) -> str:
 
 
 def _wrong_current_counts(dimension: str) -> str:
-    return f"SELECT product_id, count(*) FILTER (is_current) AS current_count FROM {dimension} GROUP BY 1 HAVING current_count != 1"
+    return f"""
+    SELECT product_id, count(*) FILTER (is_current) AS current_count
+    FROM {dimension} GROUP BY 1 HAVING current_count != 1"""
 
 
 def _offending_values(table: str, column: str, rule: str, condition: str, least_rows: int = 1) -> str:
@@ -51,7 +55,7 @@ _SUITE = [
     ("clean", "accepted_values_event_type", f"SELECT DISTINCT event_type FROM clean WHERE {_OTHER_EVENT_TYPE}"),
     ("clean", "movement_types_known", f"FROM clean WHERE {_UNKNOWN_TYPE}"),
     ("clean", "restock_never_negative", f"FROM clean WHERE {_NEGATIVE_RESTOCK}"),
-    ("clean", "layer_reconciliation", "SELECT 1 FROM judged HAVING count(*) - count(quarantine_reason) != (SELECT count(*) FROM clean)"),
+    ("clean", "layer_reconciliation", _UNBALANCED),
     ("dim_product", "versions_no_overlap", _overlaps("dim_product")),
     ("dim_product", "one_current_version", _wrong_current_counts("dim_product")),
 ]
@@ -127,7 +131,8 @@ SELECT *, count(*) AS row_count FROM problems GROUP BY ALL
 
 UNKNOWN_IDS = f"""
 WITH {EVENTS}
-SELECT 'product_id' AS column_name, product_id AS unknown_value, count(*) AS event_count, min(kafka_timestamp) AS first_seen
+SELECT 'product_id' AS column_name, product_id AS unknown_value,
+    count(*) AS event_count, min(kafka_timestamp) AS first_seen
 FROM clean ANTI JOIN product_versions USING (product_id) GROUP BY product_id
 UNION ALL
 SELECT 'warehouse_id', warehouse_id, count(*), min(kafka_timestamp)

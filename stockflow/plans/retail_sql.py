@@ -9,7 +9,9 @@ stages AS (
         invoiced AND regexp_matches(stock_code, '^[0-9]{5}') AS coded
     FROM retail_transactions),
 lines AS (SELECT * EXCLUDE (described, priced, invoiced, coded) FROM stages WHERE coded),
-catalog AS (SELECT stock_code, arg_min(description, row_id) AS description, median(price) AS unit_price FROM lines GROUP BY 1)"""
+catalog AS (
+    SELECT stock_code, arg_min(description, row_id) AS description, median(price) AS unit_price
+    FROM lines GROUP BY 1)"""
 
 CLEAN_LINES = f"WITH {_LINES} FROM lines"
 
@@ -35,7 +37,9 @@ FROM lines WHERE country IS NOT NULL GROUP BY country ORDER BY count(*) DESC, co
 
 CATALOG_CHANGES = f"""
 WITH {_LINES}, {PRODUCT_FILE},
-file AS (FROM products WHERE product_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY line_no) = 1)
+file AS (
+    FROM products WHERE product_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY line_no) = 1)
 SELECT coalesce(c.stock_code, f.product_id) AS stock_code, c.description, c.unit_price,
     f.product_description AS file_description, f.unit_price AS file_price,
     CASE WHEN f.product_id IS NULL THEN 'added'

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow import schemas
 from stockflow.domain import LOG_POSITION, STOCK_POSITION
 from stockflow.jobs.marts import publish_quarantine_summary
 from stockflow.jobs.silver import rebuild, repair
-from stockflow.operators.cleaning import layer_counts, rejected_rows, rule_outcome_counts
+from stockflow.operators.cleaning import layer_counts, rejected_rows, rule_outcome_counts, validate
 from stockflow.operators.feed import counts_by
 from stockflow.plans.inputs import Inputs
 from stockflow.sources.tables import Table
@@ -40,6 +41,12 @@ def silver_clean_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.clean.read()
 
 
+def silver_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lateness and the verdict of every raw row, as a dry run of the rules that writes no table."""
+    verdicts = validate(Inputs(spark, data_dir).bronze())
+    return verdicts.select(*LOG_POSITION, "event_id", *schemas.TIMING.names, "is_invalid", "quarantine_reason")
+
+
 def silver_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the clean and quarantine tables, and the late events that each holds."""
     inputs = Inputs(spark, data_dir)
@@ -73,8 +80,8 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean events with their product and warehouse attributes into a table, and return it."""
     inputs = Inputs(spark, data_dir)
-    layers = inputs.cleaned_layers()
-    events = layers.clean.stream().select("event_id", "event_type", *STOCK_POSITION)
+    layers = inputs.empty_layers()
+    events = inputs.event_stream("event_id", "event_type", *STOCK_POSITION)
     enriched = Table(spark, layers.path("enriched_events"))
     finish(start_enrichment(events, inputs.versions, inputs.warehouses(), enriched, layers.options("enrichment")))
     return enriched.read()

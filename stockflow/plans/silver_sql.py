@@ -4,10 +4,20 @@ from stockflow.plans.inputs_sql import ARRIVAL_ORDER, EVENTS, judged
 
 CLEAN_EVENTS = f"WITH {EVENTS} FROM clean"
 
-VALID_DELIVERIES = f"WITH {EVENTS} SELECT * EXCLUDE (raw_json, quarantine_reason) FROM judged WHERE quarantine_reason IS NULL"
+VALID_DELIVERIES = f"""
+WITH {EVENTS}
+SELECT * EXCLUDE (raw_json, quarantine_reason) FROM judged WHERE quarantine_reason IS NULL
+"""
 
 QUARANTINED_ROWS = f"WITH {EVENTS} FROM quarantine"
 
+VERDICTS = f"""
+WITH {EVENTS}
+SELECT kafka_partition, kafka_offset, event_id, event_ts, late_by_minutes, is_late,
+    quarantine_reason IS NOT NULL AS is_invalid, quarantine_reason
+FROM judged
+"""
+
 LAYER_COUNTS = f"""
 WITH {EVENTS}
 SELECT 'clean' AS layer, count(*) AS n, count(*) FILTER (is_late) AS late_events_kept FROM clean
@@ -56,7 +66,8 @@ again AS ({judged("filled")})
 SELECT kafka_partition, kafka_offset, event_id, first_reason AS quarantine_reason, product_id, warehouse_id,
     CASE WHEN again.quarantine_reason IS NOT NULL THEN 'still_invalid'
          WHEN event_id IN (SELECT event_id FROM clean) THEN 'duplicate'
-         WHEN row_number() OVER (PARTITION BY event_id, again.quarantine_reason ORDER BY {ARRIVAL_ORDER}) > 1 THEN 'duplicate'
+         WHEN row_number() OVER (PARTITION BY event_id, again.quarantine_reason ORDER BY {ARRIVAL_ORDER}) > 1
+             THEN 'duplicate'
          ELSE 'recovered' END AS outcome
 FROM again
 """
@@ -67,7 +78,8 @@ products AS (
     FROM product_versions WHERE is_current
     QUALIFY row_number() OVER (
         PARTITION BY product_id
-        ORDER BY effective_start_ts DESC NULLS LAST, unit_price DESC NULLS LAST, product_description DESC NULLS LAST) = 1)
+        ORDER BY effective_start_ts DESC NULLS LAST, unit_price DESC NULLS LAST,
+            product_description DESC NULLS LAST) = 1)
 SELECT event_id, event_type, e.product_id, e.warehouse_id, p.product_id IS NOT NULL AS product_known,
     p.product_description AS current_description, p.unit_price AS current_price, s.country AS site_country
 FROM clean e

@@ -10,12 +10,20 @@ from stockflow.operators.feed import arrival_days, last_arrival_day
 from stockflow.plans.inputs import Inputs
 from stockflow.sources.tables import KeyedTable, Table
 from stockflow.streaming.runner import finish
-from stockflow.streaming.stock import HOURLY_KEY, start_hourly_flows, start_low_stock_alerts, start_stock_levels
+from stockflow.streaming.stock import (
+    ALERT_COLUMNS,
+    HOURLY_KEY,
+    start_hourly_flows,
+    start_low_stock_alerts,
+    start_stock_levels,
+)
 
 
 def stock_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean table into the running stock of every product and warehouse, and return that."""
-    layers = Inputs(spark, data_dir).cleaned_layers()
+    inputs = Inputs(spark, data_dir)
+    layers = inputs.empty_layers()
+    layers.clean.append(inputs.events())
     finish(start_stock_levels(layers.clean.stream(), layers.stock_levels, layers.options("stock_levels")))
     return layers.stock_levels.read()
 
@@ -88,17 +96,20 @@ def movement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_movements_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean table into hourly totals per warehouse by event time, and return them."""
-    layers = Inputs(spark, data_dir).cleaned_layers()
+    """Stream the clean events into hourly totals per warehouse by event time, and return them."""
+    inputs = Inputs(spark, data_dir)
+    layers = inputs.empty_layers()
+    events = inputs.event_stream("event_type", "warehouse_id", "quantity_change", "event_ts", "is_late")
     hours = KeyedTable(spark, layers.path("hourly_flows"), HOURLY_KEY)
-    finish(start_hourly_flows(layers.clean.stream(), hours, layers.options("hourly_flows")))
+    finish(start_hourly_flows(events, hours, layers.options("hourly_flows")))
     return hours.read()
 
 
 def low_stock_crossings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean table into a log of raised and cleared low-stock alerts, and return it."""
-    layers = Inputs(spark, data_dir).cleaned_layers()
+    """Stream the clean events into a log of raised and cleared low-stock alerts, and return it."""
+    inputs = Inputs(spark, data_dir)
+    layers = inputs.empty_layers()
     alerts = Table(spark, layers.path("alert_log"))
     balances = KeyedTable(spark, layers.path("alert_balances"), STOCK_POSITION)
-    finish(start_low_stock_alerts(layers.clean.stream(), alerts, balances, layers.options("alert_log")))
+    finish(start_low_stock_alerts(inputs.event_stream(*ALERT_COLUMNS), alerts, balances, layers.options("alert_log")))
     return alerts.read()

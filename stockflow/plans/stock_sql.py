@@ -16,7 +16,8 @@ STOCK_LEVELS = f"WITH {EVENTS} FROM stock"
 
 STOCK_WITH_OPENING = f"""
 WITH {EVENTS}
-SELECT product_id, product_description, warehouse_id, warehouse_country, sum(quantity_on_hand)::BIGINT AS quantity_on_hand,
+SELECT product_id, product_description, warehouse_id, warehouse_country,
+    sum(quantity_on_hand)::BIGINT AS quantity_on_hand,
     sum(movement_count)::BIGINT AS movement_count, max(last_movement_ts) AS last_movement_ts
 FROM (FROM stock UNION ALL BY NAME FROM opening_stock) GROUP BY ALL
 """
@@ -76,7 +77,8 @@ FROM replayed
 REMAINING_RECEIPTS = f"""
 WITH {_LEDGER}
 SELECT event_id, product_id, warehouse_id, moved_at AS received_at, units AS units_received,
-    least(units, sum(greatest(units, 0)) OVER (pair ORDER BY entry_no) + sum(least(units, 0)) OVER pair)::BIGINT AS units_left,
+    least(units, sum(greatest(units, 0)) OVER (pair ORDER BY entry_no) + sum(least(units, 0)) OVER pair)::BIGINT
+        AS units_left,
     ({_LAST_DAY} - moved_at::DATE)::INTEGER AS age_days
 FROM ledger WINDOW pair AS (PARTITION BY product_id, warehouse_id) QUALIFY units_left > 0
 """
@@ -85,8 +87,8 @@ COVER = f"""
 WITH {EVENTS},
 positions AS (
     SELECT product_id, warehouse_id, sum(units)::BIGINT AS quantity_on_hand,
-        sum(if(movement_type = 'SALE' AND units < 0 AND {_LAST_DAY} - event_ts::DATE BETWEEN 0 AND 27, -units, 0))::BIGINT
-            AS units_sold
+        sum(if(movement_type = 'SALE' AND units < 0 AND {_LAST_DAY} - event_ts::DATE BETWEEN 0 AND 27,
+               -units, 0))::BIGINT AS units_sold
     FROM movements GROUP BY 1, 2)
 SELECT *, 28 * greatest(quantity_on_hand, 0) / nullif(units_sold, 0) AS cover_days FROM positions
 """
@@ -130,5 +132,6 @@ balances AS (
     FROM movements)
 SELECT event_id, product_id, warehouse_id, kafka_timestamp, balance, if(balance < 10, 'raised', 'cleared') AS alert
 FROM balances
-QUALIFY (balance < 10) != lag(balance < 10, 1, false) OVER (PARTITION BY product_id, warehouse_id ORDER BY {ARRIVAL_ORDER})
+QUALIFY (balance < 10)
+    != lag(balance < 10, 1, false) OVER (PARTITION BY product_id, warehouse_id ORDER BY {ARRIVAL_ORDER})
 """

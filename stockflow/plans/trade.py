@@ -33,10 +33,14 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_after_price_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the streams of price updates and sales, and return what sold in the hour after each change."""
-    layers = Inputs(spark, data_dir).cleaned_layers()
+    inputs = Inputs(spark, data_dir)
+    layers = inputs.empty_layers()
+    events = inputs.event_stream(
+        "event_id", "event_type", "product_id", "movement_type", "quantity_change", "new_price", "event_ts"
+    )
     timeline = Table(spark, layers.path("price_and_sale_timeline"))
     responses = KeyedTable(spark, layers.path("price_responses"), ["event_id"])
-    finish(start_price_responses(layers.clean.stream(), timeline, responses, layers.options("price_responses")))
+    finish(start_price_responses(events, timeline, responses, layers.options("price_responses")))
     return responses.read()
 
 

@@ -30,7 +30,8 @@ QUALIFY previous_event_id IS NOT NULL AND old_price IS DISTINCT FROM previous_pr
 """
 
 ELASTICITIES = f"""
-SELECT product_id, count(*) AS sale_count, round(regr_slope(y, x), 6) AS elasticity, round(regr_intercept(y, x), 6) AS intercept
+SELECT product_id, count(*) AS sale_count,
+    round(regr_slope(y, x), 6) AS elasticity, round(regr_intercept(y, x), 6) AS intercept
 FROM (SELECT *, ln(unit_price) AS x, ln(-quantity_change::DOUBLE) AS y FROM ({PRICED_MOVEMENTS})
       WHERE movement_type = 'SALE' AND quantity_change < 0 AND unit_price > 0)
 GROUP BY product_id HAVING count(*) >= 10 AND max(unit_price) - min(unit_price) > 0.001
@@ -46,7 +47,8 @@ GROUP BY ALL
 
 TOP_SELLERS = f"""
 WITH {EVENTS}
-SELECT warehouse_id, (row_number() OVER (PARTITION BY warehouse_id ORDER BY sum(units), product_id))::INTEGER AS sales_rank,
+SELECT warehouse_id,
+    (row_number() OVER (PARTITION BY warehouse_id ORDER BY sum(units), product_id))::INTEGER AS sales_rank,
     product_id, sum(-units)::BIGINT AS units_sold, count(*) AS sale_count
 FROM sales GROUP BY warehouse_id, product_id QUALIFY sales_rank <= 10
 """
@@ -55,7 +57,8 @@ ABC_RANKING = f"""
 WITH {EVENTS},
 sold AS (SELECT product_id, sum(-units)::BIGINT AS units_sold FROM sales GROUP BY ALL),
 ranked AS (
-    SELECT *, row_number() OVER best AS sales_rank, sum(units_sold) OVER best AS so_far, sum(units_sold) OVER () AS overall
+    SELECT *, row_number() OVER best AS sales_rank,
+        sum(units_sold) OVER best AS so_far, sum(units_sold) OVER () AS overall
     FROM sold WINDOW best AS (ORDER BY units_sold DESC, product_id))
 SELECT product_id, units_sold, sales_rank, so_far / overall AS cumulative_share,
     CASE WHEN 100 * (so_far - units_sold) < 80 * overall THEN 'A'

@@ -1,6 +1,5 @@
 """The raw history stored by arrival day, so that a day can be reloaded or replayed on its own."""
 
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -32,7 +31,7 @@ class DailyArchive:
 
     def store(self, bronze: DataFrame) -> None:
         """Store raw rows, replacing the days that they arrived on and leaving all other days alone."""
-        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        staged = folders.staging(self.path)
         bronze.select("*", arrival_date()).write.parquet(staged, partitionBy="arrival_date")
         for day in self._days_in(staged):
             target = self._load_folder(day, self._newest_load(day) + 1)

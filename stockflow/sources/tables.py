@@ -47,9 +47,9 @@ class Table:
         names = folders.matching_names(self.spark, f"{self.path}/v[0-9]*")
         return max((int(name[1:]) for name in names), default=0)
 
-    def labels(self) -> list[str]:
-        """The labels of the writes that make up the table now."""
-        return folders.matching_names(self.spark, f"{self._folder(self.version())}/*")
+    def labels(self, version: int) -> list[str]:
+        """The labels of the writes that make up a version."""
+        return folders.matching_names(self.spark, f"{self._folder(version)}/*")
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
@@ -64,9 +64,9 @@ class Table:
         names = folders.matching_names(self.spark, f"{self.path}/v[0-9]*")
         return [f"{self.path}/{name}" for name in names[:-1]]
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now; later writes do not change the returned DataFrame."""
-        version = self.version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the newest or an earlier version. Later writes do not change the returned DataFrame."""
+        version = self.version() if version is None else version
         schema = self._required_schema(version)
         if not folders.exists(self.spark, self._folder(version)):
             return no_rows(self.spark, schema)
@@ -87,7 +87,7 @@ class Table:
         expected = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != expected:
             raise SchemaMismatchError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}")
-        staged = self._staging_folder()
+        staged = folders.staging(self.path)
         rows.select(*schema.names).write.parquet(staged)
         folders.publish(self.spark, staged, f"{self._folder(version)}/{label or uuid.uuid4().hex}")
         self._stored_schemas[version] = schema
@@ -97,7 +97,7 @@ class Table:
         if label and self.has(label):
             return
         version = self.version() + 1
-        staged = self._staging_folder()
+        staged = folders.staging(self.path)
         rows.write.parquet(f"{staged}/{label or uuid.uuid4().hex}")
         folders.publish(self.spark, staged, self._folder(version))
         self._stored_schemas[version] = rows.schema
@@ -112,12 +112,9 @@ class Table:
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
 
-    def _staging_folder(self) -> str:
-        return f"{self.path}/_staging/{uuid.uuid4().hex}"
-
     def _schema(self, version: int) -> StructType | None:
         if version not in self._stored_schemas:
-            labels = folders.matching_names(self.spark, f"{self._folder(version)}/*")
+            labels = self.labels(version)
             if not labels:
                 return self._declared
             self._stored_schemas[version] = self.spark.read.parquet(f"{self._folder(version)}/{labels[0]}").schema
@@ -163,14 +160,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned DataFrame."""
-        rows = self.changes.read()
+        version = self.changes.version()
+        rows = self.changes.read(version)
+        if len(self.changes.labels(version)) <= 1:
+            return rows.drop(_REVISION)
         newest = rows.where(F.col(_REVISION) > 0).groupBy(*self.keys).agg(F.max(_REVISION).alias("_newest"))
         superseded = (F.col(_REVISION) < F.col("_newest")) & F.expr(self.replaceable)
         return join_null_safe(rows, newest, self.keys, "left_anti", superseded).drop(_REVISION)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put `rows` in the place of the stored rows with their keys, unless the table has `label`."""
-        revision = len(self.changes.labels())
+        revision = len(self.changes.labels(self.changes.version()))
         self.changes.append(rows.withColumn(_REVISION, F.lit(revision)), label)
         if revision >= self.compact_after:
             self.compact()

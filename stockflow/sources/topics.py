@@ -55,10 +55,11 @@ class KafkaTopic:
         )
         return records.select(*(F.col(name).alias(alias) for name, alias in _ENVELOPE_NAMES.items()))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the messages, at least once. The broker gives them their place in the log."""
+    def publish(self, messages: DataFrame) -> DataFrame:
+        """Send the messages, at least once, and return them. The broker gives them their place in the log."""
         records = messages.select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))
         records.write.save(format="kafka", mode="append", topic=self.name, **self.connection_options())
+        return messages
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,8 @@ class FolderTopic:
         """All messages that are or will be in the folder."""
         return stream_parquet(spark, self.path, schemas.MESSAGES)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that are in the folder now."""
-        return spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
-
-    def publish(self, messages: DataFrame) -> None:
-        """Add the messages, all at once.
+    def publish(self, messages: DataFrame) -> DataFrame:
+        """Add the messages, all at once, and return them as they are stored.
 
         A folder assigns no offsets, so they bring their own `kafka_partition` and `kafka_offset`.
         Without a `kafka_timestamp` they arrive now.
@@ -84,10 +81,10 @@ class FolderTopic:
         if "kafka_timestamp" not in messages.columns:
             messages = messages.withColumn("kafka_timestamp", F.current_timestamp())
         envelope = messages.select(*(F.col(part.name).cast(part.dataType) for part in schemas.MESSAGES))
-        delivery = uuid.uuid4().hex
-        staged = f"{self.path}/_staging/{delivery}"
+        spark, staged, delivery = messages.sparkSession, folders.staging(self.path), f"{self.path}/{uuid.uuid4().hex}"
         envelope.write.parquet(staged)
-        folders.publish(messages.sparkSession, staged, f"{self.path}/{delivery}")
+        folders.publish(spark, staged, delivery)
+        return spark.read.schema(schemas.MESSAGES).parquet(delivery)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -106,7 +103,8 @@ def topic_from_settings(spark: SparkSession, role: str, default_folder: str | No
 
     servers, name = setting("servers"), setting("topic")
     if servers and name:
-        return KafkaTopic(servers, name, setting("username"), setting("password"), setting("loginModule", PLAIN_LOGIN))
+        login = setting("username"), setting("password"), setting("loginModule", PLAIN_LOGIN)
+        return KafkaTopic(servers, name, *login)
     folder = setting("folder", default_folder)
     if servers or name or not folder:
         raise ValueError(f"set either {prefix}.folder, or both {prefix}.servers and {prefix}.topic")

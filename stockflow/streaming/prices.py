@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.events import is_price_update
@@ -26,7 +25,11 @@ def start_price_history(events: DataFrame, dimension: KeyedTable, options: Strea
 
 
 def start_price_responses(
-    events: DataFrame, timeline: Table, responses: KeyedTable, options: StreamOptions, period: timedelta = RESPONSE_PERIOD
+    events: DataFrame,
+    timeline: Table,
+    responses: KeyedTable,
+    options: StreamOptions,
+    period: timedelta = RESPONSE_PERIOD,
 ) -> StreamingQuery:
     """Keep the sales that followed each price update in `responses`, keyed by `event_id`.
 

@@ -1,9 +1,11 @@
 """How every stream is started, how its batches reach a table exactly once, and how it is awaited."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -55,8 +57,11 @@ def start_batches(
         if options.after_batch:
             options.after_batch(number)
 
-    trigger = {"availableNow": True} if options.interval is None else {"processingTime": interval_text(options.interval)}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
+    if options.interval is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=interval_text(options.interval))
     query = writer.start(checkpointLocation=options.checkpoint)
     query_id.set_result(query.id)
     return query
@@ -78,11 +83,41 @@ def start_updating(aggregate: DataFrame, target: KeyedTable, options: StreamOpti
     return start_batches(aggregate, target, options, store, "update")
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for streams that stop by themselves. If one fails, stop the others and raise its error."""
-    try:
-        for query in queries:
+@dataclass(frozen=True)
+class RunningStreams:
+    """Streams that belong together, each listed after the one that feeds it."""
+
+    queries: list[StreamingQuery]
+
+    def settle(self) -> None:
+        """Wait until the rows that are available now have passed through all of them."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def wait_for_all(self) -> None:
+        """Wait until all have stopped by themselves, and raise the error of one that failed."""
+        for query in self.queries:
             query.awaitTermination()
-    finally:
+
+    def wait_for_any(self) -> None:
+        """Wait until one has stopped, and raise its error if it failed."""
+        for query in cycle(self.queries):
+            if query.awaitTermination(timeout=1):
+                return
+
+
+@contextmanager
+def running(queries: Iterable[StreamingQuery]) -> Iterator[RunningStreams]:
+    """Take charge of streams as they start, and stop them all when the block ends or a start fails."""
+    with ExitStack() as stops:
+        started = []
         for query in queries:
-            query.stop()
+            stops.callback(query.stop)
+            started.append(query)
+        yield RunningStreams(started)
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Wait for streams that stop by themselves. If one fails, stop the others and raise its error."""
+    with running(queries) as streams:
+        streams.wait_for_all()

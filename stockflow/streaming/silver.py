@@ -60,7 +60,11 @@ def start_bounded_clean(
 
 
 def start_enrichment(
-    events: DataFrame, read_versions: Callable[[], DataFrame], warehouses: DataFrame, target: Table, options: StreamOptions
+    events: DataFrame,
+    read_versions: Callable[[], DataFrame],
+    warehouses: DataFrame,
+    target: Table,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Append each event with its product and warehouse attributes. The dimension is read anew per batch."""
 

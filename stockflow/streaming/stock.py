@@ -12,6 +12,9 @@ from stockflow.streaming.runner import Batch, StreamOptions, start_batches, star
 
 HOURLY_KEY = ("warehouse_id", "hour_start")
 
+# What the alert stream reads of an event. Spark does not prune the columns of a stream's batches.
+ALERT_COLUMNS = ("event_id", "event_type", *STOCK_POSITION, "quantity_change", *ARRIVAL_ORDER)
+
 
 def start_stock_levels(events: DataFrame, stock: KeyedTable, options: StreamOptions) -> StreamingQuery:
     """Keep the stock table. There is no watermark, because a movement counts however late it is."""
@@ -38,5 +41,4 @@ def start_low_stock_alerts(
         alerts.append(threshold_crossings(steps, threshold), batch.label)
         balances.upsert(closing_balances(steps), batch.label)
 
-    needed = ["event_id", "event_type", *STOCK_POSITION, "quantity_change", *ARRIVAL_ORDER]
-    return start_batches(events.where(is_movement()).select(*needed), balances, options, store)
+    return start_batches(events.where(is_movement()).select(*ALERT_COLUMNS), balances, options, store)
