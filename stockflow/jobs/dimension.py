@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import schemas
-from stockflow.operators.dimension import latest_prices, version_changes
-from stockflow.scratch import materialize
+from stockflow.operators.dimension import latest_prices, version_changes, without_stale
+from stockflow.scratch import materialize, scratch_scope
 from stockflow.sources.tables import KeyedTable
 
 
@@ -19,9 +19,14 @@ def seed_once(dimension: KeyedTable, versions: DataFrame) -> None:
         dimension.replace(versions)
 
 
-def merge_prices(dimension: KeyedTable, events: DataFrame, label: str | None = None) -> None:
+@scratch_scope()
+def merge_prices(dimension: KeyedTable, events: DataFrame, label: str | None = None, skip_stale: bool = False) -> None:
     """Apply one batch of clean price updates as Type 2 history; only a product's latest counts.
 
     Closed and opened versions are one write, so no failure can leave a product without a current row.
+    An update that is older than the current version still replaces it, unless `skip_stale` is set.
     """
-    dimension.upsert(version_changes(dimension.read(), materialize(latest_prices(events))), label)
+    versions, latest = dimension.read(), materialize(latest_prices(events))
+    if skip_stale:
+        latest = materialize(without_stale(latest, versions))
+    dimension.upsert(version_changes(versions, latest), label)

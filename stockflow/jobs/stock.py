@@ -6,7 +6,7 @@ from stockflow import schemas
 from stockflow.domain import STOCK_KEY
 from stockflow.operators.keys import join_null_safe
 from stockflow.operators.stock import add_levels, stock_levels
-from stockflow.scratch import materialize
+from stockflow.scratch import materialize, scratch_scope
 from stockflow.sources.tables import KeyedTable
 
 
@@ -15,6 +15,7 @@ def stock_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STOCK_KEY, schemas.STOCK_LEVELS)
 
 
+@scratch_scope()
 def merge_movements(stock: KeyedTable, events: DataFrame, label: str) -> None:
     """Add a batch of clean movements to the stored totals, writing only the rows that they touch.
 

@@ -7,7 +7,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 from itertools import chain
@@ -20,21 +20,34 @@ from stockflow import schemas
 from stockflow.jobs import marts, quality, silver
 from stockflow.jobs.dimension import dimension_table, seed_once
 from stockflow.jobs.stock import stock_table
-from stockflow.sources.tables import Table
+from stockflow.sources.tables import KeyedTable, Table
 from stockflow.sources.topics import Topic
 from stockflow.streaming.bronze import start_ingest
 from stockflow.streaming.prices import start_price_history
 from stockflow.streaming.runner import RunningStreams, StreamOptions, finish, running
-from stockflow.streaming.silver import start_exact_clean, start_quarantine
+from stockflow.streaming.silver import start_bounded_clean, start_exact_clean, start_quarantine
 from stockflow.streaming.stock import start_stock_levels
 
 
+@dataclass(frozen=True)
+class Policy:
+    """What the layers do about repeated and late events. By default each event counts exactly once."""
+
+    id_memory: timedelta | None = None
+    """Recognise a repeat only this long after the event arrived, so that a batch need not scan all ids."""
+    lateness_allowance: timedelta | None = None
+    """Remove repeats with a watermark instead, which drops later events. It cannot be turned on or off later."""
+    skip_stale_prices: bool = False
+    """Leave a product's version alone if a price update is older than it."""
+
+
 class Layers:
     """The five tables under `root`. Every stream saves its own progress there, too."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, policy: Policy | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.policy = policy or Policy()
         self.bronze = Table(spark, self.path("bronze"), schemas.BRONZE)
         self.quarantine = Table(spark, self.path("quarantine"), schemas.QUARANTINE)
         self.clean = Table(spark, self.path("clean"), schemas.CLEAN)
@@ -51,10 +64,13 @@ class Layers:
         version = source.version() if source else 0
         return StreamOptions(f"{self.root}/progress/{job}/v{version:08d}", interval)
 
+    def tables(self) -> dict[str, Table | KeyedTable]:
+        """The tables by logical name."""
+        return {name: getattr(self, name) for name in ("bronze", "quarantine", "clean", "stock_levels", "dim_product")}
+
     def read(self) -> dict[str, DataFrame]:
-        """The tables as they stand now, by logical name."""
-        names = ("bronze", "quarantine", "clean", "stock_levels", "dim_product")
-        return {name: getattr(self, name).read() for name in names}
+        """The rows of the tables as they stand now, by logical name."""
+        return {name: table.read() for name, table in self.tables().items()}
 
     def catch_up(self, topic: Topic | None = None, starting_versions: DataFrame | None = None) -> None:
         """Carry the waiting rows through all layers, publish the marts and stop.
@@ -88,6 +104,13 @@ class Layers:
         with self._publishing:
             return marts.publish_marts(self.stock_levels.read(), self.quarantine.read())
 
+    def publish_views(self) -> dict[str, DataFrame]:
+        """Make all tables and both marts available to SQL under their logical names, and return them."""
+        tables = self.read()
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return {**tables, **self.publish_marts()}
+
     def check(self) -> DataFrame:
         """Run all data-quality checks on the stored tables and return their report."""
         return quality.run_checks(self.read())
@@ -116,13 +139,16 @@ class Layers:
     def _start_silver(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
         options = partial(self.options, source=self.bronze, interval=interval)
         yield start_quarantine(self.bronze.stream(), self.quarantine, self._refreshing_marts(options("quarantine")))
-        yield start_exact_clean(self.bronze.stream(), self.clean, options("clean"))
+        if self.policy.lateness_allowance is None:
+            yield start_exact_clean(self.bronze.stream(), self.clean, options("clean"), self.policy.id_memory)
+        else:
+            yield start_bounded_clean(self.bronze.stream(), self.clean, options("clean"), self.policy.lateness_allowance)
 
     def _start_gold(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
         options = partial(self.options, source=self.clean, interval=interval)
         events = self.clean.stream()
         yield start_stock_levels(events, self.stock_levels, self._refreshing_marts(options("stock_levels")))
-        yield start_price_history(events, self.dim_product, options("dim_product"))
+        yield start_price_history(events, self.dim_product, options("dim_product"), self.policy.skip_stale_prices)
 
     def _refreshing_marts(self, options: StreamOptions) -> StreamOptions:
         """A view keeps the files that it was made from, so a stream without an end renews them per batch."""
@@ -136,8 +162,10 @@ class Layers:
             streams.wait_for_all()
 
 
-def run_all_layers(spark: SparkSession, topic: Topic, starting_versions: DataFrame | None, root: str) -> DataFrame:
+def run_all_layers(
+    spark: SparkSession, topic: Topic, starting_versions: DataFrame | None, root: str, policy: Policy | None = None
+) -> DataFrame:
     """Bring the layers under `root` up to date with the topic, and return the report of the checks."""
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, policy)
     layers.catch_up(topic, starting_versions)
     return layers.check()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockflow import schemas
 from stockflow.domain import HISTORY_START, OPEN_END
 from stockflow.functions.aggregates import total
-from stockflow.functions.events import is_price_update
+from stockflow.functions.events import is_price_update, is_timed
 from stockflow.operators.keys import first_per_key
 from stockflow.operators.ordered import OrderedGroups, following
 
@@ -34,6 +34,16 @@ def latest_prices(events: DataFrame) -> DataFrame:
     )
 
 
+def without_stale(latest: DataFrame, versions: DataFrame) -> DataFrame:
+    """The timed rows of `latest_prices` that are later than the start of each current row of their product.
+
+    Any other update would bring an outdated price back, or end a version before it has begun.
+    """
+    met = versions.where("is_current").join(latest.select("product_id", "event_ts"), "product_id")
+    overtaken = met.where(F.col("effective_start_ts") >= F.col("event_ts")).select("product_id").distinct()
+    return latest.where(is_timed()).join(overtaken, "product_id", "left_anti")
+
+
 def version_changes(versions: DataFrame, latest: DataFrame) -> DataFrame:
     """The rows that take the place of the current rows of the products in `latest_prices`.
 

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from stockflow.domain import OPEN_END
 from stockflow.functions.aggregates import total, total_if
 from stockflow.operators.dimension import version_counts
-from stockflow.operators.ordered import OrderedGroups, max_before, running_sum
+from stockflow.operators.keys import stack
+from stockflow.operators.ordered import OrderedGroups, group_sum, max_before, running_sum
 from stockflow.scratch import materialize
 
+_PERIOD = ("product_id", "start_ts", "end_ts")
+
 # Versions are matched in blocks of 2^6 consecutive starts.
 _BLOCK_BITS = 6
 
@@ -60,6 +63,27 @@ def overlaps(versions: DataFrame) -> DataFrame:
     )
 
 
+def overlap_count(versions: DataFrame) -> DataFrame:
+    """One row with the number of `pairs` that `overlapping_versions` would list, without forming any.
+
+    A sweep through a product's starts and ends tells each period how many earlier ones still run
+    when it starts. A period that ends before it starts overlaps only those that span both instants.
+    """
+    start, end, copies, mark = F.col("start_ts"), F.col("end_ts"), F.col("copies"), F.col("mark")
+    # Of the marks at one instant, ends come first and starts last, so touching periods do not count.
+    closes, asks, opens = range(3)
+    marks = _periods(versions).select("*", F.posexplode(F.array(end, F.least(start, end), start)).alias("mark", "at"))
+    is_inverted = (end < start).cast("int")
+    swept = OrderedGroups.of(marks.where((mark == asks) | (start < end)), ["product_id"], ["at", "mark"]).scan(
+        running=running_sum(F.when(mark == opens, copies).when(mark == closes, -copies).otherwise(0)),
+        rank=running_sum(is_inverted),
+        ranks=group_sum(is_inverted),
+    )
+    upright = swept.rows.where((mark == asks) & (start <= end))
+    inverted = _spanning_counts(swept.rows.where((end < start) | ((mark == opens) & (F.col("rank") < F.col("ranks")))))
+    return stack([upright, inverted]).agg(total(2 * copies * F.col("running")).alias("pairs"))
+
+
 def continuity_problems(versions: DataFrame) -> DataFrame:
     """Per product, the rows with each kind of damage that the overlap check cannot see.
 
@@ -90,27 +114,46 @@ def continuity_problems(versions: DataFrame) -> DataFrame:
     return problems.unpivot("product_id", None, "problem", "row_count").where(F.col("row_count") > 0)
 
 
+def _periods(versions: DataFrame) -> DataFrame:
+    """The different (product_id, start_ts, end_ts) without a null, and the `copies` of each."""
+    periods = versions.select("product_id", "effective_start_ts", "effective_end_ts").toDF(*_PERIOD).dropna()
+    return periods.groupBy(*_PERIOD).agg(F.count("*").alias("copies"))
+
+
+def _spanning_counts(periods: DataFrame) -> DataFrame:
+    """The inverted periods, each with the upright ones of a lower `rank` still `running` at its start.
+
+    Two ranks first differ in one bit, which the lower has clear and the higher has set. So for each
+    bit, the periods that agree in all higher bits are swept once, from the latest instant backwards.
+    """
+    is_inverted = F.col("end_ts") < F.col("start_ts")
+    per_bit = periods.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("ranks")) - 1)))
+    sides = per_bit.where(F.bit_get("rank", "bit") == is_inverted.cast("int")).select(
+        "product_id",
+        "bit",
+        F.expr("shiftright(rank, bit + 1)").alias("higher_bits"),
+        F.greatest("start_ts", "end_ts").alias("reach"),
+        is_inverted.alias("inverted"),
+        "copies",
+    )
+    sweeps = OrderedGroups.of(sides, ["product_id", "bit", "higher_bits"], [F.desc("reach"), F.desc("inverted")])
+    upright_copies = F.when(F.col("inverted"), 0).otherwise(F.col("copies"))
+    return sweeps.scan(running=running_sum(upright_copies)).rows.where("inverted")
+
+
 def _numbered_periods(versions: DataFrame) -> DataFrame:
     """The different periods of each product, with three readings of a running count of their starts.
 
     `number` is a period's own place, `starts_through` the count once all equal starts are in, and
     `starts_before_end` the count just before it ends.
     """
-    period = ["product_id", "start_ts", "end_ts"]
-    periods = (
-        versions.select("product_id", "effective_start_ts", "effective_end_ts")
-        .toDF(*period)
-        .dropna()
-        .groupBy(*period)
-        .agg(F.count("*").alias("copies"))
-    )
     # In this order the readings also sort when they fall on the same instant.
     readings = {"starts_before_end": "end_ts", "number": "start_ts", "starts_through": "start_ts"}
-    marks = periods.select("*", F.posexplode(F.array(*readings.values())).alias("reading", "at"))
+    marks = _periods(versions).select("*", F.posexplode(F.array(*readings.values())).alias("reading", "at"))
     is_start = F.col("reading") == list(readings).index("number")
     counted = OrderedGroups.of(marks, ["product_id"], ["at", "reading", "start_ts", "end_ts"]).scan(
         starts=running_sum(is_start.cast("int"))
     )
-    return counted.rows.groupBy(*period, "copies").agg(
+    return counted.rows.groupBy(*_PERIOD, "copies").agg(
         *(F.max(F.when(F.col("reading") == place, F.col("starts"))).alias(name) for place, name in enumerate(readings))
     )

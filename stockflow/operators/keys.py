@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.scratch import materialize
+from stockflow.scratch import with_known_size
 
 
 def top_per_key(
@@ -29,11 +29,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a derived table with one row per key, whose size grows with the data.
 
-    The lookup is written out first. Spark then plans from its real size and broadcasts it only
-    under `spark.sql.autoBroadcastJoinThreshold`. Above that, both sides are plain shuffles, which
+    A lookup that may be large is written out first. Spark then plans from its real size and broadcasts
+    it only under `spark.sql.autoBroadcastJoinThreshold`. Above that, both sides are plain shuffles, which
     adaptive execution needs in order to split a hot key; it cannot when a side ends in an aggregate.
     """
-    return facts.join(materialize(lookup), list(keys), how)
+    return facts.join(with_known_size(lookup), list(keys), how)
 
 
 def join_null_safe(

@@ -1,31 +1,27 @@
 """Running totals and neighbours within groups of any size.
 
-A window partitioned by product sends all rows of a best seller to one task. Here the rows are
-range-partitioned by group and order instead, which cuts a large group into slices of even size
-whatever its distribution. Each slice is scanned on its own, and a group that spans slices is put
-right with one summary row per slice:
+A window partitioned by product sends all rows of a best seller to one task. Here only the groups
+that fit a task get such a window. The others are range-partitioned by group and order, which cuts
+them into slices of even size whatever their distribution. Each slice is scanned on its own, and
+then put right with one summary row from each of the other slices:
 
     card = OrderedGroups.of(movements, keys=["product_id"], order=["moved_at", "event_id"])
     card.scan(balance=running_sum(F.col("units"))).rows
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockflow.operators.keys import join_null_safe
-from stockflow.scratch import materialize
+from stockflow.scratch import is_small, materialize, with_known_size
 
 _SLICE = "_slice"
 _POSITION = "_position"
-_AFTER_CUT = "_after_cut"
 _ONLY_GROUP = "_only_group"
 
-# `monotonically_increasing_id` keeps the partition above this many bits of row number.
-_ROW_BITS = 33
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -134,67 +130,80 @@ def last_known(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows that have been sorted and cut into slices, ready for any number of scans."""
+    """Rows that are ready for any number of scans."""
 
     keys: Sequence[str]
-    sliced: DataFrame
-    """All rows, in one partition per slice."""
-    spanning: DataFrame | None
-    """The rows of the groups that a cut may have split, which are at most one per cut. None without a cut."""
+    order: Sequence[Column | str]
+    whole: DataFrame
+    """The rows of the groups that fit one task."""
+    sliced: DataFrame | None
+    """The rows of the other groups, in one partition per slice; None if there are none."""
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slices: int | None = None
-    ) -> "OrderedGroups":
-        """Sort `rows` by `keys` and `order`; without keys they form one group.
-
-        By default Spark chooses the number of `slices` as for any shuffle. The sorted rows are written
-        out, because range bounds come from a sample and every scan and retry must see the same ones.
-        """
-        if not keys:
-            rows, keys = rows.withColumn(_ONLY_GROUP, F.lit(True)), [_ONLY_GROUP]
-        sort = [*keys, *order]
-        ranged = rows.repartitionByRange(slices, *sort) if slices else rows.repartitionByRange(*sort)
-        numbered = ranged.sortWithinPartitions(*sort).withColumn(_POSITION, F.monotonically_increasing_id())
-        slice_no = F.shiftright(_POSITION, _ROW_BITS)
-        after_cut = (slice_no > 0) & (F.col(_POSITION) == F.shiftleft(slice_no, _ROW_BITS))
-        stored = materialize(numbered.withColumns({_SLICE: slice_no.cast("int"), _AFTER_CUT: after_cut}))
-
-        written = len(stored.inputFiles())
-        cut_groups = F.broadcast(stored.where(_AFTER_CUT).select(*keys))
-        spanning = join_null_safe(stored, cut_groups, keys, "left_semi") if written > 1 else None
-        return cls(keys, stored.repartitionById(max(written, 1), _SLICE), spanning)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
+        """Group `rows` by `keys`, or as one group without any. Rows that tie in `order` come in any order."""
+        if keys:
+            rows = with_known_size(rows)
+        else:
+            rows, keys = materialize(rows.withColumn(_ONLY_GROUP, F.lit(True))), [_ONLY_GROUP]
+        group = F.xxhash64(*keys)
+        if is_small(rows) or not (large := _large_groups(rows, group)):
+            return cls(keys, order, rows, None)
+        is_large = group.isin(large)
+        return cls(keys, order, rows.where(~is_large), _slice(rows.where(is_large), [*keys, *order]))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns that scans have added."""
-        return self.sliced.drop(_SLICE, _POSITION, _AFTER_CUT, _ONLY_GROUP)
+        rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE, _POSITION))
+        return rows.drop(_ONLY_GROUP)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows for the next scan, without sorting again."""
-        return self._transform(lambda rows: rows.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per named scan."""
-        piece = [*self.keys, _SLICE]
-        inside = Window.partitionBy(*piece).orderBy(_POSITION)
-        own_parts = {name: scan.within(inside) for name, scan in scans.items()}
-        scanned = self._transform(lambda rows: rows.withColumns(own_parts))
-        if self.spanning is None:
-            return scanned
-
-        summaries = self.spanning.groupBy(*piece).agg(*(scan.summary.alias(name) for name, scan in scans.items()))
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = (scan.across(F.col(name), across).alias(_carry(name)) for name, scan in scans.items())
-        # A slice has at most two summaries, one for each of its ends, however large the data.
-        carries = F.broadcast(summaries.select(*piece, *carried))
-        results = {name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
-        return scanned._transform(
-            lambda rows: join_null_safe(rows, carries, piece, "left").withColumns(results).drop(*map(_carry, scans))
-        )
-
-    def _transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        return OrderedGroups(self.keys, step(self.sliced), None if self.spanning is None else step(self.spanning))
+        whole = _scan_within(self.whole, Window.partitionBy(*self.keys).orderBy(*self.order), scans)
+        sliced = None if self.sliced is None else _scan_slices(self.sliced, self.keys, scans)
+        return replace(self, whole=whole, sliced=sliced)
+
+
+def _large_groups(rows: DataFrame, group: Column) -> list[int]:
+    """The groups with more than one shuffle partition's share of the rows, so fewer than there are partitions."""
+    fair_share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = rows.groupBy(group.alias("id")).count().where(F.col("count") > fair_share)
+    return [found.id for found in large.collect()]
+
+
+def _slice(rows: DataFrame, sort: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into numbered slices.
+
+    They are written out, because Spark draws the range bounds anew for every query, and all scans
+    and retries must see the same ones.
+    """
+    in_order = rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    stored = materialize(in_order.withColumns(places))
+    return stored.repartitionById(max(len(stored.inputFiles()), 1), _SLICE)
+
+
+def _scan_within(rows: DataFrame, order: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:
+    return rows.withColumns({name: scan.within(order) for name, scan in scans.items()})
+
+
+def _scan_slices(rows: DataFrame, keys: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    piece = [*keys, _SLICE]
+    summaries = rows.groupBy(*piece).agg(*(scan.summary.alias(name) for name, scan in scans.items()))
+    across = Window.partitionBy(*keys).orderBy(_SLICE)
+    carried = (scan.across(F.col(name), across).alias(_carry(name)) for name, scan in scans.items())
+    # There is a summary per slice and one more per large group: under two per shuffle partition in all.
+    carries = F.broadcast(summaries.select(*piece, *carried))
+
+    scanned = _scan_within(rows, Window.partitionBy(*piece).orderBy(_POSITION), scans)
+    results = {name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
+    return join_null_safe(scanned, carries, piece, "left").withColumns(results).drop(*map(_carry, scans))
 
 
 def _carry(name: str) -> str:

@@ -5,7 +5,8 @@ A declaration maps a table's logical name to its columns and their rules:
     {"clean": {"event_id": [NotNull(), Unique()]}}
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -13,48 +14,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.domain import EVENT_TYPES
-from stockflow.functions.aggregates import total
 from stockflow.operators.checks import count_mismatch, has_unknown_movement_type, is_negative_restock
-from stockflow.operators.history_checks import overlaps, wrong_current_counts
+from stockflow.operators.history_checks import overlap_count, wrong_current_counts
 from stockflow.operators.keys import stack
 
+Violations = Column | DataFrame
+"""How a check counts: the condition that an offending row meets, or one row with the number itself."""
+
 
 @dataclass(frozen=True)
 class NotNull:
-    """The column always has a value. Each row without one is a violation."""
+    """The column always has a value."""
 
     name: ClassVar[str] = "not_null"
-    counts_rows: ClassVar[bool] = True
 
     def offending_values(self, rows: DataFrame, column: str) -> DataFrame:
         """Null with its number of rows, if it occurs."""
         return _count_values(rows.where(F.isnull(column)), column)
 
+    def violations(self, rows: DataFrame, column: str) -> Violations:
+        """Each row without a value is one."""
+        return F.isnull(column)
+
 
 @dataclass(frozen=True)
 class Unique:
-    """No value occurs twice; nulls pass. Each repeated value is a violation."""
+    """No value occurs twice; nulls pass."""
 
     name: ClassVar[str] = "unique"
-    counts_rows: ClassVar[bool] = False
 
     def offending_values(self, rows: DataFrame, column: str) -> DataFrame:
         """The repeated values with their numbers of rows."""
         return _count_values(rows.where(F.isnotnull(column)), column).where(F.col("row_count") > 1)
 
+    def violations(self, rows: DataFrame, column: str) -> Violations:
+        """Each repeated value is one."""
+        return _count_rows(self.offending_values(rows, column))
+
 
 @dataclass(frozen=True)
 class AcceptedValues:
-    """Only the listed values occur; nulls pass. Each other value is a violation."""
+    """Only the listed values occur; nulls pass."""
 
     values: tuple
     name: ClassVar[str] = "accepted_values"
-    counts_rows: ClassVar[bool] = False
 
     def offending_values(self, rows: DataFrame, column: str) -> DataFrame:
         """The other values with their numbers of rows."""
         return _count_values(rows.where(~F.col(column).isin(*self.values)), column)
 
+    def violations(self, rows: DataFrame, column: str) -> Violations:
+        """Each other value is one."""
+        return _count_rows(self.offending_values(rows, column))
+
 
 Rule = NotNull | Unique | AcceptedValues
 Declaration = Mapping[str, Mapping[str, Sequence[Rule]]]
@@ -79,6 +91,15 @@ INPUT_RULES: Declaration = {
 }
 
 
+@dataclass(frozen=True)
+class Check:
+    """One line of the suite's report."""
+
+    table: str
+    name: str
+    violations: Violations
+
+
 def rule_violations(tables: Mapping[str, DataFrame], declaration: Declaration) -> DataFrame:
     """Every value that breaks a declared rule, with the number of rows that hold it."""
     return stack(
@@ -93,32 +114,32 @@ def rule_violations(tables: Mapping[str, DataFrame], declaration: Declaration) -
     )
 
 
-def suite_report(tables: Mapping[str, DataFrame], declaration: Declaration = LAYER_RULES) -> DataFrame:
-    """One row per check with its `violations` and the `status` PASS or FAIL.
+def layer_checks(tables: Mapping[str, DataFrame], declaration: Declaration = LAYER_RULES) -> Iterator[Check]:
+    """The declared column rules, and the checks that look at several columns, rows or tables."""
+    for table, column, rule in _declared(declaration):
+        yield Check(table, f"{rule.name}_{column}", rule.violations(tables[table], column))
 
-    `tables` holds the layers and marts under their logical names. The checks run side by side in
-    one query, so one that fails stops no other.
+    mismatch = count_mismatch(tables["bronze"], tables["clean"], tables["quarantine"])
+    yield Check("clean", "layer_reconciliation", _count_rows(mismatch))
+    yield Check("clean", "movement_types_known", has_unknown_movement_type())
+    yield Check("clean", "restock_never_negative", is_negative_restock())
+    yield Check("dim_product", "versions_no_overlap", overlap_count(tables["dim_product"]))
+    yield Check("dim_product", "one_current_version", _count_rows(wrong_current_counts(tables["dim_product"])))
+
+
+def suite_report(tables: Mapping[str, DataFrame], checks: Iterable[Check] | None = None) -> DataFrame:
+    """One row per check, by default per `layer_checks`, with its `violations` and the `status` PASS or FAIL.
+
+    `tables` holds the layers and marts under their logical names. The checks run side by side in one
+    query, so one that fails stops no other, and all conditions on the rows of a table share one scan.
     """
-    clean, dimension = tables["clean"], tables["dim_product"]
-    each_row = F.count("*")
-    results = [
-        _result(
-            table,
-            f"{rule.name}_{column}",
-            rule.offending_values(tables[table], column),
-            total("row_count") if rule.counts_rows else each_row,
-        )
-        for table, column, rule in _declared(declaration)
-    ]
-    mismatch = count_mismatch(tables["bronze"], clean, tables["quarantine"])
-    ordered_pairs = total(2 * F.col("copies") * F.col("other_copies"))
-    results += [
-        _result("clean", "movement_types_known", clean.where(has_unknown_movement_type()), each_row),
-        _result("clean", "restock_never_negative", clean.where(is_negative_restock()), each_row),
-        _result("clean", "layer_reconciliation", mismatch, each_row),
-        _result("dim_product", "versions_no_overlap", overlaps(dimension), ordered_pairs),
-        _result("dim_product", "one_current_version", wrong_current_counts(dimension), each_row),
-    ]
+    results, row_counts = [], defaultdict(list)
+    for check in layer_checks(tables) if checks is None else checks:
+        if isinstance(check.violations, DataFrame):
+            results.append(_report_lines(check.table, check.violations.toDF(check.name)))
+        else:
+            row_counts[check.table].append(F.count_if(check.violations).alias(check.name))
+    results += [_report_lines(table, tables[table].agg(*counts)) for table, counts in row_counts.items()]
     return stack(results).withColumn("status", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
 
 
@@ -134,5 +155,10 @@ def _count_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.select(F.col(column).cast("string").alias("bad_value"), "row_count")
 
 
-def _result(table: str, check: str, offenders: DataFrame, violations: Column) -> DataFrame:
-    return offenders.select(F.lit(table), F.lit(check), violations).toDF("table_name", "check_name", "violations")
+def _count_rows(offenders: DataFrame) -> DataFrame:
+    return offenders.groupBy().count()
+
+
+def _report_lines(table: str, counts: DataFrame) -> DataFrame:
+    """One row with a column per check, as one row per check."""
+    return counts.withColumn("table_name", F.lit(table)).unpivot("table_name", None, "check_name", "violations")

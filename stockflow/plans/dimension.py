@@ -1,6 +1,6 @@
 """The product dimension and its price history."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from stockflow.operators.pricing import price_history
 from stockflow.plans.inputs import Inputs
 from stockflow.scratch import materialize
 from stockflow.sources.csv_files import read_product_file
-from stockflow.streaming.prices import start_price_history
-from stockflow.streaming.runner import finish
+from stockflow.sources.tables import Table
+from stockflow.streaming.prices import HISTORY_COLUMNS, start_price_history
+from stockflow.streaming.runner import running
 
 PRICE_LIST_INSTANT = datetime(2026, 1, 20, tzinfo=timezone.utc)
 
@@ -38,26 +39,34 @@ def dim_product_seed_from_invoices(spark: SparkSession, data_dir: str) -> DataFr
     return layers.dim_product.read()
 
 
-def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_product_upsert(spark: SparkSession, data_dir: str, skip_stale: bool = False) -> DataFrame:
     """Merge all clean price updates as one batch into a stored copy of the dimension, and return it."""
     inputs = Inputs(spark, data_dir)
     stored = inputs.empty_layers().dim_product
     seed_once(stored, inputs.versions())
-    merge_prices(stored, inputs.events())
+    merge_prices(stored, inputs.events(), skip_stale=skip_stale)
     return stored.read()
 
 
+def dim_product_upsert_skip_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same merge without the updates that are untimed or older than the version they would close."""
+    return dim_product_upsert(spark, data_dir, skip_stale=True)
+
+
 def dim_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension that the price stream builds from the product file when it runs once a week."""
+    """The dimension that the price stream builds from the product file when it gets one batch a week."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
     seed_once(layers.dim_product, dimension.seed_versions(inputs.products()))
 
-    updates = inputs.events().where(is_price_update()).withColumn("week", utc_week("kafka_timestamp"))
-    updates = materialize(updates, partition_by="week")
-    for (week,) in sorted(updates.select("week").distinct().collect()):
-        layers.clean.append(updates.where(F.col("week") == week).drop("week"))
-        finish(start_price_history(layers.clean.stream(), layers.dim_product, layers.options("dim_product")))
+    updates = inputs.events().where(is_price_update())
+    weeks = materialize(updates.select(*HISTORY_COLUMNS, utc_week("kafka_timestamp").alias("week")), partition_by="week")
+    clean = Table(spark, layers.path("clean_updates"), weeks.drop("week").schema)
+    options = layers.options("dim_product", interval=timedelta(0))
+    with running([start_price_history(clean.stream(), layers.dim_product, options)]) as stream:
+        for (week,) in sorted(weeks.select("week").distinct().collect()):
+            clean.append(weeks.where(F.col("week") == week).drop("week"))
+            stream.settle()
     return layers.dim_product.read()
 
 

@@ -19,12 +19,13 @@ from stockflow.jobs.dimension import seed_once
 from stockflow.operators.keys import stack
 from stockflow.plans.inputs import Inputs
 from stockflow.scratch import materialize
+from stockflow.sources.tables import Table
 from stockflow.sources.topics import FolderTopic
 from stockflow.streaming.bronze import start_ingest
-from stockflow.streaming.prices import start_price_history
+from stockflow.streaming.prices import HISTORY_COLUMNS, start_price_history
 from stockflow.streaming.runner import StreamOptions, finish
 from stockflow.streaming.silver import start_bounded_clean, start_quarantine
-from stockflow.streaming.stock import start_stock_levels
+from stockflow.streaming.stock import LEVEL_COLUMNS, start_stock_levels
 
 # What arrived before these instants is delivered first, the rest after the stop.
 HISTORY_PAUSE = datetime(2026, 2, 23, 12, tzinfo=timezone.utc)
@@ -104,15 +105,17 @@ def stock_levels_refresh(spark: SparkSession, data_dir: str, pause: datetime = H
     """The stock table after each of three runs: on the early movements, on the rest, and on nothing new."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
-    early, late = split_at(materialize(inputs.events().where(is_movement())), pause)
+    movements = materialize(inputs.events().where(is_movement()).select(*LEVEL_COLUMNS, "kafka_timestamp"))
+    early, late = split_at(movements, pause)
+    clean = Table(spark, layers.path("clean_movements"))
 
     def refresh(run_no: int) -> DataFrame:
-        finish(start_stock_levels(layers.clean.stream(), layers.stock_levels, layers.options("stock_levels")))
+        finish(start_stock_levels(clean.stream(), layers.stock_levels, layers.options("stock_levels")))
         return layers.stock_levels.read().select(F.lit(run_no).alias("run_no"), "*")
 
-    layers.clean.append(early)
+    clean.append(early)
     first = refresh(1)
-    layers.clean.append(late)
+    clean.append(late)
     return stack([first, refresh(2), refresh(3)])
 
 
@@ -121,13 +124,15 @@ def dim_product_crash_recovery(spark: SparkSession, data_dir: str, pause: dateti
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
     seed_once(layers.dim_product, inputs.versions())
-    start = partial(start_price_history, layers.clean.stream(), layers.dim_product)
+    updates = materialize(inputs.events().where(is_price_update()).select(*HISTORY_COLUMNS, "kafka_timestamp"))
+    early, late = split_at(updates, pause)
+    clean = Table(spark, layers.path("clean_updates"), updates.schema)
+    start = partial(start_price_history, clean.stream(), layers.dim_product)
     options = layers.options("dim_product")
-    early, late = split_at(materialize(inputs.events().where(is_price_update())), pause)
 
-    layers.clean.append(early)
+    clean.append(early)
     finish(start(options))
-    layers.clean.append(late)
+    clean.append(late)
     run_until_failure(start, options)
     finish(start(options))
     return layers.dim_product.read()

@@ -1,18 +1,31 @@
-"""What the queries start from."""
+"""What the queries start from: a folder of input tables, or the root of stored layers."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from stockflow.layers import Layers
-from stockflow.operators.cleaning import clean_events
+from stockflow.operators.cleaning import clean_events, rejected_rows
 from stockflow.scratch import scratch_folder
-from stockflow.sources.csv_files import parse_product_lines
+from stockflow.sources.csv_files import parse_product_lines, read_product_file, read_sheets, read_warehouse_file
 from stockflow.sources.dataset import Dataset
 from stockflow.sources.tables import Table
 from stockflow.sources.topics import Topic, topic_from_settings
 
+# Settings that name CSV files to use instead of the folder's tables.
+PRODUCT_FILE_SETTING = "spark.stockflow.productFile"
+WAREHOUSE_FILE_SETTING = "spark.stockflow.warehouseFile"
+WORKBOOK_SETTING = "spark.stockflow.workbook"
+
 
 class Inputs(Dataset):
-    """The input tables under the names that the operators use, and what is commonly derived from them."""
+    """The inputs under the names that the operators use. Nothing here changes the folder."""
+
+    @cached_property
+    def stored(self) -> Layers | None:
+        """The layers, if the folder is their root. Queries then read what they would otherwise derive."""
+        layers = Layers(self.spark, self.folder)
+        return layers if layers.bronze.exists() else None
 
     def topic(self) -> Topic:
         """The source topic of the settings, or else the messages in the folder."""
@@ -24,36 +37,48 @@ class Inputs(Dataset):
 
     def bronze(self) -> DataFrame:
         """The raw history."""
-        return self.read("bronze_events")
+        return self.stored.bronze.read() if self.stored else self.read("bronze_events")
 
     def bronze_stream(self) -> DataFrame:
         """The raw history as a stream."""
-        return self.stream("bronze_events")
+        return self.stored.bronze.stream() if self.stored else self.stream("bronze_events")
 
     def events(self) -> DataFrame:
         """The clean events of the raw history."""
-        return clean_events(self.bronze())
+        return self.stored.clean.read() if self.stored else clean_events(self.bronze())
+
+    def quarantine(self) -> DataFrame:
+        """The rejected rows of the raw history."""
+        return self.stored.quarantine.read() if self.stored else rejected_rows(self.bronze())
 
     def event_stream(self, *columns: str) -> DataFrame:
-        """Some columns of the clean events as a stream, from a scratch table that holds just those."""
-        stored = Table(self.spark, scratch_folder(self.spark, "events"))
-        stored.append(self.events().select(*columns))
-        return stored.stream()
+        """Some columns of the stored clean table as a stream. Without such a table, just those are stored first."""
+        if self.stored:
+            return self.stored.clean.stream().select(*columns)
+        clean = Table(self.spark, scratch_folder(self.spark, "clean"))
+        clean.append(self.events().select(*columns))
+        return clean.stream()
+
+    def versions(self) -> DataFrame:
+        """The product dimension."""
+        return self.stored.dim_product.read() if self.stored else self.read("product_versions")
 
     def products(self) -> DataFrame:
         """The records of the product file."""
+        if path := self.spark.conf.get(PRODUCT_FILE_SETTING, None):
+            return read_product_file(self.spark, path)
         return parse_product_lines(self.read("product_csv_lines"))
 
-    def versions(self) -> DataFrame:
-        """The product dimension as it stood before the raw history."""
-        return self.read("product_versions")
-
     def warehouses(self) -> DataFrame:
         """The warehouses in use."""
+        if path := self.spark.conf.get(WAREHOUSE_FILE_SETTING, None):
+            return read_warehouse_file(self.spark, path)
         return self.read("warehouse_sites")
 
     def invoice_lines(self) -> DataFrame:
         """The invoice lines of all sheets."""
+        if path := self.spark.conf.get(WORKBOOK_SETTING, None):
+            return read_sheets(self.spark, path)
         return self.read("retail_transactions")
 
     def empty_layers(self) -> Layers:

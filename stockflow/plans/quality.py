@@ -2,26 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.domain import LOG_POSITION
+from stockflow.domain import LOG_POSITION, STOCK_KEY
 from stockflow.jobs.dimension import merge_prices, seed_once
 from stockflow.jobs.quality import run_checks
-from stockflow.jobs.silver import rebuild
 from stockflow.operators import checks, history_checks
-from stockflow.operators.cleaning import rejected_rows
 from stockflow.operators.stock import stock_levels
 from stockflow.operators.suite import INPUT_RULES, rule_violations
 from stockflow.plans.inputs import Inputs
+from stockflow.scratch import materialize
 
 
 def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers and marts from the raw history, and return PASS or FAIL for all eighteen checks."""
     inputs = Inputs(spark, data_dir)
-    layers = inputs.empty_layers()
-    rebuild(inputs.bronze(), layers.clean, layers.quarantine)
-    layers.stock_levels.replace(stock_levels(layers.clean.read()))
-    seed_once(layers.dim_product, inputs.versions())
-    merge_prices(layers.dim_product, layers.clean.read())
-    return run_checks({**layers.read(), "bronze": inputs.bronze()})
+    used = ("event_id", "event_type", *STOCK_KEY, "movement_type", "quantity_change", "new_price", "event_ts")
+    clean = materialize(inputs.events().select(*used))
+    dimension = inputs.empty_layers().dim_product
+    seed_once(dimension, inputs.versions())
+    merge_prices(dimension, clean)
+    layers = {
+        "bronze": inputs.bronze(),
+        "quarantine": inputs.quarantine(),
+        "clean": clean,
+        "stock_levels": materialize(stock_levels(clean)),
+        "dim_product": dimension.read(),
+    }
+    return run_checks(layers)
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def check_restock_never_negative(spark: SparkSession, data_dir: str) -> DataFram
 def check_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows against the clean, quarantined and repeated ones, per day and overall."""
     inputs = Inputs(spark, data_dir)
-    return checks.daily_reconciliation(inputs.bronze(), inputs.events(), rejected_rows(inputs.bronze()))
+    return checks.daily_reconciliation(inputs.bronze(), inputs.events(), inputs.quarantine())
 
 
 def check_versions_no_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from stockflow import schemas
 from stockflow.domain import LOG_POSITION, STOCK_POSITION
 from stockflow.jobs.marts import publish_quarantine_summary
 from stockflow.jobs.silver import rebuild, repair
-from stockflow.operators.cleaning import layer_counts, rejected_rows, rule_outcome_counts, validate
+from stockflow.operators.cleaning import layer_counts, rule_outcome_counts, validate
 from stockflow.operators.feed import counts_by
 from stockflow.plans.inputs import Inputs
 from stockflow.sources.tables import Table
@@ -50,17 +50,17 @@ def silver_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the clean and quarantine tables, and the late events that each holds."""
     inputs = Inputs(spark, data_dir)
-    return layer_counts(clean=inputs.events(), quarantine=rejected_rows(inputs.bronze()))
+    return layer_counts(clean=inputs.events(), quarantine=inputs.quarantine())
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the mart of rejected events by reason."""
-    return publish_quarantine_summary(rejected_rows(Inputs(spark, data_dir).bronze()))
+    return publish_quarantine_summary(Inputs(spark, data_dir).quarantine())
 
 
 def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine reasons by their number of rows, most frequent first."""
-    return counts_by(rejected_rows(Inputs(spark, data_dir).bronze()), "quarantine_reason")
+    return counts_by(Inputs(spark, data_dir).quarantine(), "quarantine_reason")
 
 
 def validation_rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from stockflow.sources.tables import KeyedTable, Table
 from stockflow.streaming.runner import finish
 from stockflow.streaming.stock import (
     ALERT_COLUMNS,
+    HOURLY_COLUMNS,
     HOURLY_KEY,
+    LEVEL_COLUMNS,
     start_hourly_flows,
     start_low_stock_alerts,
     start_stock_levels,
@@ -23,8 +25,7 @@ def stock_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean table into the running stock of every product and warehouse, and return that."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
-    layers.clean.append(inputs.events())
-    finish(start_stock_levels(layers.clean.stream(), layers.stock_levels, layers.options("stock_levels")))
+    finish(start_stock_levels(inputs.event_stream(*LEVEL_COLUMNS), layers.stock_levels, layers.options("stock_levels")))
     return layers.stock_levels.read()
 
 
@@ -99,9 +100,8 @@ def hourly_movements_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean events into hourly totals per warehouse by event time, and return them."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
-    events = inputs.event_stream("event_type", "warehouse_id", "quantity_change", "event_ts", "is_late")
     hours = KeyedTable(spark, layers.path("hourly_flows"), HOURLY_KEY)
-    finish(start_hourly_flows(events, hours, layers.options("hourly_flows")))
+    finish(start_hourly_flows(inputs.event_stream(*HOURLY_COLUMNS), hours, layers.options("hourly_flows")))
     return hours.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.operators import pricing, sales
 from stockflow.plans.inputs import Inputs
 from stockflow.sources.tables import KeyedTable, Table
-from stockflow.streaming.prices import start_price_responses
+from stockflow.streaming.prices import RESPONSE_COLUMNS, start_price_responses
 from stockflow.streaming.runner import finish
 
 
@@ -35,9 +35,7 @@ def sales_after_price_change_stream(spark: SparkSession, data_dir: str) -> DataF
     """Match the streams of price updates and sales, and return what sold in the hour after each change."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
-    events = inputs.event_stream(
-        "event_id", "event_type", "product_id", "movement_type", "quantity_change", "new_price", "event_ts"
-    )
+    events = inputs.event_stream(*RESPONSE_COLUMNS)
     timeline = Table(spark, layers.path("price_and_sale_timeline"))
     responses = KeyedTable(spark, layers.path("price_responses"), ["event_id"])
     finish(start_price_responses(events, timeline, responses, layers.options("price_responses")))

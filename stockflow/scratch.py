@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stockflow-"))
     return context.getCheckpointDir()
@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders made inside the block at its end, so that a stream piles none up."""
+    """Discard the scratch folders made inside a block or function at its end, so that none pile up."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -52,3 +52,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """The rows as they are if they come from a small input, or else a written copy, whose size is real."""
+    return rows if is_small(rows) else materialize(rows)

@@ -158,6 +158,10 @@ class KeyedTable:
         """Whether a write with this label has been completed."""
         return self.changes.has(label)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that replacements and compactions have left behind."""
+        return self.changes.superseded_folders()
+
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned DataFrame."""
         version = self.changes.version()

@@ -16,12 +16,21 @@ from stockflow.operators.pricing import (
 from stockflow.sources.tables import KeyedTable, Table
 from stockflow.streaming.runner import Batch, StreamOptions, start_batches
 
+# What each stream reads of a clean event.
+HISTORY_COLUMNS = ("event_id", "event_type", "product_id", "product_description", "new_price", "event_ts")
+RESPONSE_COLUMNS = ("event_id", "event_type", "product_id", "movement_type", "quantity_change", "new_price", "event_ts")
 
-def start_price_history(events: DataFrame, dimension: KeyedTable, options: StreamOptions) -> StreamingQuery:
-    """Merge each batch's price updates into the dimension."""
-    needed = ["event_id", "event_type", "product_id", "product_description", "new_price", "event_ts"]
-    updates = events.where(is_price_update()).select(*needed)
-    return start_batches(updates, dimension, options, lambda batch: merge_prices(dimension, batch.rows, batch.label))
+
+def start_price_history(
+    events: DataFrame, dimension: KeyedTable, options: StreamOptions, skip_stale: bool = False
+) -> StreamingQuery:
+    """Merge each batch's price updates into the dimension; see `merge_prices`."""
+
+    def store(batch: Batch) -> None:
+        merge_prices(dimension, batch.rows, batch.label, skip_stale)
+
+    # Spark cannot prune the columns of a batch for the function that receives it.
+    return start_batches(events.where(is_price_update()).select(*HISTORY_COLUMNS), dimension, options, store)
 
 
 def start_price_responses(

@@ -1,8 +1,8 @@
 """From the raw stream into the clean and quarantine tables.
 
-Repeated deliveries can be removed in two ways. `start_exact_clean` never loses or doubles an event,
-and reads the ids of the clean table in every batch. `start_bounded_clean` remembers ids only for a
-few hours of event time, and drops the events that come later than that.
+Repeated deliveries can be removed in two ways. `start_exact_clean` never loses an event, and looks
+each batch's ids up in the clean table. `start_bounded_clean` keeps the ids of a few hours of event
+time as the stream's state, and drops the events that come later than that.
 """
 
 from collections.abc import Callable
@@ -18,9 +18,12 @@ from stockflow.functions.clock import interval_text
 from stockflow.functions.events import is_timed
 from stockflow.operators.cleaning import first_arrivals, not_yet_clean, rejected_rows, valid_deliveries
 from stockflow.operators.enrichment import enrich
-from stockflow.session import session_settings
+from stockflow.session import session_defaults, session_settings
 from stockflow.sources.tables import Table
-from stockflow.streaming.runner import Batch, StreamOptions, start_appending, start_batches
+from stockflow.streaming.runner import LARGE_STATE, Batch, StreamOptions, start_appending, start_batches
+
+# The batch without rows at the end of a run is what puts the new watermark into force.
+_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
 
 def start_quarantine(bronze: DataFrame, quarantine: Table, options: StreamOptions) -> StreamingQuery:
@@ -28,12 +31,18 @@ def start_quarantine(bronze: DataFrame, quarantine: Table, options: StreamOption
     return start_appending(rejected_rows(bronze), quarantine, options)
 
 
-def start_exact_clean(bronze: DataFrame, clean: Table, options: StreamOptions) -> StreamingQuery:
-    """Append the first valid delivery of each event that is not clean yet, however late it is."""
+def start_exact_clean(
+    bronze: DataFrame, clean: Table, options: StreamOptions, memory: timedelta | None = None
+) -> StreamingQuery:
+    """Append the first valid delivery of each event that is not clean yet, however late it is.
+
+    Every batch scans the ids of the whole clean table, unless a `memory` limits how long after an
+    event's arrival a repeat is recognised.
+    """
 
     def store(batch: Batch) -> None:
         events = first_arrivals(batch.rows)
-        clean.append(not_yet_clean(events, clean.read()) if clean.exists() else events, batch.label)
+        clean.append(not_yet_clean(events, clean.read(), memory) if clean.exists() else events, batch.label)
 
     return start_batches(valid_deliveries(bronze), clean, options, store)
 
@@ -54,8 +63,7 @@ def start_bounded_clean(
         spread = events.withColumn("lane", F.pmod(F.hash(*LOG_POSITION), F.lit(lanes)))
         events = spread.dropDuplicatesWithinWatermark(["event_id", "lane"])
     events = events.dropDuplicatesWithinWatermark(["event_id"]).select(*schemas.CLEAN.names)
-    # The batch without rows at the end of a run is what puts the new watermark into force.
-    with session_settings(clean.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+    with session_settings(clean.spark, _CLOSING_BATCH), session_defaults(clean.spark, LARGE_STATE):
         return start_appending(events, clean, options)
 
 

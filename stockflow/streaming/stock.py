@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.domain import ARRIVAL_ORDER, LOW_STOCK_UNITS, STOCK_POSITION
+from stockflow.domain import ARRIVAL_ORDER, LOW_STOCK_UNITS, STOCK_KEY, STOCK_POSITION
 from stockflow.functions.events import is_movement
 from stockflow.operators.ledger import balance_steps, closing_balances, threshold_crossings
 from stockflow.operators.stock import hourly_flows, stock_levels
+from stockflow.session import session_defaults
 from stockflow.sources.tables import KeyedTable, Table
-from stockflow.streaming.runner import Batch, StreamOptions, start_batches, start_updating
+from stockflow.streaming.runner import LARGE_STATE, Batch, StreamOptions, start_batches, start_updating
 
 HOURLY_KEY = ("warehouse_id", "hour_start")
 
-# What the alert stream reads of an event. Spark does not prune the columns of a stream's batches.
+# What each stream reads of a clean event.
+LEVEL_COLUMNS = ("event_type", *STOCK_KEY, "quantity_change", "event_ts")
+HOURLY_COLUMNS = ("event_type", "warehouse_id", "quantity_change", "event_ts", "is_late")
 ALERT_COLUMNS = ("event_id", "event_type", *STOCK_POSITION, "quantity_change", *ARRIVAL_ORDER)
 
 
 def start_stock_levels(events: DataFrame, stock: KeyedTable, options: StreamOptions) -> StreamingQuery:
     """Keep the stock table. There is no watermark, because a movement counts however late it is."""
-    return start_updating(stock_levels(events), stock, options)
+    with session_defaults(events.sparkSession, LARGE_STATE):
+        return start_updating(stock_levels(events), stock, options)
 
 
 def start_hourly_flows(events: DataFrame, hours: KeyedTable, options: StreamOptions) -> StreamingQuery:

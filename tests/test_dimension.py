@@ -7,7 +7,12 @@ import pytest
 from stockflow.domain import HISTORY_START, OPEN_END
 from stockflow.jobs.dimension import merge_prices, seed_once
 from stockflow.operators.dimension import latest_prices, mended_versions
-from stockflow.operators.history_checks import continuity_problems, overlapping_versions, wrong_current_counts
+from stockflow.operators.history_checks import (
+    continuity_problems,
+    overlap_count,
+    overlapping_versions,
+    wrong_current_counts,
+)
 from stockflow.plans.inputs import Inputs
 from tests.support import at, events, price_update, values, version, versions
 
@@ -69,6 +74,17 @@ def test_overlaps_in_a_long_history_are_those_of_all_pairs(spark, distributed):
     assert values(found.drop("product_id")) == expected
 
 
+@pytest.mark.parametrize("lengths", [[1], [0, 1, 3, 40], [-30, -9, -1, 0, 1, 9, 40], [-5, -1]])
+def test_overlaps_are_counted_as_all_pairs_would_be(spark, distributed, lengths):
+    random = Random(7)
+    starts = [(random.choice("aaaabc"), random.randrange(60)) for _ in range(400)]
+    rows = [(product, start, start + random.choice(lengths)) for product, start in starts]
+    expected = sum(a[0] == b[0] and a[1] < b[2] and b[1] < a[2] and a[1] != b[1] for a in rows for b in rows)
+    stored = [version(1.0, at(hours=start), at(hours=end), product_id=product) for product, start, end in rows]
+    unplaced = [version(1.0, None), version(1.0, end=None), version(1.0, product_id=None)]
+    assert values(overlap_count(versions(spark, *stored, *unplaced))) == [(expected,)]
+
+
 def test_a_mended_dimension_passes_all_history_checks(spark, tables):
     damaged = Inputs(spark, tables.folder).versions()
     mended = mended_versions(damaged)

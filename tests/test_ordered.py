@@ -10,7 +10,8 @@ from stockflow.operators import ordered
 from stockflow.operators.components import smallest_connected
 from stockflow.operators.medians import exact_medians, value_counts
 from stockflow.operators.ordered import OrderedGroups
-from tests.support import values
+from stockflow.session import session_settings
+from tests.support import DISTRIBUTED, values
 
 
 def skewed_rows(size=300):
@@ -24,11 +25,17 @@ def groups_of(rows):
     return [sorted(row[1:] for row in rows if row[0] == key) for key in {row[0] for row in rows}]
 
 
+def grouped(rows, keys, order, slices):
+    """Every group with more than its share of the rows is sliced."""
+    with session_settings(rows.sparkSession, {**DISTRIBUTED, "spark.sql.shuffle.partitions": str(slices)}):
+        return OrderedGroups.of(rows, keys, order)
+
+
 @pytest.mark.parametrize("slices", [1, 2, 7, 40])
 def test_scans_do_not_depend_on_where_the_cuts_fall(spark, slices):
     rows, value = skewed_rows(), F.col("value")
     source = spark.createDataFrame(rows, "key string, place int, value int")
-    scanned = OrderedGroups.of(source, ["key"], ["place"], slices).scan(
+    scanned = grouped(source, ["key"], ["place"], slices).scan(
         number=ordered.row_number(),
         running=ordered.running_sum(value),
         whole=ordered.group_sum(value),
@@ -54,7 +61,7 @@ def test_a_scan_can_build_on_an_earlier_one_after_a_filter_has_emptied_slices(sp
     rows = skewed_rows()
     source = spark.createDataFrame(rows, "key string, place int, value int")
     scanned = (
-        OrderedGroups.of(source, ["key"], ["place"], slices=40)
+        grouped(source, ["key"], ["place"], slices=40)
         .scan(running=ordered.running_sum(F.col("value")))
         .where(F.col("value") > 7)
         .scan(earlier=ordered.previous(F.col("running")))
@@ -72,17 +79,24 @@ def test_a_scan_can_build_on_an_earlier_one_after_a_filter_has_emptied_slices(sp
 
 
 def test_without_keys_all_rows_are_one_group(spark):
-    ranked = OrderedGroups.of(spark.range(50), [], [F.desc("id")], slices=6).scan(rank=ordered.row_number())
+    ranked = grouped(spark.range(50), [], [F.desc("id")], slices=6).scan(rank=ordered.row_number())
     assert values(ranked.rows) == [(number, 50 - number) for number in range(50)]
 
 
 def test_no_task_gets_much_more_than_its_share_of_a_hot_group(spark):
     rows = spark.range(40_000).withColumn("key", F.greatest("id", F.lit(30_000)))
-    scanned = OrderedGroups.of(rows, ["key"], ["id"], slices=16).scan(number=ordered.row_number()).rows
-    tasks = values(scanned.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows")), "rows")
+    scanned = grouped(rows, ["key"], ["id"], slices=16).scan(number=ordered.row_number()).rows
+    with session_settings(spark, {**DISTRIBUTED, "spark.sql.shuffle.partitions": "16"}):
+        tasks = values(scanned.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows")), "rows")
     assert max(tasks)[0] < 1.5 * 40_000 / 16
 
 
+def test_only_the_large_groups_of_a_large_input_are_sliced(spark):
+    rows = spark.range(1_000).withColumn("key", F.greatest(F.floor(F.col("id") / 100), F.lit(4)))
+    assert OrderedGroups.of(rows, ["key"], ["id"]).sliced is None
+    assert values(grouped(rows, ["key"], ["id"], slices=8).sliced, "key") == [(4,)] * 500
+
+
 def test_medians_are_exact(spark, distributed):
     rows = [*skewed_rows(), ("one", 0, 4), ("two", 0, 1), ("two", 1, 2), ("two", 2, None), ("none", 0, None)]
     source = spark.createDataFrame(rows, "key string, place int, value int")
