@@ -3,24 +3,29 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.functions.clock import arrived_on
+from stockflow.jobs.dimension import mend_history, rebuild_history
 from stockflow.jobs.lists import export_products, export_warehouses
 from stockflow.jobs.quality import ChecksFailedError, require_pass
 from stockflow.layers import Layers, run_all_layers
 from stockflow.operators.dimension import seed_versions
 from stockflow.operators.feed import counts_by
 from stockflow.operators.messages import to_messages
+from stockflow.operators.overview import table_figures
+from stockflow.plans.monitors import MONITORS, stored_monitor
 from stockflow.plans.registry import named_queries
 from stockflow.scratch import materialize
 from stockflow.session import build_session
 from stockflow.sources.archive import DailyArchive
 from stockflow.sources.csv_files import read_product_file, read_sheets, read_warehouse_file
 from stockflow.sources.topics import topic_from_settings
+from stockflow.streaming.progress import progress_log
+from stockflow.streaming.runner import finish
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +45,24 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
         streams.wait_for_any()
 
 
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring one monitor up to date with the layers, or keep it following them."""
+    chosen = stored_monitor(spark, args.root, args.name)
+    if args.every is None:
+        _deliver(chosen.refresh(), args)
+    else:
+        finish(chosen.start(timedelta(seconds=args.every)))
+
+
+def status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the size of every table and mart, and the replaced versions that can be cleared away."""
+    layers = _existing_layers(spark, args)
+    table_figures(layers.publish_views()).show(truncate=False)
+    for table in layers.tables().values():
+        for folder in table.superseded_folders():
+            print(f"superseded: {folder}")
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all data-quality checks, and exit with status 1 if any fails."""
     report = _existing_layers(spark, args).check()
@@ -60,6 +83,17 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     counts_by(outcomes, "outcome").show(truncate=False)
 
 
+def reprice(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the price history from the product file and every clean update, in event time."""
+    layers = _existing_layers(spark, args)
+    rebuild_history(layers.dim_product, layers.clean.read(), read_product_file(spark, args.products))
+
+
+def mend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Close the gaps and overlaps of a damaged price history, leaving each product one current row."""
+    mend_history(_existing_layers(spark, args).dim_product)
+
+
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the raw table, or one day of it, into an archive with one folder per arrival day."""
     bronze = _existing_layers(spark, args).bronze.read()
@@ -80,12 +114,14 @@ def lists(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=40)
+    """Run a named query on the stored layers or on a folder of input tables."""
+    _deliver(named_queries()[args.name](spark, args.data_dir), args)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on the stored tables and marts, which it finds by their logical names."""
+    _existing_layers(spark, args).publish_views()
+    _deliver(spark.sql(args.statement), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -113,10 +149,15 @@ def build_parser() -> argparse.ArgumentParser:
     once, always = add(run, root=root), add(follow, root=root)
     for subparser in (once, always):
         subparser.add_argument("--products", help="the product file that starts a new dimension")
-    always.add_argument("--every", type=float, default=1.0, help="seconds between looks for new rows")
+    always.add_argument("--every", type=float, default=5.0, help="seconds between looks for new rows")
 
-    add(check, root=root)
-    add(rebuild, root=root)
+    monitors = add(monitor, _purposes("monitors", MONITORS), root=root)
+    monitors.add_argument("name", choices=MONITORS, metavar="name", help="one of the monitors below")
+    monitors.add_argument("--every", type=float, help="never stop, and look for new rows after this many seconds")
+
+    for command in (status, check, rebuild, mend):
+        add(command, root=root)
+    add(reprice, root=root, products="the product file")
     add(repair, root=root, warehouses="the warehouse file")
     for subparser in (add(archive, root=root, archive=days), add(replay, archive=days)):
         subparser.add_argument("--day", type=date.fromisoformat, help="only this UTC arrival day")
@@ -125,11 +166,11 @@ def build_parser() -> argparse.ArgumentParser:
     exports.add_argument("--product-count", type=int, default=300)
     exports.add_argument("--warehouse-count", type=int, default=8)
 
-    purposes = {name: inspect.getdoc(function).splitlines()[0] for name, function in named_queries().items()}
-    queries = add(query, "queries:\n" + "\n".join(f"  {name}: {purpose}" for name, purpose in purposes.items()))
-    queries.add_argument("name", choices=purposes, metavar="name", help="one of the queries below")
-    queries.add_argument("data_dir", help="the folder of the input tables")
-    queries.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    queries = add(query, _purposes("queries", named_queries()))
+    queries.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
+    queries.add_argument("data_dir", help=f"{root} or of the input tables")
+    for subparser in (monitors, queries, add(sql, root=root, statement="a query such as 'SELECT * FROM clean'")):
+        subparser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
@@ -138,8 +179,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockflow").setLevel(logging.INFO)
+    spark = build_session(settings=dict(args.conf))
     try:
-        args.command(build_session(settings=dict(args.conf)), args)
+        with progress_log(spark):
+            args.command(spark, args)
     except ChecksFailedError as error:
         logger.error("%s", error)
         return 1
@@ -151,6 +194,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _purposes(heading: str, functions: Mapping[str, Callable]) -> str:
+    lines = (f"  {name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in functions.items())
+    return "\n".join([f"{heading}:", *lines])
+
+
 def _starting_versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return seed_versions(read_product_file(spark, args.products)) if args.products else None
 
@@ -163,5 +211,12 @@ def _existing_layers(spark: SparkSession, args: argparse.Namespace) -> Layers:
     return layers
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=40)
+
+
 def _show_checks(report: DataFrame) -> None:
     report.orderBy("status", "table_name", "check_name").show(_SHOWN_ROWS, truncate=False)

@@ -1,12 +1,17 @@
 """The stored product dimension."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import schemas
-from stockflow.operators.dimension import latest_prices, version_changes, without_stale
+from stockflow.operators.dimension import latest_prices, mended_versions, version_changes, without_stale
+from stockflow.operators.pricing import price_history
 from stockflow.scratch import materialize, scratch_scope
 from stockflow.sources.tables import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 
 def dimension_table(spark: SparkSession, path: str) -> KeyedTable:
     """The dimension at `path`. An update replaces a product's current rows and keeps its history."""
@@ -15,7 +20,9 @@ def dimension_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def seed_once(dimension: KeyedTable, versions: DataFrame) -> None:
     """Load the starting rows, unless the dimension exists: a rerun must not wipe out its history."""
-    if not dimension.exists():
+    if dimension.exists():
+        logger.info("the dimension exists already, so the starting rows are not loaded")
+    else:
         dimension.replace(versions)
 
 
@@ -29,4 +36,17 @@ def merge_prices(dimension: KeyedTable, events: DataFrame, label: str | None = N
     versions, latest = dimension.read(), materialize(latest_prices(events))
     if skip_stale:
         latest = materialize(without_stale(latest, versions))
-    dimension.upsert(version_changes(versions, latest), label)
+    if not latest.isEmpty():
+        dimension.upsert(version_changes(versions, latest), label)
+
+
+@scratch_scope()
+def rebuild_history(dimension: KeyedTable, events: DataFrame, products: DataFrame) -> None:
+    """Replace the dimension with the history of the product file and every clean update, in event time."""
+    dimension.replace(price_history(events, products))
+
+
+@scratch_scope()
+def mend_history(dimension: KeyedTable) -> None:
+    """Replace a damaged dimension with sound histories, where the events to rebuild it from are gone."""
+    dimension.replace(mended_versions(dimension.read()))

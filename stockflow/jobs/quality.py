@@ -20,7 +20,8 @@ class ChecksFailedError(RuntimeError):
 def run_checks(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Build both marts, run all checks once, log the outcome and return the report.
 
-    `layers` holds `bronze`, `clean`, `quarantine`, `stock_levels` and `dim_product`.
+    `layers` holds `bronze`, `clean`, `quarantine`, `stock_levels` and `dim_product`, and after a
+    repair the `recovered` rows.
     """
     marts = publish_marts(layers["stock_levels"], layers["quarantine"])
     report = materialize(suite_report({**layers, **marts}).hint("rebalance"))

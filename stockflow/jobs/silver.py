@@ -1,5 +1,7 @@
 """Rebuild and repair the clean and quarantine tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from stockflow.operators.cleaning import clean_events, rejected_rows, repair_out
 from stockflow.scratch import materialize
 from stockflow.sources.tables import Table
 
+_RECOVERED = "recovered"
+
 
 def rebuild(bronze: DataFrame, clean: Table, quarantine: Table) -> None:
     """Replace both tables with what the whole raw history gives under today's rules."""
@@ -22,5 +26,11 @@ def repair(clean: Table, quarantine: Table, versions: DataFrame, warehouses: Dat
     record of what was rejected. A second run finds the recovered events clean and adds none.
     """
     outcomes = materialize(repair_outcomes(quarantine.read(), clean.read(), versions, warehouses))
-    clean.append(outcomes.where(F.col("outcome") == "recovered").select(*schemas.CLEAN.names))
+    recovered = outcomes.where(F.col("outcome") == _RECOVERED).select(*schemas.CLEAN.names)
+    clean.append(recovered, f"{_RECOVERED}-{uuid.uuid4().hex}")
     return outcomes
+
+
+def recovered_rows(clean: Table) -> DataFrame:
+    """The rows that `repair` has added since the last rebuild. They stand in the quarantine table, too."""
+    return clean.read_labelled(_RECOVERED)

@@ -40,6 +40,17 @@ class Policy:
     skip_stale_prices: bool = False
     """Leave a product's version alone if a price update is older than it."""
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Policy":
+        """From `idMemoryHours`, `latenessAllowanceHours` and `skipStalePrices` under `spark.stockflow.`."""
+
+        def hours(name: str) -> timedelta | None:
+            value = spark.conf.get(f"spark.stockflow.{name}Hours", None)
+            return None if value is None else timedelta(hours=float(value))
+
+        skip_stale = spark.conf.get("spark.stockflow.skipStalePrices", "false").lower() == "true"
+        return cls(hours("idMemory"), hours("latenessAllowance"), skip_stale)
+
 
 class Layers:
     """The five tables under `root`. Every stream saves its own progress there, too."""
@@ -47,7 +58,7 @@ class Layers:
     def __init__(self, spark: SparkSession, root: str, policy: Policy | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.policy = policy or Policy()
+        self.policy = policy or Policy.from_settings(spark)
         self.bronze = Table(spark, self.path("bronze"), schemas.BRONZE)
         self.quarantine = Table(spark, self.path("quarantine"), schemas.QUARANTINE)
         self.clean = Table(spark, self.path("clean"), schemas.CLEAN)
@@ -87,7 +98,7 @@ class Layers:
 
     @contextmanager
     def follow(
-        self, topic: Topic, starting_versions: DataFrame | None = None, interval: timedelta = timedelta(seconds=1)
+        self, topic: Topic, starting_versions: DataFrame | None = None, interval: timedelta = timedelta(seconds=5)
     ) -> Iterator[RunningStreams]:
         """Keep all layers and marts following the topic for as long as the block lasts.
 
@@ -113,12 +124,13 @@ class Layers:
 
     def check(self) -> DataFrame:
         """Run all data-quality checks on the stored tables and return their report."""
-        return quality.run_checks(self.read())
+        return quality.run_checks({**self.read(), "recovered": silver.recovered_rows(self.clean)})
 
     def rebuild(self) -> None:
         """Derive the later layers from the raw table again, as after a change of the rules.
 
         No stream may be running. The dimension keeps its history and is brought to the latest prices.
+        Events that were recovered from quarantine have to be repaired again.
         """
         # Raw rows that the streams had not reached would otherwise be quarantined a second time.
         self._drain(self._start_silver())
@@ -138,11 +150,12 @@ class Layers:
 
     def _start_silver(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
         options = partial(self.options, source=self.bronze, interval=interval)
-        yield start_quarantine(self.bronze.stream(), self.quarantine, self._refreshing_marts(options("quarantine")))
+        rows = self.bronze.stream()
+        yield start_quarantine(rows, self.quarantine, self._refreshing_marts(options("quarantine")))
         if self.policy.lateness_allowance is None:
-            yield start_exact_clean(self.bronze.stream(), self.clean, options("clean"), self.policy.id_memory)
+            yield start_exact_clean(rows, self.clean, options("clean"), self.policy.id_memory)
         else:
-            yield start_bounded_clean(self.bronze.stream(), self.clean, options("clean"), self.policy.lateness_allowance)
+            yield start_bounded_clean(rows, self.clean, options("clean"), self.policy.lateness_allowance)
 
     def _start_gold(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
         options = partial(self.options, source=self.clean, interval=interval)

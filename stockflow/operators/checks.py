@@ -51,11 +51,16 @@ def unknown_ids(events: DataFrame, **dimensions: DataFrame) -> DataFrame:
     return uses.join(known.distinct(), known.columns, "left_anti")
 
 
-def count_mismatch(bronze: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """One row with the three counts if the raw rows are not the clean plus the quarantined ones."""
-    layers = {"bronze_n": bronze, "clean_n": clean, "quarantine_n": quarantine}
-    counts = stack(rows.agg(F.count("*").alias(name)) for name, rows in layers.items())
-    return counts.agg(*(F.sum(name).alias(name) for name in layers)).where(~_is_balanced())
+def count_mismatch(
+    bronze: DataFrame, clean: DataFrame, quarantine: DataFrame, recovered: DataFrame | None = None
+) -> DataFrame:
+    """One row with the number of `missing` rows, unless the raw rows are the clean plus the quarantined ones.
+
+    `recovered` rows are both, and count once.
+    """
+    signed = [(bronze, 1), (clean, -1), (quarantine, -1), (recovered, 1)]
+    signs = stack(rows.select(F.lit(sign).alias("sign")) for rows, sign in signed if rows is not None)
+    return signs.agg(total("sign").alias("missing")).where(F.col("missing") != 0)
 
 
 def daily_reconciliation(bronze: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -79,8 +84,5 @@ def daily_reconciliation(bronze: DataFrame, clean: DataFrame, quarantine: DataFr
     )
     layer_sizes = (total(name).alias(name) for name in ("bronze_n", "clean_n", "quarantine_n"))
     repeats = (total("valid_n") - total("original_n")).alias("repeats_n")
-    return with_grand_total(counts, "arrival_date", *layer_sizes, repeats).withColumn("balanced", _is_balanced())
-
-
-def _is_balanced() -> Column:
-    return F.col("bronze_n") == F.col("clean_n") + F.col("quarantine_n")
+    days = with_grand_total(counts, "arrival_date", *layer_sizes, repeats)
+    return days.withColumn("balanced", F.col("bronze_n") == F.col("clean_n") + F.col("quarantine_n"))

@@ -80,6 +80,23 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_count") > 0)
 
 
+def freshness(bronze: DataFrame) -> DataFrame:
+    """Per log partition: how far it is loaded, how long its messages waited, and since when it is quiet.
+
+    `quiet_seconds` runs from the partition's last arrival to the last arrival in any partition.
+    """
+    waited = F.unix_seconds("ingestion_timestamp") - F.unix_seconds("kafka_timestamp")
+    partitions = bronze.groupBy("kafka_partition").agg(
+        F.max("kafka_offset").alias("last_offset"),
+        F.max("kafka_timestamp").alias("last_arrival"),
+        F.max("ingestion_timestamp").alias("last_load"),
+        F.avg(waited).alias("mean_wait_seconds"),
+        F.max(waited).alias("max_wait_seconds"),
+    )
+    newest = bronze.agg(F.max(F.unix_seconds("kafka_timestamp"))).scalar()
+    return partitions.withColumn("quiet_seconds", newest - F.unix_seconds("last_arrival"))
+
+
 def partition_skew(messages: DataFrame) -> DataFrame:
     """Per log partition: its messages, their share and bytes, and the key that has most of them."""
     keys = messages.groupBy("kafka_partition", "message_key").agg(

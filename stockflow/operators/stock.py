@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.domain import STOCK_KEY, STOCK_POSITION
 from stockflow.functions.aggregates import total, total_if
 from stockflow.functions.clock import utc_date
-from stockflow.functions.events import is_movement, is_timed, net_units, sells_units, units_in, units_out
+from stockflow.functions.events import is_movement, is_timed, moved_at, net_units, sells_units, units_in, units_out
 from stockflow.operators.keys import join_lookup
 from stockflow.operators.medians import exact_medians, value_counts
 from stockflow.scratch import materialize
@@ -80,6 +80,26 @@ def cover(events: DataFrame, today: Column, period_days: int = 28) -> DataFrame:
     return positions.withColumn("cover_days", F.try_divide(period_days * available, F.col("units_sold")))
 
 
+def turnover(events: DataFrame, today: Column, period_days: int = 28) -> DataFrame:
+    """How often each stock was sold through in the period that ends `today`.
+
+    `turns` is the units sold divided by the mean closing balance, and null unless that is positive.
+    The mean needs no daily balances: a movement counts once for each close that follows it.
+    """
+    age = F.col("age")
+    closes = F.least(age + 1, F.lit(period_days))
+    positions = (
+        events.where(is_movement())
+        .withColumn("age", F.date_diff(today, utc_date(moved_at())))
+        .groupBy(*STOCK_POSITION)
+        .agg(
+            total_if(sells_units() & age.between(0, period_days - 1), units_out()).alias("units_sold"),
+            (total_if(age >= 0, net_units() * closes) / period_days).alias("mean_balance"),
+        )
+    )
+    return positions.withColumn("turns", F.try_divide("units_sold", F.greatest("mean_balance", F.lit(0.0))))
+
+
 def flow_totals() -> list[Column]:
     """The aggregates `movement_count`, `units_in` and `units_out`."""
     return [

@@ -119,7 +119,7 @@ def layer_checks(tables: Mapping[str, DataFrame], declaration: Declaration = LAY
     for table, column, rule in _declared(declaration):
         yield Check(table, f"{rule.name}_{column}", rule.violations(tables[table], column))
 
-    mismatch = count_mismatch(tables["bronze"], tables["clean"], tables["quarantine"])
+    mismatch = count_mismatch(tables["bronze"], tables["clean"], tables["quarantine"], tables.get("recovered"))
     yield Check("clean", "layer_reconciliation", _count_rows(mismatch))
     yield Check("clean", "movement_types_known", has_unknown_movement_type())
     yield Check("clean", "restock_never_negative", is_negative_restock())

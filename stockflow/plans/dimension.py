@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.clock import utc_week
 from stockflow.functions.events import is_price_update
-from stockflow.jobs.dimension import merge_prices, seed_once
+from stockflow.jobs.dimension import merge_prices, rebuild_history, seed_once
 from stockflow.jobs.lists import export_products
 from stockflow.operators import dimension
-from stockflow.operators.pricing import price_history
 from stockflow.plans.inputs import Inputs
 from stockflow.scratch import materialize
 from stockflow.sources.csv_files import read_product_file
@@ -59,8 +58,8 @@ def dim_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = inputs.empty_layers()
     seed_once(layers.dim_product, dimension.seed_versions(inputs.products()))
 
-    updates = inputs.events().where(is_price_update())
-    weeks = materialize(updates.select(*HISTORY_COLUMNS, utc_week("kafka_timestamp").alias("week")), partition_by="week")
+    updates = inputs.events().where(is_price_update()).withColumn("week", utc_week("kafka_timestamp"))
+    weeks = materialize(updates.select(*HISTORY_COLUMNS, "week"), partition_by="week")
     clean = Table(spark, layers.path("clean_updates"), weeks.drop("week").schema)
     options = layers.options("dim_product", interval=timedelta(0))
     with running([start_price_history(clean.stream(), layers.dim_product, options)]) as stream:
@@ -74,7 +73,7 @@ def price_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored dimension with the complete history in event time, and return it."""
     inputs = Inputs(spark, data_dir)
     stored = inputs.empty_layers().dim_product
-    stored.replace(price_history(inputs.events(), inputs.products()))
+    rebuild_history(stored, inputs.events(), inputs.products())
     return stored.read()
 
 

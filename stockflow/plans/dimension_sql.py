@@ -14,6 +14,15 @@ FROM ({PRODUCT_LIST})
 
 VERSIONS_AFTER_ONE_BATCH = f"WITH {EVENTS} FROM ({merged('product_versions', 'clean')})"
 
+VERSIONS_AFTER_FRESH_UPDATES = f"""
+WITH {EVENTS},
+fresh AS (
+    FROM updates u
+    WHERE event_ts IS NOT NULL AND NOT EXISTS (
+        FROM product_versions v WHERE v.product_id = u.product_id AND is_current AND effective_start_ts >= event_ts))
+FROM ({merged("product_versions", "fresh")})
+"""
+
 _NEXT_WEEK = "(SELECT max(week) + 1 FROM states)"
 
 VERSIONS_AFTER_WEEKLY_BATCHES = f"""

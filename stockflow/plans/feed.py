@@ -5,9 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow import schemas
 from stockflow.operators import feed, sketches
 from stockflow.plans.inputs import Inputs
-from stockflow.sources.tables import KeyedTable, Table
-from stockflow.streaming.feed import RATE_KEY, start_rejection_rates, start_sessions
-from stockflow.streaming.runner import finish
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +27,11 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.offset_gaps(Inputs(spark, data_dir).bronze())
 
 
+def bronze_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each log partition is loaded and how long its messages waited, to notice one that has stalled."""
+    return feed.freshness(Inputs(spark, data_dir).bronze())
+
+
 def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the messages spread over the topic, and which key dominates each partition."""
     return feed.partition_skew(Inputs(spark, data_dir).messages())
@@ -51,24 +53,6 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.column_profile(Inputs(spark, data_dir).bronze(), "event_type", columns)
 
 
-def quarantine_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the share of rejected and late rows in a sliding hour into a table, and return it."""
-    inputs = Inputs(spark, data_dir)
-    layers = inputs.empty_layers()
-    rates = KeyedTable(spark, layers.path("rejection_rates"), RATE_KEY)
-    finish(start_rejection_rates(inputs.bronze_stream(), rates, layers.options("rejection_rates")))
-    return rates.read()
-
-
-def warehouse_feed_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the periods in which each warehouse was sending into a table, and return it."""
-    inputs = Inputs(spark, data_dir)
-    layers = inputs.empty_layers()
-    sessions = Table(spark, layers.path("sessions"))
-    finish(start_sessions(inputs.bronze_stream(), sessions, layers.options("sessions")))
-    return sessions.read()
-
-
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated different events and products per day and overall: a cheap standing duplicate check."""
     return sketches.daily_distincts(Inputs(spark, data_dir).bronze())

@@ -26,6 +26,15 @@ SELECT kafka_partition,
 FROM bronze_events QUALIFY missing_count > 0
 """
 
+FRESHNESS = """
+WITH waits AS (
+    SELECT *, (floor(epoch(ingestion_timestamp)) - floor(epoch(kafka_timestamp)))::BIGINT AS waited FROM bronze_events)
+SELECT kafka_partition, max(kafka_offset) AS last_offset, max(kafka_timestamp) AS last_arrival,
+    max(ingestion_timestamp) AS last_load, avg(waited) AS mean_wait_seconds, max(waited) AS max_wait_seconds,
+    (floor(epoch(max(last_arrival) OVER ())) - floor(epoch(last_arrival)))::BIGINT AS quiet_seconds
+FROM waits GROUP BY kafka_partition
+"""
+
 PARTITION_SKEW = """
 WITH top AS (
     SELECT kafka_partition, message_key, count(*) AS messages FROM topic_messages WHERE message_key IS NOT NULL
@@ -83,26 +92,3 @@ COLUMN_PROFILE = " UNION ALL ".join(
         "event_timestamp",
     )
 )
-
-REJECTION_RATES = f"""
-WITH {EVENTS},
-windowed AS (
-    SELECT *, time_bucket(INTERVAL 15 MINUTES, kafka_timestamp) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
-    FROM judged)
-SELECT window_start, count(*) AS row_count, count(quarantine_reason) AS invalid_count,
-    count(*) FILTER (quarantine_reason IS NULL AND is_late) AS late_count, invalid_count / row_count AS invalid_share
-FROM windowed GROUP BY window_start
-"""
-
-SENDING_SESSIONS = """
-WITH starts AS (
-    SELECT warehouse_id, kafka_timestamp,
-        kafka_timestamp > lag(kafka_timestamp) OVER (PARTITION BY warehouse_id ORDER BY kafka_timestamp)
-                          + INTERVAL 30 MINUTES AS after_silence
-    FROM bronze_events WHERE warehouse_id IS NOT NULL),
-numbered AS (
-    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY warehouse_id ORDER BY kafka_timestamp) AS session
-    FROM starts)
-SELECT warehouse_id, min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen, count(*) AS row_count
-FROM numbered GROUP BY warehouse_id, session
-"""

@@ -4,6 +4,8 @@ OPEN_END = "TIMESTAMPTZ '9999-12-31 23:59:59+00'"
 HISTORY_START = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
 ARRIVAL_ORDER = "kafka_timestamp, kafka_partition, kafka_offset"
 KNOWN_TYPES = "('SALE', 'RESTOCK', 'RETURN', 'TRANSFER', 'ADJUSTMENT')"
+FLOWS = """count(*) AS movement_count,
+    sum(greatest(units, 0))::BIGINT AS units_in, sum(greatest(-units, 0))::BIGINT AS units_out"""
 
 
 def _json_value(path: str, json_types: str, sql_type: str) -> str:

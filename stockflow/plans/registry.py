@@ -5,11 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.plans import bronze, dimension, drills, end_to_end, feed, planning, quality, retail, silver, stock, trade
+from stockflow.plans import (
+    bronze,
+    dimension,
+    drills,
+    end_to_end,
+    feed,
+    monitors,
+    planning,
+    quality,
+    retail,
+    silver,
+    stock,
+    trade,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (bronze, silver, stock, dimension, trade, quality, feed, retail, planning, end_to_end, drills)
+_AREAS = (bronze, silver, stock, dimension, trade, quality, feed, monitors, retail, planning, end_to_end, drills)
 
 
 def named_queries() -> dict[str, Query]:

@@ -71,18 +71,3 @@ SELECT kafka_partition, kafka_offset, event_id, first_reason AS quarantine_reaso
          ELSE 'recovered' END AS outcome
 FROM again
 """
-
-ENRICHED_EVENTS = f"""
-WITH {EVENTS},
-products AS (
-    FROM product_versions WHERE is_current
-    QUALIFY row_number() OVER (
-        PARTITION BY product_id
-        ORDER BY effective_start_ts DESC NULLS LAST, unit_price DESC NULLS LAST,
-            product_description DESC NULLS LAST) = 1)
-SELECT event_id, event_type, e.product_id, e.warehouse_id, p.product_id IS NOT NULL AS product_known,
-    p.product_description AS current_description, p.unit_price AS current_price, s.country AS site_country
-FROM clean e
-LEFT JOIN products p ON p.product_id = e.product_id
-LEFT JOIN warehouse_sites s ON s.warehouse_id = e.warehouse_id
-"""

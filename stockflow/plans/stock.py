@@ -2,23 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.domain import STOCK_POSITION
 from stockflow.jobs.marts import publish_low_stock
 from stockflow.jobs.stock import merge_movements
 from stockflow.operators import ledger, stock
 from stockflow.operators.feed import arrival_days, last_arrival_day
 from stockflow.plans.inputs import Inputs
-from stockflow.sources.tables import KeyedTable, Table
 from stockflow.streaming.runner import finish
-from stockflow.streaming.stock import (
-    ALERT_COLUMNS,
-    HOURLY_COLUMNS,
-    HOURLY_KEY,
-    LEVEL_COLUMNS,
-    start_hourly_flows,
-    start_low_stock_alerts,
-    start_stock_levels,
-)
+from stockflow.streaming.stock import LEVEL_COLUMNS, start_stock_levels
 
 
 def stock_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +71,12 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.cover(inputs.events(), last_arrival_day(inputs.bronze()))
 
 
+def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each stock was sold through in the last four weeks, to find the stock that lies idle."""
+    inputs = Inputs(spark, data_dir)
+    return stock.turnover(inputs.events(), last_arrival_day(inputs.bronze()))
+
+
 def movement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units moved in and out by warehouse, day and movement type, with subtotals and a grand total."""
     return stock.flow_rollup(Inputs(spark, data_dir).events())
@@ -94,22 +90,3 @@ def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def movement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movements whose quantity is far from usual for their type, such as keying errors."""
     return stock.unusual_movements(Inputs(spark, data_dir).events())
-
-
-def hourly_movements_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean events into hourly totals per warehouse by event time, and return them."""
-    inputs = Inputs(spark, data_dir)
-    layers = inputs.empty_layers()
-    hours = KeyedTable(spark, layers.path("hourly_flows"), HOURLY_KEY)
-    finish(start_hourly_flows(inputs.event_stream(*HOURLY_COLUMNS), hours, layers.options("hourly_flows")))
-    return hours.read()
-
-
-def low_stock_crossings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean events into a log of raised and cleared low-stock alerts, and return it."""
-    inputs = Inputs(spark, data_dir)
-    layers = inputs.empty_layers()
-    alerts = Table(spark, layers.path("alert_log"))
-    balances = KeyedTable(spark, layers.path("alert_balances"), STOCK_POSITION)
-    finish(start_low_stock_alerts(inputs.event_stream(*ALERT_COLUMNS), alerts, balances, layers.options("alert_log")))
-    return alerts.read()

@@ -1,12 +1,9 @@
 """What the queries of `stock` return, in SQL for DuckDB."""
 
-from stockflow.plans.inputs_sql import ARRIVAL_ORDER, EVENTS
+from stockflow.plans.inputs_sql import EVENTS, FLOWS
 
 _LAST_DAY = "(SELECT max(kafka_timestamp)::DATE FROM bronze_events)"
 
-_FLOWS = """count(*) AS movement_count,
-    sum(greatest(units, 0))::BIGINT AS units_in, sum(greatest(-units, 0))::BIGINT AS units_out"""
-
 _LEDGER = f"""{EVENTS},
 ledger AS (
     SELECT *, row_number() OVER card AS entry_no, (sum(units) OVER card)::BIGINT AS balance
@@ -93,10 +90,22 @@ positions AS (
 SELECT *, 28 * greatest(quantity_on_hand, 0) / nullif(units_sold, 0) AS cover_days FROM positions
 """
 
+TURNOVER = f"""
+WITH {EVENTS},
+days AS (SELECT *, {_LAST_DAY} - unnest(range(28))::INTEGER AS day FROM movements),
+closes AS (
+    SELECT product_id, warehouse_id, day, sum(if(moved_at::DATE <= day, units, 0)) AS balance,
+        sum(if(moved_at::DATE = day AND movement_type = 'SALE' AND units < 0, -units, 0)) AS sold
+    FROM days GROUP BY ALL)
+SELECT product_id, warehouse_id, sum(sold)::BIGINT AS units_sold, avg(balance) AS mean_balance,
+    if(mean_balance > 0, units_sold / mean_balance, NULL) AS turns
+FROM closes GROUP BY product_id, warehouse_id
+"""
+
 FLOW_ROLLUP = f"""
 WITH {EVENTS}
 SELECT (3 - grouping(warehouse_id) - grouping(event_date) - grouping(movement_type))::INTEGER AS depth,
-    warehouse_id, event_date, movement_type, {_FLOWS}
+    warehouse_id, event_date, movement_type, {FLOWS}
 FROM (SELECT *, event_ts::DATE AS event_date FROM movements)
 GROUP BY ROLLUP (warehouse_id, event_date, movement_type) HAVING count(*) > 0
 """
@@ -118,20 +127,3 @@ centred AS (
 SELECT *, median(abs(quantity_change - usual_quantity)) OVER (PARTITION BY movement_type) AS usual_deviation
 FROM centred QUALIFY usual_deviation > 0 AND abs(quantity_change - usual_quantity) > 10 * usual_deviation
 """
-
-HOURLY_FLOWS = f"""
-WITH {EVENTS}
-SELECT warehouse_id, date_trunc('hour', event_ts) AS hour_start, {_FLOWS}, count(*) FILTER (is_late) AS late_count
-FROM movements WHERE event_ts IS NOT NULL GROUP BY 1, 2
-"""
-
-THRESHOLD_CROSSINGS = f"""
-WITH {EVENTS},
-balances AS (
-    SELECT *, (sum(units) OVER (PARTITION BY product_id, warehouse_id ORDER BY {ARRIVAL_ORDER}))::BIGINT AS balance
-    FROM movements)
-SELECT event_id, product_id, warehouse_id, kafka_timestamp, balance, if(balance < 10, 'raised', 'cleared') AS alert
-FROM balances
-QUALIFY (balance < 10)
-    != lag(balance < 10, 1, false) OVER (PARTITION BY product_id, warehouse_id ORDER BY {ARRIVAL_ORDER})
-"""

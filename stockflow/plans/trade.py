@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import pricing, sales
 from stockflow.plans.inputs import Inputs
-from stockflow.sources.tables import KeyedTable, Table
-from stockflow.streaming.prices import RESPONSE_COLUMNS, start_price_responses
-from stockflow.streaming.runner import finish
 
 
 def movements_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +28,6 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.elasticities(movements_priced_as_of(spark, data_dir))
 
 
-def sales_after_price_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the streams of price updates and sales, and return what sold in the hour after each change."""
-    inputs = Inputs(spark, data_dir)
-    layers = inputs.empty_layers()
-    events = inputs.event_stream(*RESPONSE_COLUMNS)
-    timeline = Table(spark, layers.path("price_and_sale_timeline"))
-    responses = KeyedTable(spark, layers.path("price_responses"), ["event_id"])
-    finish(start_price_responses(events, timeline, responses, layers.options("price_responses")))
-    return responses.read()
-
-
 def top_sellers_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each warehouse."""
     return sales.top_sellers(Inputs(spark, data_dir).events())

@@ -37,14 +37,6 @@ FROM (SELECT *, ln(unit_price) AS x, ln(-quantity_change::DOUBLE) AS y FROM ({PR
 GROUP BY product_id HAVING count(*) >= 10 AND max(unit_price) - min(unit_price) > 0.001
 """
 
-SALES_AFTER_CHANGES = f"""
-WITH {EVENTS}
-SELECT u.event_id, u.product_id, u.event_ts, u.new_price, count(*) AS sale_count, sum(-s.units)::BIGINT AS units_sold
-FROM updates u
-JOIN sales s ON s.product_id = u.product_id AND s.event_ts >= u.event_ts AND s.event_ts < u.event_ts + INTERVAL 1 HOUR
-GROUP BY ALL
-"""
-
 TOP_SELLERS = f"""
 WITH {EVENTS}
 SELECT warehouse_id,

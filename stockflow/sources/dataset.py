@@ -19,12 +19,12 @@ INPUT_SCHEMAS = {
 }
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Stream a Parquet file, or all files that are or will be under a folder."""
     parent, name = posixpath.split(path.rstrip("/"))
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = posixpath.join(parent, f"{{{name}}}")
-    return spark.readStream.schema(schema).parquet(pattern, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).options(**options).parquet(pattern, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -73,6 +73,14 @@ class Table:
         # Spark takes two scans of one folder for equal, whenever they were listed; so name its parts.
         return self.spark.read.schema(schema).parquet(f"{self._folder(version)}/*")
 
+    def read_labelled(self, prefix: str) -> DataFrame:
+        """The rows of the newest version that were written under a label with this prefix."""
+        version = self.version()
+        schema, pattern = self._required_schema(version), f"{self._folder(version)}/{_checked(prefix)}*"
+        if not folders.matching_names(self.spark, pattern):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(pattern)
+
     def stream(self) -> DataFrame:
         """The rows of the present version and all that are appended to it later."""
         version = self.version()

@@ -4,6 +4,7 @@ Both deliver the columns of `schemas.MESSAGES`, and both publish `message_key` a
 """
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from stockflow import folders, schemas
 from stockflow.sources.dataset import stream_parquet
 
+KAFKA_FORMAT = "kafka"
 PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 # The columns of Spark's Kafka source and their names in the envelope.
@@ -33,6 +35,8 @@ class KafkaTopic:
     username: str | None = None
     password: str | None = field(default=None, repr=False)
     login_module: str = PLAIN_LOGIN
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    """Further options of the connector, such as `maxOffsetsPerTrigger`. They win over those set here."""
 
     def connection_options(self) -> dict[str, str]:
         """How to reach the broker: with SASL/PLAIN over TLS if there is a user name."""
@@ -42,23 +46,20 @@ class KafkaTopic:
             options["kafka.security.protocol"] = "SASL_SSL"
             options["kafka.sasl.mechanism"] = "PLAIN"
             options["kafka.sasl.jaas.config"] = f"{self.login_module} required {login};"
-        return options
+        return {**options, **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest offset. A busy partition is read by several tasks."""
-        records = spark.readStream.load(
-            format="kafka",
-            subscribe=self.name,
-            startingOffsets="earliest",
-            minPartitions=spark.sparkContext.defaultParallelism,
-            **self.connection_options(),
+        reader = spark.readStream.format(KAFKA_FORMAT).options(
+            subscribe=self.name, startingOffsets="earliest", minPartitions=spark.sparkContext.defaultParallelism
         )
+        records = reader.load(**self.connection_options())
         return records.select(*(F.col(name).alias(alias) for name, alias in _ENVELOPE_NAMES.items()))
 
     def publish(self, messages: DataFrame) -> DataFrame:
         """Send the messages, at least once, and return them. The broker gives them their place in the log."""
         records = messages.select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))
-        records.write.save(format="kafka", mode="append", topic=self.name, **self.connection_options())
+        records.write.save(format=KAFKA_FORMAT, mode="append", topic=self.name, **self.connection_options())
         return messages
 
 
@@ -67,10 +68,12 @@ class FolderTopic:
     """Messages kept as Parquet: an export of a topic, or a landing folder that stands in for one."""
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    """Further options of the file source, such as `maxBytesPerTrigger`."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages that are or will be in the folder."""
-        return stream_parquet(spark, self.path, schemas.MESSAGES)
+        return stream_parquet(spark, self.path, schemas.MESSAGES, **self.options)
 
     def publish(self, messages: DataFrame) -> DataFrame:
         """Add the messages, all at once, and return them as they are stored.
@@ -95,20 +98,24 @@ def topic_from_settings(spark: SparkSession, role: str, default_folder: str | No
 
     Under `spark.stockflow.<role>.`, either `folder` names a folder, or `servers` and `topic` name a
     broker topic, with `username`, `password` and `loginModule` where the broker asks for them.
+    Each `option.<name>` is passed on to Spark's reader.
     """
     prefix = f"spark.stockflow.{role}"
 
     def setting(name: str, default: str | None = None) -> str | None:
         return spark.conf.get(f"{prefix}.{name}", default)
 
+    passed_on = f"{prefix}.option."
+    given = spark.conf.getAll.items()
+    options = {key.removeprefix(passed_on): value for key, value in given if key.startswith(passed_on)}
     servers, name = setting("servers"), setting("topic")
     if servers and name:
         login = setting("username"), setting("password"), setting("loginModule", PLAIN_LOGIN)
-        return KafkaTopic(servers, name, *login)
+        return KafkaTopic(servers, name, *login, options)
     folder = setting("folder", default_folder)
     if servers or name or not folder:
         raise ValueError(f"set either {prefix}.folder, or both {prefix}.servers and {prefix}.topic")
-    return FolderTopic(folder)
+    return FolderTopic(folder, options)
 
 
 def _quoted(secret: str) -> str:

@@ -1,7 +1,10 @@
 """A log of what the streams of a session have done."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -20,10 +23,22 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
-        logger.info("%s: batch %d, %d rows in %d ms", batch.name, batch.batchId, batch.numInputRows, batch.batchDuration)
+        name = f"{batch.name}, batch {batch.batchId}"
+        logger.info("%s: %d rows in %d ms", name, batch.numInputRows, batch.batchDuration)
         if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            logger.warning("%s: batch %d dropped %d rows as too late", batch.name, batch.batchId, dropped)
+            logger.warning("%s: %d rows dropped as too late", name, dropped)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if event.exception:
             logger.error("stream %s failed: %s", event.id, event.exception)
+
+
+@contextmanager
+def progress_log(spark: SparkSession) -> Iterator[None]:
+    """Log the streams of a session for as long as the block lasts."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)

@@ -8,7 +8,7 @@ from stockflow.layers import Layers
 from stockflow.session import session_settings
 from stockflow.sources.csv_files import sheet_folder, write_csv
 from stockflow.sources.topics import FolderTopic
-from tests.support import at, frame, invoice_line, messages, movement, price_update, values
+from tests.support import at, bronze, frame, invoice_line, messages, movement, price_update, values, version, versions
 
 
 @pytest.fixture
@@ -47,9 +47,35 @@ def test_a_failed_check_sets_the_exit_status(spark, layers, folder, capsys):
     assert capsys.readouterr().out.count("FAIL") == 1
 
 
-def test_checking_a_mistyped_root_is_an_error(folder):
+@pytest.mark.parametrize(("command", "more"), [("check", []), ("monitor", ["alert_log"])])
+def test_a_mistyped_root_is_an_error(folder, command, more):
     with pytest.raises(FileNotFoundError):
-        main(["check", f"{folder}/mistyped"])
+        main([command, f"{folder}/mistyped", *more])
+
+
+def test_sql_finds_tables_and_marts_by_name(spark, layers, folder):
+    layers.bronze.append(bronze(spark, movement(4), price_update(2.5)))
+    layers.catch_up()
+    statement = "SELECT quantity_on_hand, unit_price FROM low_stock_alerts JOIN dim_product USING (product_id)"
+    assert main(["sql", layers.root, statement, "--output", f"{folder}/result"]) == 0
+    assert values(spark.read.parquet(f"{folder}/result")) == [(4, 2.5)]
+
+
+def test_a_damaged_history_is_mended_and_then_rebuilt(spark, layers, tmp_path, capsys):
+    layers.bronze.append(bronze(spark, price_update(2.0), price_update(3.0, at(hours=1))))
+    layers.catch_up(starting_versions=versions(spark, version(1.0, end=at(days=5))))
+    assert main(["check", layers.root]) == 1
+    assert main(["mend", layers.root]) == 0
+    assert main(["check", layers.root]) == 0
+    assert values(layers.dim_product.read(), "unit_price") == [(1.0,), (3.0,)]
+
+    products = tmp_path / "products.csv"
+    products.write_text("StockCode,description,unit_price\n10001,RAKE,1.5\n")
+    assert main(["reprice", layers.root, str(products)]) == 0
+    assert values(layers.dim_product.read(), "unit_price") == [(1.5,), (2.0,), (3.0,)]
+
+    assert main(["status", layers.root]) == 0
+    assert capsys.readouterr().out.count(f"superseded: {layers.root}/dim_product/") == 2
 
 
 def test_a_named_query_is_written_out(spark, sample, folder):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from stockflow import schemas
 from stockflow.functions import rules
 from stockflow.jobs.quality import ChecksFailedError, require_pass
-from stockflow.layers import Layers, run_all_layers
-from stockflow.operators.suite import suite_report
+from stockflow.layers import Layers, Policy, run_all_layers
+from stockflow.operators.suite import Check, suite_report
+from stockflow.session import session_settings
 from stockflow.sources.topics import FolderTopic
 from tests.support import at, bronze, events, frame, messages, movement, price_update, values, version, versions
 
@@ -61,6 +62,32 @@ def test_following_the_topic_keeps_stock_prices_and_alerts_current(spark, layers
     assert stock_of(layers) == [("10001", 11)]
 
 
+@pytest.mark.parametrize(
+    ("settings", "kept"),
+    [({}, [1, 2, 8]), ({"idMemoryHours": "48"}, [1, 2, 4, 8]), ({"latenessAllowanceHours": "3"}, [1, 2, 4])],
+)
+def test_the_policy_decides_about_old_repeats_and_very_late_events(spark, layers, settings, kept):
+    first_run = movement(1, event_id="old"), movement(2, at(days=9), event_id="recent")
+    second_run = (
+        movement(2, at(days=9), event_id="recent", arrives=at(days=10)),
+        movement(4, at(days=10), event_id="old"),
+        movement(8, at(days=1), arrives=at(days=10)),
+    )
+    with session_settings(spark, {f"spark.stockflow.{name}": value for name, value in settings.items()}):
+        for delivery in (first_run, second_run, ()):
+            layers.bronze.append(bronze(spark, *delivery))
+            Layers(spark, layers.root).catch_up()
+    assert values(layers.clean.read(), "quantity_change") == [(units,) for units in kept]
+
+
+@pytest.mark.parametrize(("skip", "price"), [(False, 1.0), (True, 2.0)])
+def test_the_policy_decides_about_stale_prices(spark, layers, skip, price):
+    layers.bronze.append(bronze(spark, price_update(1.0, arrives=at(days=2))))
+    starting_versions = versions(spark, version(2.0, at(days=1)))
+    Layers(spark, layers.root, Policy(skip_stale_prices=skip)).catch_up(starting_versions=starting_versions)
+    assert values(layers.dim_product.read().where("is_current"), "unit_price") == [(price,)]
+
+
 def test_a_rebuild_applies_a_new_rule_to_the_whole_history(spark, layers, monkeypatch):
     layers.bronze.append(bronze(spark, movement(20), movement(9000), movement(9000, product_id="gone")))
     layers.catch_up()
@@ -112,3 +139,14 @@ def test_every_check_can_fail(spark):
     assert several == {"movement_types_known": 2, "versions_no_overlap": 2, "one_current_version": 2}
     with pytest.raises(ChecksFailedError, match=r"clean.unique_event_id \(1\)"):
         require_pass(report)
+
+
+def test_a_suite_of_ones_own(spark):
+    numbers = spark.range(10)
+    checks = [
+        Check("numbers", "small", F.col("id") > 6),
+        Check("numbers", "not_negative", F.col("id") < 0),
+        Check("numbers", "complete", numbers.agg(12 - F.count("*"))),
+    ]
+    report = suite_report({"numbers": numbers}, checks).drop("table_name")
+    assert values(report) == [("complete", 2, "FAIL"), ("not_negative", 0, "PASS"), ("small", 3, "FAIL")]

@@ -124,7 +124,8 @@ def test_allocation_equals_moving_one_unit_at_a_time(spark, distributed):
         emptiest_first = sorted(sites, key=lambda site: (site[1], site[0]))
         fullest_first = sorted(sites, key=lambda site: (site[2] - site[1], site[0]))
         spare_units = iter([name for name, stock, target in fullest_first for _ in range(stock - target)])
-        moves = [(name, next(spare_units, None)) for name, stock, target in emptiest_first for _ in range(stock, target)]
+        needs = [name for name, stock, target in emptiest_first for _ in range(stock, target)]
+        moves = [(name, next(spare_units, None)) for name in needs]
         expected += [(product, *move, moves.count(move)) for move in set(moves)]
 
     schema = "product_id string, warehouse_id string, quantity_on_hand long, target_units long"
@@ -146,7 +147,12 @@ def test_the_plan_leaves_no_known_warehouse_low(spark, tables):
 
 @pytest.mark.parametrize(
     "query",
-    [planning.demand_forecast, planning.low_stock_risk, planning.product_movement_segments, planning.replenishment_plan],
+    [
+        planning.demand_forecast,
+        planning.low_stock_risk,
+        planning.product_movement_segments,
+        planning.replenishment_plan,
+    ],
 )
 def test_there_is_nothing_to_plan_without_events(spark, empty, query):
     assert query(spark, empty.folder).isEmpty()

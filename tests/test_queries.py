@@ -13,6 +13,8 @@ from stockflow.plans import (
     end_to_end_sql,
     feed,
     feed_sql,
+    monitors,
+    monitors_sql,
     quality,
     quality_sql,
     retail,
@@ -37,7 +39,6 @@ STATEMENTS = {
     silver.quarantine_breakdown: silver_sql.ROWS_PER_REASON,
     silver.validation_rule_outcomes: silver_sql.RULE_OUTCOMES,
     silver.quarantine_repair: silver_sql.REPAIR_OUTCOMES,
-    silver.event_enrichment_stream: silver_sql.ENRICHED_EVENTS,
     stock.stock_levels_stream: stock_sql.STOCK_LEVELS,
     stock.stock_levels_merge: stock_sql.STOCK_WITH_OPENING,
     stock.low_stock_alerts: stock_sql.LOW_STOCK,
@@ -48,14 +49,14 @@ STATEMENTS = {
     stock.stock_shortfall: stock_sql.SHORTFALLS,
     stock.stock_aging_fifo: stock_sql.REMAINING_RECEIPTS,
     stock.days_of_cover: stock_sql.COVER,
+    stock.stock_turnover: stock_sql.TURNOVER,
     stock.movement_rollup: stock_sql.FLOW_ROLLUP,
     stock.late_arrival_restatement: stock_sql.RESTATED_DAYS,
     stock.movement_outliers: stock_sql.UNUSUAL_MOVEMENTS,
-    stock.hourly_movements_stream: stock_sql.HOURLY_FLOWS,
-    stock.low_stock_crossings_stream: stock_sql.THRESHOLD_CROSSINGS,
     dimension.dim_product_seed: dimension_sql.SEED_VERSIONS,
     dimension.dim_product_seed_from_invoices: dimension_sql.SEED_VERSIONS_FROM_INVOICES,
     dimension.dim_product_upsert: dimension_sql.VERSIONS_AFTER_ONE_BATCH,
+    dimension.dim_product_upsert_skip_stale: dimension_sql.VERSIONS_AFTER_FRESH_UPDATES,
     dimension.dim_product_stream: dimension_sql.VERSIONS_AFTER_WEEKLY_BATCHES,
     dimension.price_history_rebuild: dimension_sql.COMPLETE_HISTORY,
     dimension.dim_product_repair: dimension_sql.MENDED_VERSIONS,
@@ -68,7 +69,6 @@ STATEMENTS = {
     trade.stock_valuation: trade_sql.WAREHOUSE_VALUES,
     trade.price_chain_audit: trade_sql.BROKEN_PRICE_CHAINS,
     trade.price_elasticity: trade_sql.ELASTICITIES,
-    trade.sales_after_price_change_stream: trade_sql.SALES_AFTER_CHANGES,
     trade.top_sellers_per_warehouse: trade_sql.TOP_SELLERS,
     trade.abc_classes: trade_sql.ABC_RANKING,
     quality.quality_suite_report: quality_sql.SUITE_REPORT,
@@ -85,12 +85,17 @@ STATEMENTS = {
     feed.bronze_duplicate_check: feed_sql.DUPLICATE_TOTALS,
     feed.redelivery_report: feed_sql.REDELIVERIES,
     feed.offset_gap_audit: feed_sql.OFFSET_GAPS,
+    feed.bronze_freshness: feed_sql.FRESHNESS,
     feed.partition_skew_report: feed_sql.PARTITION_SKEW,
     feed.payload_schema_drift: feed_sql.FIELD_TYPES,
     feed.watermark_delay_sizing: feed_sql.ALLOWANCE_LOSSES,
     feed.bronze_column_profile: feed_sql.COLUMN_PROFILE,
-    feed.quarantine_rate_stream: feed_sql.REJECTION_RATES,
-    feed.warehouse_feed_sessions_stream: feed_sql.SENDING_SESSIONS,
+    monitors.event_enrichment_stream: monitors_sql.ENRICHED_EVENTS,
+    monitors.hourly_movements_stream: monitors_sql.HOURLY_FLOWS,
+    monitors.low_stock_crossings_stream: monitors_sql.THRESHOLD_CROSSINGS,
+    monitors.sales_after_price_change_stream: monitors_sql.SALES_AFTER_CHANGES,
+    monitors.quarantine_rate_stream: monitors_sql.REJECTION_RATES,
+    monitors.warehouse_feed_sessions_stream: monitors_sql.SENDING_SESSIONS,
     retail.reference_products: retail_sql.PRODUCT_LIST,
     retail.reference_warehouses: retail_sql.WAREHOUSE_LIST,
     retail.retail_clean_rows: retail_sql.CLEAN_LINES,

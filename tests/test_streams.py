@@ -1,17 +1,21 @@
 """Every stream across several batches, a failure and a rerun."""
 
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stockflow.domain import STOCK_KEY, STOCK_POSITION
-from stockflow.plans import feed_sql, silver_sql, stock_sql, trade_sql
+from stockflow.plans import monitors_sql, silver_sql, stock_sql
 from stockflow.plans.drills import run_until_failure, split_at
 from stockflow.plans.inputs import Inputs
+from stockflow.session import session_settings
 from stockflow.sources.tables import KeyedTable, Table
 from stockflow.streaming import feed, prices, silver, stock
+from stockflow.streaming.progress import progress_log
 from stockflow.streaming.runner import finish, start_appending
 from tests.support import assert_same, at, bronze, events, movement, price_update, values, version, versions
 
@@ -72,6 +76,26 @@ def test_bounded_cleaning_remembers_ids_and_drops_what_is_too_late(spark, layers
     assert values(layers.clean.read(), "quantity_change") == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_events_that_a_watermark_drops_are_logged(spark, layers, caplog):
+    with progress_log(spark):
+        for delivery in ([movement(1, at(days=1))], [movement(2), movement(3)]):
+            layers.bronze.append(bronze(spark, *delivery))
+            finish(silver.start_bounded_clean(layers.bronze.stream(), layers.clean, layers.options("clean")))
+        deadline = time.monotonic() + 30
+        while "too late" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert "2 rows dropped as too late" in caplog.text
+
+
+@pytest.mark.parametrize(("provider", "saved_as"), [(None, "*.changelog"), ("HDFSBacked", "*.delta")])
+def test_large_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, layers, provider, saved_as):
+    chosen = f"org.apache.spark.sql.execution.streaming.state.{provider}StateStoreProvider"
+    layers.clean.append(events(spark, movement(1)))
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": chosen} if provider else {}):
+        finish(stock.start_stock_levels(layers.clean.stream(), layers.stock_levels, layers.options("stock")))
+    assert any(Path(layers.options("stock").checkpoint).rglob(saved_as))
+
+
 def test_stock_levels(spark, layers, inputs, awkward):
     levels = KeyedTable(spark, layers.path("levels"), STOCK_KEY, compact_after=1)
     run_with_mishaps(layers, in_any_order(inputs.events()), partial(stock.start_stock_levels, stock=levels))
@@ -81,14 +105,14 @@ def test_stock_levels(spark, layers, inputs, awkward):
 def test_hourly_flows(spark, layers, inputs, awkward):
     hours = KeyedTable(spark, layers.path("hours"), stock.HOURLY_KEY)
     run_with_mishaps(layers, in_any_order(inputs.events()), partial(stock.start_hourly_flows, hours=hours))
-    assert_same(hours.read(), awkward.sql(stock_sql.HOURLY_FLOWS))
+    assert_same(hours.read(), awkward.sql(monitors_sql.HOURLY_FLOWS))
 
 
 def test_low_stock_alerts(spark, layers, inputs, awkward):
     alerts, balances = Table(spark, layers.path("alerts")), KeyedTable(spark, layers.path("balances"), STOCK_POSITION)
     start = partial(stock.start_low_stock_alerts, alerts=alerts, balances=balances)
     run_with_mishaps(layers, in_arrival_order(inputs.events()), start)
-    assert_same(alerts.read(), awkward.sql(stock_sql.THRESHOLD_CROSSINGS))
+    assert_same(alerts.read(), awkward.sql(monitors_sql.THRESHOLD_CROSSINGS))
 
 
 def test_alerts_survive_a_failure_between_their_two_writes(spark, layers, monkeypatch):
@@ -113,7 +137,7 @@ def test_price_responses(spark, layers, inputs, awkward):
     timeline, responses = Table(spark, layers.path("timeline")), KeyedTable(spark, layers.path("result"), ["event_id"])
     start = partial(prices.start_price_responses, timeline=timeline, responses=responses)
     run_with_mishaps(layers, in_any_order(inputs.events()), start)
-    assert_same(responses.read(), awkward.sql(trade_sql.SALES_AFTER_CHANGES))
+    assert_same(responses.read(), awkward.sql(monitors_sql.SALES_AFTER_CHANGES))
 
 
 def test_a_late_sale_recounts_its_updates_with_all_their_sales(spark, layers):
@@ -132,13 +156,13 @@ def test_a_late_sale_recounts_its_updates_with_all_their_sales(spark, layers):
 def test_rejection_rates(spark, layers, inputs, awkward):
     rates = KeyedTable(spark, layers.path("rates"), feed.RATE_KEY)
     run_with_mishaps(layers, in_any_order(inputs.bronze()), partial(feed.start_rejection_rates, rates=rates))
-    assert_same(rates.read(), awkward.sql(feed_sql.REJECTION_RATES))
+    assert_same(rates.read(), awkward.sql(monitors_sql.REJECTION_RATES))
 
 
 def test_sessions(spark, layers, inputs, awkward):
     sessions = Table(spark, layers.path("sessions"))
     run_with_mishaps(layers, in_any_order(inputs.bronze()), partial(feed.start_sessions, sessions=sessions))
-    assert_same(sessions.read(), awkward.sql(feed_sql.SENDING_SESSIONS))
+    assert_same(sessions.read(), awkward.sql(monitors_sql.SENDING_SESSIONS))
 
 
 def test_enrichment_uses_the_dimension_as_it_is_when_the_event_passes(spark, layers, inputs):

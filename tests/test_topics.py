@@ -1,9 +1,24 @@
-"""Choosing a topic from settings. The broker address and credentials are made up for the tests."""
+"""Reading and writing topics. The broker address and credentials are made up for the tests."""
+
+import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
+from stockflow.operators.messages import to_messages
 from stockflow.session import session_settings
+from stockflow.sources import topics
 from stockflow.sources.topics import PLAIN_LOGIN, FolderTopic, KafkaTopic, topic_from_settings
+from stockflow.streaming.bronze import start_ingest
+from stockflow.streaming.runner import finish
+from tests.support import MONDAY, bronze, messages, movement, values
 
 
 def topic_with(spark, **settings):
@@ -36,3 +51,68 @@ def test_credentials_are_escaped_and_never_shown():
 
 def test_a_broker_without_a_user_is_reached_without_a_login():
     assert KafkaTopic("broker.invalid:9092", "stock").connection_options().keys() == {"kafka.bootstrap.servers"}
+
+
+def test_a_backlog_can_be_taken_in_limited_batches(spark, layers, tmp_path):
+    topic = topic_with(spark, **{"folder": str(tmp_path / "topic"), "option.maxFilesPerTrigger": "1"})
+    for units in (1, 2, 3):
+        topic.publish(messages(spark, movement(units)).repartition(1))
+    finish(start_ingest(topic, layers.bronze, layers.options("bronze")))
+    assert (layers.bronze.read().count(), len(layers.bronze.labels(0))) == (3, 3)
+
+
+@pytest.fixture
+def connector(spark, tmp_path, monkeypatch):
+    """A stand-in for the Kafka connector, with its columns. It notes in a folder what it was given."""
+    folder, arrival = str(tmp_path), MONDAY
+
+    class Reader(DataSourceStreamReader):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def latestOffset(self):
+            return {"offset": 1}
+
+        def partitions(self, start, end):
+            return [InputPartition(0)]
+
+        def read(self, partition):
+            yield b"10001", b'{"event_id": "first", "quantity_change": 3}', "stock", 2, 41, arrival, 0
+
+    class Writer(DataSourceWriter):
+        def write(self, records):
+            for record in records:
+                Path(folder, f"{record.key}.json").write_text(record.value)
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        def schema(self):
+            return (
+                "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+                "timestampType int"
+            )
+
+        def streamReader(self, schema):
+            Path(folder, "reader.json").write_text(json.dumps(dict(self.options)))
+            return Reader()
+
+        def writer(self, schema, overwrite):
+            Path(folder, "writer.json").write_text(json.dumps(dict(self.options)))
+            return Writer()
+
+    spark.dataSource.register(StandIn)
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", StandIn.name())
+    return lambda name: json.loads(Path(folder, f"{name}.json").read_text())
+
+
+def test_a_broker_topic_is_read_from_the_start_and_written_by_key(spark, layers, connector):
+    topic = topic_with(spark, servers="broker.invalid:9092", topic="stock", **{"option.minPartitions": "99"})
+    finish(start_ingest(topic, layers.bronze, layers.options("bronze")))
+    stored = values(layers.bronze.read(), "event_id", "kafka_partition", "kafka_offset", "kafka_timestamp")
+    assert stored == [("first", 2, 41, MONDAY)]
+    expected = {"subscribe": "stock", "startingoffsets": "earliest", "minpartitions": "99"}
+    assert expected.items() <= connector("reader").items()
+
+    topic.publish(to_messages(bronze(spark, movement(7))))
+    assert connector("10001")["quantity_change"] == 7
+    assert {"topic": "stock", "kafka.bootstrap.servers": "broker.invalid:9092"}.items() <= connector("writer").items()
