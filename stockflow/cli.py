@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from stockflow.operators.feed import counts_by
 from stockflow.operators.messages import to_messages
 from stockflow.operators.overview import table_figures
 from stockflow.plans.monitors import MONITORS, stored_monitor
-from stockflow.plans.registry import named_queries
+from stockflow.plans.registry import named_queries, time_argument
 from stockflow.scratch import materialize
 from stockflow.session import build_session
 from stockflow.sources.archive import DailyArchive
@@ -115,7 +115,8 @@ def lists(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on the stored layers or on a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data_dir), args)
+    chosen = named_queries()[args.name]
+    _deliver(chosen(spark, args.data_dir, **(time_argument(chosen, args.at) if args.at else {})), args)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     queries = add(query, _purposes("queries", named_queries()))
     queries.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
     queries.add_argument("data_dir", help=f"{root} or of the input tables")
+    queries.add_argument("--at", type=_instant, help="the time of a price list, a forecast's cut or a drill's pause")
     for subparser in (monitors, queries, add(sql, root=root, statement="a query such as 'SELECT * FROM clean'")):
         subparser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
@@ -194,6 +196,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given.astimezone(timezone.utc) if given.tzinfo else given.replace(tzinfo=timezone.utc)
+
+
 def _purposes(heading: str, functions: Mapping[str, Callable]) -> str:
     lines = (f"  {name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in functions.items())
     return "\n".join([f"{heading}:", *lines])

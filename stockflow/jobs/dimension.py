@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow import schemas
 from stockflow.operators.dimension import latest_prices, mended_versions, version_changes, without_stale
 from stockflow.operators.pricing import price_history
-from stockflow.scratch import materialize, scratch_scope
+from stockflow.scratch import materialize, scratch_scope, with_known_size
 from stockflow.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -33,11 +33,13 @@ def merge_prices(dimension: KeyedTable, events: DataFrame, label: str | None = N
     Closed and opened versions are one write, so no failure can leave a product without a current row.
     An update that is older than the current version still replaces it, unless `skip_stale` is set.
     """
-    versions, latest = dimension.read(), materialize(latest_prices(events))
+    latest = materialize(latest_prices(events))
+    if latest.isEmpty():
+        return
+    current = with_known_size(dimension.lookup(latest))
     if skip_stale:
-        latest = materialize(without_stale(latest, versions))
-    if not latest.isEmpty():
-        dimension.upsert(version_changes(versions, latest), label)
+        latest = materialize(without_stale(latest, current))
+    dimension.upsert(version_changes(current, latest), label)
 
 
 @scratch_scope()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import schemas
 from stockflow.domain import STOCK_KEY
-from stockflow.operators.keys import join_null_safe
 from stockflow.operators.stock import add_levels, stock_levels
 from stockflow.scratch import materialize, scratch_scope
 from stockflow.sources.tables import KeyedTable
@@ -24,5 +23,4 @@ def merge_movements(stock: KeyedTable, events: DataFrame, label: str) -> None:
     if stock.has(label):
         return
     changes = materialize(stock_levels(events))
-    touched = join_null_safe(stock.read(), changes.select(*STOCK_KEY), STOCK_KEY, "left_semi")
-    stock.upsert(add_levels(touched, changes), label)
+    stock.upsert(add_levels(stock.lookup(changes), changes), label)

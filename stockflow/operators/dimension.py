@@ -11,7 +11,7 @@ from stockflow import schemas
 from stockflow.domain import HISTORY_START, OPEN_END
 from stockflow.functions.aggregates import total
 from stockflow.functions.events import is_price_update, is_timed
-from stockflow.operators.keys import first_per_key
+from stockflow.operators.keys import first_per_key, stack
 from stockflow.operators.ordered import OrderedGroups, following
 
 
@@ -39,9 +39,9 @@ def without_stale(latest: DataFrame, versions: DataFrame) -> DataFrame:
 
     Any other update would bring an outdated price back, or end a version before it has begun.
     """
-    met = versions.where("is_current").join(latest.select("product_id", "event_ts"), "product_id")
-    overtaken = met.where(F.col("effective_start_ts") >= F.col("event_ts")).select("product_id").distinct()
-    return latest.where(is_timed()).join(overtaken, "product_id", "left_anti")
+    starts = versions.where("is_current").groupBy("product_id").agg(F.max("effective_start_ts").alias("began"))
+    compared = latest.where(is_timed()).join(starts, "product_id", "left")
+    return compared.where("began IS NULL OR began < event_ts").drop("began")
 
 
 def version_changes(versions: DataFrame, latest: DataFrame) -> DataFrame:
@@ -53,13 +53,15 @@ def version_changes(versions: DataFrame, latest: DataFrame) -> DataFrame:
     """
     offers = latest.select("product_id", F.col("unit_price").alias("new_price"), "event_ts")
     stays = F.coalesce(F.col("unit_price") == F.col("new_price"), F.lit(True))
+    end = F.when(stays, F.col("effective_end_ts")).otherwise(F.col("event_ts"))
     met = versions.where("is_current").join(offers, "product_id")
-    reviewed = met.withColumns(
-        {"is_current": stays, "effective_end_ts": F.when(stays, F.col("effective_end_ts")).otherwise(F.col("event_ts"))}
-    )
-    settled = met.where(stays).select("product_id").distinct()
-    opened = open_versions(latest.join(settled, "product_id", "left_anti"), F.col("event_ts"))
-    return reviewed.select(*opened.columns).unionByName(opened)
+    reviewed = met.withColumns({"is_current": stays, "effective_end_ts": end})
+
+    # A row that stays comes before the new version, and so keeps it from being opened.
+    staying = met.where(stays).select("product_id", F.lit(False).alias("is_new"))
+    proposed = open_versions(latest, F.col("event_ts")).withColumn("is_new", F.lit(True))
+    opened = first_per_key(stack([staying, proposed]), ["product_id"], ["is_new"]).where("is_new")
+    return stack(rows.select(*schemas.PRODUCT_VERSIONS.names) for rows in (reviewed, opened))
 
 
 def chained_versions(points: OrderedGroups) -> DataFrame:

@@ -93,11 +93,7 @@ def balance_steps(events: DataFrame, balances: DataFrame | None = None) -> DataF
     An earlier balance is a step without an event and an arrival, which sorts before all others.
     """
     steps = events.where(is_movement()).select("event_id", *STOCK_POSITION, *ARRIVAL_ORDER, net_units().alias("units"))
-    if balances is None:
-        return steps
-    moved = steps.select(*STOCK_POSITION).distinct()
-    brought_forward = balances.join(moved, list(STOCK_POSITION), "left_semi")
-    return stack([steps, brought_forward.withColumnRenamed("balance", "units")])
+    return steps if balances is None else stack([steps, balances.withColumnRenamed("balance", "units")])
 
 
 def closing_balances(steps: DataFrame) -> DataFrame:

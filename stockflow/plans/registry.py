@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +34,11 @@ def named_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def time_argument(query: Query, instant: datetime) -> dict[str, date]:
+    """The keyword argument that sets the instant or the day that a query is about."""
+    for name, kind in inspect.get_annotations(query).items():
+        if kind in (date, datetime):
+            return {name: instant if kind is datetime else instant.date()}
+    raise ValueError(f"{query.__name__} is not about a particular time")

@@ -3,29 +3,32 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they are about speed and readable output.
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes shuffle partitions and splits the hot keys of shuffled joins.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Adaptive execution may split the hot keys of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These cannot change once Spark runs, so only the `settings` of `build_session` override them.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams of all layers together compile more classes per batch than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def build_session(name: str = "stockflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` win over those of spark-submit, and those over the defaults."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    spark = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

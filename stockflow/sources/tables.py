@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stockflow import folders
 from stockflow.operators.keys import join_null_safe
+from stockflow.scratch import with_known_size
 
 _REVISION = "_revision"
 
@@ -67,19 +68,12 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest or an earlier version. Later writes do not change the returned DataFrame."""
         version = self.version() if version is None else version
-        schema = self._required_schema(version)
-        if not folders.exists(self.spark, self._folder(version)):
-            return no_rows(self.spark, schema)
-        # Spark takes two scans of one folder for equal, whenever they were listed; so name its parts.
-        return self.spark.read.schema(schema).parquet(f"{self._folder(version)}/*")
+        return self._read(version, self.labels(version))
 
     def read_labelled(self, prefix: str) -> DataFrame:
         """The rows of the newest version that were written under a label with this prefix."""
         version = self.version()
-        schema, pattern = self._required_schema(version), f"{self._folder(version)}/{_checked(prefix)}*"
-        if not folders.matching_names(self.spark, pattern):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(pattern)
+        return self._read(version, [label for label in self.labels(version) if label.startswith(prefix)])
 
     def stream(self) -> DataFrame:
         """The rows of the present version and all that are appended to it later."""
@@ -120,6 +114,13 @@ class Table:
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
 
+    def _read(self, version: int, labels: list[str]) -> DataFrame:
+        schema = self._required_schema(version)
+        if not labels:
+            return no_rows(self.spark, schema)
+        # Spark takes two scans of one folder for equal, whenever they were listed; so name its parts.
+        return self.spark.read.schema(schema).parquet(*(f"{self._folder(version)}/{label}" for label in labels))
+
     def _schema(self, version: int) -> StructType | None:
         if version not in self._stored_schemas:
             labels = self.labels(version)
@@ -174,11 +175,17 @@ class KeyedTable:
         """The rows as they stand now; later writes do not change the returned DataFrame."""
         version = self.changes.version()
         rows = self.changes.read(version)
-        if len(self.changes.labels(version)) <= 1:
-            return rows.drop(_REVISION)
-        newest = rows.where(F.col(_REVISION) > 0).groupBy(*self.keys).agg(F.max(_REVISION).alias("_newest"))
-        superseded = (F.col(_REVISION) < F.col("_newest")) & F.expr(self.replaceable)
-        return join_null_safe(rows, newest, self.keys, "left_anti", superseded).drop(_REVISION)
+        return self._without_superseded(rows) if self._is_updated(version) else rows.drop(_REVISION)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that an update of the keys in `wanted` would supersede.
+
+        They are picked before anything else, so a few keys cost one scan of the table and no shuffle of it.
+        """
+        version = self.changes.version()
+        replaceable = self.changes.read(version).where(self.replaceable)
+        rows = join_null_safe(replaceable, wanted.select(*self.keys), self.keys, "left_semi")
+        return self._without_superseded(with_known_size(rows)) if self._is_updated(version) else rows.drop(_REVISION)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put `rows` in the place of the stored rows with their keys, unless the table has `label`."""
@@ -195,6 +202,14 @@ class KeyedTable:
         """Write the table anew without its superseded rows."""
         self.replace(self.read().hint("rebalance"))
 
+    def _is_updated(self, version: int) -> bool:
+        return len(self.changes.labels(version)) > 1
+
+    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+        newest = rows.where(F.col(_REVISION) > 0).groupBy(*self.keys).agg(F.max(_REVISION).alias("_newest"))
+        superseded = (F.col(_REVISION) < F.col("_newest")) & F.expr(self.replaceable)
+        return join_null_safe(rows, newest, self.keys, "left_anti", superseded).drop(_REVISION)
+
 
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label):

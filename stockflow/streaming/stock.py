@@ -7,6 +7,7 @@ from stockflow.domain import ARRIVAL_ORDER, LOW_STOCK_UNITS, STOCK_KEY, STOCK_PO
 from stockflow.functions.events import is_movement
 from stockflow.operators.ledger import balance_steps, closing_balances, threshold_crossings
 from stockflow.operators.stock import hourly_flows, stock_levels
+from stockflow.scratch import materialize
 from stockflow.session import session_defaults
 from stockflow.sources.tables import KeyedTable, Table
 from stockflow.streaming.runner import LARGE_STATE, Batch, StreamOptions, start_batches, start_updating
@@ -41,7 +42,8 @@ def start_low_stock_alerts(
     """
 
     def store(batch: Batch) -> None:
-        steps = balance_steps(batch.rows, balances.read() if balances.exists() else None)
+        moved = batch.rows.select(*STOCK_POSITION).distinct()
+        steps = balance_steps(batch.rows, materialize(balances.lookup(moved)) if balances.exists() else None)
         alerts.append(threshold_crossings(steps, threshold), batch.label)
         balances.upsert(closing_balances(steps), batch.label)
 

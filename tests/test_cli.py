@@ -83,6 +83,16 @@ def test_a_named_query_is_written_out(spark, sample, folder):
     assert spark.read.parquet(f"{folder}/result").count() == 8
 
 
+def test_a_query_can_be_asked_about_another_time(spark, layers, folder):
+    layers.bronze.append(bronze(spark, price_update(2.0, at(hours=12))))
+    layers.catch_up(starting_versions=versions(spark, version(1.0)))
+    for price, instant in {1.0: "2026-02-02T12:30+01:00", 2.0: "2026-02-02T12:30"}.items():
+        assert main(["query", "dim_product_as_of", layers.root, "--at", instant, "--output", f"{folder}/{price}"]) == 0
+        assert values(spark.read.parquet(f"{folder}/{price}"), "unit_price") == [(price,)]
+    with pytest.raises(ValueError, match="stock_ledger"):
+        main(["query", "stock_ledger", layers.root, "--at", "2026-02-02"])
+
+
 def test_the_help_says_what_each_query_is_for(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
