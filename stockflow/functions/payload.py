@@ -1,5 +1,9 @@
 """Strict reading and canonical writing of JSON message bodies."""
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructType, VariantType
@@ -13,12 +17,18 @@ def parse_object(body: Column, shape: DataType) -> Column:
 
     A field of the wrong type becomes null on its own. `from_json` stops at the end of the first
     value and ignores what follows, so the body is parsed inside an envelope whose closing field
-    is only reached if nothing else comes first.
+    is only reached if nothing else comes first. It also reads on after some syntax errors as it
+    does after a wrong type, so a body with any such flaw has its syntax checked separately.
     """
     envelope = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
-    layout = StructType().add("body", shape).add("closed", BooleanType())
-    parsed = F.array(F.from_json(envelope, layout, _STANDARD_JSON))
-    return F.get(F.filter(parsed, lambda candidate: candidate["closed"]), 0)["body"]
+    layout = StructType().add("body", shape).add("closed", BooleanType()).add("flawed", StringType())
+    parsed = F.from_json(envelope, layout, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"})
+
+    def is_whole(candidate: Column) -> Column:
+        return candidate["closed"] & (candidate["flawed"].isNull() | F.json_object_keys(body).isNotNull())
+
+    # Filtering an array of one lets the result be tested and used without being parsed twice.
+    return F.get(F.filter(F.array(parsed), is_whole), 0)["body"]
 
 
 def json_type(value: Column) -> Column:
@@ -29,28 +39,29 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, F.coalesce(spark_type, F.lit("VOID"))), F.lit("number"))
 
 
-def scalar_text(value: Column, body: Column, path: str) -> Column:
-    """A parsed text field, or null if the sender put a boolean, object or array at `path`.
+def mistyped_texts(texts: Mapping[str, Column], body: Column) -> Column:
+    """The paths of the parsed `texts` at which the sender put a boolean, object or array; null if there can be none.
 
-    `from_json` spells such values out as text. Only text that could be such a spelling is looked
-    up in the body again, so ordinary rows are parsed once.
+    `from_json` spells such values out as text. Only a body with a text that could be such a
+    spelling is looked at again, so ordinary rows are parsed once.
     """
-    doubtful = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
-    sent = F.try_variant_get(F.try_parse_json(body), f"$.{path}", "variant")
-    return F.when(doubtful, F.when(~json_type(sent).isin("boolean", "object", "array"), value)).otherwise(value)
+
+    def is_mistyped(path: Column) -> Column:
+        sent = F.try_variant_get(F.try_parse_json(body), F.concat(F.lit("$."), path), "variant")
+        return json_type(sent).isin("boolean", "object", "array")
+
+    doubtful = (text.isin("true", "false") | text.startswith("{") | text.startswith("[") for text in texts.values())
+    return F.when(reduce(or_, doubtful), F.filter(F.lit(list(texts)), is_mistyped))
 
 
 def field_types(body: Column) -> Column:
     """The different (field_name, json_type) pairs at the top level of a JSON object."""
     fields = F.map_entries(parse_object(body, MapType(StringType(), VariantType())))
-    return F.array_distinct(
-        F.transform(
-            fields,
-            lambda field: F.struct(
-                field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")
-            ),
-        )
-    )
+
+    def describe(field: Column) -> Column:
+        return F.struct(field["key"].alias("field_name"), json_type(field["value"]).alias("json_type"))
+
+    return F.array_distinct(F.transform(fields, describe))
 
 
 def to_body(*fields: Column | str) -> Column:

@@ -25,8 +25,8 @@ def rule_outcomes() -> dict[str, Column]:
 
 def quarantine_reason() -> Column:
     """Why a row is rejected, or null for a valid row. An undecided rule rejects nothing."""
-    outcomes = rule_outcomes().items()
-    return F.coalesce(*(F.when(broken, REASONS.get(name, name)) for name, broken in outcomes))
+    cases = " ".join(f"WHEN {condition} THEN '{REASONS.get(name, name)}'" for name, condition in RULES.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def is_valid() -> Column:

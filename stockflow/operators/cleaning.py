@@ -33,12 +33,12 @@ def validate(bronze: DataFrame) -> DataFrame:
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """The rows of the quarantine table: each delivery that breaks a rule, repeats included."""
-    return validate(bronze).where("is_invalid").select(*schemas.QUARANTINE.names)
+    return validate(bronze).where("is_invalid").selectExpr(*schemas.QUARANTINE.names)
 
 
 def valid_deliveries(bronze: DataFrame) -> DataFrame:
     """Each delivery that passes validation, repeats included, in the columns of the clean table."""
-    return with_timing(bronze.where(is_valid())).select(*schemas.CLEAN.names)
+    return with_timing(bronze.where(is_valid())).selectExpr(*schemas.CLEAN.names)
 
 
 def first_arrivals(deliveries: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """From topic messages to raw rows, and back."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from stockflow import schemas
 from stockflow.domain import LOG_POSITION
 from stockflow.functions.clock import parse_instant
-from stockflow.functions.payload import parse_object, scalar_text, to_body
+from stockflow.functions.payload import mistyped_texts, parse_object, to_body
 
 # The message key of an event without a product.
 UNKNOWN_KEY = "unknown"
@@ -16,20 +18,18 @@ UNKNOWN_KEY = "unknown"
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One raw row per message, however broken: its payload fields, its text and its place in the log."""
     bodies = messages.withColumn("raw_json", F.make_valid_utf8(F.col("message_value").cast("string")))
-    parsed = bodies.withColumn("payload", parse_object(F.col("raw_json"), schemas.PAYLOAD))
     fields = (
         (_text(field.name) if field.dataType == StringType() else F.col("payload")[field.name]).alias(field.name)
         for field in schemas.PAYLOAD
     )
-    return parsed.select(
+    return _with_payload(bodies, schemas.PAYLOAD).select(
         *fields, "raw_json", *schemas.ARRIVAL.names, F.current_timestamp().alias("ingestion_timestamp")
     )
 
 
 def reparse(bronze: DataFrame) -> DataFrame:
     """Read the kept text of raw rows under the wider schema, recovering what the first one lost."""
-    parsed = bronze.withColumn("payload", parse_object(F.col("raw_json"), schemas.WIDER_PAYLOAD))
-    return parsed.select(
+    return _with_payload(bronze, schemas.WIDER_PAYLOAD).select(
         *LOG_POSITION,
         _text("event_id").alias("event_id"),
         F.coalesce(_text("product_id"), _text("productId")).alias("product_id"),
@@ -54,5 +54,20 @@ def to_messages(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_payload(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add the parsed `payload` of `raw_json`, and the paths of its `mistyped` text fields."""
+    body = F.col("raw_json")
+    texts = {path: F.col(f"payload.{path}") for path in _text_paths(schema)}
+    return rows.withColumn("payload", parse_object(body, schema)).withColumn("mistyped", mistyped_texts(texts, body))
+
+
+def _text_paths(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from (f"{field.name}.{path}" for path in _text_paths(field.dataType))
+        elif field.dataType == StringType():
+            yield field.name
+
+
 def _text(path: str) -> Column:
-    return scalar_text(F.col(f"payload.{path}"), F.col("raw_json"), path)
+    return F.expr(f"if(array_contains(mistyped, '{path}'), NULL, payload.{path})")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stockflow.layers import Layers
 from stockflow.operators.cleaning import clean_events, rejected_rows
+from stockflow.operators.stock import stock_levels
 from stockflow.scratch import scratch_folder
 from stockflow.sources.csv_files import parse_product_lines, read_product_file, read_sheets, read_warehouse_file
 from stockflow.sources.dataset import Dataset
@@ -51,6 +52,10 @@ class Inputs(Dataset):
         """The rejected rows of the raw history."""
         return self.stored.quarantine.read() if self.stored else rejected_rows(self.bronze())
 
+    def stock(self) -> DataFrame:
+        """The stock table of the raw history."""
+        return self.stored.stock_levels.read() if self.stored else stock_levels(self.events())
+
     def event_stream(self, *columns: str) -> DataFrame:
         """Some columns of the stored clean table as a stream. Without such a table, just those are stored first."""
         if self.stored:

@@ -30,7 +30,7 @@ def stock_levels_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the mart of stock rows with fewer than ten units."""
-    return publish_low_stock(stock.stock_levels(Inputs(spark, data_dir).events()))
+    return publish_low_stock(Inputs(spark, data_dir).stock())
 
 
 def stock_by_product_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +31,11 @@ def build_session(name: str = "stockflow", settings: Mapping[str, str] | None =
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings inside the block only. A stream started there keeps them for as long as it runs."""
@@ -45,8 +50,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like `session_settings`, but a setting that the session has been given keeps its value."""
-    return session_settings(spark, {key: spark.conf.get(key, value) for key, value in settings.items()})

@@ -199,8 +199,8 @@ class KeyedTable:
         self.changes.replace(rows.withColumn(_REVISION, F.lit(0)), label)
 
     def compact(self) -> None:
-        """Write the table anew without its superseded rows."""
-        self.replace(self.read().hint("rebalance"))
+        """Write the table anew without its superseded rows, and so that a lookup can skip the final ones."""
+        self.replace(self.read().hint("rebalance").sortWithinPartitions(F.expr(self.replaceable), *self.keys))
 
     def _is_updated(self, version: int) -> bool:
         return len(self.changes.labels(version)) > 1

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.operators.feed import SESSION_SILENCE, rejection_rates, sending_sessions
 from stockflow.session import session_settings
 from stockflow.sources.tables import KeyedTable, Table
-from stockflow.streaming.runner import StreamOptions, start_batches, start_updating
+from stockflow.streaming.runner import Batch, StreamOptions, start_batches, start_updating
+from stockflow.streaming.state import small_state
 
 RATE_KEY = ("window_start",)
 
@@ -18,7 +19,8 @@ _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 def start_rejection_rates(bronze: DataFrame, rates: KeyedTable, options: StreamOptions) -> StreamingQuery:
     """Keep the rejected and late rows per sliding hour in a table keyed by `RATE_KEY`."""
-    return start_updating(rejection_rates(bronze), rates, options)
+    with small_state(bronze.sparkSession):
+        return start_updating(rejection_rates(bronze), rates, options)
 
 
 def start_sessions(
@@ -28,11 +30,9 @@ def start_sessions(
 
     A late row can join two sessions into one, so the table is replaced rather than updated.
     """
-    with session_settings(sessions.spark, _MERGE_SESSIONS_EARLY):
-        return start_batches(
-            sending_sessions(bronze, silence),
-            sessions,
-            options,
-            lambda batch: sessions.replace(batch.rows, batch.label),
-            "complete",
-        )
+
+    def store(batch: Batch) -> None:
+        sessions.replace(batch.rows, batch.label)
+
+    with session_settings(bronze.sparkSession, _MERGE_SESSIONS_EARLY), small_state(bronze.sparkSession):
+        return start_batches(sending_sessions(bronze, silence), sessions, options, store, "complete")

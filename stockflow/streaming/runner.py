@@ -14,15 +14,6 @@ from stockflow.functions.clock import interval_text
 from stockflow.scratch import scratch_scope
 from stockflow.sources.tables import KeyedTable, Table
 
-# For state that grows with the data: it lies on the executors' disks instead of in their heaps, and a
-# batch saves only its changes.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-LARGE_STATE = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamOptions:

@@ -18,9 +18,10 @@ from stockflow.functions.clock import interval_text
 from stockflow.functions.events import is_timed
 from stockflow.operators.cleaning import first_arrivals, not_yet_clean, rejected_rows, valid_deliveries
 from stockflow.operators.enrichment import enrich
-from stockflow.session import session_defaults, session_settings
+from stockflow.session import session_settings
 from stockflow.sources.tables import Table
-from stockflow.streaming.runner import LARGE_STATE, Batch, StreamOptions, start_appending, start_batches
+from stockflow.streaming.runner import Batch, StreamOptions, start_appending, start_batches
+from stockflow.streaming.state import large_state
 
 # The batch without rows at the end of a run is what puts the new watermark into force.
 _CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
@@ -63,7 +64,7 @@ def start_bounded_clean(
         spread = events.withColumn("lane", F.pmod(F.hash(*LOG_POSITION), F.lit(lanes)))
         events = spread.dropDuplicatesWithinWatermark(["event_id", "lane"])
     events = events.dropDuplicatesWithinWatermark(["event_id"]).select(*schemas.CLEAN.names)
-    with session_settings(clean.spark, _CLOSING_BATCH), session_defaults(clean.spark, LARGE_STATE):
+    with session_settings(clean.spark, _CLOSING_BATCH), large_state(clean.spark):
         return start_appending(events, clean, options)
 
 

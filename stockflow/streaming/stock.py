@@ -8,9 +8,9 @@ from stockflow.functions.events import is_movement
 from stockflow.operators.ledger import balance_steps, closing_balances, threshold_crossings
 from stockflow.operators.stock import hourly_flows, stock_levels
 from stockflow.scratch import materialize
-from stockflow.session import session_defaults
 from stockflow.sources.tables import KeyedTable, Table
-from stockflow.streaming.runner import LARGE_STATE, Batch, StreamOptions, start_batches, start_updating
+from stockflow.streaming.runner import Batch, StreamOptions, start_batches, start_updating
+from stockflow.streaming.state import large_state, small_state
 
 HOURLY_KEY = ("warehouse_id", "hour_start")
 
@@ -22,13 +22,14 @@ ALERT_COLUMNS = ("event_id", "event_type", *STOCK_POSITION, "quantity_change", *
 
 def start_stock_levels(events: DataFrame, stock: KeyedTable, options: StreamOptions) -> StreamingQuery:
     """Keep the stock table. There is no watermark, because a movement counts however late it is."""
-    with session_defaults(events.sparkSession, LARGE_STATE):
+    with large_state(events.sparkSession):
         return start_updating(stock_levels(events), stock, options)
 
 
 def start_hourly_flows(events: DataFrame, hours: KeyedTable, options: StreamOptions) -> StreamingQuery:
     """Keep the units in and out per warehouse and hour in a table keyed by `HOURLY_KEY`."""
-    return start_updating(hourly_flows(events), hours, options)
+    with small_state(events.sparkSession):
+        return start_updating(hourly_flows(events), hours, options)
 
 
 def start_low_stock_alerts(
