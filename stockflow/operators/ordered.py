@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockflow.operators.keys import join_null_safe
-from stockflow.scratch import is_small, materialize, with_known_size
+from stockflow.scratch import is_small, materialize
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -142,15 +142,18 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
         """Group `rows` by `keys`, or as one group without any. Rows that tie in `order` come in any order."""
-        if keys:
-            rows = with_known_size(rows)
-        else:
-            rows, keys = materialize(rows.withColumn(_ONLY_GROUP, F.lit(True))), [_ONLY_GROUP]
-        group = F.xxhash64(*keys)
-        if is_small(rows) or not (large := _large_groups(rows, group)):
+        if not keys:
+            rows, keys = rows.withColumn(_ONLY_GROUP, F.lit(True)), [_ONLY_GROUP]
+        elif is_small(rows):
             return cls(keys, order, rows, None)
+
+        stored, group = materialize(rows), F.xxhash64(*keys)
+        if is_small(stored) or not (large := _large_groups(stored, group)):
+            return cls(keys, order, stored, None)
         is_large = group.isin(large)
-        return cls(keys, order, rows.where(~is_large), _slice(rows.where(is_large), [*keys, *order]))
+        # The place in the file breaks ties, so that a cut can also fall among the rows of a clock that stuck.
+        apart = stored.where(is_large).withColumn(_POSITION, F.col("_metadata.row_index"))
+        return cls(keys, order, stored.where(~is_large), _slice(apart, [*keys, *order, _POSITION]))
 
     @property
     def rows(self) -> DataFrame:

@@ -17,7 +17,7 @@ _REGISTER_BITS = 15
 _QUANTILE_ACCURACY = 2_000
 
 # A count is off by at most 3.5 divided by this, as a share of all rows.
-_TRACKED_PRODUCTS = 10_000
+_TRACKED_VALUES = 10_000
 
 # The sketches of a scan's tasks are first merged in this many groups, so that no task gets them all.
 _MERGING_GROUPS = 512
@@ -65,18 +65,18 @@ def median_prices(clean_lines: DataFrame) -> DataFrame:
     )
 
 
-def hot_products(bronze: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every product with at least `share` of the rows, and none with less than half of it, in one pass."""
+def frequent_values(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
+    """Every value with at least `share` of the rows that have one, and none with less than half of it, in one pass."""
     most = math.ceil(2 / share)
-    tracked = max(_TRACKED_PRODUCTS, 20 * most)
+    tracked = max(_TRACKED_VALUES, 10 * most)
     parts = (
-        bronze.dropna(subset=["product_id"])
-        .select("product_id", (F.spark_partition_id() % _MERGING_GROUPS).alias("part"))
+        rows.dropna(subset=[column])
+        .select(F.col(column).alias("value"), (F.spark_partition_id() % _MERGING_GROUPS).alias("part"))
         .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
     # Without a group, Spark would try to merge no sketches at all where there are no rows, and fail.
     summary = parts.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("rows").alias("total_rows"))
-    candidates = summary.select(F.inline("top").alias("product_id", "approx_rows"), "total_rows")
+    candidates = summary.select(F.inline("top").alias(column, "approx_rows"), "total_rows")
     return candidates.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))

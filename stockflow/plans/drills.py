@@ -24,7 +24,7 @@ from stockflow.sources.topics import FolderTopic
 from stockflow.streaming.bronze import start_ingest
 from stockflow.streaming.prices import HISTORY_COLUMNS, start_price_history
 from stockflow.streaming.runner import StreamOptions, finish
-from stockflow.streaming.silver import start_bounded_clean
+from stockflow.streaming.silver import lanes_for, start_bounded_clean
 from stockflow.streaming.stock import LEVEL_COLUMNS, start_stock_levels
 
 # What arrived before these instants is delivered first, the rest after the stop.
@@ -89,9 +89,10 @@ def silver_clean_restart(spark: SparkSession, data_dir: str, pause: datetime = H
     layers = inputs.empty_layers()
     sightings = [inputs.bronze().where(is_valid()).select("event_id")]
     bronze = Table(spark, layers.path("parsed_rows"))
+    lanes = lanes_for(inputs.bronze())
     for run_no, delivery in enumerate(split_at(inputs.bronze().drop("raw_json"), pause), start=1):
         bronze.append(delivery)
-        finish(start_bounded_clean(bronze.stream(), layers.clean, layers.options("clean")))
+        finish(start_bounded_clean(bronze.stream(), layers.clean, layers.options("clean"), lanes=lanes))
         sightings.append(layers.clean.read().select("event_id", F.lit(run_no).alias("after_run")))
 
     after_first, after_second = (F.count_if(F.col("after_run") == run_no) for run_no in (1, 2))

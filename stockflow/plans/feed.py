@@ -65,4 +65,4 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few products that flood the event log, with estimated counts."""
-    return sketches.hot_products(Inputs(spark, data_dir).bronze())
+    return sketches.frequent_values(Inputs(spark, data_dir).bronze(), "product_id")

@@ -10,7 +10,7 @@ from stockflow.operators.cleaning import layer_counts, rule_outcome_counts, vali
 from stockflow.operators.feed import counts_by
 from stockflow.plans.inputs import Inputs
 from stockflow.streaming.runner import finish
-from stockflow.streaming.silver import start_bounded_clean, start_quarantine
+from stockflow.streaming.silver import lanes_for, start_bounded_clean, start_quarantine
 
 
 def silver_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,9 @@ def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw stream, dropping repeats within the lateness allowance, and return the clean table."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
+    lanes = lanes_for(inputs.bronze())
     finish(
-        start_bounded_clean(inputs.bronze_stream(), layers.clean, layers.options("clean")),
+        start_bounded_clean(inputs.bronze_stream(), layers.clean, layers.options("clean"), lanes=lanes),
         start_quarantine(inputs.bronze_stream(), layers.quarantine, layers.options("quarantine")),
     )
     return layers.clean.read()

@@ -18,11 +18,16 @@ from stockflow.functions.clock import interval_text
 from stockflow.functions.events import is_timed
 from stockflow.operators.cleaning import first_arrivals, not_yet_clean, rejected_rows, valid_deliveries
 from stockflow.operators.enrichment import enrich
+from stockflow.operators.sketches import frequent_values
 from stockflow.session import session_settings
 from stockflow.sources.tables import Table
 from stockflow.streaming.runner import Batch, StreamOptions, start_appending, start_batches
 from stockflow.streaming.state import large_state
 
+# The copies of one id are a flood if they have this share of the rows, and are then spread over this many lanes.
+FLOOD_SHARE = 0.001
+FLOOD_LANES = 1024
+
 # The batch without rows at the end of a run is what puts the new watermark into force.
 _CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
@@ -49,13 +54,17 @@ def start_exact_clean(
 
 
 def start_bounded_clean(
-    bronze: DataFrame, clean: Table, options: StreamOptions, allowance: timedelta = LATENESS_ALLOWANCE, lanes: int = 256
+    bronze: DataFrame,
+    clean: Table,
+    options: StreamOptions,
+    allowance: timedelta = LATENESS_ALLOWANCE,
+    lanes: int = FLOOD_LANES,
 ) -> StreamingQuery:
     """Append one valid delivery of each event, remembering ids for `allowance` of event time.
 
     An event that is further behind the newest one of earlier batches is dropped; an untimed one
     never is. A flood of copies of one id is first thinned out in `lanes` separate groups, so that
-    no task gets them all. That doubles the state; `lanes=1` saves it where no flood can happen.
+    no task gets them all. That doubles the state, and whether it is done cannot change on a restart.
     """
     # Spark's watermark starts at the epoch, which would make an unset clock too late from the start.
     clock = F.when(is_timed(), F.greatest("event_ts", F.timestamp_millis(F.lit(1))))
@@ -68,6 +77,11 @@ def start_bounded_clean(
         return start_appending(events, clean, options)
 
 
+def lanes_for(bronze: DataFrame) -> int:
+    """The lanes of `start_bounded_clean` for raw rows that are all known beforehand: one, unless they hold a flood."""
+    return 1 if frequent_values(bronze, "event_id", FLOOD_SHARE).isEmpty() else FLOOD_LANES
+
+
 def start_enrichment(
     events: DataFrame,
     read_versions: Callable[[], DataFrame],

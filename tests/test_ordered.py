@@ -83,9 +83,10 @@ def test_without_keys_all_rows_are_one_group(spark):
     assert values(ranked.rows) == [(number, 50 - number) for number in range(50)]
 
 
-def test_no_task_gets_much_more_than_its_share_of_a_hot_group(spark):
+@pytest.mark.parametrize("order", ["id", "key"], ids=["different places", "all tied"])
+def test_no_task_gets_much_more_than_its_share_of_a_hot_group(spark, order):
     rows = spark.range(40_000).withColumn("key", F.greatest("id", F.lit(30_000)))
-    scanned = grouped(rows, ["key"], ["id"], slices=16).scan(number=ordered.row_number()).rows
+    scanned = grouped(rows, ["key"], [order], slices=16).scan(number=ordered.row_number()).rows
     with session_settings(spark, {**DISTRIBUTED, "spark.sql.shuffle.partitions": "16"}):
         tasks = values(scanned.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows")), "rows")
     assert max(tasks)[0] < 1.5 * 40_000 / 16

@@ -82,7 +82,7 @@ def test_sketches_hold_when_there_are_more_values_than_they_can_track(spark):
         product.alias("product_id"), number.cast("string").alias("event_id"), F.lit(MONDAY).alias("kafka_timestamp")
     )
     exact = Counter(map(str, range(4_400, size)), hot=3_000, warm=1_400)
-    assert_hot_products(sketches.hot_products(rows), exact)
+    assert_hot_products(sketches.frequent_values(rows, "product_id"), exact)
     for _, _, *distincts in values(sketches.daily_distincts(rows)):
         assert distincts == pytest.approx([size, len(exact)], rel=0.05)
 

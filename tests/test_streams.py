@@ -76,6 +76,11 @@ def test_bounded_cleaning_remembers_ids_and_drops_what_is_too_late(spark, layers
     assert values(layers.clean.read(), "quantity_change") == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_only_a_flood_of_copies_needs_lanes(spark, sample, inputs):
+    assert silver.lanes_for(Inputs(spark, sample.folder).bronze()) == 1
+    assert silver.lanes_for(inputs.bronze()) == silver.FLOOD_LANES
+
+
 def test_events_that_a_watermark_drops_are_logged(spark, layers, caplog):
     with progress_log(spark):
         for delivery in ([movement(1, at(days=1))], [movement(2), movement(3)]):
