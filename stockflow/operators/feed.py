@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -66,11 +66,22 @@ def redeliveries(bronze: DataFrame, allowance: timedelta = LATENESS_ALLOWANCE) -
     return events.where(F.col("deliveries") > 1).withColumn("beyond_allowance", spread > microseconds(allowance))
 
 
-def offset_gaps(bronze: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between the stored rows of each log partition."""
+def offset_gaps(bronze: DataFrame, block_bits: int = 16) -> DataFrame:
+    """The ranges of offsets that are missing between the stored rows of each log partition.
+
+    Blocks of 2^`block_bits` offsets are first reduced to the ends of their unbroken runs, so that
+    only those have to be put in order across a whole partition.
+    """
     offset = F.col("kafka_offset")
-    log = OrderedGroups.of(bronze.select(*ARRIVAL_ORDER), ["kafka_partition"], ["kafka_offset"])
-    gaps = log.scan(before=previous(offset)).rows.select(
+    block = Window.partitionBy("kafka_partition", F.shiftright(offset, block_bits)).orderBy(offset)
+    runs = bronze.select(
+        *ARRIVAL_ORDER,
+        (~F.lag(offset).over(block).eqNullSafe(offset - 1)).alias("starts_run"),
+        (~F.lead(offset).over(block).eqNullSafe(offset + 1)).alias("ends_run"),
+    )
+    log = OrderedGroups.of(runs.where("starts_run OR ends_run"), ["kafka_partition"], ["kafka_offset"])
+    starts = log.scan(before=previous(offset)).rows.where("starts_run")
+    gaps = starts.select(
         "kafka_partition",
         (F.col("before") + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stockflow.layers import Layers
 from stockflow.operators.cleaning import clean_events, rejected_rows
 from stockflow.operators.stock import stock_levels
-from stockflow.scratch import scratch_folder
+from stockflow.scratch import materialize, scratch_folder
 from stockflow.sources.csv_files import parse_product_lines, read_product_file, read_sheets, read_warehouse_file
 from stockflow.sources.dataset import Dataset
 from stockflow.sources.tables import Table
@@ -48,6 +48,11 @@ class Inputs(Dataset):
         """The clean events of the raw history."""
         return self.stored.clean.read() if self.stored else clean_events(self.bronze())
 
+    def stored_events(self, *columns: str) -> DataFrame:
+        """Some columns of the clean events, for reading more than once without cleaning them again."""
+        events = self.events().select(*columns)
+        return events if self.stored else materialize(events)
+
     def quarantine(self) -> DataFrame:
         """The rejected rows of the raw history."""
         return self.stored.quarantine.read() if self.stored else rejected_rows(self.bronze())

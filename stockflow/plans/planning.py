@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockflow.domain import HISTORY_START, STOCK_POSITION
 from stockflow.functions.clock import arrival_date
-from stockflow.functions.events import is_movement
 from stockflow.operators.forecast import daily_sales, forecast_week, with_actual_sales
 from stockflow.operators.replenishment import plan_lines, stock_targets
 from stockflow.operators.risk import low_stock_chances
@@ -39,7 +38,6 @@ def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers and orders that clear all low stock and cover the week after the last arrival."""
     inputs = Inputs(spark, data_dir)
     tomorrow = inputs.bronze().agg(F.max(arrival_date()) + 1).first()[0] or HISTORY_START.date()
-    needed = ["event_type", *STOCK_POSITION, "movement_type", "quantity_change", "event_ts"]
-    movements = materialize(inputs.events().where(is_movement()).select(*needed))
-    forecast = forecast_week(materialize(daily_sales(movements)), tomorrow)
-    return plan_lines(materialize(stock_targets(movements, forecast, inputs.warehouses())), inputs.versions())
+    events = inputs.stored_events("event_type", *STOCK_POSITION, "movement_type", "quantity_change", "event_ts")
+    forecast = forecast_week(materialize(daily_sales(events)), tomorrow)
+    return plan_lines(materialize(stock_targets(events, forecast, inputs.warehouses())), inputs.versions())

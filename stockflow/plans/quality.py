@@ -16,7 +16,7 @@ def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers and marts from the raw history, and return PASS or FAIL for all eighteen checks."""
     inputs = Inputs(spark, data_dir)
     used = ("event_id", "event_type", *STOCK_KEY, "movement_type", "quantity_change", "new_price", "event_ts")
-    clean = materialize(inputs.events().select(*used))
+    clean = inputs.stored_events(*used)
     dimension = inputs.empty_layers().dim_product
     seed_once(dimension, inputs.versions())
     merge_prices(dimension, clean)

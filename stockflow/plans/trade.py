@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.domain import STOCK_POSITION
 from stockflow.operators import pricing, sales
 from stockflow.plans.inputs import Inputs
 
@@ -15,7 +16,8 @@ def movements_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock of each warehouse at current prices, and what cannot be valued."""
     inputs = Inputs(spark, data_dir)
-    return pricing.valuation(inputs.events(), pricing.current_prices(inputs.events(), inputs.products()))
+    events = inputs.stored_events("event_id", "event_type", *STOCK_POSITION, "quantity_change", "new_price", "event_ts")
+    return pricing.valuation(events, pricing.current_prices(events, inputs.products()))
 
 
 def price_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ import re
 
 from pyspark.sql import functions as F
 
+from stockflow.operators.dimension import latest_prices, seed_versions, version_changes
 from stockflow.operators.keys import join_lookup
 from stockflow.operators.messages import parse_messages
 from stockflow.plans import dimension, retail, stock
 from stockflow.plans.inputs import Inputs
+from stockflow.scratch import materialize
 from stockflow.session import session_settings
 from stockflow.sources.tables import KeyedTable
+from tests.support import events, price_update
 
 # With these, a few kilobytes under one key count as skew, and nothing is small enough to broadcast.
 SMALL_SKEW = {
@@ -45,6 +48,23 @@ def test_reading_a_keyed_table_splits_a_key_with_a_long_history(spark, tmp_path,
         assert "skew=true" in final_plan(table.read(), capsys)
 
 
+def test_a_lookup_of_a_few_keys_does_not_shuffle_the_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(mostly_one_key(spark))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert "hashpartitioning" not in final_plan(table.lookup(spark.range(49_001, 49_004).toDF("key")), capsys)
+
+
+def test_a_merge_splits_a_product_with_many_current_rows(spark, capsys):
+    prices = mostly_one_key(spark).selectExpr(
+        "string(key) AS product_id", "'RAKE' AS product_description", "double(id) AS unit_price"
+    )
+    latest = materialize(latest_prices(events(spark, price_update(2.0, product_id="49000"))))
+    with session_settings(spark, SMALL_SKEW):
+        plan = final_plan(version_changes(seed_versions(prices), latest), capsys).partition("Initial Plan")[0]
+    assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == 2
+
+
 def test_copies_of_an_event_are_thinned_before_the_shuffle(spark, sample, capsys):
     plan = final_plan(Inputs(spark, sample.folder).events().select("event_id"), capsys)
     assert re.search(r"row_number\(\), 1, Partial", plan)
