@@ -40,17 +40,17 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_week(instant: Column | str) -> Column:
-    """The Monday on which the UTC week of an instant begins."""
-    day = utc_date(instant)
-    return F.date_sub(day, F.weekday(day))
-
-
 def arrival_date() -> Column:
     """The UTC date on which a message reached the topic."""
     return utc_date("kafka_timestamp").alias("arrival_date")
 
 
+def arrival_week() -> Column:
+    """The Monday of the UTC week in which a message reached the topic."""
+    day = utc_date("kafka_timestamp")
+    return F.date_sub(day, F.weekday(day)).alias("arrival_week")
+
+
 def arrived_on(day: date) -> Column:
     """Whether a message reached the topic on a UTC date, as a range that a scan can skip files by."""
     start = datetime.combine(day, time.min, timezone.utc)

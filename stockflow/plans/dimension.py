@@ -5,15 +5,15 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.clock import utc_week
+from stockflow import folders
+from stockflow.functions.clock import arrival_week
 from stockflow.functions.events import is_price_update
 from stockflow.jobs.dimension import merge_prices, rebuild_history, seed_once
 from stockflow.jobs.lists import export_products
 from stockflow.operators import dimension
 from stockflow.plans.inputs import Inputs
-from stockflow.scratch import materialize
 from stockflow.sources.csv_files import read_product_file
-from stockflow.sources.tables import Table
+from stockflow.sources.dataset import stream_parquet
 from stockflow.streaming.prices import HISTORY_COLUMNS, start_price_history
 from stockflow.streaming.runner import running
 
@@ -58,14 +58,16 @@ def dim_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = inputs.empty_layers()
     seed_once(layers.dim_product, dimension.seed_versions(inputs.products()))
 
-    updates = inputs.events().where(is_price_update()).withColumn("week", utc_week("kafka_timestamp"))
-    weeks = materialize(updates.select(*HISTORY_COLUMNS, "week"), partition_by="week")
-    clean = Table(spark, layers.path("clean_updates"), weeks.drop("week").schema)
+    updates = inputs.events().where(is_price_update()).select(*HISTORY_COLUMNS, arrival_week())
+    waiting, clean = folders.staging(layers.root), layers.path("clean_updates")
+    updates.write.parquet(waiting, partitionBy="arrival_week")
+
+    stream = stream_parquet(spark, clean, updates.drop("arrival_week").schema)
     options = layers.options("dim_product", interval=timedelta(0))
-    with running([start_price_history(clean.stream(), layers.dim_product, options)]) as stream:
-        for (week,) in sorted(weeks.select("week").distinct().collect()):
-            clean.append(weeks.where(F.col("week") == week).drop("week"))
-            stream.settle()
+    with running([start_price_history(stream, layers.dim_product, options)]) as merging:
+        for week in folders.matching_names(spark, f"{waiting}/*"):
+            folders.publish(spark, f"{waiting}/{week}", f"{clean}/{week}")
+            merging.settle()
     return layers.dim_product.read()
 
 

@@ -32,7 +32,9 @@ class DailyArchive:
     def store(self, bronze: DataFrame) -> None:
         """Store raw rows, replacing the days that they arrived on and leaving all other days alone."""
         staged = folders.staging(self.path)
-        bronze.select("*", arrival_date()).write.parquet(staged, partitionBy="arrival_date")
+        # Rebalancing gives files of even size, however small the raw files are and however busy a day is.
+        by_day = bronze.select("*", arrival_date()).hint("rebalance", "arrival_date")
+        by_day.write.parquet(staged, partitionBy="arrival_date")
         for day in self._days_in(staged):
             target = self._load_folder(day, self._newest_load(day) + 1)
             folders.publish(self.spark, f"{staged}/{_DAY_PREFIX}{day}", target)

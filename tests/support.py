@@ -124,15 +124,14 @@ def records(result: DataFrame) -> list[dict]:
 
 def values(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first, with instants in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _collected(result)
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
     return sorted(rows, key=lambda row: [(value is not None, _sortable(value)) for value in row])
 
 
-def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order, with fractions equal up to the order of summing."""
-    actual = result.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _collected(result), _collected(expected)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(values(actual), values(expected)):
@@ -161,6 +160,10 @@ def write_tables(folder: Path, **rows: list[dict]) -> InputTables:
     return InputTables(str(folder))
 
 
+def _collected(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _arrow_table(schema: StructType, rows) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

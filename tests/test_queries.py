@@ -1,5 +1,7 @@
 """Every query with a fixed result, against its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockflow.plans import (
@@ -26,7 +28,8 @@ from stockflow.plans import (
     trade,
     trade_sql,
 )
-from tests.support import assert_same
+from stockflow.session import session_settings
+from tests.support import DISTRIBUTED, assert_same
 
 STATEMENTS = {
     bronze.bronze_reparse: bronze_sql.REPARSED_ROWS,
@@ -110,14 +113,29 @@ STATEMENTS = {
     drills.dim_product_crash_recovery: drills_sql.VERSIONS_AFTER_TWO_BATCHES,
 }
 
+# The fixtures with input tables, and the settings under which each is queried.
+DATASETS = {"sample": {}, "awkward": DISTRIBUTED, "empty": {}}
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_sql(spark, tables, query):
-    expected = tables.sql(STATEMENTS[query])
-    assert expected.num_rows > 0
-    assert_same(query(spark, tables.folder), expected)
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, running side by side in separate sessions because one leaves most cores idle."""
+
+    def run(query, dataset, folder):
+        session = spark.newSession()
+        with session_settings(session, DATASETS[dataset]):
+            return query(session, folder).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["query"], case["dataset"]) for case in selected]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case: pool.submit(run, *case, request.getfixturevalue(case[1]).folder) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_on_empty_tables(spark, empty, query):
-    assert_same(query(spark, empty.folder), empty.sql(STATEMENTS[query]))
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_query_equals_its_sql(request, results, dataset, query):
+    expected = request.getfixturevalue(dataset).sql(STATEMENTS[query])
+    assert expected.num_rows > 0 or dataset == "empty"
+    assert_same(results[query, dataset].result(), expected)
