@@ -5,13 +5,12 @@
                              -> dim_product
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 from itertools import chain
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -64,7 +63,6 @@ class Layers:
         self.clean = Table(spark, self.path("clean"), schemas.CLEAN)
         self.stock_levels = stock_table(spark, self.path("stock_levels"))
         self.dim_product = dimension_table(spark, self.path("dim_product"))
-        self._publishing = Lock()
 
     def path(self, name: str) -> str:
         """Where a table of this name belongs."""
@@ -112,8 +110,7 @@ class Layers:
 
     def publish_marts(self) -> dict[str, DataFrame]:
         """Point the named views at the tables as they stand now, and return them by name."""
-        with self._publishing:
-            return marts.publish_marts(self.stock_levels.read(), self.quarantine.read())
+        return marts.publish_marts(self.stock_levels.read(), self.quarantine.read())
 
     def publish_views(self) -> dict[str, DataFrame]:
         """Make all tables and both marts available to SQL under their logical names, and return them."""
@@ -151,7 +148,8 @@ class Layers:
     def _start_silver(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
         options = partial(self.options, source=self.bronze, interval=interval)
         rows = self.bronze.stream()
-        yield start_quarantine(rows, self.quarantine, self._refreshing_marts(options("quarantine")))
+        renewing = _renewing(marts.publish_quarantine_summary, self.quarantine, options("quarantine"))
+        yield start_quarantine(rows, self.quarantine, renewing)
         if self.policy.lateness_allowance is None:
             yield start_exact_clean(rows, self.clean, options("clean"), self.policy.id_memory)
         else:
@@ -160,15 +158,10 @@ class Layers:
     def _start_gold(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
         options = partial(self.options, source=self.clean, interval=interval)
         events = self.clean.stream()
-        yield start_stock_levels(events, self.stock_levels, self._refreshing_marts(options("stock_levels")))
+        renewing = _renewing(marts.publish_low_stock, self.stock_levels, options("stock_levels"))
+        yield start_stock_levels(events, self.stock_levels, renewing)
         yield start_price_history(events, self.dim_product, options("dim_product"), self.policy.skip_stale_prices)
 
-    def _refreshing_marts(self, options: StreamOptions) -> StreamOptions:
-        """A view keeps the files that it was made from, so a stream without an end renews them per batch."""
-        if options.interval is None:
-            return options
-        return replace(options, after_batch=lambda _: self.publish_marts())
-
     @staticmethod
     def _drain(queries: Iterator[StreamingQuery]) -> None:
         with running(queries) as streams:
@@ -182,3 +175,10 @@ def run_all_layers(
     layers = Layers(spark, root, policy)
     layers.catch_up(topic, starting_versions)
     return layers.check()
+
+
+def _renewing(publish: Callable, table: Table | KeyedTable, options: StreamOptions) -> StreamOptions:
+    """A view keeps the files that it was made from, so a stream without an end publishes its own per batch."""
+    if options.interval is None:
+        return options
+    return replace(options, after_batch=lambda _: publish(table.read()))

@@ -139,14 +139,21 @@ def price_and_sale_timeline(events: DataFrame) -> DataFrame:
 
 
 def timeline_around(timeline: DataFrame, added: DataFrame, period: timedelta = RESPONSE_PERIOD) -> DataFrame:
-    """The updates of a timeline whose figures the `added` rows can change, and all sales that they need."""
-    reach, at = microseconds(period), F.col("event_micros")
-    spans = materialize(added.groupBy("product_id").agg((F.min(at) - reach).alias("since"), F.max(at).alias("until")))
-    # As a literal, the earliest bound lets the scan skip the files of older history.
-    earliest = spans.agg(F.min("since")).first()[0]
-    until = F.col("until") + F.when(F.isnull("units"), 0).otherwise(reach)
-    nearby = timeline.where(at >= F.lit(earliest)).join(spans, "product_id").where(at.between(F.col("since"), until))
-    return nearby.select(*timeline.columns)
+    """The updates of a timeline whose figures the `added` rows can change, and all sales that they need.
+
+    Time is cut into slots of one `period`. A row can change the updates of its own slot and the one
+    before, and those count sales up to the slot after.
+    """
+    length, at = microseconds(period), F.col("event_micros")
+    slot, step = at - F.pmod(at, F.lit(length)), F.col("step")
+    neighbours = added.withColumn("step", F.explode(F.lit([-length, 0, length])))
+    slots = materialize(
+        neighbours.groupBy("product_id", (slot + step).alias("slot")).agg(F.bool_or(step <= 0).alias("changed"))
+    )
+    # As a literal, the earliest slot lets the scan skip the files of older history.
+    (earliest,) = slots.agg(F.min("slot")).first()
+    nearby = timeline.where(at >= F.lit(earliest)).withColumn("slot", slot).join(slots, ["product_id", "slot"])
+    return nearby.where("changed OR units IS NOT NULL").select(*timeline.columns)
 
 
 def sales_after_changes(timeline: DataFrame, period: timedelta = RESPONSE_PERIOD) -> DataFrame:

@@ -19,6 +19,7 @@ from stockflow.functions.events import is_timed
 from stockflow.operators.cleaning import first_arrivals, not_yet_clean, rejected_rows, valid_deliveries
 from stockflow.operators.enrichment import enrich
 from stockflow.operators.sketches import frequent_values
+from stockflow.scratch import is_small
 from stockflow.session import session_settings
 from stockflow.sources.tables import Table
 from stockflow.streaming.runner import Batch, StreamOptions, start_appending, start_batches
@@ -79,7 +80,7 @@ def start_bounded_clean(
 
 def lanes_for(bronze: DataFrame) -> int:
     """The lanes of `start_bounded_clean` for raw rows that are all known beforehand: one, unless they hold a flood."""
-    return 1 if frequent_values(bronze, "event_id", FLOOD_SHARE).isEmpty() else FLOOD_LANES
+    return 1 if is_small(bronze) or frequent_values(bronze, "event_id", FLOOD_SHARE).isEmpty() else FLOOD_LANES
 
 
 def start_enrichment(

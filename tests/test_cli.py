@@ -1,6 +1,9 @@
 """The command line, used as an operator would use it."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stockflow import schemas
 from stockflow.cli import main
@@ -53,6 +56,15 @@ def test_a_mistyped_root_is_an_error(folder, command, more):
         main([command, f"{folder}/mistyped", *more])
 
 
+def test_following_ends_with_the_error_of_a_stream_that_fails(spark, layers, folder):
+    Path(folder, "source").mkdir()
+    # Made up for the test: a delivery that is no Parquet file.
+    Path(folder, "source", "broken.parquet").write_text("cut off")
+    with pytest.raises(StreamingQueryException, match="broken.parquet"):
+        main(["follow", layers.root, "--every", "0.1"])
+    assert not spark.streams.active
+
+
 def test_sql_finds_tables_and_marts_by_name(spark, layers, folder):
     layers.bronze.append(bronze(spark, movement(4), price_update(2.5)))
     layers.catch_up()

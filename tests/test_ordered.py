@@ -98,6 +98,15 @@ def test_only_the_large_groups_of_a_large_input_are_sliced(spark):
     assert values(grouped(rows, ["key"], ["id"], slices=8).sliced, "key") == [(4,)] * 500
 
 
+def test_a_sliced_scan_survives_the_loss_of_all_shuffle_output(spark, distributed):
+    rows = spark.range(1_000).withColumn("key", F.greatest("id", F.lit(900)))
+    scanned = OrderedGroups.of(rows, ["key"], ["key"]).scan(number=ordered.row_number()).rows
+    before = sorted(scanned.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(scanned.collect()) == before
+
+
 def test_medians_are_exact(spark, distributed):
     rows = [*skewed_rows(), ("one", 0, 4), ("two", 0, 1), ("two", 1, 2), ("two", 2, None), ("none", 0, None)]
     source = spark.createDataFrame(rows, "key string, place int, value int")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stockflow.domain import STOCK_KEY, STOCK_POSITION
+from stockflow.operators.pricing import price_and_sale_timeline, timeline_around
 from stockflow.plans import monitors_sql, silver_sql, stock_sql
 from stockflow.plans.drills import run_until_failure, split_at
 from stockflow.plans.inputs import Inputs
@@ -17,7 +18,18 @@ from stockflow.sources.tables import KeyedTable, Table
 from stockflow.streaming import feed, prices, silver, stock
 from stockflow.streaming.progress import progress_log
 from stockflow.streaming.runner import finish, start_appending
-from tests.support import assert_same, at, bronze, events, movement, price_update, values, version, versions
+from tests.support import (
+    DISTRIBUTED,
+    assert_same,
+    at,
+    bronze,
+    events,
+    movement,
+    price_update,
+    values,
+    version,
+    versions,
+)
 
 
 @pytest.fixture
@@ -76,9 +88,11 @@ def test_bounded_cleaning_remembers_ids_and_drops_what_is_too_late(spark, layers
     assert values(layers.clean.read(), "quantity_change") == [(1,), (2,), (3,), (4,), (5,)]
 
 
-def test_only_a_flood_of_copies_needs_lanes(spark, sample, inputs):
-    assert silver.lanes_for(Inputs(spark, sample.folder).bronze()) == 1
-    assert silver.lanes_for(inputs.bronze()) == silver.FLOOD_LANES
+def test_only_a_flood_of_copies_in_a_large_input_needs_lanes(spark, sample, inputs):
+    assert silver.lanes_for(inputs.bronze()) == 1
+    with session_settings(spark, DISTRIBUTED):
+        assert silver.lanes_for(Inputs(spark, sample.folder).bronze()) == 1
+        assert silver.lanes_for(inputs.bronze()) == silver.FLOOD_LANES
 
 
 def test_events_that_a_watermark_drops_are_logged(spark, layers, caplog):
@@ -158,6 +172,12 @@ def test_a_late_sale_recounts_its_updates_with_all_their_sales(spark, layers):
     assert values(responses.read(), "new_price", "units_sold") == [(1.0, 1), (2.0, 9), (3.0, 10)]
 
 
+def test_a_late_row_does_not_recount_the_days_between_it_and_the_new_ones(spark):
+    daily = price_and_sale_timeline(events(spark, *(price_update(day + 1.0, at(days=day)) for day in range(9))))
+    added = price_and_sale_timeline(events(spark, movement(-1, at(minutes=30)), movement(-1, at(days=8, minutes=30))))
+    assert values(timeline_around(daily, added), "new_price") == [(1.0,), (9.0,)]
+
+
 def test_rejection_rates(spark, layers, inputs, awkward):
     rates = KeyedTable(spark, layers.path("rates"), feed.RATE_KEY)
     run_with_mishaps(layers, in_any_order(inputs.bronze()), partial(feed.start_rejection_rates, rates=rates))
