@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table has a folder per batch, and a few hundred small ones are listed faster without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 # These cannot change once Spark runs, so only the `settings` of `build_session` override them.

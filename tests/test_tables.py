@@ -1,5 +1,6 @@
 """Stored tables, the daily archive and scratch folders."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockflow import folders, schemas
 from stockflow.jobs.stock import merge_movements
-from stockflow.scratch import materialize, scratch_folder, scratch_scope, shared_root
+from stockflow.scratch import is_small, materialize, scratch_folder, scratch_scope, shared_root, with_known_size
 from stockflow.sources.archive import DailyArchive
 from stockflow.sources.tables import KeyedTable, SchemaMismatchError, Table
 from tests.support import at, bronze, events, movement, values
@@ -132,6 +133,23 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_one_machine_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_root(session) == shared_root(session)
+    assert list(tmp_path.iterdir()) == [Path(shared_root(session))]
+
+
+def test_only_rows_that_may_be_large_are_written_to_learn_their_size(spark):
+    few, many = spark.range(10), spark.range(5_000_000)
+    assert with_known_size(few) is few
+    assert not is_small(many.where("id < 10"))
+    assert is_small(with_known_size(many.where("id < 10")))
+    assert not is_small(many.join(many, "id").join(many, "id").join(many, "id"))
+
+
 def test_a_scope_discards_only_the_folders_made_inside_it(spark):
     before = scratch_folder(spark, "test")
     with scratch_scope():
