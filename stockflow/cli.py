@@ -103,6 +103,8 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the archive, or one day of it, to the destination topic."""
     events = DailyArchive(spark, args.archive).read([args.day] if args.day else None)
+    if events.isEmpty():
+        raise FileNotFoundError(f"{args.archive} holds nothing for {args.day or 'any day'}")
     topic_from_settings(spark, "destination").publish(to_messages(events))
 
 

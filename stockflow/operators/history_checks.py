@@ -48,8 +48,11 @@ def overlaps(versions: DataFrame) -> DataFrame:
     periods = materialize(_numbered_periods(versions))
     first_block = F.shiftright(F.col("starts_through") + 1, _BLOCK_BITS)
     last_block = F.shiftright("starts_before_end", _BLOCK_BITS)
-    covering = periods.where(F.col("starts_before_end") > F.col("starts_through")).withColumn(
-        "block", F.explode(F.sequence(first_block, last_block))
+    # A few bytes of periods can give very many pairs, so they are spread over all cores whatever their size.
+    covering = (
+        periods.where(F.col("starts_before_end") > F.col("starts_through"))
+        .repartition(versions.sparkSession.sparkContext.defaultParallelism, *_PERIOD)
+        .withColumn("block", F.explode(F.sequence(first_block, last_block)))
     )
     others = periods.select(
         "product_id",

@@ -42,7 +42,7 @@ def reparse(bronze: DataFrame) -> DataFrame:
 
 
 def to_messages(events: DataFrame) -> DataFrame:
-    """One JSON message per event row, keyed by product so that a product's events stay in order.
+    """One JSON message per event row, keyed by product so that a product's events share a log partition.
 
     The event time is rewritten in UTC, and left out like any other null if it cannot be read.
     """

@@ -12,6 +12,7 @@ from stockflow.jobs.dimension import merge_prices, rebuild_history, seed_once
 from stockflow.jobs.lists import export_products
 from stockflow.operators import dimension
 from stockflow.plans.inputs import Inputs
+from stockflow.scratch import scratch_folder
 from stockflow.sources.csv_files import read_product_file
 from stockflow.sources.dataset import stream_parquet
 from stockflow.streaming.prices import HISTORY_COLUMNS, start_price_history
@@ -59,7 +60,7 @@ def dim_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     seed_once(layers.dim_product, dimension.seed_versions(inputs.products()))
 
     updates = inputs.events().where(is_price_update()).select(*HISTORY_COLUMNS, arrival_week())
-    waiting, clean = folders.staging(layers.root), layers.path("clean_updates")
+    waiting, clean = folders.staging(layers.root), scratch_folder(spark, "clean")
     updates.write.parquet(waiting, partitionBy="arrival_week")
 
     stream = stream_parquet(spark, clean, updates.drop("arrival_week").schema)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockflow import schemas
+from stockflow import folders, schemas
 
 INPUT_SCHEMAS = {
     "topic_messages": schemas.MESSAGES,
@@ -21,6 +21,8 @@ INPUT_SCHEMAS = {
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Stream a Parquet file, or all files that are or will be under a folder."""
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(path)
     parent, name = posixpath.split(path.rstrip("/"))
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = posixpath.join(parent, f"{{{name}}}")

@@ -106,10 +106,7 @@ class Table:
 
     def rename_column(self, old: str, new: str) -> None:
         """Rename a stored column. Parquet finds columns by name, so the rows are written anew."""
-        rows = self.read()
-        if old not in rows.columns or new in rows.columns:
-            raise SchemaMismatchError(f"cannot rename {old} to {new} among {rows.columns}")
-        self.replace(rows.withColumnRenamed(old, new))
+        self.replace(_renamed(self.read(), old, new))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
@@ -198,6 +195,10 @@ class KeyedTable:
         """Make `rows` the whole table, unless it has `label`."""
         self.changes.replace(rows.withColumn(_REVISION, F.lit(0)), label)
 
+    def rename_column(self, old: str, new: str) -> None:
+        """Rename a stored column that neither the keys nor `replaceable` use."""
+        self.replace(_renamed(self.read(), old, new))
+
     def compact(self) -> None:
         """Write the table anew without its superseded rows, and so that a lookup can skip the final ones."""
         self.replace(self.read().hint("rebalance").sortWithinPartitions(F.expr(self.replaceable), *self.keys))
@@ -211,6 +212,12 @@ class KeyedTable:
         return join_null_safe(rows, newest, self.keys, "left_anti", superseded).drop(_REVISION)
 
 
+def _renamed(rows: DataFrame, old: str, new: str) -> DataFrame:
+    if old not in rows.columns or new in rows.columns:
+        raise SchemaMismatchError(f"cannot rename {old} to {new} among {rows.columns}")
+    return rows.withColumnRenamed(old, new)
+
+
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label):
         raise ValueError(f"{label!r} cannot be a label, because it is not a plain folder name")

@@ -50,12 +50,17 @@ def test_a_failed_check_sets_the_exit_status(spark, layers, folder, capsys):
     assert capsys.readouterr().out.count("FAIL") == 1
 
 
-@pytest.mark.parametrize(("command", "more"), [("check", []), ("monitor", ["alert_log"])])
+@pytest.mark.parametrize(("command", "more"), [("check", []), ("monitor", ["alert_log"]), ("replay", [])])
 def test_a_mistyped_root_is_an_error(folder, command, more):
     with pytest.raises(FileNotFoundError):
         main([command, f"{folder}/mistyped", *more])
 
 
+def test_a_missing_source_is_an_error_and_not_an_empty_run(layers, folder):
+    with pytest.raises(FileNotFoundError, match=f"{folder}/source"):
+        main(["run", layers.root])
+
+
 def test_following_ends_with_the_error_of_a_stream_that_fails(spark, layers, folder):
     Path(folder, "source").mkdir()
     # Made up for the test: a delivery that is no Parquet file.

@@ -14,6 +14,7 @@ from stockflow.operators.history_checks import (
     wrong_current_counts,
 )
 from stockflow.plans.inputs import Inputs
+from stockflow.sources.tables import SchemaMismatchError
 from tests.support import at, events, price_update, values, version, versions
 
 EARLIER, NOON, LATER = at(days=-9), at(hours=12), at(days=9)
@@ -65,6 +66,21 @@ def test_seeding_again_keeps_the_history(spark, layers):
     assert values(layers.dim_product.read(), "unit_price", "is_current") == [(1.0, False), (2.0, True)]
 
 
+def test_merging_works_again_once_a_misspelt_column_is_renamed(spark, layers):
+    def misspelt(price):
+        return versions(spark, version(price)).withColumnRenamed("product_description", "descripton")
+
+    dimension = layers.dim_product
+    dimension.replace(misspelt(0.5))
+    dimension.upsert(misspelt(1.0))
+    with pytest.raises(SchemaMismatchError):
+        dimension.upsert(versions(spark, version(2.0)))
+
+    dimension.rename_column("descripton", "product_description")
+    merge_prices(dimension, events(spark, price_update(2.0, NOON)))
+    assert values(dimension.read(), "product_description", "unit_price") == [("RAKE", 1.0), ("RAKE", 2.0)]
+
+
 def test_overlaps_in_a_long_history_are_those_of_all_pairs(spark, distributed):
     random = Random(6)
     starts = [random.randrange(400) for _ in range(500)]

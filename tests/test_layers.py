@@ -18,6 +18,7 @@ from tests.support import at, bronze, events, frame, messages, movement, price_u
 
 @pytest.fixture
 def topic(tmp_path):
+    (tmp_path / "topic").mkdir()
     return FolderTopic(str(tmp_path / "topic"))
 
 
