@@ -66,7 +66,7 @@ def redeliveries(bronze: DataFrame, allowance: timedelta = LATENESS_ALLOWANCE) -
     return events.where(F.col("deliveries") > 1).withColumn("beyond_allowance", spread > microseconds(allowance))
 
 
-def offset_gaps(bronze: DataFrame, block_bits: int = 16) -> DataFrame:
+def offset_gaps(bronze: DataFrame, block_bits: int = 10) -> DataFrame:
     """The ranges of offsets that are missing between the stored rows of each log partition.
 
     Blocks of 2^`block_bits` offsets are first reduced to the ends of their unbroken runs, so that

@@ -137,7 +137,9 @@ class OrderedGroups:
     whole: DataFrame
     """The rows of the groups that fit one task."""
     sliced: DataFrame | None
-    """The rows of the other groups, in one partition per slice; None if there are none."""
+    """The rows of the other groups with their slice numbers; None if there are none."""
+    is_spread: bool = False
+    """Whether a scan has put each slice into a partition of its own already."""
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
@@ -169,8 +171,22 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per named scan."""
         whole = _scan_within(self.whole, Window.partitionBy(*self.keys).orderBy(*self.order), scans)
-        sliced = None if self.sliced is None else _scan_slices(self.sliced, self.keys, scans)
-        return replace(self, whole=whole, sliced=sliced)
+        sliced = None if self.sliced is None else self._scan_slices(self.sliced, scans)
+        return replace(self, whole=whole, sliced=sliced, is_spread=True)
+
+    def _scan_slices(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        piece = [*self.keys, _SLICE]
+        summaries = rows.groupBy(*piece).agg(*(scan.summary.alias(name) for name, scan in scans.items()))
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = (scan.across(F.col(name), across).alias(_carry(name)) for name, scan in scans.items())
+        # There is a summary per slice and one more per large group: under two per shuffle partition in all.
+        carries = F.broadcast(summaries.select(*piece, *carried))
+
+        if not self.is_spread:
+            rows = rows.repartitionById(len(rows.inputFiles()), _SLICE)
+        scanned = _scan_within(rows, Window.partitionBy(*piece).orderBy(_POSITION), scans)
+        results = {name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
+        return join_null_safe(scanned, carries, piece, "left").withColumns(results).drop(*map(_carry, scans))
 
 
 def _large_groups(rows: DataFrame, group: Column) -> list[int]:
@@ -181,33 +197,19 @@ def _large_groups(rows: DataFrame, group: Column) -> list[int]:
 
 
 def _slice(rows: DataFrame, sort: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into numbered slices.
+    """Sort rows into numbered slices of one file each.
 
     They are written out, because Spark draws the range bounds anew for every query, and all scans
     and retries must see the same ones.
     """
     in_order = rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
     places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    stored = materialize(in_order.withColumns(places))
-    return stored.repartitionById(max(len(stored.inputFiles()), 1), _SLICE)
+    return materialize(in_order.withColumns(places))
 
 
 def _scan_within(rows: DataFrame, order: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:
     return rows.withColumns({name: scan.within(order) for name, scan in scans.items()})
 
 
-def _scan_slices(rows: DataFrame, keys: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
-    piece = [*keys, _SLICE]
-    summaries = rows.groupBy(*piece).agg(*(scan.summary.alias(name) for name, scan in scans.items()))
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = (scan.across(F.col(name), across).alias(_carry(name)) for name, scan in scans.items())
-    # There is a summary per slice and one more per large group: under two per shuffle partition in all.
-    carries = F.broadcast(summaries.select(*piece, *carried))
-
-    scanned = _scan_within(rows, Window.partitionBy(*piece).orderBy(_POSITION), scans)
-    results = {name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
-    return join_null_safe(scanned, carries, piece, "left").withColumns(results).drop(*map(_carry, scans))
-
-
 def _carry(name: str) -> str:
     return f"_carry_{name}"
