@@ -1,6 +1,7 @@
 """The few folder operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -45,10 +46,18 @@ class TemporaryFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._spark = spark
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder, and return its path."""
+        system, location = _locate(self._spark, f"{self.path}/{name}")
+        with closing(system.create(location, False)) as stream:
+            stream.write(content)
+        return system.makeQualified(location).toString()
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)
