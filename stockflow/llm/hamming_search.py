@@ -14,7 +14,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import bounds_of, portions, ranges
@@ -31,9 +31,10 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
     """(vec_id, code) for each of the `usable_vectors`, with a set bit for every positive component."""
     byte_count = F.ceil(F.size("embedding") / 8).cast("int")
 
-    def byte_in_hex(at):
-        bits = F.aggregate(F.slice("embedding", at * 8 + 1, 8), F.lit(0), lambda byte, x: byte * 2 + (x > 0).cast("int"))
-        return F.lpad(F.hex(bits), 2, "0")
+    def byte_in_hex(at: Column) -> Column:
+        components = F.slice("embedding", at * 8 + 1, 8)
+        byte = F.aggregate(components, F.lit(0), lambda bits, value: bits * 2 + (value > 0).cast("int"))
+        return F.lpad(F.hex(byte), 2, "0")
 
     code = F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), byte_count - 1), byte_in_hex), ""))
     return usable_vectors(vectors).select("vec_id", code.alias("code"))

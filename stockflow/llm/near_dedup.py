@@ -159,7 +159,8 @@ class _Linker:
         tile_of = arrays.owners(tiles)
         for row, others in self._candidates(batch, tiles):
             others = others[labels[others] != labels[row]]
-            own, theirs = shingles[bounds[row] : bounds[row + 1]], shingles[arrays.ranges(bounds[others], sizes[others])]
+            own = shingles[bounds[row] : bounds[row + 1]]
+            theirs = shingles[arrays.ranges(bounds[others], sizes[others])]
             is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
             shared = arrays.sums(is_shared.astype(np.int64), arrays.bounds_of(sizes[others]))
             joined = np.unique(labels[others[self._is_similar(shared, sizes[others] + sizes[row])]])
@@ -214,7 +215,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     among_itself = (F.col("camp") == F.col("other")) & ~F.col("camp.linked") & (F.col("count") > 1)
     meetings = present.join(others, "bucket").where((F.col("camp") < F.col("other")) | among_itself)
     meetings = meetings.select("camp", "blocks", "other", "other_blocks").distinct()
-    rows = meetings.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).repartition("camp", "block")
+    rows = meetings.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.repartition("camp", "block")
     cells = rows.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
     left, right = F.struct("camp", "block"), F.struct(F.col("other").alias("camp"), F.col("other_block").alias("block"))
     ends = F.when(left == right, F.array(left.withField("sides", F.lit(_LEFT | _RIGHT)))).otherwise(

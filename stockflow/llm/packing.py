@@ -3,8 +3,12 @@
 The rule counts the open sequences by the gap that they have left, and puts each piece where the sum
 of the squared counts becomes smallest. That keeps a stock of gaps of all sizes, so most pieces close
 one exactly. See Csirik et al., "On the sum-of-squares algorithm for bin packing" (2006).
+
+Unlike the endless input of that paper, a shard ends, and what is then in stock is waste. So the
+longest pieces come first, and a new sequence is begun only for a piece that fits into no open one.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -86,20 +90,20 @@ class SumOfSquaresPacker:
 
     def __init__(self, capacity: int, first_id: int = 0):
         self.capacity = capacity
-        self._next_id = first_id
+        self._ids = itertools.count(first_id)
         self._open: list[list[int]] = [[] for _ in range(capacity + 1)]
-        # How the sum of squares changes if a sequence loses or gains each gap. Empty and full ones do not count.
-        self._losing = np.append(np.full(capacity, np.inf), 0)
+        # How the sum of squares changes if a sequence loses or gains each gap. A full one does not count.
+        self._losing = np.full(capacity + 1, np.inf)
         self._gaining = np.append(0, np.ones(capacity))
 
     def place(self, length: int) -> tuple[int, int]:
         """The sequence and offset of a piece. Among equally good gaps, the tightest wins."""
         gap = length + int((self._losing[length:] + self._gaining[: self.capacity + 1 - length]).argmin())
-        if gap == self.capacity:
-            sequence, self._next_id = self._next_id, self._next_id + 1
-        else:
+        if self._open[gap]:
             sequence = self._open[gap].pop()
             self._recount(gap)
+        else:
+            sequence, gap = next(self._ids), self.capacity
         if gap > length:
             self._open[gap - length].append(sequence)
             self._recount(gap - length)

@@ -68,15 +68,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     Size and digest, a SHA-1 in base 32, are computed from the payload that is read back. A revisit has
     those of the response that it refers to, whose page is `refers_to`, or nulls if that is not there.
     """
-    page = [F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id"), F.col("target_uri").alias("url")]
-    responses = read_warc(spark, folder).where(F.col("record_type") == "response")
+    page_id = F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long")
+    page = [page_id.alias("page_id"), F.col("target_uri").alias("url")]
+    responses = read_warc(spark, folder, F.col("record_type") == "response")
     measures = [F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("sha1")]
     responses = settle(responses.select(*page, "record_type", "record_id", *measures))
-    revisits = read_warc(spark, folder, payloads=False).where(F.col("record_type") == "revisit")
+    revisits = read_warc(spark, folder, F.col("record_type") == "revisit", payloads=False)
     revisits = settle(revisits.select(*page, "record_type", F.col("refers_to").alias("record_id")))
 
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "payload_bytes", "sha1")
-    originals = settle(originals.join(revisits.select("record_id").distinct(), "record_id").dropDuplicates(["record_id"]))
+    originals = originals.join(revisits.select("record_id").distinct(), "record_id")
+    originals = settle(originals.dropDuplicates(["record_id"]))
     records = responses.unionByName(revisits.join(originals, "record_id", "left"), allowMissingColumns=True)
     digest = _base32(F.col("sha1")).alias("payload_digest")
     return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to", "url")

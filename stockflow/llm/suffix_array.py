@@ -4,7 +4,7 @@ The scan is the bottom-up traversal of Abouelhoda, Kurtz and Ohlebusch, "Replaci
 enhanced suffix arrays" (2004).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ import numpy as np
 from stockflow.llm.arrays import ranges, starts_run
 from stockflow.llm.texts import Texts
 
-_BORDER = 0
+BORDER = 0
 
 
 class Repeat(NamedTuple):
@@ -34,12 +34,12 @@ class SuffixArray:
     common: np.ndarray
     """The length of the prefix that each suffix shares with the next."""
     preceding: np.ndarray
-    """The symbol before each suffix: one more than a byte, or `_BORDER` at the start of a text."""
+    """The symbol before each suffix: one more than a byte, or `BORDER` at the start of a text."""
 
     @classmethod
     def of(cls, texts: Texts, shortest: int) -> "SuffixArray":
         """Sort the suffixes by prefix doubling, and read their common prefixes off its rounds."""
-        symbols = np.insert(texts.data.astype(np.int32) + 1, texts.bounds[1:], _BORDER)
+        symbols = np.insert(texts.data.astype(np.int32) + 1, texts.bounds[1:], BORDER)
         names = [symbols]
         for doubling in range(int(texts.lengths.max()).bit_length()):
             names.append(_doubled(names[-1], 1 << doubling))
@@ -57,29 +57,34 @@ class SuffixArray:
         return cls(shortest, text, offset, np.minimum(common, texts.lengths[text] - offset), symbols[places - 1])
 
     def maximal_repeats(self) -> Iterator[Repeat]:
-        """The repeats of `shortest` bytes or more that would lose an occurrence if they grew at either end.
-
-        Every interval of the tree is maximal to the right. It is so to the left if its suffixes follow
-        different symbols, which a parent inherits from its children. Children come before their parents.
-        """
+        """The repeats of `shortest` bytes or more that would lose an occurrence if they grew at either end."""
         depths = np.where(self.common >= self.shortest, self.common, 0)
-        differs = (depths > 0) & ((self.preceding != np.roll(self.preceding, -1)) | (self.preceding == _BORDER))
+        differs = (depths > 0) & ((self.preceding != np.roll(self.preceding, -1)) | (self.preceding == BORDER))
         # Most subtrees lie inside a longer repeat and follow one symbol throughout, so they need no visit.
         subtree = np.cumsum(depths == 0) - (depths == 0)
         visited = np.flatnonzero(np.isin(subtree, subtree[differs]))
-
-        stack = [(0, 0, False)]
-        for at, depth, differs_here in zip(visited.tolist(), depths[visited].tolist(), differs[visited].tolist()):
-            first, diverse = at, False
-            while depth < stack[-1][0]:
-                length, first, diverse_before = stack.pop()
-                diverse |= diverse_before
-                if diverse:
-                    yield Repeat(length, first, at + 1)
-            if depth == stack[-1][0]:
-                _, first, diverse_before = stack.pop()
-                diverse |= diverse_before
-            stack.append((depth, first, diverse or differs_here))
+        return scan_intervals(zip(visited.tolist(), depths[visited].tolist(), differs[visited].tolist()))
+
+
+def scan_intervals(steps: Iterable[tuple[int, int, bool]]) -> Iterator[Repeat]:
+    """Walk the tree of common-prefix intervals with a stack, and yield the maximal ones, children first.
+
+    A step has a suffix's place, the prefix length that it shares with the next, and whether the two
+    follow different symbols. Every interval is maximal to the right. It is so to the left if any of
+    its steps differs, which a parent inherits from its children.
+    """
+    stack = [(0, 0, False)]
+    for at, depth, differs in steps:
+        first, diverse = at, False
+        while depth < stack[-1][0]:
+            length, first, diverse_before = stack.pop()
+            diverse |= diverse_before
+            if diverse:
+                yield Repeat(length, first, at + 1)
+        if depth == stack[-1][0]:
+            _, first, diverse_before = stack.pop()
+            diverse |= diverse_before
+        stack.append((depth, first, diverse or differs))
 
 
 def _doubled(names: np.ndarray, span: int) -> np.ndarray:

@@ -9,7 +9,7 @@ occurs elsewhere too. A seed with too many different segments is split by cuttin
 longer seeds; in the end a seed is the whole string, which has a single segment.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,7 +26,7 @@ from stockflow.llm.texts import Texts, small_batches, text_portions
 
 _DIGEST = ["digest_high", "digest_low"]
 _SEGMENT = "seed: long, digest_high: long, digest_low: long, start: int, size: int, periodic: boolean"
-_FOUND = "digest_high long, digest_low long, offset long, length long, repeat_id binary"
+_FOUND = "digest_high long, digest_low long, offset long, length long"
 
 # Hashing and sorting are fastest on this many bytes at a time.
 _CACHED_BYTES = 1 << 15
@@ -47,23 +47,30 @@ def remove_repeated_bytes(
     unless a result has their name. A task needs memory in proportion to its longest text. No suffix
     array holds more than `crowd` segments of one seed, which changes no result.
     """
-    covered = _Search.starting(length, crowd, _covered_runs).run(documents.select(*row_key(), "text"))
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    findings = settle(covered.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("covered")))
+    findings = _find(documents, length, crowd, merged=True)
     return with_findings(documents, findings, lambda text: _removal(text, F.col("covered"), whole_characters))
 
 
-def repeat_groups(documents: DataFrame, length: int = 400, crowd: int = 2000) -> DataFrame:
-    """List the maximal repeats of `length` bytes or more, each with all of its occurrences.
-
-    Returns (repeat_id, length, doc_id, start), where `repeat_id` is a digest of the repeated bytes.
-    A repeat is maximal within its segments, which are under twice `length` long, so a longer passage
-    comes as a chain of overlapping repeats. Together they cover what `remove_repeated_bytes` removes,
-    and odd rows count as they do there.
-    """
-    found = _Search.starting(length, crowd, _all_occurrences).run(documents.select(*row_key(), "text")).distinct()
-    named = found.join(documents.select(*row_key(), "doc_id"), ROW_KEY)
-    return named.select(F.lower(F.hex("repeat_id")).alias("repeat_id"), "length", "doc_id", "start")
+def repeat_starts(documents: DataFrame, length: int, crowd: int) -> DataFrame:
+    """(doc_id, content, spans, starts) of the rows with removed `spans`. Every maximal repeat begins at a start."""
+    rows = documents.select(*row_key(), "doc_id", "text").join(_find(documents, length, crowd, merged=False), ROW_KEY)
+    return rows.select(
+        "doc_id",
+        F.col("text").cast("binary").alias("content"),
+        _removal(F.col("text"), F.col("covered"), whole_characters=False)["spans"].alias("spans"),
+        F.array_distinct("covered.start").alias("starts"),
+    )
+
+
+def _find(documents: DataFrame, length: int, crowd: int, merged: bool) -> DataFrame:
+    """`ROW_KEY` and the spans that are `covered` by the maximal repeats within segments."""
+    if length < 1 or crowd < 1:
+        raise ValueError("length and crowd must be positive")
+    ship_package(documents.sparkSession)
+    # Seeds have a quarter of the length: shorter ones recur by chance, and longer ones make more segments.
+    found = _Search(length, length - length // 4, crowd, merged).run(documents.select(*row_key(), "text"))
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+    return settle(found.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("covered")))
 
 
 @dataclass(frozen=True)
@@ -73,29 +80,20 @@ class _Search:
     length: int
     choices: int
     crowd: int
-    report: Callable[[Texts, SuffixArray], tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]
-    """Gives the segment, offset, length and repeat id of what is wanted from one suffix array."""
-
-    @classmethod
-    def starting(cls, length: int, crowd: int, report: Callable) -> "_Search":
-        """With seeds of a quarter of the length: shorter ones recur by chance, longer ones make more segments."""
-        if length < 1 or crowd < 1:
-            raise ValueError("length and crowd must be positive")
-        return cls(length, length - length // 4, crowd, report)
+    merged: bool
+    """Whether occurrences that overlap in a segment are reported as one."""
 
     def run(self, texts: DataFrame) -> DataFrame:
-        """`ROW_KEY`, start, length and repeat_id of what is found in rows with `ROW_KEY` and `text`."""
-        ship_package(texts.sparkSession)
+        """`ROW_KEY`, start and length of the occurrences of repeats in rows with `ROW_KEY` and `text`."""
         places = self._shared_segments(texts)
         # Any copy can stand for the others.
         example = (F.first(name).alias(name) for name in (*ROW_KEY, "start"))
         copies = F.count("*").alias("copies")
         segments = settle(places.groupBy("seed", *_DIGEST, "size", "periodic").agg(copies, *example))
-        digest = F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in _DIGEST)))
-        copied = segments.where(F.col("copies") > 1).select(*_DIGEST, F.lit(0), "size", digest)
+        copied = segments.where(F.col("copies") > 1).select(*_DIGEST, F.lit(0), "size")
         found = settle(self._within(segments, texts).union(copied))
         start = (F.col("start") + F.col("offset")).alias("start")
-        return places.join(found, _DIGEST).select(*ROW_KEY, start, "length", "repeat_id")
+        return places.join(found, _DIGEST).select(*ROW_KEY, start, "length")
 
     def _shared_segments(self, texts: DataFrame) -> DataFrame:
         """The places of the segments whose seed occurs more than once."""
@@ -158,10 +156,16 @@ class _Search:
         found = []
         for part in arrays.portions(np.diff(Texts.of(batch["text"]).bounds[groups]), _CACHED_BYTES):
             segments = batch[groups[part.start] : groups[part.stop]]
-            texts = Texts.of(segments["text"])
-            rows, *columns = self.report(texts, SuffixArray.of(texts, self.length))
-            digests = segments.select(_DIGEST).take(rows).columns
-            found.append(pa.record_batch([*digests, *columns], [*_DIGEST, "offset", "length", "repeat_id"]))
+            suffixes = SuffixArray.of(Texts.of(segments["text"]), self.length)
+            # Of the nested repeats that a suffix begins, the longest covers all others.
+            longest = np.zeros(len(suffixes.text), np.int64)
+            for length, first, last in reversed(list(suffixes.maximal_repeats())):
+                longest[first:last] = length
+            starts = (suffixes.text << 32 | suffixes.offset)[longest > 0]
+            ends = starts + longest[longest > 0]
+            starts, ends = arrays.merged_spans(starts, ends) if self.merged else (starts, ends)
+            columns = [*segments.select(_DIGEST).take(starts >> 32).columns, starts % (1 << 32), ends - starts]
+            found.append(pa.record_batch(columns, [*_DIGEST, "offset", "length"]))
         yield pa.concat_batches(found)
 
 
@@ -170,24 +174,6 @@ def _recurring_seeds(segments: DataFrame) -> DataFrame:
     return totals.where((F.col("segments") > 1) | F.col("periodic")).drop("periodic")
 
 
-def _all_occurrences(texts: Texts, suffixes: SuffixArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    lengths, firsts, lasts = np.array(list(suffixes.maximal_repeats()), np.int64).reshape(-1, 3).T
-    starts = texts.bounds[suffixes.text[firsts]] + suffixes.offset[firsts]
-    ids = pa.array([xxhash.xxh3_128_digest(texts.data[at:end]) for at, end in zip(starts, starts + lengths)], "binary")
-    entries, repeats = arrays.ranges(firsts, lasts - firsts), np.repeat(np.arange(len(ids)), lasts - firsts)
-    return suffixes.text[entries], suffixes.offset[entries], lengths[repeats], ids.take(repeats)
-
-
-def _covered_runs(texts: Texts, suffixes: SuffixArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """The union of all occurrences in each segment. Nested repeats could make a list of them quadratic."""
-    longest = np.zeros(len(suffixes.text), np.int64)
-    for length, first, last in reversed(list(suffixes.maximal_repeats())):
-        longest[first:last] = length
-    starts = (suffixes.text << 32 | suffixes.offset)[longest > 0]
-    starts, ends = arrays.merged_spans(starts, starts + longest[longest > 0])
-    return starts >> 32, starts % (1 << 32), ends - starts, pa.nulls(len(starts), pa.binary())
-
-
 def _removal(text: Column, covered: Column, whole_characters: bool) -> Column:
     @F.arrow_udf(f"n_bytes long, n_removed long, spans {SPANS_TYPE}, kept_bytes binary")
     def without_repeats(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

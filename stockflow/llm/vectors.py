@@ -70,6 +70,6 @@ class Shortlists:
         order = np.lexsort((ids, distances, queries))
         order = order[starts_run(queries[order]) | starts_run(ids[order])]
         places = places_in_runs(queries[order])
-        self.queries, self.ids, self.distances = (values[order[places < self.k]] for values in (queries, ids, distances))
-        last = order[places == self.k - 1]
+        kept, last = order[places < self.k], order[places == self.k - 1]
+        self.queries, self.ids, self.distances = queries[kept], ids[kept], distances[kept]
         self.limits[queries[last]] = distances[last]

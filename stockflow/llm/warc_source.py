@@ -14,7 +14,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,20 +51,22 @@ _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, partition_bytes: int = 32 << 20) -> DataFrame:
-    """One row per record of an archive, or of all `.warc` and `.warc.gz` files under a folder.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, partition_bytes: int = 32 << 20
+) -> DataFrame:
+    """The records that meet `where` in an archive, or in all `.warc` and `.warc.gz` files under a folder.
 
     The columns are those of `HEADER_COLUMNS`, `content_length`, `headers` (all of them, by names in
     lower case) and `file`. With `payloads` there are also `http_status`, `http_headers` and `payload`,
     which is the body of an HTTP message or else the whole block. Small files share a partition up to
-    `partition_bytes`. A damaged archive fails the read.
-
-    Call this anew for each different filter: Spark keeps the filters that it has pushed down with the
-    loaded source, and would apply them to other uses of the same DataFrame too.
+    `partition_bytes`. A damaged archive fails the read. What `where` asks of the headers is pushed down.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     _register(spark)
-    return spark.read.load(path, WarcDataSource.name(), payloads=payloads, partitionBytes=partition_bytes)
+    records = spark.read.load(path, WarcDataSource.name(), payloads=payloads, partitionBytes=partition_bytes)
+    # Spark keeps pushed-down filters with the loaded source, where they would also cut other uses of this
+    # DataFrame. No later filter can pass one that Spark takes for nondeterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, gzip_level: int | None = 1, file_bytes: int = 1 << 30) -> None:

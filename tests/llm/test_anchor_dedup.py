@@ -49,7 +49,8 @@ def test_a_text_with_more_windows_than_a_sheet_is_searched_to_its_end(spark):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     given = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (None, "g h x"), (None, "y g h"), (2, None)]
-    documents = spark.createDataFrame(given, DOCUMENTS).selectExpr("*", "7 hits", "8 `id.key`", "'old' N_WORDS", "9 row")
+    extra = "7 hits", "8 `id.key`", "'old' N_WORDS", "9 row"
+    documents = spark.createDataFrame(given, DOCUMENTS).selectExpr("*", *extra)
     result = remove_repeated_words(documents, window=2)
     assert result.columns == ["doc_id", "text", "hits", "id.key", "row", "n_words", "n_removed", "spans", "kept_text"]
     found = sorted((row.text or "", row.hits, row.kept_text) for row in result.collect())

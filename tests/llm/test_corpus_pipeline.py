@@ -17,9 +17,9 @@ def after_each_stage(spark, docs, folder):
 
 def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark, tmp_path):
     chance = random.Random(13)
-    original, passage, clean, long = (prose(chance, count) for count in (300, 51, 80, 150_000))
-    texts = {1: original, 2: original, 3: original + " more", 4: f"é{passage}ü", 5: f"©{passage}ö", 6: passage}
-    texts |= {7: clean, 8: None, 9: "", 10: "1234 !", 11: long, None: "w1 w2"}
+    original, passage, clean, one, other, long = (prose(chance, count) for count in (300, 51, 80, 40, 40, 150_000))
+    texts = {1: original, 2: original, 3: original + " more", 4: f"é{passage}ü{one}", 5: f"{other}©{passage}ö"}
+    texts |= {6: passage, 7: clean, 8: None, 9: "", 10: "1234 !", 11: long, None: "w1 w2"}
     rows = [(at, text, None if at == 7 else "en", None, text and len(text) or 0) for at, text in texts.items()]
     docs = spark.createDataFrame([*rows, rows[6]], DOCUMENTS).selectExpr("*", "1 score", "2 kept", "3 spans", "4 row")
     *documents, pieces = after_each_stage(spark, docs, tmp_path)
@@ -27,7 +27,7 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark, tm
     assert [stage.dtypes for stage in documents] == [docs.dtypes] * 3
     assert [row.doc_id for row in documents[0].orderBy("doc_id").collect()] == [None, 1, 2, 3, 4, 5, 6, 7, 7, 11]
     assert set(by_id(documents[1])) == {1, 4, 5, 6, 7, 11}
-    expected = {1: original, 4: "éü", 5: "©ö", 7: clean, 11: long}
+    expected = {1: original, 4: f"éü{one}", 5: f"{other}©ö", 7: clean, 11: long}
     found = {at: (row.text, *row[4:]) for at, row in by_id(documents[2]).items()}
     assert found == {at: (text, len(text), 1, 2, 3, 4) for at, text in expected.items()}
     assert {row.doc_id for row in pieces.collect()} == set(expected)

@@ -30,7 +30,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
     chance, packer, gaps = random.Random(9), SumOfSquaresPacker(20), {}
     for _ in range(400):
         length = chance.randint(1, 20)
-        options = [gaps | {at: gap - length} for at, gap in (gaps | {len(gaps): 20}).items() if gap >= length]
+        fitting = {at: gap for at, gap in gaps.items() if gap >= length} or {len(gaps): 20}
+        options = [gaps | {at: gap - length} for at, gap in fitting.items()]
         sequence, offset = packer.place(length)
         assert offset == 20 - gaps.get(sequence, 20)
         gaps[sequence] = 20 - offset - length

@@ -80,7 +80,8 @@ def test_a_query_whose_lists_are_too_short_searches_the_others(spark):
     vectors = np.random.default_rng(12).standard_normal((200, 4)).astype(np.float32)
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     found = nearest_vectors(rows.where("vec_id % 100 = 0"), rows, k=150, recall=0.01).collect()
-    assert sorted(row[:3] for row in found) == [row[:3] for row in brute_force(range(200), vectors, 100, euclidean, 150)]
+    exact = brute_force(range(200), vectors, 100, euclidean, k=150)
+    assert sorted(row[:3] for row in found) == [row[:3] for row in exact]
 
 
 def test_odd_vectors(spark):
@@ -96,5 +97,6 @@ def test_odd_vectors(spark):
 def test_the_queries_on_the_sample(spark, sample):
     rows = table_rows(sample, "embeddings")
     ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
-    assert sorted(queries.hamming_neighbours(spark, sample.folder).collect()) == brute_force(ids, vectors > 0, 20, hamming)
+    exact = brute_force(ids, vectors > 0, 20, hamming)
+    assert sorted(queries.hamming_neighbours(spark, sample.folder).collect()) == exact
     assert_good_neighbours(queries.euclidean_neighbours(spark, sample.folder), ids, vectors, 100)

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockflow.llm import queries
+from stockflow.llm.repeat_groups import repeat_groups
 from stockflow.llm.suffix_array import SuffixArray
-from stockflow.llm.suffix_dedup import remove_repeated_bytes, repeat_groups
+from stockflow.llm.suffix_dedup import remove_repeated_bytes
 from stockflow.llm.texts import Texts
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, numbered, prose, repeated_places, runs, table_rows
 

@@ -54,7 +54,7 @@ def test_archives_of_other_programs_are_read(spark, tmp_path, name):
 )
 def test_pushed_down_filters_mean_what_they_mean_in_sql(spark, tmp_path, condition, types):
     (tmp_path / "crawl.warc").write_bytes(b"".join(CRAWL))
-    assert [row.record_type for row in read_warc(spark, str(tmp_path)).where(condition).collect()] == types
+    assert [row.record_type for row in read_warc(spark, str(tmp_path), condition).collect()] == types
 
 
 def test_one_frame_can_be_used_with_different_filters(spark, tmp_path):
@@ -71,7 +71,7 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     damaged = gzip_member(encode_record({"WARC-Type": "resource"}, random.randbytes(9000)), 1)[:-8] + bytes(8)
     (tmp_path / "a.warc.gz").write_bytes(damaged + gzip_member(encode_record({"WARC-Type": "metadata"}, b"x"), 1))
     assert read_warc(spark, str(tmp_path), payloads=False).count() == 2
-    assert read_warc(spark, str(tmp_path)).where("record_type = 'metadata'").first().payload == b"x"
+    assert read_warc(spark, str(tmp_path), "record_type = 'metadata'").first().payload == b"x"
     with pytest.raises(PythonException, match="incorrect data check"):
         read_warc(spark, str(tmp_path)).collect()
 
@@ -90,7 +90,8 @@ def test_files_roll_over_share_partitions_and_hide_failed_attempts(spark, tmp_pa
     contents = [file.read_bytes() for file in tmp_path.iterdir()]
     assert [(content if level is None else gzip.decompress(content))[:8] for content in contents] == [b"WARC/1.1"] * 7
     (tmp_path / "_lost.warc").write_bytes(CRAWL[0])
-    assert sorted(row.payload for row in read_warc(spark, str(tmp_path)).collect()) == sorted(b or b"" for _, b in given)
+    payloads = [row.payload for row in read_warc(spark, str(tmp_path)).collect()]
+    assert sorted(payloads) == sorted(block or b"" for _, block in given)
     assert [len(WarcReader(str(tmp_path), StructType(), size).partitions()) for size in (1, 1 << 20)] == [7, 1]
 
 
