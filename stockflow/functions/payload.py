@@ -1,34 +1,48 @@
 """Strict reading and canonical writing of JSON message bodies."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType, VariantType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
+# A name that no sender can know.
+_SEAL = uuid.uuid4().hex
 
-def parse_object(body: Column, shape: DataType) -> Column:
+# How `from_json` begins the text of a value that is neither a string nor a plain integer.
+_RESPELLED = r'\A(?:[\[{]|(?:true|false|0|-?\d+\.\d+(?:E-?\d+)?|"?-?Infinity"?)\z)'
+
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+
+
+def parse_object(body: Column, shape: StructType | MapType) -> Column:
     """A body that is exactly one JSON object, as a struct or map; null for any other body.
 
     A field of the wrong type becomes null on its own. `from_json` stops at the end of the first
-    value and ignores what follows, so the body is parsed inside an envelope whose closing field
-    is only reached if nothing else comes first. It also reads on after some syntax errors as it
-    does after a wrong type, so a body with any such flaw has its syntax checked separately.
+    value and ignores what follows, so the body is parsed as the first of two items in a list. The list
+    and the second item bear a seal, so a body can neither close the list nor add to it unnoticed.
+    `from_json` also reads on after some syntax errors as it does after a wrong type, so a body with
+    any such flaw has its syntax checked separately.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
-    layout = StructType().add("body", shape).add("closed", BooleanType()).add("flawed", StringType())
-    parsed = F.from_json(envelope, layout, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"})
+    sealed = StructType([*shape]).add(_SEAL, BooleanType()) if isinstance(shape, StructType) else shape
+    frame = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    layout = StructType().add(_SEAL, ArrayType(sealed)).add(f"flawed_{_SEAL}", StringType())
+    parsed = F.from_json(frame, layout, {**_STANDARD_JSON, "columnNameOfCorruptRecord": layout.names[1]})
 
     def is_whole(candidate: Column) -> Column:
-        return candidate["closed"] & (candidate["flawed"].isNull() | F.json_object_keys(body).isNotNull())
+        items, flawed = (candidate[name] for name in layout.names)
+        is_intact = (F.array_size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+        return is_intact & (flawed.isNull() | F.json_object_keys(body).isNotNull())
 
     # Filtering an array of one lets the result be tested and used without being parsed twice.
-    return F.get(F.filter(F.array(parsed), is_whole), 0)["body"]
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)[_SEAL], 0)
 
 
 def json_type(value: Column) -> Column:
@@ -39,19 +53,20 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, F.coalesce(spark_type, F.lit("VOID"))), F.lit("number"))
 
 
-def mistyped_texts(texts: Mapping[str, Column], body: Column) -> Column:
-    """The paths of the parsed `texts` at which the sender put a boolean, object or array; null if there can be none.
+def as_sent(texts: Iterable[Column], body: Column) -> Column:
+    """The body as a variant whose numbers are strings, if any of its parsed `texts` may not be as it was sent.
 
-    `from_json` spells such values out as text. Only a body with a text that could be such a
-    spelling is looked at again, so ordinary rows are parsed once.
+    `from_json` spells booleans, objects and arrays out as text, and rewrites fractions. Only a body
+    with a text that could be such a spelling is looked at again, so ordinary rows are parsed once.
     """
+    is_doubtful = reduce(or_, (text.rlike(_RESPELLED) for text in texts))
+    return F.when(is_doubtful, F.try_parse_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')))
 
-    def is_mistyped(path: Column) -> Column:
-        sent = F.try_variant_get(F.try_parse_json(body), F.concat(F.lit("$."), path), "variant")
-        return json_type(sent).isin("boolean", "object", "array")
 
-    doubtful = (text.isin("true", "false") | text.startswith("{") | text.startswith("[") for text in texts.values())
-    return F.when(reduce(or_, doubtful), F.filter(F.lit(list(texts)), is_mistyped))
+def exact_text(parsed: Column, sent: Column, path: str) -> Column:
+    """A text field, corrected by `as_sent`: a number keeps its own spelling, and any other value is null."""
+    value = F.try_variant_get(sent, f"$.{path}", "variant")
+    return F.when(sent.isNull(), parsed).when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def field_types(body: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from stockflow import schemas
 from stockflow.domain import LOG_POSITION
 from stockflow.functions.clock import parse_instant
-from stockflow.functions.payload import mistyped_texts, parse_object, to_body
+from stockflow.functions.payload import as_sent, exact_text, parse_object, to_body
 
 # The message key of an event without a product.
 UNKNOWN_KEY = "unknown"
@@ -55,10 +55,10 @@ def to_messages(events: DataFrame) -> DataFrame:
 
 
 def _with_payload(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Add the parsed `payload` of `raw_json`, and the paths of its `mistyped` text fields."""
+    """Add the parsed `payload` of `raw_json`, and what was `sent` where its texts are in doubt."""
     body = F.col("raw_json")
-    texts = {path: F.col(f"payload.{path}") for path in _text_paths(schema)}
-    return rows.withColumn("payload", parse_object(body, schema)).withColumn("mistyped", mistyped_texts(texts, body))
+    texts = [F.col(f"payload.{path}") for path in _text_paths(schema)]
+    return rows.withColumn("payload", parse_object(body, schema)).withColumn("sent", as_sent(texts, body))
 
 
 def _text_paths(schema: StructType) -> Iterator[str]:
@@ -70,4 +70,4 @@ def _text_paths(schema: StructType) -> Iterator[str]:
 
 
 def _text(path: str) -> Column:
-    return F.expr(f"if(array_contains(mistyped, '{path}'), NULL, payload.{path})")
+    return exact_text(F.col(f"payload.{path}"), F.col("sent"), path)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from stockflow import schemas
 from stockflow.operators.cleaning import with_timing
-from stockflow.operators.messages import parse_messages, to_messages
+from stockflow.operators.feed import schema_drift
+from stockflow.operators.messages import parse_messages, reparse, to_messages
 from stockflow.plans.bronze import bronze_ingest_stream, event_publish
 from stockflow.plans.bronze_sql import PARSED_MESSAGES
 from stockflow.plans.inputs import Inputs
-from tests.support import assert_same, body_of, bronze, frame, message, movement, raw_row, records, values
+from tests.support import assert_same, at, body_of, bronze, frame, message, movement, raw_row, records, values
 
 
 def parsed_fields(spark, bodies):
@@ -58,6 +59,39 @@ def test_a_body_that_is_not_one_object_gives_no_fields(spark):
     assert parsed_fields(spark, bodies) == [{}] * len(bodies)
 
 
+# Each begins with a whole object, and goes on as if it stood inside a larger one.
+OVERRUNNING_BODIES = [
+    '{"event_id":"a","product_id":"1"},"quantity_change":5',
+    '{"event_id":"c","product_id":"3"},"closed":true} junk',
+    '{"event_id":"d"},{"event_id":"e"}',
+    '{"event_id":"f"},{"event_id":"g"}]} junk',
+    '{"event_id":"h"}],"more":[1',
+]
+
+
+def test_a_body_that_goes_on_after_its_object_counts_nowhere(spark):
+    assert parsed_fields(spark, OVERRUNNING_BODIES) == [{}] * len(OVERRUNNING_BODIES)
+    reparsed = reparse(bronze(spark, *(raw_row(raw_json=body) for body in OVERRUNNING_BODIES)))
+    assert set(values(reparsed, "event_id", "product_id", "quantity_change")) == {(None, None, None)}
+    sent = frame(spark, schemas.MESSAGES, [message(raw_row(), message_value=b.encode()) for b in OVERRUNNING_BODIES])
+    assert schema_drift(sent).isEmpty()
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.0", "1.50", "1e3", "-0", "0", "2.5E-7", "1e999", "9" * 30, "0.1" + "0" * 30 + "1"]
+    note = '"note": "1.0 \\" 2e3 \\\\' + "x" * 50_000 + '"'
+    bodies = [f'{{{note}, "new_price": 1.50, "product_id": {n}, "lot": {{"code": {n}}}}}' for n in numbers]
+    assert parsed_fields(spark, bodies) == [{"product_id": number, "new_price": 1.5} for number in numbers]
+    reparsed = reparse(bronze(spark, *(raw_row(raw_json=body) for body in bodies)))
+    assert values(reparsed, "product_id", "lot_code") == sorted(zip(numbers, numbers))
+
+
+def test_a_time_that_only_resembles_the_usual_one_is_unreadable(spark):
+    texts = ["2026-02-02T09:30:00.+00:00", "2026-02-02T09:30:00.5 UTC+00:00", "2026-02-02T09:30:00.5+00:00"]
+    timed = with_timing(bronze(spark, *(raw_row(event_timestamp=text) for text in texts)))
+    assert values(timed, "event_ts") == [(None,), (None,), (at(hours=9.5, seconds=0.5),)]
+
+
 def test_damaged_bodies_are_rejected_exactly_if_they_are_no_json(spark):
     random = Random(3)
     whole = '{"event_id": "x", "lot": {"code": "L", "pallets": [1, 2]}, "new_price": 1.5, "product_id": "a b"}'
