@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.functions.clock import arrived_on
 from stockflow.jobs.dimension import mend_history, rebuild_history
 from stockflow.jobs.lists import export_products, export_warehouses
-from stockflow.jobs.quality import ChecksFailedError, require_pass
-from stockflow.layers import Layers, run_all_layers
+from stockflow.jobs.quality import exit_status
+from stockflow.layers import Layers, gated_build
 from stockflow.operators.dimension import seed_versions
 from stockflow.operators.feed import counts_by
 from stockflow.operators.messages import to_messages
@@ -23,19 +23,25 @@ from stockflow.scratch import materialize
 from stockflow.session import build_session
 from stockflow.sources.archive import DailyArchive
 from stockflow.sources.csv_files import read_product_file, read_sheets, read_warehouse_file
+from stockflow.sources.tables import KeyedTable
 from stockflow.sources.topics import topic_from_settings
 from stockflow.streaming.progress import progress_log
 from stockflow.streaming.runner import finish
 
-logger = logging.getLogger(__name__)
-
 _SHOWN_ROWS = 50
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Carry the waiting messages through all layers, then report the checks."""
-    report = run_all_layers(spark, topic_from_settings(spark, "source"), _starting_versions(spark, args), args.root)
+def run(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Carry the waiting messages through all layers, check them, and exit with status 1 if a check fails."""
+    layers, topic = Layers(spark, args.root), topic_from_settings(spark, "source")
+    report, outcome = gated_build(layers, topic, _starting_versions(spark, args))
     _show_checks(report)
+    return outcome
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry the waiting messages through all layers without the checks, which read the whole history."""
+    Layers(spark, args.root).catch_up(topic_from_settings(spark, "source"), _starting_versions(spark, args))
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,24 +61,23 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the size of every table and mart, and the replaced versions that can be cleared away."""
+    """Show the size of every table and mart, and the earlier builds that can be cleared away."""
     layers = _existing_layers(spark, args)
-    table_figures(layers.publish_views()).show(truncate=False)
-    for table in layers.tables().values():
-        for folder in table.superseded_folders():
-            print(f"superseded: {folder}")
+    table_figures(layers.read()).show(truncate=False)
+    for folder in layers.superseded_builds():
+        print(f"superseded: {folder}")
 
 
-def check(spark: SparkSession, args: argparse.Namespace) -> None:
+def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run all data-quality checks, and exit with status 1 if any fails."""
     report = _existing_layers(spark, args).check()
     _show_checks(report)
-    require_pass(report)
+    return exit_status(report)
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive the later layers from the raw table again, as after a change of the rules."""
-    _existing_layers(spark, args).rebuild()
+    _existing_layers(spark, args).rebuild(_starting_versions(spark, args))
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,13 +96,18 @@ def reprice(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def mend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Close the gaps and overlaps of a damaged price history, leaving each product one current row."""
-    mend_history(_existing_layers(spark, args).dim_product)
+    layers = _existing_layers(spark, args)
+    set_aside = KeyedTable(spark, layers.path("dim_product_set_aside"), ["product_id"])
+    mend_history(layers.dim_product, set_aside)
+    print(f"rows set aside in {set_aside.path}:")
+    counts_by(set_aside.read(), "reason").show(truncate=False)
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the raw table, or one day of it, into an archive with one folder per arrival day."""
-    bronze = _existing_layers(spark, args).bronze.read()
-    DailyArchive(spark, args.archive).store(bronze.where(arrived_on(args.day)) if args.day else bronze)
+    bronze, day = _existing_layers(spark, args).bronze, args.day
+    rows = bronze.read([str(day - timedelta(days=day.weekday()))]).where(arrived_on(day)) if day else bronze.read()
+    DailyArchive(spark, args.archive).store(rows)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,8 +132,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL on the stored tables and marts, which it finds by their logical names."""
-    _existing_layers(spark, args).publish_views()
+    """Run Spark SQL on the stored tables and marts, under their names in the catalog."""
+    _existing_layers(spark, args).publish()
     _deliver(spark.sql(args.statement), args)
 
 
@@ -149,8 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     root, days = "the folder of the stored layers", "the folder of the archive"
-    once, always = add(run, root=root), add(follow, root=root)
-    for subparser in (once, always):
+    always = add(follow, root=root)
+    for subparser in (always, *(add(command, root=root) for command in (run, load, rebuild))):
         subparser.add_argument("--products", help="the product file that starts a new dimension")
     always.add_argument("--every", type=float, default=5.0, help="seconds between looks for new rows")
 
@@ -158,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     monitors.add_argument("name", choices=MONITORS, metavar="name", help="one of the monitors below")
     monitors.add_argument("--every", type=float, help="never stop, and look for new rows after this many seconds")
 
-    for command in (status, check, rebuild, mend):
+    for command in (status, check, mend):
         add(command, root=root)
     add(reprice, root=root, products="the product file")
     add(repair, root=root, warehouses="the warehouse file")
@@ -173,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     queries.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
     queries.add_argument("data_dir", help=f"{root} or of the input tables")
     queries.add_argument("--at", type=_instant, help="the time of a price list, a forecast's cut or a drill's pause")
-    for subparser in (monitors, queries, add(sql, root=root, statement="a query such as 'SELECT * FROM clean'")):
+    for subparser in (monitors, queries, add(sql, root=root, statement="a query such as 'FROM gold.stock_levels'")):
         subparser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
@@ -184,13 +194,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockflow").setLevel(logging.INFO)
     spark = build_session(settings=dict(args.conf))
-    try:
-        with progress_log(spark):
-            args.command(spark, args)
-    except ChecksFailedError as error:
-        logger.error("%s", error)
-        return 1
-    return 0
+    with progress_log(spark):
+        return args.command(spark, args) or 0
 
 
 def _setting(text: str) -> tuple[str, str]:

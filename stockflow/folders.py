@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted last path elements of everything that matches a glob, without hidden entries."""
     system, location = _locate(spark, pattern)

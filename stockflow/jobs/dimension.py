@@ -5,17 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import schemas
-from stockflow.operators.dimension import latest_prices, mended_versions, version_changes, without_stale
+from stockflow.operators.dimension import latest_prices, mended_versions, merged_versions, without_stale
 from stockflow.operators.pricing import price_history
-from stockflow.scratch import materialize, scratch_scope, with_known_size
+from stockflow.scratch import materialize, scratch_scope
 from stockflow.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
 
 def dimension_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The dimension at `path`. An update replaces a product's current rows and keeps its history."""
-    return KeyedTable(spark, path, ["product_id"], schemas.PRODUCT_VERSIONS, replaceable="is_current")
+    """The dimension at `path`. All versions of a product lie in one bucket."""
+    return KeyedTable(spark, path, ["product_id"], schemas.PRODUCT_VERSIONS)
 
 
 def seed_once(dimension: KeyedTable, versions: DataFrame) -> None:
@@ -23,23 +23,22 @@ def seed_once(dimension: KeyedTable, versions: DataFrame) -> None:
     if dimension.exists():
         logger.info("the dimension exists already, so the starting rows are not loaded")
     else:
-        dimension.replace(versions)
+        dimension.append(versions)
 
 
 @scratch_scope()
-def merge_prices(dimension: KeyedTable, events: DataFrame, label: str | None = None, skip_stale: bool = False) -> None:
+def merge_prices(dimension: KeyedTable, events: DataFrame, skip_stale: bool = False) -> None:
     """Apply one batch of clean price updates as Type 2 history; only a product's latest counts.
 
-    Closed and opened versions are one write, so no failure can leave a product without a current row.
+    A product's closed and opened versions are one write, and applying a batch again changes nothing.
     An update that is older than the current version still replaces it, unless `skip_stale` is set.
     """
     latest = materialize(latest_prices(events))
-    if latest.isEmpty():
-        return
-    current = with_known_size(dimension.lookup(latest))
-    if skip_stale:
-        latest = materialize(without_stale(latest, current))
-    dimension.upsert(version_changes(current, latest), label)
+    if buckets := dimension.partitions_of(latest):
+        versions = dimension.read(buckets)
+        if skip_stale:
+            latest = materialize(without_stale(latest, versions))
+        dimension.rewrite(merged_versions(versions, latest))
 
 
 @scratch_scope()
@@ -49,6 +48,11 @@ def rebuild_history(dimension: KeyedTable, events: DataFrame, products: DataFram
 
 
 @scratch_scope()
-def mend_history(dimension: KeyedTable) -> None:
-    """Replace a damaged dimension with sound histories, where the events to rebuild it from are gone."""
-    dimension.replace(mended_versions(dimension.read()))
+def mend_history(dimension: KeyedTable, set_aside: KeyedTable) -> None:
+    """Replace a damaged dimension with sound histories, where the events to rebuild it from are gone.
+
+    The rows that find no place in them are first added to `set_aside`, each with its reason.
+    """
+    mended = mended_versions(dimension.read())
+    set_aside.append(mended.set_aside)
+    dimension.replace(mended.versions)

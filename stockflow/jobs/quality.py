@@ -6,30 +6,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.jobs.marts import publish_marts
 from stockflow.operators.suite import suite_report
 from stockflow.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 
-class ChecksFailedError(RuntimeError):
-    """At least one data-quality check has violations."""
+def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run all checks once, and return the stored report.
 
-
-def run_checks(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """Build both marts, run all checks once, log the outcome and return the report.
-
-    `layers` holds `bronze`, `clean`, `quarantine`, `stock_levels` and `dim_product`, and after a
-    repair the `recovered` rows.
+    `tables` holds the layers and marts by logical name, and after a repair the `recovered` rows.
     """
-    marts = publish_marts(layers["stock_levels"], layers["quarantine"])
-    report = materialize(suite_report({**layers, **marts}).hint("rebalance"))
-    if failed := failures(report):
-        logger.warning("%d checks failed: %s", len(failed), ", ".join(failed))
-    else:
-        logger.info("all checks passed")
-    return report
+    return materialize(suite_report(tables).hint("rebalance"))
 
 
 def failures(report: DataFrame) -> list[str]:
@@ -38,7 +26,10 @@ def failures(report: DataFrame) -> list[str]:
     return sorted(f"{check.table_name}.{check.check_name} ({check.violations})" for check in failed)
 
 
-def require_pass(report: DataFrame) -> None:
-    """Raise `ChecksFailedError` unless every check of the report has passed."""
+def exit_status(report: DataFrame) -> int:
+    """Log the outcome of a report, and return 0 if every check has passed, or else 1."""
     if failed := failures(report):
-        raise ChecksFailedError(f"failed checks: {', '.join(failed)}")
+        logger.error("%d checks failed: %s", len(failed), ", ".join(failed))
+        return 1
+    logger.info("all checks passed")
+    return 0

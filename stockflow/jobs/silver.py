@@ -1,7 +1,5 @@
 """Rebuild and repair the clean and quarantine tables."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,6 @@ from stockflow.operators.cleaning import clean_events, rejected_rows, repair_out
 from stockflow.scratch import materialize
 from stockflow.sources.tables import Table
 
-_RECOVERED = "recovered"
-
 
 def rebuild(bronze: DataFrame, clean: Table, quarantine: Table) -> None:
     """Replace both tables with what the whole raw history gives under today's rules."""
@@ -19,18 +15,14 @@ def rebuild(bronze: DataFrame, clean: Table, quarantine: Table) -> None:
     quarantine.replace(rejected_rows(bronze))
 
 
-def repair(clean: Table, quarantine: Table, versions: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Add the quarantined events that the dimensions can complete to the clean table.
+def repair(clean: Table, quarantine: Table, recovered: Table, versions: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Add the quarantined events that the dimensions can complete to the clean table, and list them in `recovered`.
 
     Returns every quarantined row with its outcome. The quarantine table stays as it is, as the
     record of what was rejected. A second run finds the recovered events clean and adds none.
     """
     outcomes = materialize(repair_outcomes(quarantine.read(), clean.read(), versions, warehouses))
-    recovered = outcomes.where(F.col("outcome") == _RECOVERED).select(*schemas.CLEAN.names)
-    clean.append(recovered, f"{_RECOVERED}-{uuid.uuid4().hex}")
+    events = outcomes.where(F.col("outcome") == "recovered").select(*schemas.CLEAN.names)
+    recovered.append_missing(events)
+    clean.append(events)
     return outcomes
-
-
-def recovered_rows(clean: Table) -> DataFrame:
-    """The rows that `repair` has added since the last rebuild. They stand in the quarantine table, too."""
-    return clean.read_labelled(_RECOVERED)

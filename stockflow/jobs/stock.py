@@ -1,26 +1,35 @@
 """The stored stock table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow import schemas
 from stockflow.domain import STOCK_KEY
-from stockflow.operators.stock import add_levels, stock_levels
+from stockflow.operators.stock import add_batch, stock_levels
 from stockflow.scratch import materialize, scratch_scope
 from stockflow.sources.tables import KeyedTable
 
 
 def stock_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stock table at `path`, whether or not it has been written yet."""
+    """The stock table at `path` that a stream keeps, whether or not it has been written yet."""
     return KeyedTable(spark, path, STOCK_KEY, schemas.STOCK_LEVELS)
 
 
+def open_stock(spark: SparkSession, path: str, opening: DataFrame) -> KeyedTable:
+    """A stock table for `merge_movements`. Unless it exists, it starts with the `opening` totals as batch 0."""
+    rows = opening.withColumn("last_batch", F.lit(0).cast("bigint"))
+    stock = KeyedTable(spark, path, STOCK_KEY, rows.schema)
+    if not stock.exists():
+        stock.append(rows)
+    return stock
+
+
 @scratch_scope()
-def merge_movements(stock: KeyedTable, events: DataFrame, label: str) -> None:
-    """Add a batch of clean movements to the stored totals, writing only the rows that they touch.
+def merge_movements(stock: KeyedTable, events: DataFrame, batch: int) -> None:
+    """Add a batch of clean movements to the stored totals, writing only the buckets that they touch.
 
-    Adding is not repeatable by nature, so `label` names the batch and a repeat of it is skipped.
+    Adding is not repeatable by nature, so batches are numbered upwards from 1, and each row keeps the
+    number of the last one that it took in. It ignores that batch and all earlier ones from then on.
     """
-    if stock.has(label):
-        return
     changes = materialize(stock_levels(events))
-    stock.upsert(add_levels(stock.lookup(changes), changes), label)
+    stock.rewrite(add_batch(stock.read(stock.partitions_of(changes)), changes, batch))

@@ -3,23 +3,26 @@
     topic -> bronze -> quarantine ----------------> quarantine_summary
                     -> clean -> stock_levels -----> low_stock_alerts
                              -> dim_product
+
+The raw table and its progress lie in the root. All that is derived from them, progress included,
+lies in a build folder there, so that a rebuild can start afresh without removing anything.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow import schemas
-from stockflow.jobs import marts, quality, silver
+from stockflow import folders, schemas
+from stockflow.jobs import quality, silver
 from stockflow.jobs.dimension import dimension_table, seed_once
 from stockflow.jobs.stock import stock_table
-from stockflow.sources.tables import KeyedTable, Table
+from stockflow.sources.catalog import NAMES, Catalog
+from stockflow.sources.tables import Table
 from stockflow.sources.topics import Topic
 from stockflow.streaming.bronze import start_ingest
 from stockflow.streaming.prices import start_price_history
@@ -27,62 +30,65 @@ from stockflow.streaming.runner import RunningStreams, StreamOptions, finish, ru
 from stockflow.streaming.silver import start_bounded_clean, start_exact_clean, start_quarantine
 from stockflow.streaming.stock import start_stock_levels
 
+_BUILD = "build-"
+
 
 @dataclass(frozen=True)
 class Policy:
     """What the layers do about repeated and late events. By default each event counts exactly once."""
 
-    id_memory: timedelta | None = None
-    """Recognise a repeat only this long after the event arrived, so that a batch need not scan all ids."""
     lateness_allowance: timedelta | None = None
-    """Remove repeats with a watermark instead, which drops later events. It cannot be turned on or off later."""
+    """Remove repeats with a watermark instead, which drops later events. Changing over needs a rebuild."""
     skip_stale_prices: bool = False
     """Leave a product's version alone if a price update is older than it."""
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Policy":
-        """From `idMemoryHours`, `latenessAllowanceHours` and `skipStalePrices` under `spark.stockflow.`."""
-
-        def hours(name: str) -> timedelta | None:
-            value = spark.conf.get(f"spark.stockflow.{name}Hours", None)
-            return None if value is None else timedelta(hours=float(value))
-
+        """From `latenessAllowanceHours` and `skipStalePrices` under `spark.stockflow.`."""
+        hours = spark.conf.get("spark.stockflow.latenessAllowanceHours", None)
         skip_stale = spark.conf.get("spark.stockflow.skipStalePrices", "false").lower() == "true"
-        return cls(hours("idMemory"), hours("latenessAllowance"), skip_stale)
+        return cls(None if hours is None else timedelta(hours=float(hours)), skip_stale)
 
 
 class Layers:
-    """The five tables under `root`. Every stream saves its own progress there, too."""
+    """The tables of the newest build under `root`, and their names in the catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, policy: Policy | None = None):
+    def __init__(self, spark: SparkSession, root: str, policy: Policy | None = None, catalog: Catalog | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.policy = policy or Policy.from_settings(spark)
-        self.bronze = Table(spark, self.path("bronze"), schemas.BRONZE)
-        self.quarantine = Table(spark, self.path("quarantine"), schemas.QUARANTINE)
-        self.clean = Table(spark, self.path("clean"), schemas.CLEAN)
-        self.stock_levels = stock_table(spark, self.path("stock_levels"))
-        self.dim_product = dimension_table(spark, self.path("dim_product"))
+        self.catalog = catalog or Catalog.from_settings(spark)
+        self.bronze = Table(spark, f"{self.root}/bronze", schemas.BRONZE)
+        self._open(max(self._build_numbers(), default=1))
 
     def path(self, name: str) -> str:
-        """Where a table of this name belongs."""
-        return f"{self.root}/{name}"
+        """Where something of this name belongs that is derived from the raw table."""
+        return f"{self._build_folder(self._build)}/{name}"
 
-    def options(self, job: str, source: Table | None = None, interval: timedelta | None = None) -> StreamOptions:
-        """The options of a stream. Its progress counts for one version of `source` and restarts with the next."""
-        version = source.version() if source else 0
-        return StreamOptions(f"{self.root}/progress/{job}/v{version:08d}", interval)
+    def superseded_builds(self) -> list[str]:
+        """The folders that rebuilds have left behind. Nothing reads them, and their owner may clear them away."""
+        return [self._build_folder(number) for number in self._build_numbers() if number != self._build]
 
-    def tables(self) -> dict[str, Table | KeyedTable]:
+    def options(self, job: str, interval: timedelta | None = None) -> StreamOptions:
+        """The options of the stream that fills a table."""
+        folder = f"{self.root}/progress" if job == "bronze" else self.path("progress")
+        return StreamOptions(f"{folder}/{job}", interval)
+
+    def tables(self) -> dict[str, Table]:
         """The tables by logical name."""
         return {name: getattr(self, name) for name in ("bronze", "quarantine", "clean", "stock_levels", "dim_product")}
 
+    def publish(self) -> None:
+        """Put the tables and both marts into the catalog, unless they are there."""
+        self.catalog.publish(self.tables())
+
     def read(self) -> dict[str, DataFrame]:
-        """The rows of the tables as they stand now, by logical name."""
-        return {name: table.read() for name, table in self.tables().items()}
+        """The tables and marts as the catalog shows them now, by logical name."""
+        self.publish()
+        return {name: self.catalog.read(name) for name in NAMES}
 
     def catch_up(self, topic: Topic | None = None, starting_versions: DataFrame | None = None) -> None:
-        """Carry the waiting rows through all layers, publish the marts and stop.
+        """Carry the waiting rows through all layers, publish them and stop.
 
         Without a `topic`, the raw table is taken as it is. `starting_versions` load a dimension
         that does not exist yet. Each layer resumes from its progress, so this is safe to repeat.
@@ -90,9 +96,9 @@ class Layers:
         self._seed(starting_versions)
         if topic:
             finish(start_ingest(topic, self.bronze, self.options("bronze")))
-        self._drain(self._start_silver())
+        self._drain(self._start_silver(self.bronze.stream()))
         self._drain(self._start_gold())
-        self.publish_marts()
+        self.publish()
 
     @contextmanager
     def follow(
@@ -103,35 +109,28 @@ class Layers:
         The progress is that of `catch_up`, so either can take over from the other.
         """
         self._seed(starting_versions)
-        self.publish_marts()
-        ingest = start_ingest(topic, self.bronze, self.options("bronze", interval=interval))
-        with running(chain([ingest], self._start_silver(interval), self._start_gold(interval))) as streams:
+        self.publish()
+        ingest = start_ingest(topic, self.bronze, self.options("bronze", interval))
+        later = chain(self._start_silver(self.bronze.stream(), interval), self._start_gold(interval))
+        with running(chain([ingest], later)) as streams:
             yield streams
 
-    def publish_marts(self) -> dict[str, DataFrame]:
-        """Point the named views at the tables as they stand now, and return them by name."""
-        return marts.publish_marts(self.stock_levels.read(), self.quarantine.read())
-
-    def publish_views(self) -> dict[str, DataFrame]:
-        """Make all tables and both marts available to SQL under their logical names, and return them."""
-        tables = self.read()
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
-        return {**tables, **self.publish_marts()}
-
     def check(self) -> DataFrame:
-        """Run all data-quality checks on the stored tables and return their report."""
-        return quality.run_checks({**self.read(), "recovered": silver.recovered_rows(self.clean)})
+        """Run all data-quality checks on the whole stored tables and marts, and return their report."""
+        return quality.run_checks({**self.read(), "recovered": self.recovered.read()})
 
-    def rebuild(self) -> None:
-        """Derive the later layers from the raw table again, as after a change of the rules.
+    def rebuild(self, starting_versions: DataFrame | None = None) -> None:
+        """Replay the raw table through new later layers with new progress, as after a change of the rules.
 
-        No stream may be running. The dimension keeps its history and is brought to the latest prices.
-        Events that were recovered from quarantine have to be repaired again.
+        No stream may be running. The dimension begins with `starting_versions`, or else keeps its
+        history. Events that were recovered from quarantine have to be repaired again. The catalog shows
+        the old build until the new one has caught up, and `catch_up` completes a rebuild that failed.
         """
-        # Raw rows that the streams had not reached would otherwise be quarantined a second time.
-        self._drain(self._start_silver())
-        silver.rebuild(self.bronze.read(), self.clean, self.quarantine)
+        versions = self.dim_product.read() if starting_versions is None else starting_versions
+        staged = folders.staging(self.root)
+        dimension_table(self.spark, f"{staged}/dim_product").append(versions)
+        folders.publish(self.spark, staged, self._build_folder(self._build + 1))
+        self._open(self._build + 1)
         self.catch_up()
 
     def repair(self, warehouses: DataFrame) -> DataFrame:
@@ -139,28 +138,40 @@ class Layers:
 
         No stream may be running. Returns every quarantined row with its outcome.
         """
-        return silver.repair(self.clean, self.quarantine, self.dim_product.read(), warehouses)
+        # A batch that a failure has left unfinished would be redone without knowing of the recovered ids.
+        self._drain(self._start_silver(self.bronze.stream()))
+        return silver.repair(self.clean, self.quarantine, self.recovered, self.dim_product.read(), warehouses)
+
+    def _build_numbers(self) -> list[int]:
+        names = folders.matching_names(self.spark, f"{self.root}/{_BUILD}[0-9]*")
+        return [int(name.removeprefix(_BUILD)) for name in names]
+
+    def _build_folder(self, number: int) -> str:
+        return f"{self.root}/{_BUILD}{number:04d}"
+
+    def _open(self, build: int) -> None:
+        self._build = build
+        self.quarantine = Table(self.spark, self.path("quarantine"), schemas.QUARANTINE)
+        self.clean = Table(self.spark, self.path("clean"), schemas.CLEAN)
+        self.recovered = Table(self.spark, self.path("recovered"), schemas.CLEAN)
+        self.stock_levels = stock_table(self.spark, self.path("stock_levels"))
+        self.dim_product = dimension_table(self.spark, self.path("dim_product"))
 
     def _seed(self, starting_versions: DataFrame | None) -> None:
         if starting_versions is not None:
             seed_once(self.dim_product, starting_versions)
 
-    def _start_silver(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
-        options = partial(self.options, source=self.bronze, interval=interval)
-        rows = self.bronze.stream()
-        renewing = _renewing(marts.publish_quarantine_summary, self.quarantine, options("quarantine"))
-        yield start_quarantine(rows, self.quarantine, renewing)
+    def _start_silver(self, rows: DataFrame, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
+        yield start_quarantine(rows, self.quarantine, self.options("quarantine", interval))
         if self.policy.lateness_allowance is None:
-            yield start_exact_clean(rows, self.clean, options("clean"), self.policy.id_memory)
+            yield start_exact_clean(rows, self.clean, self.options("clean", interval), self.recovered.stream())
         else:
-            yield start_bounded_clean(rows, self.clean, options("clean"), self.policy.lateness_allowance)
+            yield start_bounded_clean(rows, self.clean, self.options("clean", interval), self.policy.lateness_allowance)
 
     def _start_gold(self, interval: timedelta | None = None) -> Iterator[StreamingQuery]:
-        options = partial(self.options, source=self.clean, interval=interval)
-        events = self.clean.stream()
-        renewing = _renewing(marts.publish_low_stock, self.stock_levels, options("stock_levels"))
-        yield start_stock_levels(events, self.stock_levels, renewing)
-        yield start_price_history(events, self.dim_product, options("dim_product"), self.policy.skip_stale_prices)
+        events, skip_stale = self.clean.stream(), self.policy.skip_stale_prices
+        yield start_stock_levels(events, self.stock_levels, self.options("stock_levels", interval))
+        yield start_price_history(events, self.dim_product, self.options("dim_product", interval), skip_stale)
 
     @staticmethod
     def _drain(queries: Iterator[StreamingQuery]) -> None:
@@ -168,17 +179,8 @@ class Layers:
             streams.wait_for_all()
 
 
-def run_all_layers(
-    spark: SparkSession, topic: Topic, starting_versions: DataFrame | None, root: str, policy: Policy | None = None
-) -> DataFrame:
-    """Bring the layers under `root` up to date with the topic, and return the report of the checks."""
-    layers = Layers(spark, root, policy)
+def gated_build(layers: Layers, topic: Topic, starting_versions: DataFrame | None) -> tuple[DataFrame, int]:
+    """Bring the layers up to date and check them. Returns the report, and the exit status that it calls for."""
     layers.catch_up(topic, starting_versions)
-    return layers.check()
-
-
-def _renewing(publish: Callable, table: Table | KeyedTable, options: StreamOptions) -> StreamOptions:
-    """A view keeps the files that it was made from, so a stream without an end publishes its own per batch."""
-    if options.interval is None:
-        return options
-    return replace(options, after_batch=lambda _: publish(table.read()))
+    report = layers.check()
+    return report, quality.exit_status(report)

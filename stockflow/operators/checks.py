@@ -9,6 +9,7 @@ from stockflow.functions.clock import arrival_date
 from stockflow.functions.events import is_movement
 from stockflow.functions.rules import is_valid, rule_outcomes
 from stockflow.operators.keys import stack, with_grand_total
+from stockflow.scratch import materialize
 
 
 def has_unknown_movement_type() -> Column:
@@ -63,26 +64,29 @@ def count_mismatch(
     return signs.agg(total("sign").alias("missing")).where(F.col("missing") != 0)
 
 
-def daily_reconciliation(bronze: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """The rows of the three layers per arrival day, and overall under a null day.
+def daily_reconciliation(bronze: DataFrame, stored: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The rows of the raw, clean and quarantine tables per arrival day, and overall under a null day.
 
-    `repeats_n` is how many rows the removal of repeats explains. It is worked out from the raw
-    rows alone, so a row that went missing for any other reason shows as a difference.
+    `repeats_n` is how many rows the removal of repeats explains. It is worked out from the raw rows
+    alone, so a row that the `stored` clean or quarantine table lacks for any other reason shows as a
+    difference. Without them, their counts are those that the raw rows call for.
     """
 
     def per_day(rows: DataFrame, name: str, *more: Column) -> DataFrame:
         return rows.groupBy(arrival_date()).agg(F.count("*").alias(name), *more)
 
     originals = bronze.where(is_valid()).groupBy("event_id").agg(F.min("kafka_timestamp").alias("kafka_timestamp"))
-    counts = stack(
-        [
-            per_day(bronze, "bronze_n", F.count_if(is_valid()).alias("valid_n")),
-            per_day(originals, "original_n"),
-            per_day(clean, "clean_n"),
-            per_day(quarantine, "quarantine_n"),
-        ]
+    counts = [per_day(bronze, "bronze_n", F.count_if(is_valid()).alias("valid_n")), per_day(originals, "original_n")]
+    clean, quarantine = total("original_n"), total("bronze_n") - total("valid_n")
+    if stored:
+        counts += map(per_day, stored, ("clean_n", "quarantine_n"))
+        clean, quarantine = total("clean_n"), total("quarantine_n")
+    days = with_grand_total(
+        materialize(stack(counts)),
+        "arrival_date",
+        total("bronze_n").alias("bronze_n"),
+        clean.alias("clean_n"),
+        quarantine.alias("quarantine_n"),
+        (total("valid_n") - total("original_n")).alias("repeats_n"),
     )
-    layer_sizes = (total(name).alias(name) for name in ("bronze_n", "clean_n", "quarantine_n"))
-    repeats = (total("valid_n") - total("original_n")).alias("repeats_n")
-    days = with_grand_total(counts, "arrival_date", *layer_sizes, repeats)
     return days.withColumn("balanced", F.col("bronze_n") == F.col("clean_n") + F.col("quarantine_n"))

@@ -1,14 +1,12 @@
 """Raw rows into clean events and quarantined rows, and the way back out of quarantine."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow import schemas
 from stockflow.domain import ARRIVAL_ORDER, LATE_AFTER_MINUTES, LOG_POSITION
-from stockflow.functions.clock import delay_seconds, microseconds, parse_instant
-from stockflow.functions.events import is_movement
+from stockflow.functions.clock import delay_seconds, parse_instant
+from stockflow.functions.events import is_movement, is_price_update
 from stockflow.functions.rules import is_valid, quarantine_reason, rule_outcomes
 from stockflow.operators.keys import first_per_key, join_lookup, stack
 from stockflow.scratch import materialize
@@ -51,17 +49,22 @@ def clean_events(bronze: DataFrame) -> DataFrame:
     return first_arrivals(valid_deliveries(bronze))
 
 
-def not_yet_clean(events: DataFrame, clean: DataFrame, memory: timedelta | None = None) -> DataFrame:
+def clean_price_updates(bronze: DataFrame) -> DataFrame:
+    """The price updates among `clean_events`.
+
+    An earlier delivery of another type hides an update, so all ids are shuffled, but not their descriptions.
+    """
+    description = F.when(is_price_update(), F.col("product_description"))
+    return clean_events(bronze.withColumn("product_description", description)).where(is_price_update())
+
+
+def not_yet_clean(events: DataFrame, clean: DataFrame) -> DataFrame:
     """The `events` whose id is not in the much larger `clean` table.
 
     An anti join can only broadcast its right side. Finding the overlap first lets Spark broadcast
-    a batch that is small enough, and then the ids of the history are scanned but not shuffled. With
-    a `memory`, the scan skips what arrived more than that long before the first of the events.
+    a batch that is small enough, and then the ids of the history are scanned but not shuffled.
     """
     events = materialize(events)
-    if memory is not None:
-        (since,) = events.agg(F.unix_micros(F.min("kafka_timestamp")) - microseconds(memory)).first()
-        clean = clean.where(F.col("kafka_timestamp") >= F.timestamp_micros(F.lit(since).cast("bigint")))
     known = clean.select("event_id").join(events.select("event_id"), "event_id", "left_semi")
     return events.join(known, "event_id", "left_anti")
 

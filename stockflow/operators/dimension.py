@@ -4,6 +4,8 @@ A version is in force from `effective_start_ts` until just before `effective_end
 dimensions get damaged, so nothing here assumes that a product has exactly one current row.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from stockflow import schemas
 from stockflow.domain import HISTORY_START, OPEN_END
 from stockflow.functions.aggregates import total
 from stockflow.functions.events import is_price_update, is_timed
-from stockflow.operators.keys import first_per_key, stack
+from stockflow.operators.keys import first_per_key, join_lookup, stack
 from stockflow.operators.ordered import OrderedGroups, following
+from stockflow.scratch import materialize
 
 
 def open_versions(prices: DataFrame, start: Column) -> DataFrame:
@@ -44,24 +47,29 @@ def without_stale(latest: DataFrame, versions: DataFrame) -> DataFrame:
     return compared.where("began IS NULL OR began < event_ts").drop("began")
 
 
-def version_changes(versions: DataFrame, latest: DataFrame) -> DataFrame:
-    """The rows that take the place of the current rows of the products in `latest_prices`.
+def merged_versions(versions: DataFrame, latest: DataFrame) -> DataFrame:
+    """The versions after the updates in `latest_prices`.
 
     A current row with another price is closed at the time of the update; one with the same price
     or without a price stays. A product that is left without a current row, because it changed, is
-    new, or lost its row earlier, gets a new version. Closed history is neither needed nor touched.
+    new, or lost its row earlier, gets a new version.
     """
     offers = latest.select("product_id", F.col("unit_price").alias("new_price"), "event_ts")
-    stays = F.coalesce(F.col("unit_price") == F.col("new_price"), F.lit(True))
-    end = F.when(stays, F.col("effective_end_ts")).otherwise(F.col("event_ts"))
-    met = versions.where("is_current").join(offers, "product_id")
-    reviewed = met.withColumns({"is_current": stays, "effective_end_ts": end})
+    closes = F.col("is_current") & (F.col("unit_price") != F.col("new_price"))
+    closing = {"is_current": F.lit(False), "effective_end_ts": F.col("event_ts")}
+    reviewed = versions.join(offers, "product_id", "left").withColumns(
+        {name: F.when(closes, value).otherwise(F.col(name)) for name, value in closing.items()}
+    )
 
-    # A row that stays comes before the new version, and so keeps it from being opened.
-    staying = met.where(stays).select("product_id", F.lit(False).alias("is_new"))
-    proposed = open_versions(latest, F.col("event_ts")).withColumn("is_new", F.lit(True))
-    opened = first_per_key(stack([staying, proposed]), ["product_id"], ["is_new"]).where("is_new")
-    return stack(rows.select(*schemas.PRODUCT_VERSIONS.names) for rows in (reviewed, opened))
+    # Whether a row stays is settled by two aggregates, which spares a second join.
+    held = versions.where("is_current").select("product_id", "unit_price", F.lit(True).alias("held"))
+    offered = open_versions(latest, F.col("event_ts")).select("product_id", "unit_price", F.struct("*").alias("offer"))
+    offer = F.max("offer").alias("offer")
+    prices = stack([held, offered]).groupBy("product_id", "unit_price").agg(offer, F.max("held").alias("held"))
+    stays = F.col("held") & (F.isnull("unit_price") | F.isnotnull("offer"))
+    products = prices.groupBy("product_id").agg(offer, F.count_if(stays).alias("staying"))
+    opened = products.where("offer IS NOT NULL AND staying = 0").select("offer.*")
+    return reviewed.select(*versions.columns).unionByName(opened)
 
 
 def chained_versions(points: OrderedGroups) -> DataFrame:
@@ -71,16 +79,44 @@ def chained_versions(points: OrderedGroups) -> DataFrame:
     return chained.rows.withColumns(period).select(*schemas.PRODUCT_VERSIONS.names)
 
 
-def mended_versions(versions: DataFrame) -> DataFrame:
-    """A damaged dimension as sound histories, trusting each row's start and price but not its end or flag.
+class Mended(NamedTuple):
+    """Sound histories, and the damaged rows that have no place in them, each with its `reason`."""
+
+    versions: DataFrame
+    set_aside: DataFrame
+
 
-    Rows without a product, start or price cannot be placed and are left out. Of the rows with one
-    start, a current one stays, then the one that lasted longest, then the dearest.
+def mended_versions(versions: DataFrame) -> Mended:
+    """Mend a damaged dimension, trusting each row's start and price but not its end or flag.
+
+    Every product stays, with exactly one current row. A current row without a start is placed after all
+    others. Rows without a price, and closed rows without a start, are used only for a product that has
+    nothing better. Of the rows with one start, a current one stays, then the one that lasted longest,
+    then the dearest. The reasons are `no_product`, `no_price`, `no_start` and `same_start`.
     """
-    placeable = versions.where("product_id IS NOT NULL AND effective_start_ts IS NOT NULL AND unit_price IS NOT NULL")
+    start, end = F.col("effective_start_ts"), F.col("effective_end_ts")
+    is_adrift = start.isNull() & ~F.col("is_current").eqNullSafe(True)
+    flaws = 2 * F.isnull("unit_price").cast("int") + is_adrift.cast("int")
+    rows = materialize(versions.withColumns({"flaws": flaws, "row_no": F.monotonically_increasing_id()}))
+
+    last_known = F.greatest(F.timestamp_micros(F.unix_micros(start) + 1), F.when(end < F.lit(OPEN_END), end))
+    last_place = F.coalesce(F.max(F.when(start.isNotNull(), last_known)), F.lit(HISTORY_START))
+    products = rows.groupBy("product_id").agg(F.min("flaws").alias("fewest"), last_place.alias("last_place"))
+    judged = join_lookup(rows, products, ["product_id"])
+    placed = judged.where("flaws = fewest").withColumn("effective_start_ts", F.coalesce(start, "last_place"))
     preference = map(F.desc_nulls_last, ("is_current", "effective_end_ts", "unit_price", "product_description"))
-    points = first_per_key(placeable, ["product_id", "effective_start_ts"], list(preference))
-    return chained_versions(OrderedGroups.of(points, ["product_id"], ["effective_start_ts"]))
+    points = materialize(first_per_key(placed, ["product_id", "effective_start_ts"], list(preference)))
+
+    reason = (
+        F.when(F.isnull("product_id"), "no_product")
+        .when(F.col("flaws") == F.col("fewest"), "same_start")
+        .when(F.isnull("unit_price"), "no_price")
+        .otherwise("no_start")
+    )
+    return Mended(
+        chained_versions(OrderedGroups.of(points.select(*versions.columns), ["product_id"], ["effective_start_ts"])),
+        judged.join(points.select("row_no"), "row_no", "left_anti").select(*versions.columns, reason.alias("reason")),
+    )
 
 
 def current_products(versions: DataFrame) -> DataFrame:

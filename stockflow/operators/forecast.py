@@ -10,13 +10,16 @@ from stockflow.functions.events import is_sale, is_timed, units_out
 
 HORIZON_DAYS = 7
 
+# A sale counts with at most this many times the typical size, because larger ones are mostly keying errors.
+LARGEST_CREDIBLE_SALE = 10
+
 
 def daily_sales(events: DataFrame) -> DataFrame:
-    """The `units` sold per product and `sale_date` of event time."""
+    """How many `sales` of each `size` a product had on each `sale_date` of event time."""
     return (
         events.where(is_sale() & is_timed())
-        .groupBy("product_id", utc_date("event_ts").alias("sale_date"))
-        .agg(F.sum(units_out()).alias("units"))
+        .groupBy("product_id", utc_date("event_ts").alias("sale_date"), units_out().alias("size"))
+        .agg(F.count("*").alias("sales"))
     )
 
 
@@ -25,13 +28,20 @@ def forecast_week(sales: DataFrame, cut: date, profile_weeks: int = 5, half_life
 
     Most products sell too rarely to show a weekly rhythm of their own. So the whole range is
     forecast first, as the mean of each weekday over the last `profile_weeks`, and then split by each
-    product's share of past sales, in which a sale counts half after `half_life_days`.
+    product's share of past sales, in which a sale counts half after `half_life_days`. Every day since
+    the first sale counts in that mean, also one without sales.
     """
-    history = sales.where(F.col("sale_date") < cut).withColumn("age", F.date_diff(F.lit(cut), "sale_date"))
+    past = sales.where(F.col("sale_date") < cut).withColumn("age", F.date_diff(F.lit(cut), "sale_date"))
+    geometric_mean = F.exp(F.sum(F.col("sales") * F.log("size")) / F.sum("sales"))
+    typical_size, oldest = past.agg(geometric_mean, F.max("age")).fillna(1).first()
+    history = past.withColumn("units", F.col("sales") * F.least("size", F.lit(LARGEST_CREDIBLE_SALE * typical_size)))
+
+    observed_days = min(oldest, 7 * profile_weeks)
+    latest_age = (F.min("age") - 1) % 7 + 1
     weekdays = (
-        history.where(F.col("age") <= 7 * profile_weeks)
+        history.where(F.col("age") <= observed_days)
         .groupBy(F.weekday("sale_date").alias("weekday"))
-        .agg((F.sum("units") / F.count_distinct("sale_date")).alias("range_units"))
+        .agg((F.sum("units") / (F.floor((observed_days - latest_age) / 7) + 1)).alias("range_units"))
     )
     weight = F.sum(F.col("units") * F.pow(0.5, F.col("age") / half_life_days))
     shares = history.groupBy("product_id").agg(weight.alias("weight"))
@@ -47,5 +57,5 @@ def forecast_week(sales: DataFrame, cut: date, profile_weeks: int = 5, half_life
 
 def with_actual_sales(forecast: DataFrame, sales: DataFrame) -> DataFrame:
     """Set a forecast against the `actual_units` of `daily_sales`, which are 0 on a day without any."""
-    actual = sales.withColumnRenamed("units", "actual_units")
+    actual = sales.groupBy("product_id", "sale_date").agg(F.sum(F.col("sales") * F.col("size")).alias("actual_units"))
     return forecast.join(actual, ["product_id", "sale_date"], "left").fillna({"actual_units": 0})

@@ -33,9 +33,11 @@ def overlapping_versions(versions: DataFrame) -> DataFrame:
             F.col("end_ts").alias("other_end_ts"),
         ),
     )
-    for copies in ("copies", "other_copies"):
-        pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return pairs.select("product_id", F.inline(sides))
+    # Dealt out between the two steps, the copies of one pair are multiplied by many tasks.
+    halves = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).repartition(*pairs.columns, "copy")
+    return halves.withColumn("other_copy", F.explode(F.sequence(F.lit(1), "other_copies"))).select(
+        "product_id", F.inline(sides)
+    )
 
 
 def overlaps(versions: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.scratch import with_known_size
 
@@ -47,6 +48,11 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matching columns by name; missing columns are null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -1,17 +1,44 @@
 """The two marts that dashboards read."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockflow.domain import LOW_STOCK_UNITS
-from stockflow.functions.aggregates import seen_between
 
 
-def low_stock(levels: DataFrame, threshold: int = LOW_STOCK_UNITS) -> DataFrame:
-    """The stock rows under `threshold`, negative ones included. An unknown quantity is no alert."""
-    return levels.where(F.col("quantity_on_hand") < threshold).drop("warehouse_country", "movement_count")
+@dataclass(frozen=True)
+class Mart:
+    """A query on one table. It is SQL, so that the catalog can keep it as a view."""
+
+    source: str
+    query: str
+
+    def over(self, rows: DataFrame) -> DataFrame:
+        """The mart of some rows of its source."""
+        return rows.sparkSession.sql(self.query, source=rows)
+
+
+MARTS = {
+    # Negative stock is an alert, and an unknown quantity is none.
+    "low_stock_alerts": Mart(
+        "stock_levels",
+        f"""
+        SELECT product_id, product_description, warehouse_id, quantity_on_hand, last_movement_ts
+        FROM {{source}} WHERE quantity_on_hand < {LOW_STOCK_UNITS}
+        """,
+    ),
+    "quarantine_summary": Mart(
+        "quarantine",
+        """
+        SELECT quarantine_reason, count(*) AS event_count,
+            min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen
+        FROM {source} GROUP BY quarantine_reason
+        """,
+    ),
+}
 
 
-def rejections_by_reason(quarantine: DataFrame) -> DataFrame:
-    """How many deliveries each reason rejected, and when it was first and last seen."""
-    return quarantine.groupBy("quarantine_reason").agg(F.count("*").alias("event_count"), *seen_between())
+def with_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables by logical name, and both marts of them."""
+    return tables | {name: mart.over(tables[mart.source]) for name, mart in MARTS.items()}

@@ -1,10 +1,11 @@
 """Views across the layers, for whoever has just run them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions.aggregates import total
 from stockflow.operators.keys import join_lookup, stack
 
 _QUANTITY_COLUMNS = ("quantity_change", "quantity_on_hand")
@@ -27,6 +28,21 @@ def table_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(figures(name, rows) for name, rows in tables.items())
 
 
+def control_totals(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """The rows of catalog tables or views, and the sum of their quantities, events or current flags."""
+
+    def figures(name: str) -> DataFrame:
+        rows = spark.table(name)
+        summed = next(column for column in (*_QUANTITY_COLUMNS, "event_count", "is_current") if column in rows.columns)
+        return rows.select(
+            F.lit(name.rpartition(".")[2]).alias("table_name"),
+            F.count("*").alias("row_count"),
+            total(F.col(summed).cast("bigint")).alias("control_total"),
+        )
+
+    return stack(map(figures, names))
+
+
 def priced_stock(levels: DataFrame, versions: DataFrame) -> DataFrame:
     """Stock rows with their product's `current_price`; of several current rows the dearest counts."""
     prices = versions.where("is_current").groupBy("product_id").agg(F.max("unit_price").alias("current_price"))

@@ -132,7 +132,8 @@ def price_and_sale_timeline(events: DataFrame) -> DataFrame:
     return events.where(is_timed() & (is_price_update() | is_sale())).select(
         "product_id",
         F.unix_micros("event_ts").alias("event_micros"),
-        F.when(is_price_update(), F.col("event_id")).alias("event_id"),
+        "event_id",
+        "kafka_timestamp",
         F.when(is_price_update(), F.col("new_price")).alias("new_price"),
         F.when(is_movement(), units_out()).alias("units"),
     )

@@ -71,8 +71,11 @@ def allocate(targets: DataFrame) -> DataFrame:
 
 
 def plan_lines(targets: DataFrame, versions: DataFrame) -> DataFrame:
-    """The orders and transfers of `allocate`, each with its reason and its value at the current price."""
-    products = current_products(versions).select("product_id", "product_description", "unit_price")
+    """The orders and transfers of `allocate`, each with its reason and its value at the current price.
+
+    `product_known` is false for an id without a current version, such as a new, empty or padded one.
+    """
+    products = current_products(versions).select("product_id", "product_description", "unit_price", "is_current")
     return (
         allocate(targets)
         .join(products, "product_id", "left")
@@ -80,6 +83,7 @@ def plan_lines(targets: DataFrame, versions: DataFrame) -> DataFrame:
         .select(
             "product_id",
             "product_description",
+            F.isnotnull("is_current").alias("product_known"),
             "warehouse_id",
             F.when(F.isnull("from_warehouse_id"), "order").otherwise("transfer").alias("action"),
             "from_warehouse_id",
@@ -91,3 +95,21 @@ def plan_lines(targets: DataFrame, versions: DataFrame) -> DataFrame:
             "target_units",
         )
     )
+
+
+def with_supply_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add to `plan_lines` what carrying them out takes.
+
+    An order gets `order_units`, which is its units in whole packs, and `lead_time_days`; a transfer gets
+    its `shipping_cost` at the sender's rate. Terms that are missing or senseless are unknown, and an
+    unknown pack holds one unit.
+    """
+    is_order = F.col("action") == "order"
+    pack = F.when(F.col("pack_size") > 0, F.col("pack_size")).otherwise(1)
+    with_site = lines.withColumn("site", F.coalesce("from_warehouse_id", "warehouse_id"))
+    return with_site.join(terms.withColumnRenamed("warehouse_id", "site"), ["product_id", "site"], "left").select(
+        *lines.columns,
+        F.when(is_order, F.col("units") + F.pmod(-F.col("units"), pack)).alias("order_units"),
+        F.when(is_order & (F.col("lead_time_days") >= 0), F.col("lead_time_days")).alias("lead_time_days"),
+        F.when(~is_order, F.col("units") * F.col("transfer_cost")).alias("shipping_cost"),
+    )

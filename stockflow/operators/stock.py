@@ -1,5 +1,7 @@
 """Stock totals and the reports on them. Every function takes clean events and picks the movements."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from stockflow.domain import STOCK_KEY, STOCK_POSITION
 from stockflow.functions.aggregates import total, total_if
 from stockflow.functions.clock import utc_date
 from stockflow.functions.events import is_movement, is_timed, moved_at, net_units, sells_units, units_in, units_out
-from stockflow.operators.keys import join_lookup
+from stockflow.operators.keys import join_lookup, stack
 from stockflow.operators.medians import exact_medians, value_counts
 from stockflow.scratch import materialize
 
@@ -28,15 +30,25 @@ def stock_levels(events: DataFrame) -> DataFrame:
     )
 
 
-def add_levels(levels: DataFrame, more: DataFrame) -> DataFrame:
-    """Two stock tables as one. A null quantity or time yields to that of the other side."""
+def add_batch(levels: DataFrame, more: DataFrame, batch: int) -> DataFrame:
+    """Add the stock rows of a batch to those `levels` whose `last_batch` is an earlier one, or that are new.
+
+    A null quantity or time yields to that of the other side.
+    """
+    is_stored = F.isnotnull("last_batch")
+
+    def merged(aggregate: Callable[[Column], Column], name: str) -> Column:
+        as_stored = aggregate(F.when(is_stored, F.col(name)))
+        return F.when(F.max("last_batch") >= batch, as_stored).otherwise(aggregate(F.col(name))).alias(name)
+
     return (
-        levels.unionByName(more)
+        stack([levels, more])
         .groupBy(*STOCK_KEY)
         .agg(
-            F.sum("quantity_on_hand").alias("quantity_on_hand"),
-            F.sum("movement_count").alias("movement_count"),
-            F.max("last_movement_ts").alias("last_movement_ts"),
+            merged(F.sum, "quantity_on_hand"),
+            merged(F.sum, "movement_count"),
+            merged(F.max, "last_movement_ts"),
+            F.greatest(F.max("last_batch"), F.lit(batch)).alias("last_batch"),
         )
     )
 

@@ -9,7 +9,6 @@ from stockflow.operators.messages import reparse, to_messages
 from stockflow.plans.inputs import Inputs
 from stockflow.scratch import scratch_folder
 from stockflow.sources.archive import DailyArchive
-from stockflow.sources.tables import Table
 from stockflow.sources.topics import topic_from_settings
 from stockflow.streaming.bronze import start_ingest
 from stockflow.streaming.runner import finish
@@ -32,9 +31,9 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_reparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the kept message texts under the wider schema into a new table, and return it."""
-    reparsed = Table(spark, scratch_folder(spark, "reparsed"))
-    reparsed.replace(reparse(Inputs(spark, data_dir).bronze()))
-    return reparsed.read()
+    table = scratch_folder(spark, "reparsed")
+    reparse(Inputs(spark, data_dir).bronze()).write.parquet(table, mode="append")
+    return spark.read.parquet(table)
 
 
 def bronze_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

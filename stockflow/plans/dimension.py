@@ -1,22 +1,18 @@
 """The product dimension and its price history."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow import folders
-from stockflow.functions.clock import arrival_week
-from stockflow.functions.events import is_price_update
 from stockflow.jobs.dimension import merge_prices, rebuild_history, seed_once
 from stockflow.jobs.lists import export_products
 from stockflow.operators import dimension
 from stockflow.plans.inputs import Inputs
-from stockflow.scratch import scratch_folder
 from stockflow.sources.csv_files import read_product_file
-from stockflow.sources.dataset import stream_parquet
+from stockflow.sources.tables import Table
 from stockflow.streaming.prices import HISTORY_COLUMNS, start_price_history
-from stockflow.streaming.runner import running
+from stockflow.streaming.runner import finish
 
 PRICE_LIST_INSTANT = datetime(2026, 1, 20, tzinfo=timezone.utc)
 
@@ -44,7 +40,7 @@ def dim_product_upsert(spark: SparkSession, data_dir: str, skip_stale: bool = Fa
     inputs = Inputs(spark, data_dir)
     stored = inputs.empty_layers().dim_product
     seed_once(stored, inputs.versions())
-    merge_prices(stored, inputs.events(), skip_stale=skip_stale)
+    merge_prices(stored, inputs.price_updates(), skip_stale=skip_stale)
     return stored.read()
 
 
@@ -59,16 +55,12 @@ def dim_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = inputs.empty_layers()
     seed_once(layers.dim_product, dimension.seed_versions(inputs.products()))
 
-    updates = inputs.events().where(is_price_update()).select(*HISTORY_COLUMNS, arrival_week())
-    waiting, clean = folders.staging(layers.root), scratch_folder(spark, "clean")
-    updates.write.parquet(waiting, partitionBy="arrival_week")
-
-    stream = stream_parquet(spark, clean, updates.drop("arrival_week").schema)
-    options = layers.options("dim_product", interval=timedelta(0))
-    with running([start_price_history(stream, layers.dim_product, options)]) as merging:
-        for week in folders.matching_names(spark, f"{waiting}/*"):
-            folders.publish(spark, f"{waiting}/{week}", f"{clean}/{week}")
-            merging.settle()
+    events = inputs.events().select(*HISTORY_COLUMNS, "kafka_timestamp")
+    waiting, clean = (Table(spark, layers.path(name), events.schema) for name in ("waiting", "clean_events"))
+    waiting.append(events)
+    for week in waiting.partitions():
+        clean.append(waiting.read([week]))
+        finish(start_price_history(clean.stream(), layers.dim_product, layers.options("dim_product")))
     return layers.dim_product.read()
 
 
@@ -81,13 +73,18 @@ def price_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The damaged dimension with its histories mended: no gaps, no overlaps and one current row each."""
-    return dimension.mended_versions(Inputs(spark, data_dir).versions())
+    """The damaged dimension with its histories mended: no gaps, no overlaps and one current row per product."""
+    return dimension.mended_versions(Inputs(spark, data_dir).versions()).versions
+
+
+def dim_product_repair_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damaged rows for which the mended histories have no place, each with the reason."""
+    return dimension.mended_versions(Inputs(spark, data_dir).versions()).set_aside
 
 
 def latest_price_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest price update of every product by event time."""
-    return dimension.latest_prices(Inputs(spark, data_dir).events())
+    return dimension.latest_prices(Inputs(spark, data_dir).price_updates())
 
 
 def products_without_current_version(spark: SparkSession, data_dir: str) -> DataFrame:

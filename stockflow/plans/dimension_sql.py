@@ -41,8 +41,18 @@ SELECT * EXCLUDE (week) FROM states WHERE week = (SELECT max(week) FROM states)
 COMPLETE_HISTORY = f"WITH {EVENTS}, {PRODUCT_FILE}, {PRICE_HISTORY} FROM history"
 
 MENDED_VERSIONS = f"""
-WITH points AS (
-    FROM product_versions WHERE product_id IS NOT NULL AND effective_start_ts IS NOT NULL AND unit_price IS NOT NULL
+WITH best AS (
+    SELECT * REPLACE (coalesce(
+        effective_start_ts,
+        max(greatest(effective_start_ts + INTERVAL 1 MICROSECOND, nullif(effective_end_ts, {OPEN_END})))
+            FILTER (effective_start_ts IS NOT NULL) OVER (PARTITION BY product_id),
+        {HISTORY_START}) AS effective_start_ts)
+    FROM product_versions v WHERE product_id IS NOT NULL
+    QUALIFY rank() OVER (
+        PARTITION BY product_id
+        ORDER BY unit_price IS NULL, v.effective_start_ts IS NULL AND is_current IS NOT TRUE) = 1),
+points AS (
+    FROM best
     QUALIFY row_number() OVER (
         PARTITION BY product_id, effective_start_ts
         ORDER BY is_current DESC, effective_end_ts DESC, unit_price DESC, product_description DESC) = 1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.functions.events import is_movement, is_price_update
+from stockflow.functions.events import is_movement
 from stockflow.functions.rules import is_valid
 from stockflow.jobs.dimension import seed_once
 from stockflow.operators.keys import stack
@@ -24,7 +24,7 @@ from stockflow.sources.topics import FolderTopic
 from stockflow.streaming.bronze import start_ingest
 from stockflow.streaming.prices import HISTORY_COLUMNS, start_price_history
 from stockflow.streaming.runner import StreamOptions, finish
-from stockflow.streaming.silver import lanes_for, start_bounded_clean
+from stockflow.streaming.silver import start_bounded_clean
 from stockflow.streaming.stock import LEVEL_COLUMNS, start_stock_levels
 
 # What arrived before these instants is delivered first, the rest after the stop.
@@ -89,11 +89,10 @@ def silver_clean_restart(spark: SparkSession, data_dir: str, pause: datetime = H
     layers = inputs.empty_layers()
     sightings = [inputs.bronze().where(is_valid()).select("event_id")]
     bronze = Table(spark, layers.path("parsed_rows"))
-    lanes = lanes_for(inputs.bronze())
     for run_no, delivery in enumerate(split_at(inputs.bronze().drop("raw_json"), pause), start=1):
         bronze.append(delivery)
-        finish(start_bounded_clean(bronze.stream(), layers.clean, layers.options("clean"), lanes=lanes))
-        sightings.append(layers.clean.read().select("event_id", F.lit(run_no).alias("after_run")))
+        finish(start_bounded_clean(bronze.stream(), layers.clean, layers.options("clean")))
+        sightings.append(materialize(layers.clean.read().select("event_id", F.lit(run_no).alias("after_run"))))
 
     after_first, after_second = (F.count_if(F.col("after_run") == run_no) for run_no in (1, 2))
     outcome = F.when(after_first > 0, "first_run").when(after_second > 0, "second_run").otherwise("too_late")
@@ -110,7 +109,7 @@ def stock_levels_refresh(spark: SparkSession, data_dir: str, pause: datetime = H
 
     def refresh(run_no: int) -> DataFrame:
         finish(start_stock_levels(clean.stream(), layers.stock_levels, layers.options("stock_levels")))
-        return layers.stock_levels.read().select(F.lit(run_no).alias("run_no"), "*")
+        return materialize(layers.stock_levels.read().select(F.lit(run_no).alias("run_no"), "*"))
 
     clean.append(early)
     first = refresh(1)
@@ -123,7 +122,7 @@ def dim_product_crash_recovery(spark: SparkSession, data_dir: str, pause: dateti
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
     seed_once(layers.dim_product, inputs.versions())
-    updates = materialize(inputs.events().where(is_price_update()).select(*HISTORY_COLUMNS, "kafka_timestamp"))
+    updates = materialize(inputs.price_updates().select(*HISTORY_COLUMNS, "kafka_timestamp"))
     early, late = split_at(updates, pause)
     clean = Table(spark, layers.path("clean_updates"), updates.schema)
     start = partial(start_price_history, clean.stream(), layers.dim_product)

@@ -1,35 +1,69 @@
-"""All layers together: a first run, a later run, and running without a stop."""
+"""All layers together: a first run, a later run, the catalog, the gate, and running without a stop."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow import folders
 from stockflow.domain import LOW_STOCK_UNITS
-from stockflow.layers import run_all_layers
+from stockflow.layers import Layers, gated_build
 from stockflow.operators.dimension import seed_versions
-from stockflow.operators.overview import priced_stock, table_figures
+from stockflow.operators.overview import control_totals, priced_stock, table_figures
 from stockflow.plans.inputs import Inputs
+from stockflow.scratch import scratch_folder, shared_root
+from stockflow.sources.catalog import NAMES, Catalog
+
+
+def history_then_topic(inputs: Inputs, layers: Layers) -> Iterator[int]:
+    """Load new layers in two runs, on the raw history and then on the topic, and yield each run's number after it."""
+    layers.bronze.append(inputs.bronze())
+    layers.catch_up(starting_versions=inputs.versions())
+    yield 1
+    layers.catch_up(inputs.topic())
+    yield 2
 
 
 def all_layers_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything once from empty storage, and return the size of each stored table and mart."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
-    run_all_layers(spark, inputs.topic(), seed_versions(inputs.products()), layers.root)
-    return table_figures({**layers.read(), **layers.publish_marts()})
+    gated_build(layers, inputs.topic(), seed_versions(inputs.products()))
+    return table_figures(layers.read())
+
+
+def all_layers_gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do what the command `run` does on empty storage, and return its report with its exit status."""
+    inputs = Inputs(spark, data_dir)
+    report, status = gated_build(inputs.empty_layers(), inputs.topic(), seed_versions(inputs.products()))
+    return report.withColumn("exit_status", F.lit(status))
 
 
 def all_layers_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers on the raw history, catch up with the topic, and return the stock with its prices."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
-    layers.bronze.append(inputs.bronze(), label="raw-history")
-    layers.catch_up(starting_versions=inputs.versions())
-    layers.catch_up(inputs.topic())
+    list(history_then_topic(inputs, layers))
     return priced_stock(layers.stock_levels.read(), layers.dim_product.read())
 
 
+def all_layers_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the layers in two runs, and return what another session finds under their names after each.
+
+    The schemas are those of the settings, unless a real installation is using them.
+    """
+    catalog, sightings = Catalog.from_settings(spark), scratch_folder(spark, "sightings")
+    taken, scratch = catalog.describe("bronze").get("location"), folders.qualified(spark, shared_root(spark))
+    if taken and folders.exists(spark, taken) and not folders.qualified(spark, taken).startswith(scratch):
+        raise ValueError(f"the layers in {taken} have the name {catalog.name('bronze')}; set other schemas")
+
+    for run_no in history_then_topic(Inputs(spark, data_dir), Layers(spark, scratch_folder(spark, "layers"))):
+        seen = control_totals(spark.newSession(), map(catalog.name, NAMES))
+        seen.select(F.lit(run_no).alias("run_no"), "*").write.parquet(sightings, mode="append")
+    return spark.read.parquet(sightings)
+
+
 def all_layers_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five streams side by side until the topic is quiet, and return stock, prices and alerts.
 

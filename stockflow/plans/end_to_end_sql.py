@@ -1,6 +1,7 @@
 """What the queries of `end_to_end` return, in SQL for DuckDB."""
 
 from stockflow.plans.inputs_sql import EVENTS, MESSAGES, PRODUCT_FILE, first_valid, judged, merged, totals
+from stockflow.plans.quality_sql import CHECKED_LAYERS
 
 _FROM_THE_TOPIC = f"""{MESSAGES},
 new_judged AS ({judged("ingested")}),
@@ -10,39 +11,77 @@ _FIRST_RUN = f"""{_FROM_THE_TOPIC}, {PRODUCT_FILE},
 levels AS ({totals("new_clean")}),
 dimension AS ({merged("seed", "new_clean")})"""
 
+# The layers after the raw history (judged, clean, first_dimension) and after the topic as well.
+BOTH_RUNS = f"""{EVENTS}, {_FROM_THE_TOPIC},
+added AS (FROM new_clean ANTI JOIN clean USING (event_id)),
+all_judged AS (FROM judged UNION ALL BY NAME FROM new_judged),
+all_clean AS (FROM clean UNION ALL BY NAME FROM added),
+levels AS ({totals("all_clean")}),
+first_dimension AS ({merged("product_versions", "clean")}),
+dimension AS ({merged("first_dimension", "added")})"""
+
 _PRICED_LEVELS = """
 SELECT *,
     (SELECT max(unit_price) FROM dimension d WHERE d.product_id = levels.product_id AND is_current) AS current_price
 FROM levels"""
 
-FIRST_RUN_FIGURES = f"""
-WITH {_FIRST_RUN}
-SELECT 'bronze' AS table_name, count(*) AS row_count, count(DISTINCT product_id) AS product_count,
-    sum(quantity_change)::BIGINT AS quantity_total
-FROM ingested
-UNION ALL
-SELECT 'quarantine', count(*), count(DISTINCT product_id), sum(quantity_change)::BIGINT
-FROM new_judged WHERE quarantine_reason IS NOT NULL
-UNION ALL
-SELECT 'clean', count(*), count(DISTINCT product_id), sum(quantity_change)::BIGINT FROM new_clean
-UNION ALL
-SELECT 'stock_levels', count(*), count(DISTINCT product_id), sum(quantity_on_hand)::BIGINT FROM levels
-UNION ALL
-SELECT 'dim_product', count(*), count(DISTINCT product_id), NULL FROM dimension
-UNION ALL
-SELECT 'low_stock_alerts', count(*), count(DISTINCT product_id), sum(quantity_on_hand)::BIGINT
-FROM levels WHERE quantity_on_hand < 10
-UNION ALL
-SELECT 'quarantine_summary', count(DISTINCT quarantine_reason), NULL, NULL FROM new_judged
+
+def layer_figures(raw: str, clean: str, dimension: str) -> str:
+    """The rows, products and quantity of each table and mart, given the judged raw rows and two later layers."""
+    return f"""
+    SELECT 'bronze' AS table_name, count(*) AS row_count, count(DISTINCT product_id) AS product_count,
+        sum(quantity_change)::BIGINT AS quantity_total
+    FROM {raw}
+    UNION ALL
+    SELECT 'quarantine', count(*), count(DISTINCT product_id), sum(quantity_change)::BIGINT
+    FROM {raw} WHERE quarantine_reason IS NOT NULL
+    UNION ALL
+    SELECT 'clean', count(*), count(DISTINCT product_id), sum(quantity_change)::BIGINT FROM {clean}
+    UNION ALL
+    SELECT 'stock_levels', count(*), count(DISTINCT product_id), sum(quantity_on_hand)::BIGINT FROM ({totals(clean)})
+    UNION ALL
+    SELECT 'dim_product', count(*), count(DISTINCT product_id), NULL FROM {dimension}
+    UNION ALL
+    SELECT 'low_stock_alerts', count(*), count(DISTINCT product_id), sum(quantity_on_hand)::BIGINT
+    FROM ({totals(clean)}) WHERE quantity_on_hand < 10
+    UNION ALL
+    SELECT 'quarantine_summary', count(DISTINCT quarantine_reason), NULL, NULL FROM {raw}"""
+
+
+def _control_totals(raw: str, clean: str, dimension: str) -> str:
+    rejected = f"{raw} WHERE quarantine_reason IS NOT NULL"
+    summed = {
+        "inventory_events_raw": ("quantity_change", raw),
+        "inventory_events_quarantine": ("quantity_change", rejected),
+        "inventory_events": ("quantity_change", clean),
+        "stock_levels": ("quantity_on_hand", f"({totals(clean)})"),
+        "dim_product": ("is_current::INTEGER", dimension),
+        "low_stock_alerts": ("quantity_on_hand", f"({totals(clean)}) WHERE quantity_on_hand < 10"),
+        "quarantine_summary": ("events", f"(SELECT count(*) AS events FROM {rejected} GROUP BY quarantine_reason)"),
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, coalesce(sum({value}), 0)::BIGINT AS control_total"
+        f" FROM {rows}"
+        for name, (value, rows) in summed.items()
+    )
+
+
+FIRST_RUN_FIGURES = f"WITH {_FIRST_RUN} {layer_figures('new_judged', 'new_clean', 'dimension')}"
+
+FIRST_RUN_REPORT = f"""
+WITH {_FIRST_RUN},
+judged AS (FROM new_judged), clean AS (FROM new_clean), stock_levels AS (FROM levels), dim_product AS (FROM dimension),
+quarantine AS (FROM judged WHERE quarantine_reason IS NOT NULL)
+SELECT *, max((status = 'FAIL')::INTEGER) OVER () AS exit_status FROM ({CHECKED_LAYERS})
 """
 
-PRICED_STOCK_AFTER_CATCH_UP = f"""
-WITH {EVENTS}, {_FROM_THE_TOPIC},
-added AS (FROM new_clean ANTI JOIN clean USING (event_id)),
-levels AS ({totals("(FROM clean UNION ALL BY NAME FROM added)")}),
-first_dimension AS ({merged("product_versions", "clean")}),
-dimension AS ({merged("first_dimension", "added")})
-{_PRICED_LEVELS}
+PRICED_STOCK_AFTER_CATCH_UP = f"WITH {BOTH_RUNS} {_PRICED_LEVELS}"
+
+CONTROL_TOTALS_AFTER_EACH_RUN = f"""
+WITH {BOTH_RUNS}
+SELECT 1 AS run_no, * FROM ({_control_totals("judged", "clean", "first_dimension")})
+UNION ALL
+SELECT 2, * FROM ({_control_totals("all_judged", "all_clean", "dimension")})
 """
 
 PRICED_STOCK_WITH_ALERTS = f"""

@@ -4,13 +4,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from stockflow import folders, schemas
+from stockflow.functions.events import is_price_update
 from stockflow.layers import Layers
-from stockflow.operators.cleaning import clean_events, rejected_rows
+from stockflow.operators.cleaning import clean_events, clean_price_updates, rejected_rows
+from stockflow.operators.keys import no_rows
+from stockflow.operators.marts import MARTS
 from stockflow.operators.stock import stock_levels
 from stockflow.scratch import materialize, scratch_folder
+from stockflow.sources.catalog import Catalog
 from stockflow.sources.csv_files import parse_product_lines, read_product_file, read_sheets, read_warehouse_file
-from stockflow.sources.dataset import Dataset
-from stockflow.sources.tables import Table
+from stockflow.sources.dataset import Dataset, stream_parquet
 from stockflow.sources.topics import Topic, topic_from_settings
 
 # Settings that name CSV files to use instead of the folder's tables.
@@ -48,6 +52,10 @@ class Inputs(Dataset):
         """The clean events of the raw history."""
         return self.stored.clean.read() if self.stored else clean_events(self.bronze())
 
+    def price_updates(self) -> DataFrame:
+        """The price updates among the clean events."""
+        return self.events().where(is_price_update()) if self.stored else clean_price_updates(self.bronze())
+
     def stored_events(self, *columns: str) -> DataFrame:
         """Some columns of the clean events, for reading more than once without cleaning them again."""
         events = self.events().select(*columns)
@@ -61,13 +69,22 @@ class Inputs(Dataset):
         """The stock table of the raw history."""
         return self.stored.stock_levels.read() if self.stored else stock_levels(self.events())
 
+    def mart(self, name: str) -> DataFrame:
+        """A mart, as the catalog view over its stored table. Without such a table, it is stored first."""
+        layers, source = self.stored or self.empty_layers(), MARTS[name].source
+        table = layers.tables()[source]
+        if not self.stored:
+            table.append(self.quarantine() if table is layers.quarantine else self.stock())
+        layers.catalog.publish({source: table})
+        return layers.catalog.read(name)
+
     def event_stream(self, *columns: str) -> DataFrame:
         """Some columns of the stored clean table as a stream. Without such a table, just those are stored first."""
         if self.stored:
             return self.stored.clean.stream().select(*columns)
-        clean = Table(self.spark, scratch_folder(self.spark, "clean"))
-        clean.append(self.events().select(*columns))
-        return clean.stream()
+        clean, folder = self.events().select(*columns), scratch_folder(self.spark, "clean")
+        clean.write.parquet(folder, mode="append")
+        return stream_parquet(self.spark, folder, clean.schema)
 
     def versions(self) -> DataFrame:
         """The product dimension."""
@@ -85,6 +102,11 @@ class Inputs(Dataset):
             return read_warehouse_file(self.spark, path)
         return self.read("warehouse_sites")
 
+    def supply_terms(self) -> DataFrame:
+        """How each warehouse can get each product. A folder without that table has no terms."""
+        is_given = folders.exists(self.spark, self.path("supply_terms"))
+        return self.read("supply_terms") if is_given else no_rows(self.spark, schemas.SUPPLY_TERMS)
+
     def invoice_lines(self) -> DataFrame:
         """The invoice lines of all sheets."""
         if path := self.spark.conf.get(WORKBOOK_SETTING, None):
@@ -92,5 +114,6 @@ class Inputs(Dataset):
         return self.read("retail_transactions")
 
     def empty_layers(self) -> Layers:
-        """Layers in a new scratch folder."""
-        return Layers(self.spark, scratch_folder(self.spark, "layers"))
+        """Layers in a new scratch folder, with a catalog schema of their own."""
+        root = scratch_folder(self.spark, "layers")
+        return Layers(self.spark, root, catalog=Catalog.for_scratch(self.spark, root))

@@ -25,7 +25,7 @@ class Monitor:
     """A stream that is ready to start, and the table that it keeps in `folder`."""
 
     folder: str
-    table: Table | KeyedTable
+    table: Table
     stream: Callable[[StreamOptions], StreamingQuery]
 
     def start(self, interval: timedelta | None = None) -> StreamingQuery:
@@ -46,7 +46,7 @@ def hourly_flows(inputs: Inputs, folder: str) -> Monitor:
 
 def alert_log(inputs: Inputs, folder: str) -> Monitor:
     """Every raising and clearing of a low-stock alert."""
-    alerts = Table(inputs.spark, f"{folder}/table")
+    alerts = Table(inputs.spark, f"{folder}/table", keys=["event_id"])
     balances = KeyedTable(inputs.spark, f"{folder}/balances", STOCK_POSITION)
     events = inputs.event_stream(*stock.ALERT_COLUMNS)
     return Monitor(folder, alerts, partial(stock.start_low_stock_alerts, events, alerts, balances))
@@ -55,15 +55,15 @@ def alert_log(inputs: Inputs, folder: str) -> Monitor:
 def price_responses(inputs: Inputs, folder: str) -> Monitor:
     """What sold in the hour after each price update."""
     responses = KeyedTable(inputs.spark, f"{folder}/table", ["event_id"])
-    timeline = Table(inputs.spark, f"{folder}/timeline")
-    events = inputs.event_stream(*prices.RESPONSE_COLUMNS)
+    timeline = Table(inputs.spark, f"{folder}/timeline", keys=["event_id"])
+    events = inputs.event_stream(*prices.RESPONSE_COLUMNS, "kafka_timestamp")
     return Monitor(folder, responses, partial(prices.start_price_responses, events, timeline, responses))
 
 
 def enriched_events(inputs: Inputs, folder: str) -> Monitor:
     """Each clean event with the attributes that its product and warehouse had when it passed."""
-    enriched = Table(inputs.spark, f"{folder}/table")
-    events = inputs.event_stream("event_id", "event_type", *STOCK_POSITION)
+    enriched = Table(inputs.spark, f"{folder}/table", keys=["event_id"])
+    events = inputs.event_stream("event_id", "event_type", *STOCK_POSITION, "kafka_timestamp")
     stream = partial(silver.start_enrichment, events, inputs.versions, inputs.warehouses(), enriched)
     return Monitor(folder, enriched, stream)
 
@@ -76,7 +76,7 @@ def rejection_rates(inputs: Inputs, folder: str) -> Monitor:
 
 def feed_sessions(inputs: Inputs, folder: str) -> Monitor:
     """The periods in which each warehouse was sending."""
-    sessions = Table(inputs.spark, f"{folder}/table")
+    sessions = KeyedTable(inputs.spark, f"{folder}/table", ["warehouse_id"])
     return Monitor(folder, sessions, partial(feed.start_sessions, inputs.bronze_stream(), sessions))
 
 
@@ -91,7 +91,7 @@ def stored_monitor(spark: SparkSession, root: str, name: str) -> Monitor:
     inputs = Inputs(spark, root)
     if not inputs.stored:
         raise FileNotFoundError(f"there is no raw table under {root}")
-    return MONITORS[name](inputs, inputs.stored.path(f"monitors/{name}/v{inputs.stored.clean.version():08d}"))
+    return MONITORS[name](inputs, inputs.stored.path(f"monitors/{name}"))
 
 
 def hourly_movements_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def sales_after_price_change_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def event_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean events with their product and warehouse attributes into a table, and return it."""
-    return enriched_events(Inputs(spark, data_dir), scratch_folder(spark, "monitor")).refresh()
+    return enriched_events(Inputs(spark, data_dir), scratch_folder(spark, "monitor")).refresh().drop("kafka_timestamp")
 
 
 def quarantine_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.domain import HISTORY_START, STOCK_POSITION
 from stockflow.functions.clock import arrival_date
 from stockflow.operators.forecast import daily_sales, forecast_week, with_actual_sales
-from stockflow.operators.replenishment import plan_lines, stock_targets
+from stockflow.operators.replenishment import plan_lines, stock_targets, with_supply_terms
 from stockflow.operators.risk import low_stock_chances
 from stockflow.operators.segments import movement_mix, segment_products
 from stockflow.plans.inputs import Inputs
@@ -40,4 +40,5 @@ def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     tomorrow = inputs.bronze().agg(F.max(arrival_date()) + 1).first()[0] or HISTORY_START.date()
     events = inputs.stored_events("event_type", *STOCK_POSITION, "movement_type", "quantity_change", "event_ts")
     forecast = forecast_week(materialize(daily_sales(events)), tomorrow)
-    return plan_lines(materialize(stock_targets(events, forecast, inputs.warehouses())), inputs.versions())
+    lines = plan_lines(materialize(stock_targets(events, forecast, inputs.warehouses())), inputs.versions())
+    return with_supply_terms(lines, inputs.supply_terms())

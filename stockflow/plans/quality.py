@@ -6,6 +6,7 @@ from stockflow.domain import LOG_POSITION, STOCK_KEY
 from stockflow.jobs.dimension import merge_prices, seed_once
 from stockflow.jobs.quality import run_checks
 from stockflow.operators import checks, history_checks
+from stockflow.operators.marts import with_marts
 from stockflow.operators.stock import stock_levels
 from stockflow.operators.suite import INPUT_RULES, rule_violations
 from stockflow.plans.inputs import Inputs
@@ -22,12 +23,12 @@ def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_prices(dimension, clean)
     layers = {
         "bronze": inputs.bronze(),
-        "quarantine": inputs.quarantine(),
+        "quarantine": materialize(inputs.quarantine().select("quarantine_reason", "kafka_timestamp")),
         "clean": clean,
         "stock_levels": materialize(stock_levels(clean)),
         "dim_product": dimension.read(),
     }
-    return run_checks(layers)
+    return run_checks(with_marts(layers))
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def check_restock_never_negative(spark: SparkSession, data_dir: str) -> DataFram
 def check_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows against the clean, quarantined and repeated ones, per day and overall."""
     inputs = Inputs(spark, data_dir)
-    return checks.daily_reconciliation(inputs.bronze(), inputs.events(), inputs.quarantine())
+    return checks.daily_reconciliation(inputs.bronze(), inputs.stored and (inputs.events(), inputs.quarantine()))
 
 
 def check_versions_no_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

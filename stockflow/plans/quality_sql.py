@@ -65,15 +65,18 @@ _SUITE_COUNTS = " UNION ALL ".join(
     for table, check, offenders in _SUITE
 )
 
-SUITE_REPORT = f"""
-WITH {EVENTS},
-stock_levels AS (FROM stock),
-dim_product AS ({merged("product_versions", "clean")}),
-low_stock_alerts AS (FROM stock WHERE quantity_on_hand < 10),
+# The report on the tables judged, quarantine, clean, stock_levels and dim_product.
+CHECKED_LAYERS = f"""
+WITH low_stock_alerts AS (FROM stock_levels WHERE quantity_on_hand < 10),
 quarantine_summary AS (SELECT DISTINCT quarantine_reason FROM quarantine)
 SELECT *, if(violations = 0, 'PASS', 'FAIL') AS status FROM ({_SUITE_COUNTS})
 """
 
+SUITE_REPORT = f"""
+WITH {EVENTS}, stock_levels AS (FROM stock), dim_product AS ({merged("product_versions", "clean")})
+FROM ({CHECKED_LAYERS})
+"""
+
 RULE_VIOLATIONS = " UNION ALL ".join(
     [
         _offending_values("bronze_events", "event_id", "not_null", "event_id IS NULL"),

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import schemas
 from stockflow.domain import LOG_POSITION, STOCK_POSITION
-from stockflow.jobs.marts import publish_quarantine_summary
 from stockflow.jobs.silver import rebuild, repair
 from stockflow.operators.cleaning import layer_counts, rule_outcome_counts, validate
 from stockflow.operators.feed import counts_by
 from stockflow.plans.inputs import Inputs
 from stockflow.streaming.runner import finish
-from stockflow.streaming.silver import lanes_for, start_bounded_clean, start_quarantine
+from stockflow.streaming.silver import start_bounded_clean, start_quarantine
 
 
 def silver_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +24,8 @@ def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw stream, dropping repeats within the lateness allowance, and return the clean table."""
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
-    lanes = lanes_for(inputs.bronze())
     finish(
-        start_bounded_clean(inputs.bronze_stream(), layers.clean, layers.options("clean"), lanes=lanes),
+        start_bounded_clean(inputs.bronze_stream(), layers.clean, layers.options("clean")),
         start_quarantine(inputs.bronze_stream(), layers.quarantine, layers.options("quarantine")),
     )
     return layers.clean.read()
@@ -55,7 +53,7 @@ def silver_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the mart of rejected events by reason."""
-    return publish_quarantine_summary(Inputs(spark, data_dir).quarantine())
+    return Inputs(spark, data_dir).mart("quarantine_summary")
 
 
 def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +71,5 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
     rebuild(inputs.bronze(), layers.clean, layers.quarantine)
-    outcomes = repair(layers.clean, layers.quarantine, inputs.versions(), inputs.warehouses())
+    outcomes = repair(layers.clean, layers.quarantine, layers.recovered, inputs.versions(), inputs.warehouses())
     return outcomes.select(*LOG_POSITION, "event_id", "quarantine_reason", *STOCK_POSITION, "outcome")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.jobs.marts import publish_low_stock
-from stockflow.jobs.stock import merge_movements
+from stockflow.jobs.stock import merge_movements, open_stock
 from stockflow.operators import ledger, stock
 from stockflow.operators.feed import arrival_days, last_arrival_day
+from stockflow.operators.transfers import reconcile_transfers
 from stockflow.plans.inputs import Inputs
+from stockflow.scratch import scratch_folder
 from stockflow.streaming.runner import finish
 from stockflow.streaming.stock import LEVEL_COLUMNS, start_stock_levels
 
@@ -22,15 +23,14 @@ def stock_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_levels_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the clean movements into a stored copy of the opening stock, and return that table."""
     inputs = Inputs(spark, data_dir)
-    levels = inputs.empty_layers().stock_levels
-    levels.replace(inputs.read("opening_stock"))
-    merge_movements(levels, inputs.events(), label="raw-history")
-    return levels.read()
+    levels = open_stock(spark, scratch_folder(spark, "stock"), inputs.read("opening_stock"))
+    merge_movements(levels, inputs.events(), batch=1)
+    return levels.read().drop("last_batch")
 
 
 def low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the mart of stock rows with fewer than ten units."""
-    return publish_low_stock(Inputs(spark, data_dir).stock())
+    return Inputs(spark, data_dir).mart("low_stock_alerts")
 
 
 def stock_by_product_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,9 @@ def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def movement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movements whose quantity is far from usual for their type, such as keying errors."""
     return stock.unusual_movements(Inputs(spark, data_dir).events())
+
+
+def transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer against what its receiver booked: in transit, short, or received without a dispatch."""
+    inputs = Inputs(spark, data_dir)
+    return reconcile_transfers(inputs.events(), inputs.read("transfer_notes"))

@@ -127,3 +127,26 @@ centred AS (
 SELECT *, median(abs(quantity_change - usual_quantity)) OVER (PARTITION BY movement_type) AS usual_deviation
 FROM centred QUALIFY usual_deviation > 0 AND abs(quantity_change - usual_quantity) > 10 * usual_deviation
 """
+
+RECONCILED_TRANSFERS = f"""
+WITH {EVENTS},
+sent AS (FROM movements WHERE movement_type = 'TRANSFER' AND units < 0),
+ids AS (SELECT event_id FROM sent UNION SELECT event_id FROM transfer_notes WHERE event_id IS NOT NULL),
+sides AS (
+    SELECT event_id, product_id, warehouse_id AS from_warehouse_id,
+        (SELECT to_warehouse_id FROM transfer_notes n WHERE n.event_id = ids.event_id AND to_warehouse_id IS NOT NULL
+         ORDER BY note_id DESC LIMIT 1) AS to_warehouse_id,
+        event_ts AS sent_at, -units AS units_sent,
+        (SELECT coalesce(sum(units_received), 0)::BIGINT FROM transfer_notes n WHERE n.event_id = ids.event_id)
+            AS units_received
+    FROM ids LEFT JOIN sent USING (event_id)),
+outcomes AS (
+    SELECT *,
+        CASE WHEN units_sent IS NULL THEN 'no_dispatch' WHEN to_warehouse_id IS NULL THEN 'unrouted'
+             WHEN units_received = units_sent THEN 'received' WHEN units_received > units_sent THEN 'over'
+             WHEN event_id IN (SELECT event_id FROM transfer_notes WHERE is_final) THEN 'short'
+             ELSE 'in_transit' END AS status
+    FROM sides)
+SELECT * EXCLUDE (status), if(status = 'in_transit', units_sent - units_received, 0) AS units_in_transit, status
+FROM outcomes
+"""

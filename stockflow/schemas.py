@@ -95,3 +95,20 @@ INVOICE_LINES = _schema(
     customer_id=LongType(),
     country=StringType(),
 )
+
+TRANSFER_NOTES = _schema(
+    note_id=LongType(),
+    noted_at=TimestampType(),
+    event_id=StringType(),
+    to_warehouse_id=StringType(),
+    units_received=IntegerType(),
+    is_final=BooleanType(),
+)
+
+SUPPLY_TERMS = _schema(
+    product_id=StringType(),
+    warehouse_id=StringType(),
+    lead_time_days=IntegerType(),
+    pack_size=IntegerType(),
+    transfer_cost=DoubleType(),
+)

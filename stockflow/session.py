@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A table has a folder per batch, and a few hundred small ones are listed faster without a Spark job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 # These cannot change once Spark runs, so only the `settings` of `build_session` override them.
@@ -22,6 +20,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams of all layers together compile more classes per batch than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise a session sees a catalog table as it first read it, until it is told to refresh it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
 }
 
 
@@ -38,6 +38,12 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
+def parallel_parts(spark: SparkSession) -> int:
+    """Into how many parts to split what every batch commits part by part. One machine gets at most one per core."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(parts, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else parts
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings inside the block only. A stream started there keeps them for as long as it runs."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import folders, schemas
 from stockflow.functions.clock import arrival_date
-from stockflow.sources.tables import no_rows
+from stockflow.operators.keys import no_rows
 
 _DAY_PREFIX = "arrival_date="
 _LOAD_PREFIX = "load="

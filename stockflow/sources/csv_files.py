@@ -8,8 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stockflow import folders, schemas
 from stockflow.functions.text import parse_decimal
-from stockflow.operators.keys import stack
-from stockflow.sources.tables import no_rows
+from stockflow.operators.keys import no_rows, stack
 
 # RFC 4180: a quote is escaped by doubling it, a backslash is ordinary, and blanks belong to the value.
 DIALECT = {
@@ -53,7 +52,7 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     swallow the next record. Empty and missing fields are null, as is a price that is no number.
     """
     line = F.col("line_text")
-    is_record = (F.trim(line) != "") & (line != ",".join(schemas.PRODUCT_FILE.names))
+    is_record = line.rlike(r"\S") & (line != ",".join(schemas.PRODUCT_FILE.names))
     records = lines.where(is_record).select(
         "line_no", F.from_csv(line, schemas.PRODUCT_FILE.toDDL(), DIALECT).alias("record")
     )

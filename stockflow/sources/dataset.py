@@ -16,6 +16,8 @@ INPUT_SCHEMAS = {
     "opening_stock": schemas.STOCK_LEVELS,
     "retail_transactions": schemas.INVOICE_LINES,
     "warehouse_sites": schemas.WAREHOUSES,
+    "supply_terms": schemas.SUPPLY_TERMS,
+    "transfer_notes": schemas.TRANSFER_NOTES,
 }
 
 

@@ -1,224 +1,156 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat.
+"""Stored tables: partitioned folders of Parquet or ORC files, which any Spark session reads as they are.
 
-Each write goes to a staging folder and is then renamed to `<table>/v<version>/<label>`. An append
-joins the newest version and a replacement opens the next, so no write touches a file that a reader
-may be using. A label that the table already has is not written again, which turns the redelivery
-of a micro-batch into a no-op.
-
-Like streaming checkpoints, this needs a file system with atomic renames. Appends may run side by
-side, but nothing else may write to a table while it is being replaced.
+Rows are added by Spark's append and changed by its dynamic partition overwrite. A write that fails
+in a task leaves the table as it was. One that dies while it commits may leave some partitions new
+and others old, so every job that writes here is built to be run again. A table has one writer.
 """
 
-import re
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from stockflow import folders
-from stockflow.operators.keys import join_null_safe
-from stockflow.scratch import with_known_size
+from stockflow.domain import LOG_POSITION
+from stockflow.functions.clock import arrival_week
+from stockflow.operators.keys import join_null_safe, no_rows
+from stockflow.scratch import materialize, scratch_scope
+from stockflow.session import parallel_parts
 
-_REVISION = "_revision"
+FORMAT_SETTING = "spark.stockflow.format"
+BUCKETS_SETTING = "spark.stockflow.buckets"
 
 
 class SchemaMismatchError(ValueError):
     """Rows were offered to a table whose columns have other names or types."""
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
 class Table:
-    """A table that can be appended to, replaced, and read as a batch or as a stream."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        """`schema` lets the table be read and checked before anything has been written to it."""
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._declared = schema
-        self._stored_schemas: dict[int, StructType] = {}
+    """Rows with a `kafka_timestamp`, in one folder per week of arrival. `keys` identify a row."""
 
-    def version(self) -> int:
-        """How often the table has been replaced."""
-        names = folders.matching_names(self.spark, f"{self.path}/v[0-9]*")
-        return max((int(name[1:]) for name in names), default=0)
+    partition, partition_type = "arrival_week", "date"
 
-    def labels(self, version: int) -> list[str]:
-        """The labels of the writes that make up a version."""
-        return folders.matching_names(self.spark, f"{self._folder(version)}/*")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, keys: Sequence[str] = LOG_POSITION
+    ):
+        """`schema` lets the table be read and checked before it has any rows."""
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
+        self.format = spark.conf.get(FORMAT_SETTING, "parquet")
+        self._declared, self._stored = schema, None
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the stored rows, without the partition column."""
+        if self._stored is None and self.partitions():
+            self._stored = self.spark.read.load(self.path, self.format).drop(self.partition).schema
+        if not (self._stored or self._declared):
+            raise FileNotFoundError(f"{self.path} has neither rows nor a declared schema")
+        return self._stored or self._declared
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
-        return folders.exists(self.spark, self._folder(self.version()))
+        return folders.exists(self.spark, f"{self.path}/_SUCCESS") or bool(self.partitions())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has been completed, in this version or an earlier one."""
-        return bool(folders.matching_names(self.spark, f"{self.path}/v[0-9]*/{_checked(label)}"))
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have a folder."""
+        names = folders.matching_names(self.spark, self._folder("*"))
+        return [name.partition("=")[2] for name in names]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of replaced versions. They are left for the owner's retention policy."""
-        names = folders.matching_names(self.spark, f"{self.path}/v[0-9]*")
-        return [f"{self.path}/{name}" for name in names[:-1]]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows belong in."""
+        return [value for (value,) in rows.select(self._placement().cast("string")).distinct().collect()]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the newest or an earlier version. Later writes do not change the returned DataFrame."""
-        version = self.version() if version is None else version
-        return self._read(version, self.labels(version))
-
-    def read_labelled(self, prefix: str) -> DataFrame:
-        """The rows of the newest version that were written under a label with this prefix."""
-        version = self.version()
-        return self._read(version, [label for label in self.labels(version) if label.startswith(prefix)])
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all partitions, or of some without opening the others."""
+        present = [value for value in self.partitions() if partitions is None or value in partitions]
+        if not present:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.load([self._folder(value) for value in present], self.format, self.schema)
 
     def stream(self) -> DataFrame:
-        """The rows of the present version and all that are appended to it later."""
-        version = self.version()
-        return self.spark.readStream.schema(self._required_schema(version)).parquet(f"{self._folder(version)}/*")
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, matching columns by name. Nothing happens if the table has `label` already."""
-        if label and self.has(label):
-            return
-        version = self.version()
-        schema = self._schema(version) or rows.schema
-        expected = {field.name: field.dataType.simpleString() for field in schema}
-        if dict(rows.dtypes) != expected:
-            raise SchemaMismatchError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}")
-        staged = folders.staging(self.path)
-        rows.select(*schema.names).write.parquet(staged)
-        folders.publish(self.spark, staged, f"{self._folder(version)}/{label or uuid.uuid4().hex}")
-        self._stored_schemas[version] = schema
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows` the whole table; they may derive from it. Nothing happens if it has `label`."""
-        if label and self.has(label):
-            return
-        version = self.version() + 1
-        staged = folders.staging(self.path)
-        rows.write.parquet(f"{staged}/{label or uuid.uuid4().hex}")
-        folders.publish(self.spark, staged, self._folder(version))
-        self._stored_schemas[version] = rows.schema
+        """The rows that are in the table, and all that are appended to it later."""
+        return self.spark.readStream.load(self._folder("*"), self.format, self.schema, recursiveFileLookup=True)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, matching columns by name."""
+        self._write(self._conforming(rows), "append")
+
+    @scratch_scope()
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose keys are not in their partition yet, which completes an append that was cut off."""
+        rows = materialize(self._conforming(rows))
+        self.append(join_null_safe(rows, self.read(self.partitions_of(rows)).select(*self.keys), self.keys, "anti"))
+
+    @scratch_scope()
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table. They may derive from it, and may have other columns."""
+        emptied = set(self.partitions())
+        if emptied:
+            rows = materialize(rows)
+            emptied -= set(self.partitions_of(rows))
+        self._write(rows, "overwrite")
+        for value in emptied:
+            rows.limit(0).write.save(self._folder(value), self.format, "overwrite")
 
     def rename_column(self, old: str, new: str) -> None:
-        """Rename a stored column. Parquet finds columns by name, so the rows are written anew."""
-        self.replace(_renamed(self.read(), old, new))
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
-
-    def _read(self, version: int, labels: list[str]) -> DataFrame:
-        schema = self._required_schema(version)
-        if not labels:
-            return no_rows(self.spark, schema)
-        # Spark takes two scans of one folder for equal, whenever they were listed; so name its parts.
-        return self.spark.read.schema(schema).parquet(*(f"{self._folder(version)}/{label}" for label in labels))
-
-    def _schema(self, version: int) -> StructType | None:
-        if version not in self._stored_schemas:
-            labels = self.labels(version)
-            if not labels:
-                return self._declared
-            self._stored_schemas[version] = self.spark.read.parquet(f"{self._folder(version)}/{labels[0]}").schema
-        return self._stored_schemas[version]
-
-    def _required_schema(self, version: int) -> StructType:
-        schema = self._schema(version)
-        if schema is None:
-            raise FileNotFoundError(f"{self.path} has neither rows nor a declared schema")
-        return schema
+        """Rename a stored column. The files find columns by name, so the rows are written anew."""
+        if old not in self.schema.names or new in self.schema.names:
+            raise SchemaMismatchError(f"cannot rename {old} to {new} among {self.schema.names}")
+        self.replace(self.read().withColumnRenamed(old, new))
 
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition}={value}"
 
-class KeyedTable:
-    """A table that is updated by key at a cost that follows the size of the change.
+    def _placement(self) -> Column:
+        return arrival_week()
 
-    An update appends only the changed rows. Reading hides the rows that they supersede, and after
-    `compact_after` updates the table is written anew without them. There may be one writer.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | None = None,
-        replaceable: str = "true",
-        compact_after: int = 16,
-    ):
-        """Null is a key value like any other. Updates supersede only rows that meet `replaceable`."""
-        stored = schema and StructType([*schema, StructField(_REVISION, IntegerType())])
-        self.changes = Table(spark, path, stored)
-        self.keys = keys
-        self.replaceable = replaceable
-        self.compact_after = compact_after
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition, self._placement())
 
-    def exists(self) -> bool:
-        """Whether anything has been written to the table."""
-        return self.changes.exists()
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has been completed."""
-        return self.changes.has(label)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that replacements and compactions have left behind."""
-        return self.changes.superseded_folders()
-
-    def read(self) -> DataFrame:
-        """The rows as they stand now; later writes do not change the returned DataFrame."""
-        version = self.changes.version()
-        rows = self.changes.read(version)
-        return self._without_superseded(rows) if self._is_updated(version) else rows.drop(_REVISION)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that an update of the keys in `wanted` would supersede.
-
-        They are picked before anything else, so a few keys cost one scan of the table and no shuffle of it.
-        """
-        version = self.changes.version()
-        replaceable = self.changes.read(version).where(self.replaceable)
-        rows = join_null_safe(replaceable, wanted.select(*self.keys), self.keys, "left_semi")
-        return self._without_superseded(with_known_size(rows)) if self._is_updated(version) else rows.drop(_REVISION)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put `rows` in the place of the stored rows with their keys, unless the table has `label`."""
-        revision = len(self.changes.labels(self.changes.version()))
-        self.changes.append(rows.withColumn(_REVISION, F.lit(revision)), label)
-        if revision >= self.compact_after:
-            self.compact()
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows` the whole table, unless it has `label`."""
-        self.changes.replace(rows.withColumn(_REVISION, F.lit(0)), label)
-
-    def rename_column(self, old: str, new: str) -> None:
-        """Rename a stored column that neither the keys nor `replaceable` use."""
-        self.replace(_renamed(self.read(), old, new))
-
-    def compact(self) -> None:
-        """Write the table anew without its superseded rows, and so that a lookup can skip the final ones."""
-        self.replace(self.read().hint("rebalance").sortWithinPartitions(F.expr(self.replaceable), *self.keys))
+    def _conforming(self, rows: DataFrame) -> DataFrame:
+        self._declared = self._declared or rows.schema
+        expected = {field.name: field.dataType.simpleString() for field in self.schema}
+        if dict(rows.dtypes) != expected:
+            raise SchemaMismatchError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}")
+        return rows.select(*expected)
 
-    def _is_updated(self, version: int) -> bool:
-        return len(self.changes.labels(version)) > 1
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        self._placed(rows).write.save(self.path, self.format, mode, self.partition, partitionOverwriteMode="dynamic")
+        self._stored = rows.schema
 
-    def _without_superseded(self, rows: DataFrame) -> DataFrame:
-        newest = rows.where(F.col(_REVISION) > 0).groupBy(*self.keys).agg(F.max(_REVISION).alias("_newest"))
-        superseded = (F.col(_REVISION) < F.col("_newest")) & F.expr(self.replaceable)
-        return join_null_safe(rows, newest, self.keys, "left_anti", superseded).drop(_REVISION)
 
+class KeyedTable(Table):
+    """Rows in hash buckets of their `keys`, so that an update rewrites only the buckets that it touches."""
 
-def _renamed(rows: DataFrame, old: str, new: str) -> DataFrame:
-    if old not in rows.columns or new in rows.columns:
-        raise SchemaMismatchError(f"cannot rename {old} to {new} among {rows.columns}")
-    return rows.withColumnRenamed(old, new)
+    partition, partition_type = "bucket", "string"
 
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None):
+        """Null is a key value like any other."""
+        super().__init__(spark, path, schema, keys)
 
-def _checked(label: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label):
-        raise ValueError(f"{label!r} cannot be a label, because it is not a plain folder name")
-    return label
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows with the keys in `wanted`."""
+        return join_null_safe(self.read(self.partitions_of(wanted)), wanted.select(*self.keys), self.keys, "semi")
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the buckets that they fall into."""
+        self._write(self._conforming(rows), "overwrite")
+
+    @scratch_scope()
+    def upsert(self, rows: DataFrame) -> None:
+        """Put `rows` in the place of the stored rows with their keys."""
+        if self.partitions():
+            changed = materialize(self._conforming(rows))
+            stored = self.read(self.partitions_of(changed))
+            rows = changed.union(join_null_safe(stored, changed.select(*self.keys), self.keys, "anti"))
+        self.rewrite(rows)
+
+    def _placement(self) -> Column:
+        """A bucket's name states how many there are, so the setting counts only for a table's first rows."""
+        named = (int(value.partition("-of-")[2]) for value in self.partitions())
+        buckets = next(named, None) or int(self.spark.conf.get(BUCKETS_SETTING, None) or parallel_parts(self.spark))
+        return F.concat(F.pmod(F.xxhash64(*self.keys), F.lit(buckets)), F.lit(f"-of-{buckets}"))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return super()._placed(rows).hint("rebalance", self.partition)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.operators.feed import SESSION_SILENCE, rejection_rates, sending_sessions
 from stockflow.session import session_settings
-from stockflow.sources.tables import KeyedTable, Table
+from stockflow.sources.tables import KeyedTable
 from stockflow.streaming.runner import Batch, StreamOptions, start_batches, start_updating
 from stockflow.streaming.state import small_state
 
@@ -24,7 +24,7 @@ def start_rejection_rates(bronze: DataFrame, rates: KeyedTable, options: StreamO
 
 
 def start_sessions(
-    bronze: DataFrame, sessions: Table, options: StreamOptions, silence: timedelta = SESSION_SILENCE
+    bronze: DataFrame, sessions: KeyedTable, options: StreamOptions, silence: timedelta = SESSION_SILENCE
 ) -> StreamingQuery:
     """Keep the periods in which each warehouse was sending.
 
@@ -32,7 +32,7 @@ def start_sessions(
     """
 
     def store(batch: Batch) -> None:
-        sessions.replace(batch.rows, batch.label)
+        sessions.replace(batch.rows)
 
     with session_settings(bronze.sparkSession, _MERGE_SESSIONS_EARLY), small_state(bronze.sparkSession):
-        return start_batches(sending_sessions(bronze, silence), sessions, options, store, "complete")
+        return start_batches(sending_sessions(bronze, silence), options, store, "complete")

@@ -27,29 +27,29 @@ def start_price_history(
     """Merge each batch's price updates into the dimension; see `merge_prices`."""
 
     def store(batch: Batch) -> None:
-        merge_prices(dimension, batch.rows, batch.label, skip_stale)
+        merge_prices(dimension, batch.rows, skip_stale)
 
     # Spark cannot prune the columns of a batch for the function that receives it.
-    return start_batches(events.where(is_price_update()).select(*HISTORY_COLUMNS), dimension, options, store)
+    return start_batches(events.where(is_price_update()).select(*HISTORY_COLUMNS), options, store)
 
 
 def start_price_responses(
     events: DataFrame,
-    timeline: Table,
+    seen: Table,
     responses: KeyedTable,
     options: StreamOptions,
     period: timedelta = RESPONSE_PERIOD,
 ) -> StreamingQuery:
     """Keep the sales that followed each price update in `responses`, keyed by `event_id`.
 
-    Either side may come first and any time late, so both are kept in the table `timeline`. A batch
-    recounts only the updates that its rows can affect.
+    Either side may come first and any time late, so both are kept in the table `seen`, which has the
+    same key. A batch recounts only the updates that its rows can affect.
     """
 
     def store(batch: Batch) -> None:
-        had_rows = timeline.exists()
-        timeline.append(batch.rows, batch.label)
-        affected = timeline_around(timeline.read(), batch.rows, period) if had_rows else timeline.read()
-        responses.upsert(sales_after_changes(affected, period), batch.label)
+        had_rows = seen.exists()
+        batch.append(batch.rows, seen)
+        affected = timeline_around(seen.read(), batch.rows, period) if had_rows else seen.read()
+        responses.upsert(sales_after_changes(affected.drop("kafka_timestamp"), period))
 
-    return start_batches(price_and_sale_timeline(events), responses, options, store)
+    return start_batches(price_and_sale_timeline(events), options, store)

@@ -1,7 +1,6 @@
 """How every stream is started, how its batches reach a table exactly once, and how it is awaited."""
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -10,6 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stockflow import folders
 from stockflow.functions.clock import interval_text
 from stockflow.scratch import scratch_scope
 from stockflow.sources.tables import KeyedTable, Table
@@ -28,32 +28,28 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Its `label` stays the same when it is delivered again after a failure."""
+    """One micro-batch."""
 
     rows: DataFrame
     number: int
-    label: str
+    is_retry: bool
+    """Whether an earlier run began this batch, and so may have stored any part of it."""
+
+    def append(self, rows: DataFrame, target: Table) -> None:
+        """Append what was made of this batch. Only a retry looks at what the table has already."""
+        (target.append_missing if self.is_retry else target.append)(rows)
 
 
 def start_batches(
-    stream: DataFrame,
-    target: Table | KeyedTable,
-    options: StreamOptions,
-    store: Callable[[Batch], None],
-    mode: str = "append",
+    stream: DataFrame, options: StreamOptions, store: Callable[[Batch], None], mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each micro-batch to `store`, whose last act must be to write `target` under the batch's label."""
-    query_id: Future[str] = Future()
+    """Hand each micro-batch to `store`. After a failure it gets the batch again, and must end up with the same."""
+    # Spark logs a batch's offsets before it runs it.
+    begun = folders.matching_names(stream.sparkSession, f"{options.checkpoint}/offsets/*")
 
     def handle(rows: DataFrame, number: int) -> None:
-        # The query id lives in the checkpoint, so numbers that restart under a new one do not clash.
-        label = f"{query_id.result()}-{number:08d}"
-        if target.has(label):
-            # The rows are stored already, but the stream's state advances only if they are computed.
-            rows.write.save(format="noop", mode="append")
-        else:
-            with scratch_scope():
-                store(Batch(rows, number, label))
+        with scratch_scope():
+            store(Batch(rows, number, is_retry=str(number) in begun))
         if options.after_batch:
             options.after_batch(number)
 
@@ -62,25 +58,22 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(options.interval))
-    query = writer.start(queryName=options.checkpoint, checkpointLocation=options.checkpoint)
-    query_id.set_result(query.id)
-    return query
+    return writer.start(queryName=options.checkpoint, checkpointLocation=options.checkpoint)
 
 
 def start_appending(stream: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
     """Append each row of a stream to a table."""
-    return start_batches(stream, target, options, lambda batch: target.append(batch.rows, batch.label))
+    return start_batches(stream, options, lambda batch: batch.append(batch.rows, target))
 
 
 def start_updating(aggregate: DataFrame, target: KeyedTable, options: StreamOptions) -> StreamingQuery:
-    """Mirror a running aggregate in a table. Each batch writes only the groups that it changed."""
+    """Mirror a running aggregate in a table. Each batch writes only the buckets in which it changed a group."""
 
     def store(batch: Batch) -> None:
         # The first batch has all groups, and the table may hold others from an abandoned checkpoint.
-        write = target.replace if batch.number == 0 else target.upsert
-        write(batch.rows, batch.label)
+        (target.replace if batch.number == 0 else target.upsert)(batch.rows)
 
-    return start_batches(aggregate, target, options, store, "update")
+    return start_batches(aggregate, options, store, "update")
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """From the raw stream into the clean and quarantine tables.
 
-Repeated deliveries can be removed in two ways. `start_exact_clean` never loses an event, and looks
-each batch's ids up in the clean table. `start_bounded_clean` keeps the ids of a few hours of event
-time as the stream's state, and drops the events that come later than that.
+Repeated deliveries can be removed in two ways. `start_exact_clean` never loses an event, and keeps
+every id in the stream's state, on the executors' disks. `start_bounded_clean` keeps the ids of a few
+hours of event time, and drops the events that come later than that. Neither reads the clean table,
+except to finish a batch that failed.
 """
 
 from collections.abc import Callable
@@ -13,20 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow import schemas
-from stockflow.domain import LATENESS_ALLOWANCE, LOG_POSITION
+from stockflow.domain import ARRIVAL_ORDER, LATENESS_ALLOWANCE, LOG_POSITION
 from stockflow.functions.clock import interval_text
 from stockflow.functions.events import is_timed
-from stockflow.operators.cleaning import first_arrivals, not_yet_clean, rejected_rows, valid_deliveries
+from stockflow.operators.cleaning import not_yet_clean, rejected_rows, valid_deliveries
 from stockflow.operators.enrichment import enrich
-from stockflow.operators.sketches import frequent_values
-from stockflow.scratch import is_small
+from stockflow.operators.keys import stack
 from stockflow.session import session_settings
 from stockflow.sources.tables import Table
 from stockflow.streaming.runner import Batch, StreamOptions, start_appending, start_batches
 from stockflow.streaming.state import large_state
 
-# The copies of one id are a flood if they have this share of the rows, and are then spread over this many lanes.
-FLOOD_SHARE = 0.001
+# The copies of one id are first thinned out in this many separate groups, so that no task gets a flood of them.
 FLOOD_LANES = 1024
 
 # The batch without rows at the end of a run is what puts the new watermark into force.
@@ -39,48 +38,51 @@ def start_quarantine(bronze: DataFrame, quarantine: Table, options: StreamOption
 
 
 def start_exact_clean(
-    bronze: DataFrame, clean: Table, options: StreamOptions, memory: timedelta | None = None
+    bronze: DataFrame, clean: Table, options: StreamOptions, recovered: DataFrame | None = None
 ) -> StreamingQuery:
     """Append the first valid delivery of each event that is not clean yet, however late it is.
 
-    Every batch scans the ids of the whole clean table, unless a `memory` limits how long after an
-    event's arrival a repeat is recognised.
+    The state counts each id's deliveries, and an id is new if all of them are in the present batch.
+    Unlike `dropDuplicates`, a count thins a flood of one id out before the shuffle. The events in the
+    stream `recovered` have become clean by another way, and count as delivered.
     """
+    deliveries = valid_deliveries(bronze)
+    seen = deliveries if recovered is None else deliveries.unionByName(recovered)
+    earliest_first = F.struct(*ARRIVAL_ORDER, *deliveries.drop(*ARRIVAL_ORDER, "event_id").columns)
+    counted = stack([deliveries.select("event_id", earliest_first.alias("delivery")), seen.groupBy("event_id").count()])
 
     def store(batch: Batch) -> None:
-        events = first_arrivals(batch.rows)
-        clean.append(not_yet_clean(events, clean.read(), memory) if clean.exists() else events, batch.label)
+        is_new = (F.count("delivery") == F.max("count")).alias("is_new")
+        events = batch.rows.groupBy("event_id").agg(F.min("delivery").alias("first"), is_new)
+        batch.append(events.where("is_new").select("event_id", "first.*"), clean)
 
-    return start_batches(valid_deliveries(bronze), clean, options, store)
+    with large_state(clean.spark):
+        return start_batches(counted, options, store, "update")
 
 
 def start_bounded_clean(
-    bronze: DataFrame,
-    clean: Table,
-    options: StreamOptions,
-    allowance: timedelta = LATENESS_ALLOWANCE,
-    lanes: int = FLOOD_LANES,
+    bronze: DataFrame, clean: Table, options: StreamOptions, allowance: timedelta = LATENESS_ALLOWANCE
 ) -> StreamingQuery:
     """Append one valid delivery of each event, remembering ids for `allowance` of event time.
 
-    An event that is further behind the newest one of earlier batches is dropped; an untimed one
-    never is. A flood of copies of one id is first thinned out in `lanes` separate groups, so that
-    no task gets them all. That doubles the state, and whether it is done cannot change on a restart.
+    An event that is further behind the newest one of earlier batches is dropped; an untimed one never is.
     """
     # Spark's watermark starts at the epoch, which would make an unset clock too late from the start.
     clock = F.when(is_timed(), F.greatest("event_ts", F.timestamp_millis(F.lit(1))))
-    events = valid_deliveries(bronze).withColumn("clock", clock).withWatermark("clock", interval_text(allowance))
-    if lanes > 1:
-        spread = events.withColumn("lane", F.pmod(F.hash(*LOG_POSITION), F.lit(lanes)))
-        events = spread.dropDuplicatesWithinWatermark(["event_id", "lane"])
-    events = events.dropDuplicatesWithinWatermark(["event_id"]).select(*schemas.CLEAN.names)
-    with session_settings(clean.spark, _CLOSING_BATCH), large_state(clean.spark):
-        return start_appending(events, clean, options)
+    events = (
+        valid_deliveries(bronze)
+        .withColumns({"clock": clock, "lane": F.pmod(F.hash(*LOG_POSITION), F.lit(FLOOD_LANES))})
+        .withWatermark("clock", interval_text(allowance))
+        .dropDuplicatesWithinWatermark(["event_id", "lane"])
+        .dropDuplicatesWithinWatermark(["event_id"])
+    )
 
+    def store(batch: Batch) -> None:
+        # A retry may pick another delivery of an event, from any week, so it goes by ids and not by rows.
+        clean.append(not_yet_clean(batch.rows, clean.read()) if batch.is_retry else batch.rows)
 
-def lanes_for(bronze: DataFrame) -> int:
-    """The lanes of `start_bounded_clean` for raw rows that are all known beforehand: one, unless they hold a flood."""
-    return 1 if is_small(bronze) or frequent_values(bronze, "event_id", FLOOD_SHARE).isEmpty() else FLOOD_LANES
+    with session_settings(clean.spark, _CLOSING_BATCH), large_state(clean.spark):
+        return start_batches(events.select(*schemas.CLEAN.names), options, store)
 
 
 def start_enrichment(
@@ -93,6 +95,6 @@ def start_enrichment(
     """Append each event with its product and warehouse attributes. The dimension is read anew per batch."""
 
     def store(batch: Batch) -> None:
-        target.append(enrich(batch.rows, read_versions(), warehouses), batch.label)
+        batch.append(enrich(batch.rows, read_versions(), warehouses), target)
 
-    return start_batches(events, target, options, store)
+    return start_batches(events, options, store)

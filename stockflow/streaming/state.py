@@ -4,7 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from stockflow.session import is_single_machine, session_settings
+from stockflow.session import parallel_parts, session_settings
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -18,7 +18,7 @@ _ON_DISK = {
 
 def small_state(spark: SparkSession) -> AbstractContextManager[None]:
     """The block in which to start a stream whose state grows with the calendar only."""
-    return session_settings(spark, _partitions(spark))
+    return session_settings(spark, {_PARTITIONS: str(parallel_parts(spark))})
 
 
 def large_state(spark: SparkSession) -> AbstractContextManager[None]:
@@ -28,11 +28,4 @@ def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     heaps, and a batch saves only its changes.
     """
     store = {key: spark.conf.get(key, value) for key, value in _ON_DISK.items()}
-    return session_settings(spark, {**store, **_partitions(spark)})
-
-
-def _partitions(spark: SparkSession) -> dict[str, str]:
-    """Every batch commits every part and Spark never merges them, so one machine gets at most one per core."""
-    if not is_single_machine(spark):
-        return {}
-    return {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))}
+    return session_settings(spark, {**store, _PARTITIONS: str(parallel_parts(spark))})

@@ -1,10 +1,12 @@
 """From the stream of clean events into stock totals and alerts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.domain import ARRIVAL_ORDER, LOW_STOCK_UNITS, STOCK_KEY, STOCK_POSITION
 from stockflow.functions.events import is_movement
+from stockflow.operators.keys import join_null_safe
 from stockflow.operators.ledger import balance_steps, closing_balances, threshold_crossings
 from stockflow.operators.stock import hourly_flows, stock_levels
 from stockflow.scratch import materialize
@@ -35,17 +37,22 @@ def start_hourly_flows(events: DataFrame, hours: KeyedTable, options: StreamOpti
 def start_low_stock_alerts(
     events: DataFrame, alerts: Table, balances: KeyedTable, options: StreamOptions, threshold: int = LOW_STOCK_UNITS
 ) -> StreamingQuery:
-    """Append a row to `alerts` whenever a position falls under `threshold` or recovers.
+    """Append a row to `alerts`, keyed by `event_id`, whenever a position falls under `threshold` or recovers.
 
     The state is the table `balances`, keyed by product and warehouse. Unlike a function with state
     per key, this lets many tasks share the movements of one busy position. The balances are written
-    last, so a batch that failed halfway is redone from the ones that it started with.
+    last, each with the number of its batch, so a retry redoes just the positions that are not done.
     """
 
     def store(batch: Batch) -> None:
-        moved = batch.rows.select(*STOCK_POSITION).distinct()
-        steps = balance_steps(batch.rows, materialize(balances.lookup(moved)) if balances.exists() else None)
-        alerts.append(threshold_crossings(steps, threshold), batch.label)
-        balances.upsert(closing_balances(steps), batch.label)
-
-    return start_batches(events.where(is_movement()).select(*ALERT_COLUMNS), balances, options, store)
+        movements, before = batch.rows, None
+        if balances.partitions():
+            known = materialize(balances.lookup(movements.select(*STOCK_POSITION).distinct()))
+            is_done = F.col("batch") >= batch.number
+            movements = join_null_safe(movements, known.where(is_done), STOCK_POSITION, "anti")
+            before = known.where(~is_done).drop("batch")
+        steps = balance_steps(movements, before)
+        batch.append(threshold_crossings(steps, threshold), alerts)
+        balances.upsert(closing_balances(steps).withColumn("batch", F.lit(batch.number).cast("bigint")))
+
+    return start_batches(events.where(is_movement()).select(*ALERT_COLUMNS), options, store)

@@ -66,6 +66,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> InputTables:
         topic_messages=[message(row, message_value=row["raw_json"] and row["raw_json"].encode()) for row in waiting],
         product_csv_lines=[{"line_no": 2 * n, "line_text": line} for n, line in enumerate(PRODUCT_LINES)],
         product_versions=[*(_version(random) for _ in range(70)), version(1.0, product_description="RAKE ")],
+        transfer_notes=[_transfer_note(Random(number), number, history) for number in range(1500)],
         opening_stock=_opening_stock(random),
         retail_transactions=[_invoice_line(random) for _ in range(400)],
         warehouse_sites=[{"warehouse_id": site, "country": country} for site, country in sites.items()],
@@ -146,3 +147,14 @@ def _invoice_line(random: Random) -> dict:
         customer_id=pick([2**40, None]),
         country=pick([*COUNTRIES, *"ABCDEFGH", ""]),
     )
+
+
+def _transfer_note(random: Random, number: int, history: list[dict]) -> dict:
+    return {
+        "note_id": 3 * number,
+        "noted_at": MONDAY,
+        "event_id": random.choice([random.choice(history)["event_id"]] * 3 + ["unreadable", None]),
+        "to_warehouse_id": random.choice([*WAREHOUSES, None, None]),
+        "units_received": random.choice([1, 1, 4, 9, 0, -1, None]),
+        "is_final": random.choice([True, False, False, None]),
+    }

@@ -11,11 +11,12 @@ from tests.support import DISTRIBUTED, InputTables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Days are UTC in any session. This zone is far from UTC and changes its clocks within the data.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -45,9 +45,10 @@ def test_from_invoices_and_messages_to_an_archive_and_its_replay(spark, folder):
 def test_a_failed_check_sets_the_exit_status(spark, layers, folder, capsys):
     topic = FolderTopic(f"{folder}/source")
     topic.publish(messages(spark, movement(1, movement_type="WRITE_OFF")))
-    layers.catch_up(topic)
-    assert main(["check", layers.root]) == 1
-    assert capsys.readouterr().out.count("FAIL") == 1
+    for command, status in [("run", 1), ("load", 0), ("check", 1)]:
+        assert main([command, layers.root]) == status
+        assert capsys.readouterr().out.count("FAIL") == status
+    assert values(layers.stock_levels.read(), "quantity_on_hand") == [(1,)]
 
 
 @pytest.mark.parametrize(("command", "more"), [("check", []), ("monitor", ["alert_log"]), ("replay", [])])
@@ -73,7 +74,7 @@ def test_following_ends_with_the_error_of_a_stream_that_fails(spark, layers, fol
 def test_sql_finds_tables_and_marts_by_name(spark, layers, folder):
     layers.bronze.append(bronze(spark, movement(4), price_update(2.5)))
     layers.catch_up()
-    statement = "SELECT quantity_on_hand, unit_price FROM low_stock_alerts JOIN dim_product USING (product_id)"
+    statement = "SELECT quantity_on_hand, unit_price FROM gold.low_stock_alerts NATURAL JOIN gold.dim_product"
     assert main(["sql", layers.root, statement, "--output", f"{folder}/result"]) == 0
     assert values(spark.read.parquet(f"{folder}/result")) == [(4, 2.5)]
 
@@ -91,8 +92,9 @@ def test_a_damaged_history_is_mended_and_then_rebuilt(spark, layers, tmp_path, c
     assert main(["reprice", layers.root, str(products)]) == 0
     assert values(layers.dim_product.read(), "unit_price") == [(1.5,), (2.0,), (3.0,)]
 
-    assert main(["status", layers.root]) == 0
-    assert capsys.readouterr().out.count(f"superseded: {layers.root}/dim_product/") == 2
+    assert main(["rebuild", layers.root]) == main(["status", layers.root]) == 0
+    assert capsys.readouterr().out.count(f"superseded: {layers.root}/build-0001") == 1
+    assert values(spark.table("gold.dim_product"), "unit_price") == [(1.5,), (2.0,), (3.0,)]
 
 
 def test_a_named_query_is_written_out(spark, sample, folder):

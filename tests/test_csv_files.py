@@ -16,7 +16,8 @@ TEXTS = [" padded ", " ", 'HOE, 9" WIDE', '"', "ends in \\", '\\"', "#1", "竹",
 
 def test_broken_quoting_stays_on_its_line(spark, tmp_path):
     path = tmp_path / "products.csv"
-    path.write_text('StockCode,description,unit_price\r\n1,"never closed,2\r\n\r\n2," A, ""B""\\",1.50\r\n3,C,2d\r\n')
+    lines = ["StockCode,description,unit_price", '1,"never closed,2', "", "\t", '2," A, ""B""\\",1.50', "3,C,2d", ""]
+    path.write_text("\r\n".join(lines))
     products = read_product_file(spark, str(path))
     assert values(products, "product_id", "unit_price") == [("1", None), ("2", 1.5), ("3", None)]
     assert (' A, "B"\\',) in values(products, "product_description")

@@ -103,7 +103,40 @@ def test_overlaps_are_counted_as_all_pairs_would_be(spark, distributed, lengths)
 
 def test_a_mended_dimension_passes_all_history_checks(spark, tables):
     damaged = Inputs(spark, tables.folder).versions()
-    mended = mended_versions(damaged)
+    mended, set_aside = mended_versions(damaged)
     for check in (overlapping_versions, wrong_current_counts, continuity_problems):
         assert check(mended).isEmpty()
-    assert values(mended_versions(mended)) == values(mended)
+    assert values(mended.where("is_current"), "product_id") == values(damaged.select("product_id").dropna().distinct())
+    assert mended.count() + set_aside.count() == damaged.count()
+    assert values(mended_versions(mended).versions) == values(mended)
+
+
+def test_mending_loses_no_product_and_no_current_price(spark):
+    damaged = {
+        "untimed": [version(1.0, end=NOON), version(2.0, None), version(3.0, None, end=EARLIER)],
+        "unpriced": [version(None)],
+        "half priced": [version(None, NOON), version(4.0, end=NOON), version(5.0, end=EARLIER)],
+        "adrift": [version(6.0, None, end=None)],
+        None: [version(7.0)],
+    }
+    stored = [{**row, "product_id": case} for case, rows in damaged.items() for row in rows]
+    mended, set_aside = mended_versions(versions(spark, *stored))
+    assert values(mended.drop("product_description")) == [
+        ("adrift", 6.0, HISTORY_START, OPEN_END, True),
+        ("half priced", 4.0, HISTORY_START, OPEN_END, True),
+        ("unpriced", None, HISTORY_START, OPEN_END, True),
+        ("untimed", 1.0, HISTORY_START, NOON, False),
+        ("untimed", *OPENED),
+    ]
+    reasons = [(None, "no_price"), (3.0, "no_start"), (5.0, "same_start"), (7.0, "no_product")]
+    assert values(set_aside, "unit_price", "reason") == reasons
+
+
+def test_only_an_update_after_the_start_of_the_current_version_is_fresh(spark, layers):
+    times = {"before": at(hours=11), "at the start": NOON, "just after": at(hours=12, microseconds=1)}
+    updates = [price_update(2.0, time, product_id=case) for case, time in times.items()]
+    untimed = [price_update(2.0, product_id=case, event_timestamp=None) for case in ("untimed", "untimed and new")]
+    seed_once(layers.dim_product, versions(spark, *(version(1.0, NOON, product_id=c) for c in (*times, "untimed"))))
+    merge_prices(layers.dim_product, events(spark, *updates, *untimed, price_update(2.0, product_id="new")), True)
+    current = values(layers.dim_product.read().where("is_current"), "product_id", "unit_price")
+    assert current == [("at the start", 1.0), ("before", 1.0), ("just after", 2.0), ("new", 2.0), ("untimed", 1.0)]

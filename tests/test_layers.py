@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from stockflow import schemas
 from stockflow.functions import rules
-from stockflow.jobs.quality import ChecksFailedError, require_pass
-from stockflow.layers import Layers, Policy, run_all_layers
+from stockflow.jobs.quality import exit_status, failures
+from stockflow.layers import Layers, Policy, gated_build
 from stockflow.operators.suite import Check, suite_report
+from stockflow.plans.end_to_end import all_layers_catalog
 from stockflow.session import session_settings
+from stockflow.sources.catalog import SCHEMA_SETTINGS
+from stockflow.sources.tables import FORMAT_SETTING
 from stockflow.sources.topics import FolderTopic
+from stockflow.streaming.runner import finish
+from stockflow.streaming.silver import start_quarantine
+from stockflow.streaming.stock import start_stock_levels
 from tests.support import at, bronze, events, frame, messages, movement, price_update, values, version, versions
 
 
@@ -29,17 +35,17 @@ def stock_of(layers):
 def test_a_run_carries_only_new_messages(spark, layers, topic):
     first = movement(20, event_id="again")
     topic.publish(messages(spark, first, price_update(2.0), movement(1, product_id=None)))
-    report = run_all_layers(spark, topic, versions(spark, version(1.0)), layers.root)
+    report, status = gated_build(layers, topic, versions(spark, version(1.0)))
     assert values(report, "violations", "status") == [(0, "PASS")] * 18
-    require_pass(report)
+    assert status == 0
 
     repeated = movement(99, at(days=30), event_id="again")
     topic.publish(messages(spark, repeated, movement(-15, at(days=-30), arrives=at(days=30))))
     Layers(spark, layers.root).catch_up(topic, versions(spark, version(1.0)))
     assert stock_of(layers) == [("10001", 5)]
     assert values(layers.dim_product.read(), "unit_price", "is_current") == [(1.0, False), (2.0, True)]
-    assert values(spark.sql("SELECT quantity_on_hand FROM low_stock_alerts")) == [(5,)]
-    assert values(spark.sql("SELECT event_count FROM quarantine_summary")) == [(1,)]
+    assert values(spark.sql("SELECT quantity_on_hand FROM gold.low_stock_alerts")) == [(5,)]
+    assert values(spark.sql("SELECT event_count FROM gold.quarantine_summary")) == [(1,)]
 
     written = set(Path(layers.root).rglob("*.parquet"))
     layers.catch_up(topic)
@@ -50,11 +56,11 @@ def test_following_the_topic_keeps_stock_prices_and_alerts_current(spark, layers
     with layers.follow(topic, versions(spark, version(1.0)), timedelta(milliseconds=100)) as streams:
         topic.publish(messages(spark, movement(4)))
         streams.settle()
-        assert values(spark.table("low_stock_alerts"), "quantity_on_hand") == [(4,)]
+        assert values(spark.table("gold.low_stock_alerts"), "quantity_on_hand") == [(4,)]
 
         topic.publish(messages(spark, movement(6), price_update(2.0)))
         streams.settle()
-        assert spark.table("low_stock_alerts").isEmpty()
+        assert spark.table("gold.low_stock_alerts").isEmpty()
         assert values(layers.dim_product.read().where("is_current"), "unit_price") == [(2.0,)]
     assert not spark.streams.active
 
@@ -63,10 +69,7 @@ def test_following_the_topic_keeps_stock_prices_and_alerts_current(spark, layers
     assert stock_of(layers) == [("10001", 11)]
 
 
-@pytest.mark.parametrize(
-    ("settings", "kept"),
-    [({}, [1, 2, 8]), ({"idMemoryHours": "48"}, [1, 2, 4, 8]), ({"latenessAllowanceHours": "3"}, [1, 2, 4])],
-)
+@pytest.mark.parametrize(("settings", "kept"), [({}, [1, 2, 8]), ({"latenessAllowanceHours": "3"}, [1, 2, 4])])
 def test_the_policy_decides_about_old_repeats_and_very_late_events(spark, layers, settings, kept):
     first_run = movement(1, event_id="old"), movement(2, at(days=9), event_id="recent")
     second_run = (
@@ -97,10 +100,55 @@ def test_a_rebuild_applies_a_new_rule_to_the_whole_history(spark, layers, monkey
     monkeypatch.setitem(rules.RULES, "implausible", "quantity_change > 1000")
     layers.rebuild()
     assert stock_of(layers) == [("10001", 21)]
-    reasons = values(spark.table("quarantine_summary"), "quarantine_reason", "event_count")
+    reasons = values(spark.table("gold.quarantine_summary"), "quarantine_reason", "event_count")
     assert reasons == [("implausible", 2), ("missing_product_id", 1)]
 
 
+def test_a_rebuild_can_restart_the_prices_and_is_followed_by_new_messages_only(spark, layers, topic):
+    topic.publish(messages(spark, movement(20, event_id="again"), price_update(2.0)))
+    layers.catch_up(topic, versions(spark, version(1.0)))
+    raw_files = set(Path(layers.bronze.path).rglob("*.parquet"))
+
+    Layers(spark, layers.root).rebuild(versions(spark, version(1.5)))
+    assert set(Path(layers.bronze.path).rglob("*.parquet")) == raw_files
+    topic.publish(messages(spark, movement(20, event_id="again"), movement(1)))
+    Layers(spark, layers.root).catch_up(topic)
+    assert values(spark.table("gold.stock_levels"), "quantity_on_hand") == [(21,)]
+    assert values(spark.table("gold.dim_product"), "unit_price") == [(1.5,), (2.0,)]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_another_session_sees_later_batches_through_the_same_views(spark, tmp_path, file_format):
+    reader, root = spark.newSession(), str(tmp_path / "with blank's")
+    with session_settings(spark, {FORMAT_SETTING: file_format, SCHEMA_SETTINGS["gold"]: "shop"}):
+        layers = Layers(spark, root)
+    layers.publish()
+    assert reader.table("shop.low_stock_alerts").isEmpty()
+
+    for week, (quantity, alerts) in enumerate([(5, [(5,)]), (20, [])]):
+        layers.bronze.append(bronze(spark, movement(1, at(weeks=week), product_id=None)))
+        layers.clean.append(events(spark, movement(quantity)))
+        finish(start_quarantine(layers.bronze.stream(), layers.quarantine, layers.options("quarantine")))
+        finish(start_stock_levels(layers.clean.stream(), layers.stock_levels, layers.options("stock_levels")))
+        assert values(reader.sql("SELECT quantity_on_hand FROM shop.low_stock_alerts")) == alerts
+        assert values(reader.sql("SELECT event_count FROM shop.quarantine_summary")) == [(week + 1,)]
+    assert values(reader.read.load(layers.stock_levels.path, file_format), "quantity_on_hand") == [(25,)]
+
+
+def test_a_table_that_is_not_ours_keeps_its_name_and_rows(spark, layers):
+    spark.range(3).write.saveAsTable("default.stock_levels")
+    with session_settings(spark, {SCHEMA_SETTINGS["gold"]: "default"}), pytest.raises(ValueError, match="taken"):
+        Layers(spark, layers.root).publish()
+    assert spark.table("default.stock_levels").count() == 3
+
+
+def test_a_trial_run_does_not_take_the_names_of_an_installation(spark, layers, sample):
+    layers.bronze.append(bronze(spark, movement(1)))
+    layers.publish()
+    with pytest.raises(ValueError, match="other schemas"):
+        all_layers_catalog(spark, sample.folder)
+
+
 def test_a_repaired_event_reaches_the_stock_once(spark, layers):
     sites = frame(spark, schemas.WAREHOUSES, [{"warehouse_id": "WH-01", "country": "Northland"}])
     layers.bronze.append(bronze(spark, movement(20), movement(5, event_id="lost", product_id=None, warehouse_id=None)))
@@ -138,8 +186,8 @@ def test_every_check_can_fail(spark):
     assert [status for *_, status in found] == ["FAIL"] * 18
     several = {check: violations for check, violations, _ in found if violations != 1}
     assert several == {"movement_types_known": 2, "versions_no_overlap": 2, "one_current_version": 2}
-    with pytest.raises(ChecksFailedError, match=r"clean.unique_event_id \(1\)"):
-        require_pass(report)
+    assert "clean.unique_event_id (1)" in failures(report)
+    assert exit_status(report) == 1
 
 
 def test_a_suite_of_ones_own(spark):

@@ -2,17 +2,19 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from stockflow.operators.dimension import latest_prices, seed_versions, version_changes
+from stockflow.operators.dimension import latest_prices, merged_versions, seed_versions
+from stockflow.operators.history_checks import overlapping_versions
 from stockflow.operators.keys import join_lookup
 from stockflow.operators.messages import parse_messages
-from stockflow.plans import dimension, retail, stock
+from stockflow.plans import dimension, quality, retail, stock
 from stockflow.plans.inputs import Inputs
 from stockflow.scratch import materialize
 from stockflow.session import session_settings
 from stockflow.sources.tables import KeyedTable
-from tests.support import events, price_update
+from tests.support import at, events, price_update, version, versions
 
 # With these, a few kilobytes under one key count as skew, and nothing is small enough to broadcast.
 SMALL_SKEW = {
@@ -40,14 +42,6 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, capsys):
         assert "skew=true" in final_plan(join_lookup(facts, facts.groupBy("key").count(), ["key"]), capsys)
 
 
-def test_reading_a_keyed_table_splits_a_key_with_a_long_history(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path), ["key"], replaceable="id > 48990")
-    table.replace(mostly_one_key(spark))
-    table.upsert(mostly_one_key(spark).where("id >= 49000"))
-    with session_settings(spark, SMALL_SKEW):
-        assert "skew=true" in final_plan(table.read(), capsys)
-
-
 def test_a_lookup_of_a_few_keys_does_not_shuffle_the_table(spark, tmp_path, capsys):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(mostly_one_key(spark))
@@ -55,14 +49,14 @@ def test_a_lookup_of_a_few_keys_does_not_shuffle_the_table(spark, tmp_path, caps
         assert "hashpartitioning" not in final_plan(table.lookup(spark.range(49_001, 49_004).toDF("key")), capsys)
 
 
-def test_a_merge_splits_a_product_with_many_current_rows(spark, capsys):
+def test_a_merge_has_one_join_that_splits_a_product_with_many_current_rows(spark, capsys):
     prices = mostly_one_key(spark).selectExpr(
         "string(key) AS product_id", "'RAKE' AS product_description", "double(id) AS unit_price"
     )
     latest = materialize(latest_prices(events(spark, price_update(2.0, product_id="49000"))))
     with session_settings(spark, SMALL_SKEW):
-        plan = final_plan(version_changes(seed_versions(prices), latest), capsys).partition("Initial Plan")[0]
-    assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == 2
+        plan = final_plan(merged_versions(seed_versions(prices), latest), capsys).partition("Initial Plan")[0]
+    assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == 1
 
 
 def test_copies_of_an_event_are_thinned_before_the_shuffle(spark, sample, capsys):
@@ -84,3 +78,25 @@ def test_a_message_is_parsed_once_and_not_shuffled(spark, sample, capsys):
     plan = final_plan(parse_messages(Inputs(spark, sample.folder).messages()), capsys)
     assert plan.count("from_json(") == 1
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "writer", "scans"),
+    [
+        (quality.quality_suite_report, "stockflow.jobs.quality.materialize", 1),
+        (quality.check_layer_reconciliation, "stockflow.operators.checks.materialize", 2),
+    ],
+)
+def test_checks_do_not_derive_the_layers_again_and_again(spark, sample, capsys, monkeypatch, query, writer, scans):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(writer, explained)
+    query(spark, sample.folder).explain("formatted")
+    assert capsys.readouterr().out.count("bronze_events.parquet") == scans
+
+
+def test_the_copies_of_one_overlapping_pair_are_listed_by_several_tasks(spark, distributed):
+    pairs = overlapping_versions(versions(spark, *[version(1.0), version(2.0, at(days=1))] * 30))
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1

@@ -1,6 +1,7 @@
 """The models on held-out weeks, and the replenishment plan against a plain greedy one."""
 
-from datetime import datetime, time, timezone
+from collections import Counter
+from datetime import datetime, time, timedelta, timezone
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow import schemas
 from stockflow.operators.forecast import daily_sales, forecast_week
-from stockflow.operators.replenishment import allocate, plan_lines, stock_targets
+from stockflow.operators.replenishment import allocate, plan_lines, stock_targets, with_supply_terms
 from stockflow.operators.risk import low_stock_chances
 from stockflow.operators.segments import SHARES, movement_mix, segment_products
 from stockflow.plans import planning, planning_sql
@@ -49,6 +50,23 @@ def test_the_forecast_continues_a_steady_weekly_rhythm(spark):
     assert [units for *_, units in values(forecast)] == [3 * units for units in rhythm] + rhythm
 
 
+def test_days_without_sales_count_in_the_mean(spark):
+    forecast = forecast_week(daily_sales(events(spark, movement(-100))), at(weeks=5).date())
+    assert [units for *_, units in values(forecast)] == [20, 0, 0, 0, 0, 0, 0]
+
+
+def test_the_forecast_beats_last_week_also_with_one_dominant_product_and_keying_errors(spark):
+    random, sold, sales = Random(8), Counter(), []
+    for _ in range(6000):
+        product, day = "busy" if random.random() < 1 / 3 else str(random.randrange(40)), random.randrange(42)
+        size = random.randint(1, 20) * (100 if day < 28 and random.random() < 0.01 else 1)
+        sold[product, at(days=day).date()] += size
+        sales.append(movement(-size, at(days=day), product_id=product))
+    forecast = values(forecast_week(daily_sales(events(spark, *sales)), at(days=35).date()))
+    error = sum((sold[product, day] - units) ** 2 for product, day, units in forecast)
+    assert error <= 0.9 * sum((sold[p, day] - sold[p, day - timedelta(days=7)]) ** 2 for p, day, _ in forecast)
+
+
 def test_the_week_after_the_cut_influences_no_prediction(spark, sample):
     everything = Inputs(spark, sample.folder).events()
     known = before_the_cut(everything)
@@ -105,15 +123,25 @@ def test_a_shortage_takes_surplus_before_it_is_ordered(spark):
         movement(30, warehouse_id="WH-02"),
         movement(-5, warehouse_id="WH-02"),
         movement(500, warehouse_id="unknown"),
+        movement(7, product_id="10001 "),
     )
     forecast = spark.createDataFrame([("10001", 20.0)], "product_id string, forecast_units double")
     sites = frame(spark, schemas.WAREHOUSES, [{"warehouse_id": "WH-01"}, {"warehouse_id": "WH-02"}])
     plan = plan_lines(stock_targets(history, forecast, sites), versions(spark, version(2.0)))
     assert values(plan, "warehouse_id", "action", "from_warehouse_id", "units", "line_value", "target_units") == [
+        ("WH-01", "order", None, 3, None, 10),
         ("WH-01", "order", None, 10, 20.0, 25),
         ("WH-01", "transfer", "WH-02", 10, 20.0, 25),
     ]
 
+    given = [("10001", "WH-01", 4, 6, 9.0), ("10001", "WH-02", 1, 1, 0.5), ("10001 ", "WH-01", -2, 0, None)]
+    priced = with_supply_terms(plan, spark.createDataFrame(given, schemas.SUPPLY_TERMS))
+    assert values(priced, "product_known", "order_units", "lead_time_days", "shipping_cost") == [
+        (False, 3, None, None),
+        (True, None, None, 5.0),
+        (True, 12, 4, None),
+    ]
+
 
 def test_allocation_equals_moving_one_unit_at_a_time(spark, distributed):
     random = Random(5)

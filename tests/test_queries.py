@@ -29,6 +29,7 @@ from stockflow.plans import (
     trade_sql,
 )
 from stockflow.session import session_settings
+from stockflow.sources.catalog import SCHEMA_SETTINGS
 from tests.support import DISTRIBUTED, assert_same
 
 STATEMENTS = {
@@ -56,6 +57,7 @@ STATEMENTS = {
     stock.movement_rollup: stock_sql.FLOW_ROLLUP,
     stock.late_arrival_restatement: stock_sql.RESTATED_DAYS,
     stock.movement_outliers: stock_sql.UNUSUAL_MOVEMENTS,
+    stock.transfer_reconciliation: stock_sql.RECONCILED_TRANSFERS,
     dimension.dim_product_seed: dimension_sql.SEED_VERSIONS,
     dimension.dim_product_seed_from_invoices: dimension_sql.SEED_VERSIONS_FROM_INVOICES,
     dimension.dim_product_upsert: dimension_sql.VERSIONS_AFTER_ONE_BATCH,
@@ -107,6 +109,8 @@ STATEMENTS = {
     retail.product_alias_groups: retail_sql.ALIAS_GROUPS,
     end_to_end.all_layers_first_run: end_to_end_sql.FIRST_RUN_FIGURES,
     end_to_end.all_layers_catch_up: end_to_end_sql.PRICED_STOCK_AFTER_CATCH_UP,
+    end_to_end.all_layers_catalog: end_to_end_sql.CONTROL_TOTALS_AFTER_EACH_RUN,
+    end_to_end.all_layers_gated_build: end_to_end_sql.FIRST_RUN_REPORT,
     end_to_end.all_layers_continuous: end_to_end_sql.PRICED_STOCK_WITH_ALERTS,
     drills.bronze_ingest_restart: drills_sql.MESSAGES_PER_PARTITION,
     drills.stock_levels_refresh: drills_sql.STOCK_AFTER_EACH_RUN,
@@ -123,7 +127,7 @@ def results(request, spark):
 
     def run(query, dataset, folder):
         session = spark.newSession()
-        with session_settings(session, DATASETS[dataset]):
+        with session_settings(session, DATASETS[dataset] | dict.fromkeys(SCHEMA_SETTINGS.values(), dataset)):
             return query(session, folder).toArrow()
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)

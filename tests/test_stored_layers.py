@@ -30,7 +30,7 @@ def test_a_report_gives_the_same_on_the_layers_as_on_their_input(spark, root, aw
 
 def test_a_report_on_the_layers_does_not_clean_the_events_again(spark, root):
     files = stock.movement_rollup(spark, root).inputFiles()
-    assert files and all(f"{root}/clean/" in name for name in files)
+    assert files and all(f"{root}/build-0001/clean/" in name for name in files)
 
 
 @pytest.mark.parametrize(

@@ -18,18 +18,7 @@ from stockflow.sources.tables import KeyedTable, Table
 from stockflow.streaming import feed, prices, silver, stock
 from stockflow.streaming.progress import progress_log
 from stockflow.streaming.runner import finish, start_appending
-from tests.support import (
-    DISTRIBUTED,
-    assert_same,
-    at,
-    bronze,
-    events,
-    movement,
-    price_update,
-    values,
-    version,
-    versions,
-)
+from tests.support import assert_same, at, bronze, events, movement, price_update, values, version, versions
 
 
 @pytest.fixture
@@ -37,6 +26,10 @@ def inputs(spark, awkward):
     return Inputs(spark, awkward.folder)
 
 
+def by_event(layers, name):
+    return Table(layers.spark, layers.path(name), keys=["event_id"])
+
+
 def in_arrival_order(rows):
     first, rest = split_at(rows, at(days=21, hours=12))
     return [first, *split_at(rest, at(days=34))]
@@ -69,8 +62,7 @@ def test_exact_cleaning(layers, inputs, awkward):
     assert_same(layers.clean.read(), awkward.sql(silver_sql.CLEAN_EVENTS))
 
 
-@pytest.mark.parametrize("lanes", [1, 8])
-def test_bounded_cleaning_remembers_ids_and_drops_what_is_too_late(spark, layers, lanes):
+def test_bounded_cleaning_remembers_ids_and_drops_what_is_too_late(spark, layers):
     unset_clock = "1970-01-01T00:00:00Z"
     deliveries = [
         [movement(1, at(hours=12), event_id="flood") for _ in range(40)] + [movement(2, event_timestamp=unset_clock)],
@@ -83,16 +75,25 @@ def test_bounded_cleaning_remembers_ids_and_drops_what_is_too_late(spark, layers
         ],
         [movement(5, at(hours=11), event_id="during the failure")],
     ]
-    start = partial(silver.start_bounded_clean, clean=layers.clean, lanes=lanes)
+    start = partial(silver.start_bounded_clean, clean=layers.clean)
     run_with_mishaps(layers, [bronze(spark, *rows) for rows in deliveries], start)
     assert values(layers.clean.read(), "quantity_change") == [(1,), (2,), (3,), (4,), (5,)]
 
 
-def test_only_a_flood_of_copies_in_a_large_input_needs_lanes(spark, sample, inputs):
-    assert silver.lanes_for(inputs.bronze()) == 1
-    with session_settings(spark, DISTRIBUTED):
-        assert silver.lanes_for(Inputs(spark, sample.folder).bronze()) == 1
-        assert silver.lanes_for(inputs.bronze()) == silver.FLOOD_LANES
+@pytest.mark.parametrize("start", [silver.start_exact_clean, silver.start_bounded_clean])
+def test_cleaning_that_began_on_one_row_resumes_on_a_flood_of_one_id(spark, layers, start):
+    offsets = F.expr("explode(sequence(0L, 9999))")
+    flood = bronze(spark, movement(2, event_id="flood")).withColumn("kafka_offset", offsets)
+    run_with_mishaps(layers, [bronze(spark, movement(1, kafka_partition=1)), flood], partial(start, clean=layers.clean))
+    assert values(layers.clean.read(), "quantity_change") == [(1,), (2,)]
+
+
+def test_exact_cleaning_knows_old_ids_without_reading_the_clean_table(spark, layers, monkeypatch):
+    monkeypatch.setattr(layers.clean, "read", None)
+    for delivery in ([movement(1, event_id="old")], [movement(2, at(days=-99), event_id="old"), movement(3)]):
+        layers.bronze.append(bronze(spark, *delivery))
+        finish(silver.start_exact_clean(layers.bronze.stream(), layers.clean, layers.options("clean")))
+    assert values(spark.read.parquet(layers.clean.path), "quantity_change") == [(1,), (3,)]
 
 
 def test_events_that_a_watermark_drops_are_logged(spark, layers, caplog):
@@ -116,7 +117,7 @@ def test_large_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, la
 
 
 def test_stock_levels(spark, layers, inputs, awkward):
-    levels = KeyedTable(spark, layers.path("levels"), STOCK_KEY, compact_after=1)
+    levels = KeyedTable(spark, layers.path("levels"), STOCK_KEY)
     run_with_mishaps(layers, in_any_order(inputs.events()), partial(stock.start_stock_levels, stock=levels))
     assert_same(levels.read(), awkward.sql(stock_sql.STOCK_LEVELS))
 
@@ -128,14 +129,14 @@ def test_hourly_flows(spark, layers, inputs, awkward):
 
 
 def test_low_stock_alerts(spark, layers, inputs, awkward):
-    alerts, balances = Table(spark, layers.path("alerts")), KeyedTable(spark, layers.path("balances"), STOCK_POSITION)
+    alerts, balances = by_event(layers, "alerts"), KeyedTable(spark, layers.path("balances"), STOCK_POSITION)
     start = partial(stock.start_low_stock_alerts, alerts=alerts, balances=balances)
     run_with_mishaps(layers, in_arrival_order(inputs.events()), start)
     assert_same(alerts.read(), awkward.sql(monitors_sql.THRESHOLD_CROSSINGS))
 
 
 def test_alerts_survive_a_failure_between_their_two_writes(spark, layers, monkeypatch):
-    alerts, balances = Table(spark, layers.path("alerts")), KeyedTable(spark, layers.path("balances"), STOCK_POSITION)
+    alerts, balances = by_event(layers, "alerts"), KeyedTable(spark, layers.path("balances"), STOCK_POSITION)
     start = partial(stock.start_low_stock_alerts, layers.clean.stream(), alerts, balances, layers.options("alerts"))
     layers.clean.append(events(spark, movement(9)))
     finish(start())
@@ -153,21 +154,21 @@ def test_alerts_survive_a_failure_between_their_two_writes(spark, layers, monkey
 
 
 def test_price_responses(spark, layers, inputs, awkward):
-    timeline, responses = Table(spark, layers.path("timeline")), KeyedTable(spark, layers.path("result"), ["event_id"])
-    start = partial(prices.start_price_responses, timeline=timeline, responses=responses)
+    timeline, responses = by_event(layers, "timeline"), KeyedTable(spark, layers.path("result"), ["event_id"])
+    start = partial(prices.start_price_responses, seen=timeline, responses=responses)
     run_with_mishaps(layers, in_any_order(inputs.events()), start)
     assert_same(responses.read(), awkward.sql(monitors_sql.SALES_AFTER_CHANGES))
 
 
 def test_a_late_sale_recounts_its_updates_with_all_their_sales(spark, layers):
-    timeline, responses = Table(spark, layers.path("timeline")), KeyedTable(spark, layers.path("result"), ["event_id"])
+    timeline, responses = by_event(layers, "timeline"), KeyedTable(spark, layers.path("result"), ["event_id"])
     deliveries = [
         [movement(-1, at(minutes=0)), movement(-2, at(minutes=100)), movement(-4, at(minutes=110))],
         [price_update(1.0, at(minutes=-30)), price_update(2.0, at(minutes=0)), price_update(3.0, at(minutes=50))],
         [movement(-8, at(minutes=59))],
         [],
     ]
-    start = partial(prices.start_price_responses, timeline=timeline, responses=responses)
+    start = partial(prices.start_price_responses, seen=timeline, responses=responses)
     run_with_mishaps(layers, [events(spark, *rows) for rows in deliveries], start)
     assert values(responses.read(), "new_price", "units_sold") == [(1.0, 1), (2.0, 9), (3.0, 10)]
 
@@ -185,7 +186,7 @@ def test_rejection_rates(spark, layers, inputs, awkward):
 
 
 def test_sessions(spark, layers, inputs, awkward):
-    sessions = Table(spark, layers.path("sessions"))
+    sessions = KeyedTable(spark, layers.path("sessions"), ["warehouse_id"])
     run_with_mishaps(layers, in_any_order(inputs.bronze()), partial(feed.start_sessions, sessions=sessions))
     assert_same(sessions.read(), awkward.sql(monitors_sql.SENDING_SESSIONS))
 

@@ -10,16 +10,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stockflow import folders, schemas
-from stockflow.jobs.stock import merge_movements
+from stockflow.jobs.stock import merge_movements, open_stock
 from stockflow.scratch import is_small, materialize, scratch_folder, scratch_scope, shared_root, with_known_size
+from stockflow.session import session_settings
 from stockflow.sources.archive import DailyArchive
-from stockflow.sources.tables import KeyedTable, SchemaMismatchError, Table
-from tests.support import at, bronze, events, movement, values
+from stockflow.sources.tables import BUCKETS_SETTING, KeyedTable, SchemaMismatchError, Table
+from tests.support import at, bronze, events, frame, movement, values
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"))
+    return KeyedTable(spark, str(tmp_path / "table"), ["id"])
 
 
 def files_under(folder):
@@ -33,80 +34,77 @@ def test_an_unwritten_table_is_empty_if_it_is_declared(spark, table):
         table.read()
 
 
-def test_a_label_is_written_once_even_after_a_replacement(spark, table):
-    table.append(spark.range(2), "first")
-    Table(spark, table.path).append(spark.range(2), "first")
-    table.replace(table.read().union(spark.range(2, 3)), "second")
-    table.append(spark.range(2), "first")
-    table.replace(spark.range(0), "second")
-    assert values(table.read()) == [(0,), (1,), (2,)]
+def test_appends_share_a_folder_per_week(spark, layers):
+    for day in (0, 6, 7):
+        layers.bronze.append(bronze(spark, movement(day, at(days=day))))
+    weeks = sorted(folder.name for folder in Path(layers.bronze.path).rglob("*") if folder.is_dir())
+    assert weeks == ["arrival_week=2026-02-02", "arrival_week=2026-02-09"]
+    assert values(layers.bronze.read(["2026-02-02"]), "quantity_change") == [(0,), (6,)]
 
 
-@pytest.mark.parametrize("label", ["../outside", "a/b", "_hidden", "any*"])
-def test_a_label_must_be_a_plain_name(spark, table, label):
-    with pytest.raises(ValueError):
-        table.append(spark.range(1), label)
+def test_an_append_that_was_cut_off_can_be_completed(spark, layers):
+    batch = [movement(day, at(days=day)) for day in (0, 1, 7)]
+    layers.bronze.append(bronze(spark, batch[1]))
+    for _ in range(2):
+        layers.bronze.append_missing(bronze(spark, *batch))
+    assert values(layers.bronze.read(), "quantity_change") == [(0,), (1,), (7,)]
 
 
 def test_a_failed_write_leaves_no_trace(spark, table):
     table.append(spark.range(1))
     failing = spark.range(0, 100, numPartitions=4).where(F.assert_true(F.col("id") < 99).isNull())
-    for write in (table.append, table.replace):
+    for write in (table.append, table.replace, table.upsert, table.rewrite):
         with pytest.raises((PySparkException, Py4JJavaError)):
-            write(failing, "failed")
-    assert not table.has("failed")
+            write(failing)
     assert values(table.read()) == [(0,)]
 
 
-def test_reads_from_different_times_stay_apart_in_one_query(spark, table):
-    reads = []
-    for write in (table.append, table.append, table.replace):
-        write(spark.range(1))
-        reads.append(table.read().groupBy("id").count())
-    assert values(reads[0].union(reads[1]).union(reads[2]), "count") == [(1,), (1,), (2,)]
-
-
-def test_replaced_versions_are_kept_and_listed(spark, table):
-    table.replace(spark.range(1))
-    old_files = files_under(table.path)
-    table.replace(spark.range(5))
-    (superseded,) = table.superseded_folders()
-    assert files_under(superseded) == old_files
-    assert (table.read(version=1).count(), table.read().count()) == (1, 5)
+def test_a_replacement_may_derive_from_the_table_and_leaves_no_old_row(spark, table):
+    table.replace(spark.range(100))
+    table.replace(table.read().where("id = 7"))
+    assert values(spark.read.parquet(table.path), "id") == [(7,)]
 
 
 def test_an_append_must_match_the_stored_names_and_types(spark, table):
     table.append(spark.sql("SELECT 1 AS id, 'a' AS nmae"))
-    reopened = Table(spark, table.path)
     for columns in ("'b' AS name, 2 AS id", "2 AS id", "'2' AS id, 'b' AS nmae"):
         with pytest.raises(SchemaMismatchError):
-            reopened.append(spark.sql(f"SELECT {columns}"))
+            KeyedTable(spark, table.path, ["id"]).append(spark.sql(f"SELECT {columns}"))
     with pytest.raises(SchemaMismatchError):
         table.rename_column("nmae", "id")
 
     table.rename_column("nmae", "name")
+    reopened = KeyedTable(spark, table.path, ["id"])
     reopened.append(spark.sql("SELECT 'b' AS name, 2 AS id"))
     assert (reopened.read().columns, values(reopened.read())) == (["id", "name"], [(1, "a"), (2, "b")])
 
 
-def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, table):
-    keyed = KeyedTable(spark, table.path, ["key"], compact_after=2)
+def test_a_plain_read_has_the_newest_row_of_each_key_whatever_the_setting_says_later(spark, table):
     expected = {}
     for step, keys in enumerate([["a", "b", None], ["a"], [None, ""], [], ["c", "a"], ["c"]]):
-        keyed.upsert(spark.createDataFrame([(key, step) for key in keys], "key string, step int"), f"step-{step}")
+        with session_settings(spark, {BUCKETS_SETTING: str(2 + step)}):
+            table.upsert(spark.createDataFrame([(key, step) for key in keys], "id string, step int"))
         expected.update(dict.fromkeys(keys, step))
-        assert sorted(values(keyed.read()), key=str) == sorted(expected.items(), key=str)
-    assert keyed.changes.version() == 2
-    assert keyed.has("step-0")
-
-
-def test_a_merge_writes_only_the_stock_rows_that_it_touches_and_only_once(spark, layers):
-    stock = layers.stock_levels
-    merge_movements(stock, events(spark, movement(5, warehouse_country=None), movement(7, product_id="other")), "a")
-    for _ in range(2):
-        merge_movements(stock, events(spark, movement(-2, warehouse_country=None)), "b")
-    assert values(stock.read(), "quantity_on_hand", "movement_count") == [(3, 2), (7, 1)]
-    assert stock.changes.read().count() == 3
+        stored = values(spark.read.parquet(table.path), "id", "step")
+        assert sorted(stored, key=str) == sorted(expected.items(), key=str)
+    assert len(files_under(table.path)) <= 2
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
+    with session_settings(spark, {BUCKETS_SETTING: "5"}):
+        table.upsert(spark.range(100))
+    before = files_under(table.path)
+    table.upsert(spark.range(1))
+    assert (len(files_under(table.path)), len(before.items() & files_under(table.path).items())) == (5, 4)
+
+
+def test_a_merged_batch_counts_once_also_after_later_ones_or_half_a_commit(spark, tmp_path):
+    first = [movement(5, warehouse_country=None), movement(7, product_id="other")]
+    second = [movement(-2, warehouse_country=None)]
+    for number, batch in [(1, first[:1]), (1, first), (2, second), (2, second), (1, first)]:
+        stock = open_stock(spark, str(tmp_path), frame(spark, schemas.STOCK_LEVELS, []))
+        merge_movements(stock, events(spark, *batch), number)
+    assert values(spark.read.parquet(str(tmp_path)), "quantity_on_hand", "movement_count") == [(3, 2), (7, 1)]
 
 
 def test_reloading_a_day_touches_no_other(spark, tmp_path):
