@@ -9,9 +9,9 @@ There is a probe for each word of the corpus, so probes travel packed, at eight
 """
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from functools import partial
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -101,34 +101,47 @@ def _sheet_packets(
 
 
 def _answer(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
-    packets = (row for batch in batches for row in zip(*(batch[at].to_pylist() for at in range(3)), batch["content"]))
-    for shard, received in groupby(packets, itemgetter(0)):
+    for shard, received in groupby(_runs(batches), itemgetter(0)):
         index, matches = np.empty(0, np.uint64), []
         for kind, of_kind in groupby(received, itemgetter(1)):
-            contents = ((sheet, content.as_py()) for _, _, sheet, content in of_kind)
+            packets = map(itemgetter(2), of_kind)
             if kind == _BLOCKS:
-                index = np.sort(_fingerprints(np.frombuffer(b"".join(content for _, content in contents), np.uint64)))
+                index = np.sort(np.concatenate([_fingerprints(_unpacked(batch)[1]) for batch in packets]))
             elif kind == _PROBES and len(index):
-                matches = [(sheet, *_look_up(index, np.frombuffer(content, np.uint64))) for sheet, content in contents]
+                matches = [_look_up(index, *_unpacked(batch)) for batch in packets]
             elif kind == _DIRECTORY:
-                yield from (_packets(kind, [shard], [sheet], [content]) for sheet, content in contents)
+                yield from packets
 
         totals = np.zeros(len(index), np.int64)
         for _, entries, probes in matches:
             np.add.at(totals, entries, 1 << (probes >> PLACE_BITS))
-        answers = {
-            sheet: (probes % (1 << PLACE_BITS) * 2 + (totals[entries] > crowd))[repeated].astype(np.int32).tobytes()
-            for sheet, entries, probes in matches
-            if (repeated := totals[entries] > 1).any()
-        }
-        yield _packets(_PROBES, [shard] * len(answers), list(answers), list(answers.values()))
+        for match in matches:
+            sheets, entries, probes = (values[totals[match[1]] > 1] for values in match)
+            hits = (probes % (1 << PLACE_BITS) * 2 + (totals[entries] > crowd)).astype(np.int32)
+            firsts = np.flatnonzero(starts_run(sheets))
+            contents = Texts(hits.view(np.uint8), 4 * np.append(firsts, len(hits))).column()
+            yield _packets(_PROBES, np.full(len(firsts), shard), sheets[firsts], contents)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """The packets in batches of one shard and kind."""
+    for batch in batches:
+        shards, kinds = batch["shard"].to_numpy(), batch["kind"].to_numpy()
+        for first, last in pairwise([*np.flatnonzero(starts_run(shards) | starts_run(kinds)), len(batch)]):
+            yield shards[first], kinds[first], batch[first:last]
+
+
+def _unpacked(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The sheet of each probe, and the probe."""
+    contents = Texts.of(packets["content"])
+    return np.repeat(packets["sheet"].to_numpy(), contents.lengths // 8), contents.data.view(np.uint64)
 
 
-def _look_up(index: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index entries that probes match, and those probes without their fingerprints."""
+def _look_up(index: np.ndarray, sheets: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the probes that match: their sheets, their index entries, and what they hold beside the fingerprint."""
     entries = np.minimum(np.searchsorted(index, _fingerprints(probes)), len(index) - 1)
     found = index[entries] == _fingerprints(probes)
-    return entries[found], (probes[found] % (1 << PLACE_BITS + _COUNT_BITS)).view(np.int64)
+    return sheets[found], entries[found], (probes[found] % (1 << PLACE_BITS + _COUNT_BITS)).view(np.int64)
 
 
 def _locate(packets: pa.Table) -> pa.Table:
@@ -150,7 +163,7 @@ def _fingerprints(probes: np.ndarray) -> np.ndarray:
     return probes >> PLACE_BITS + _COUNT_BITS
 
 
-def _packets(kind: int, shards, sheets, contents) -> pa.RecordBatch:
+def _packets(kind: int, shards: Sized, sheets: Sized, contents: Sized) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int32()),
