@@ -77,7 +77,7 @@ class BytePairCodec:
         self._tokens = pa.array([to_bytes(spelling[at]) if at in spelling else None for at in range(max(spelling) + 1)])
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a text column, as an array of integers."""
+        """The ids of a text column, as an array of integers. Bytes that are not UTF-8 count as U+FFFD."""
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,7 +86,7 @@ class BytePairCodec:
                     yield to_lists(*self.encode_texts(Texts.of(texts[rows])))
 
         ship_package(SparkSession.active())
-        return token_ids(text)
+        return token_ids(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a column of ids. Ids that are null or unknown are skipped."""

@@ -47,7 +47,7 @@ def token_pieces(documents: DataFrame, codec: BytePairCodec, capacity: int = 204
             yield pa.record_batch(columns, schema.names)
 
     ship_package(documents.sparkSession)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL("piece int, start long, length long, ids binary")])
     return texts.mapInArrow(cut, schema)
 

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 DOCUMENTS = "doc_id long, text string"
 
 # Texts with nothing in them, odd white space, and characters of every width in UTF-8.
-ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r ", "one", " Two  words\n", "a\x00b \x1cc d e", "é漢😀 " * 3, "12 !?"]
+ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r ", "one", " Two  words\n"]
+ODD_TEXTS += ["a\x00b \x1cc\u00a0d\u2003e", "é漢😀 " * 3, "12 !?"]
 
 
 def words(text: str | None) -> list[str]:

@@ -19,7 +19,8 @@ from stockflow.llm.texts import Texts
 from tests.llm.support import ODD_TEXTS, by_id, numbered, table_rows
 
 VOCABULARIES = [queries.BYTE_VOCABULARY, queries.WORD_VOCABULARY]
-FRAGMENTS = [" ", "  ", "\n", " ", "\x85", "\x1c", "'s", "'LL", "İ", "ΑΣ", "é", "<|endoftext|>", "<", "12", "ab"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\x85", "\x1c"]
+FRAGMENTS += ["'s", "'LL", "İ", "ΑΣ", "e\u0301", "<|endoftext|>", "<", "12", "ab"]
 
 
 @cache
@@ -86,6 +87,13 @@ def test_columns_of_odd_texts_make_an_exact_round_trip(spark, texts):
     assert rows == [(1, text or "") for text in texts]
 
 
+def test_bytes_that_are_not_text_are_replaced(spark):
+    codec = codec_and_library(queries.BYTE_VOCABULARY)[0]
+    # Made up for the test: a character that is cut off.
+    broken = spark.sql("SELECT string(X'61C3') AS text")
+    assert broken.select(codec.decode(codec.encode("text"))).first()[0] == "a\ufffd"
+
+
 def test_the_query_on_the_sample(spark, sample):
     library, expected = codec_and_library(queries.WORD_VOCABULARY)[1], {}
     for row in table_rows(sample, "documents"):
