@@ -5,6 +5,8 @@ they were given, extra ones included. An empty table passes through all stages a
 task needs memory in proportion to its longest text.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from stockflow.llm.packing import pack, token_pieces
 from stockflow.llm.queries import BYTE_VOCABULARY
 from stockflow.llm.suffix_dedup import remove_repeated_bytes
 from stockflow.scratch import scratch_folder, scratch_scope
+from stockflow.session import build_session
 
 SIMILARITY = 0.8
 # Fifty words have at least this many bytes in ordinary prose, and a stock phrase or a licence line has fewer.
@@ -78,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder, mode="append")
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or under spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
