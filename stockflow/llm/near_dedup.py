@@ -5,9 +5,9 @@ group of near copies costs one comparison per member, and yet no link is lost:
 
 1. Each document is compared with its hub, the best connected document in any of its buckets. That
    sorts the documents of a hub into two camps: those linked with it, and the rest.
-2. Where a bucket still holds documents that are not known to be linked, their camps meet in tiles
-   of bounded size. Sketches are compared first, and only the documents that pass send their sets.
-   A tile reports a spanning forest, never its pairs.
+2. Each document visits the larger camps in its buckets, and its own unless that is linked. All
+   guests of a camp meet it together, in tiles of bounded size. Sketches are compared first, and only
+   the documents that pass send their sets. A tile reports a spanning forest, never its pairs.
 """
 
 from collections.abc import Iterator
@@ -33,8 +33,7 @@ from stockflow.operators.keys import first_per_key
 
 _IDENTITY = ["doc_id", "text_key"]
 _SKETCHED = "bands array<long>, sketch array<long>"
-_TILE_ROWS = f"tile long, sides int, doc_id long, label long, {_SKETCHED}"
-_LEFT, _RIGHT = 1, 2
+_TILE_ROWS = f"tile long, is_guest boolean, doc_id long, label long, {_SKETCHED}"
 
 # A longer document takes up more than one place in a tile.
 _SHINGLES_PER_PLACE = 1000
@@ -115,13 +114,16 @@ class _Linker:
         return judged.select("doc_id", "n_shingles", F.struct("hub", "linked").alias("camp"), label.alias("label"))
 
     def _further_links(self, members: DataFrame, camps: DataFrame, sets: DataFrame) -> DataFrame:
-        places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
-        sizes = settle(camps.groupBy("camp").agg(F.ceil(places / self.tile_side).alias("blocks")))
-        block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-        placed = settle(camps.join(sizes, "camp").withColumn("block", block))
-        sketches = placed.join(sets.select("doc_id", "bands", "sketch"), "doc_id")
-        dealt = sketches.join(settle(_tiles(members.join(placed, "doc_id"))), ["camp", "block"])
-        dealt = dealt.select("tile", "sides", "doc_id", "label", "bands", "sketch")
+        seats = settle(_guests_and_hosts(members, camps))
+        places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1))
+        sides = {"guests": F.col("is_guest"), "hosts": ~F.col("is_guest")}
+        blocks = (F.ceil(F.sum(F.when(side, places)) / self.tile_side).alias(name) for name, side in sides.items())
+        dealt = seats.join(settle(seats.groupBy("host").agg(*blocks)), "host")
+        dealt = dealt.join(sets.select("doc_id", "bands", "sketch"), "doc_id")
+        for name, side in sides.items():
+            own_block, every_block = F.pmod(F.xxhash64("doc_id"), F.col(name)), F.sequence(F.lit(0), F.col(name) - 1)
+            dealt = dealt.withColumn(name, F.explode(F.when(side, F.array(own_block)).otherwise(every_block)))
+        dealt = dealt.select(F.xxhash64("host", *sides).alias("tile"), "is_guest", "doc_id", "label", "bands", "sketch")
         sifted = map_groups(dealt, "tile", self._sift, _TILE_ROWS).join(sets.select("doc_id", "shingles"), "doc_id")
         return settle(map_groups(sifted, "tile", self._confirm, "node long, target long"))
 
@@ -170,16 +172,14 @@ class _Linker:
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "target"])
 
     def _candidates(self, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For rows on the left of a tile, those on its right that share a band and whose sketches are close."""
+        """For each guest, the hosts in its tile that share a band with it and whose sketches are close to its own."""
         bands, sketches = arrays.from_rows(batch["bands"]), arrays.from_rows(batch["sketch"]).view(np.uint64)
-        sides, labels = batch["sides"].to_numpy(), batch["label"].to_numpy()
+        is_guest, labels = batch["is_guest"].to_numpy(zero_copy_only=False), batch["label"].to_numpy()
         lowest = self.sketcher.similarity(self.sketcher.most_odd_bits)
         for first, last in pairwise(tiles):
-            left, right = (first + np.flatnonzero(sides[first:last] & side) for side in (_LEFT, _RIGHT))
-            for row in left:
-                met_before = (sides[right] & sides[row] == _LEFT | _RIGHT) & (right < row)
-                others = right[(labels[right] != labels[row]) & ~met_before]
-                others = others[(bands[others] == bands[row]).any(axis=1)]
+            hosts = first + np.flatnonzero(~is_guest[first:last])
+            for row in first + np.flatnonzero(is_guest[first:last]):
+                others = hosts[(labels[hosts] != labels[row]) & (bands[hosts] == bands[row]).any(axis=1)]
                 odd_bits = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1)
                 others = others[self.sketcher.similarity(odd_bits) >= lowest]
                 if len(others):
@@ -208,18 +208,14 @@ def _hubs(members: DataFrame) -> DataFrame:
     return settle(members.join(best, "bucket").groupBy("doc_id").agg(F.min("best")["doc_id"].alias("hub")))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """(camp, block, tile, sides): where each block of a camp has to go, so that all open questions are asked."""
-    present = settle(members.groupBy("bucket", "camp", "blocks").count())
-    others = present.drop("count").toDF("bucket", "other", "other_blocks")
-    among_itself = (F.col("camp") == F.col("other")) & ~F.col("camp.linked") & (F.col("count") > 1)
-    meetings = present.join(others, "bucket").where((F.col("camp") < F.col("other")) | among_itself)
-    meetings = meetings.select("camp", "blocks", "other", "other_blocks").distinct()
-    rows = meetings.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.repartition("camp", "block")
-    cells = rows.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
-    left, right = F.struct("camp", "block"), F.struct(F.col("other").alias("camp"), F.col("other_block").alias("block"))
-    ends = F.when(left == right, F.array(left.withField("sides", F.lit(_LEFT | _RIGHT)))).otherwise(
-        F.array(left.withField("sides", F.lit(_LEFT)), right.withField("sides", F.lit(_RIGHT)))
-    )
-    return cells.where(left <= right).select(F.xxhash64(left, right).alias("tile"), F.inline(ends))
+def _guests_and_hosts(members: DataFrame, camps: DataFrame) -> DataFrame:
+    """For each `host` camp, the documents that visit it, and those of its own that share a bucket with one of them."""
+    sized = camps.join(settle(camps.groupBy("camp").count()), "camp").withColumn("camp", F.struct("count", "camp.*"))
+    members = settle(members.drop("count").join(sized.drop("count"), "doc_id"))
+    present = settle(members.groupBy("bucket", F.col("camp").alias("host")).count())
+    at_home = (F.col("camp") == F.col("host")) & ~F.col("host.linked") & (F.col("count") > 1)
+    guests = members.join(present, "bucket").where((F.col("camp") < F.col("host")) | at_home)
+    visited = settle(guests.select("bucket", "host").distinct())
+    hosts = members.withColumnRenamed("camp", "host").join(visited, ["bucket", "host"])
+    seat = ("host", "doc_id", "label", "n_shingles")
+    return guests.select(*seat, F.lit(True).alias("is_guest")).union(hosts.select(*seat, F.lit(False))).distinct()
