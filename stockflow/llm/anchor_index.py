@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import bounds_of, ranges, rolling_hashes, starts_run, to_lists
 from stockflow.llm.frames import ROW_KEY, ROW_KEY_SCHEMA
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.texts import Texts, small_batches
 
 # From its highest bit down, a probe has a fingerprint, the logarithm of its count in the sheet, and its place there.
@@ -40,7 +40,7 @@ def anchor_hits(texts: DataFrame, block: int, crowd: int) -> DataFrame:
     position, plus one if it occurs more than about `crowd` times. Equal windows get equal answers.
     Fingerprints decide, so there may be a false hit, but none is missed.
     """
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # In a fixed order, a task that runs again after a lost executor makes the same sheets.
     packets = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(partial(_send, block=block, shards=shards), _PACKETS)

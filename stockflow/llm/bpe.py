@@ -19,9 +19,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm.arrays import bounds_of, from_lists, starts_run, to_lists
+from stockflow.llm.arrays import bounds_of, from_lists, portions, starts_run, to_lists
 from stockflow.llm.merge_tree import Merges
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.texts import PORTION_BYTES, Texts, text_portions
 
 # How a byte-level vocabulary splits text unless its file has a pattern of its own.
@@ -81,11 +81,9 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for rows in text_portions(texts, 16 * PORTION_BYTES):
-                    yield to_lists(*self.encode_texts(Texts.of(texts[rows])))
+            return self._encoded(batches)
 
-        ship_package(SparkSession.active())
+        prepare_workers(SparkSession.active())
         return token_ids(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
@@ -93,13 +91,22 @@ class BytePairCodec:
 
         @F.arrow_udf("string")
         def decoded_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                for first in range(0, len(lists), 256):
-                    yield self.decode_lists(lists[first : first + 256])
+            return (self.decode_lists(few) for lists in batches for few in _small_slices(lists))
 
-        ship_package(SparkSession.active())
+        prepare_workers(SparkSession.active())
         return decoded_text(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the `ids` and their `decoded` text. It needs one Python worker per task instead of two."""
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def ids_and_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in self._encoded(batches):
+                yield pa.StructArray.from_arrays([lists, self.decode_lists(lists)], ["ids", "decoded"])
+
+        prepare_workers(SparkSession.active())
+        return ids_and_text(F.make_valid_utf8(text))
+
     def encode_texts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a batch of texts, with their bounds."""
         cuts = self._splitter.cuts(texts)
@@ -120,6 +127,11 @@ class BytePairCodec:
         joined = pc.binary_join(to_lists(tokens, bounds), b"" if self._joins_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_portions(texts, 16 * PORTION_BYTES):
+                yield from _small_slices(to_lists(*self.encode_texts(Texts.of(texts[rows]))))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         spelled = Texts.of(words)
         symbols, finals = self._inner_ids[spelled.data], spelled.bounds[1:] - 1
@@ -196,6 +208,10 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])
 
 
+def _small_slices(lists: pa.Array) -> list[pa.Array]:
+    return [lists[rows] for rows in portions(4 * np.diff(from_lists(lists)[1]), PORTION_BYTES)]
+
+
 def _spelled_bytes(token: str) -> bytes:
     return token.translate(_BYTE_OF_LETTER).encode("latin-1")
 

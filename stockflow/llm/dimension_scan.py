@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import from_rows, portions, to_rows
 from stockflow.llm.frames import settle
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.vectors import Shortlists, contenders, dealt, each_of, nearest_first, usable_vectors
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -46,7 +46,7 @@ def nearest_vectors(
     Only `usable_vectors` of the most common length take part, which also settles nulls and repeated
     ids. A query never finds its own id, and gets all there are if they are fewer than `k`.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors = settle(usable_vectors(vectors))
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import bounds_of, portions, ranges
 from stockflow.llm.frames import settle
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.texts import Texts
 from stockflow.llm.vectors import Shortlists, contenders, dealt, each_of, nearest_first, one_per_id, usable_vectors
 
@@ -51,7 +51,7 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, block_rows:
     fewer than `k`. Rows whose id is null, or whose code is null or empty, take no part. Of rows that
     share an id, that with the smallest code counts.
     """
-    ship_package(codes.sparkSession)
+    prepare_workers(codes.sparkSession)
     queries, codes = (settle(one_per_id(side.where(F.length("code") > 0), "code")) for side in (queries, codes))
     shards, blocks = (max(math.ceil(side.count() / block_rows), 1) for side in (codes, queries))
     blocks = max(blocks, math.ceil(codes.sparkSession.sparkContext.defaultParallelism / shards))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import factorize, sums
 from stockflow.llm.frames import settle, with_fields
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.tallies import partial_counts
 from stockflow.llm.texts import PORTION_BYTES, Texts, text_portions
 from stockflow.operators.keys import top_per_key
@@ -143,7 +143,7 @@ class LanguageIdentifier:
                 for rows in text_portions(texts, 4 * PORTION_BYTES):
                     yield self._verdicts(texts[rows])
 
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         return with_fields(documents, best_language(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:

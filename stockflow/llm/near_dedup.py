@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from stockflow.llm import arrays
 from stockflow.llm.frames import map_groups, settle
 from stockflow.llm.odd_sketches import Sketcher, shingle_sets
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.texts import Texts, small_batches
 from stockflow.operators.components import smallest_connected
 from stockflow.operators.keys import first_per_key
@@ -76,7 +76,7 @@ class _Linker:
 
     def groups(self, documents: DataFrame) -> DataFrame:
         """The result of `near_duplicate_groups`, with the key of the text that stood for each id."""
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         texts = documents.select(*_identity(), "text").where(F.col("doc_id").isNotNull())
         schema = f"doc_id long, text_key long, n_shingles long, set_digest binary, {_SKETCHED}"
         richest = [F.desc("n_shingles"), "text_key"]

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from stockflow.llm.arrays import ranges
 from stockflow.llm.bpe import BytePairCodec
 from stockflow.llm.frames import flattened, settle
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.texts import PORTION_BYTES, Texts, small_batches
 
 
@@ -46,7 +46,7 @@ def token_pieces(documents: DataFrame, codec: BytePairCodec, capacity: int = 204
             columns = [batch["doc_id"].take(rows), pieces.astype(np.int32), ends - lengths, lengths, content]
             yield pa.record_batch(columns, schema.names)
 
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL("piece int, start long, length long, ids binary")])
     return texts.mapInArrow(cut, schema)
@@ -61,7 +61,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
     whose length is null or not from 1 to `capacity` gets nulls. Other columns pass through, unless a
     result has their name.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     rows = settle(pieces.select(F.struct("*").alias("row")))
     shards = max(math.ceil(rows.count() / shard_pieces), 1)
     # The place in the written copy spreads pieces whose ids are null or the same.

@@ -1,4 +1,4 @@
-"""Hand this package to the executors, whose tasks run its numpy code, so that they need not have it installed."""
+"""What is shipped to the executors' Python workers: this package, and rows in batches of a modest size."""
 
 import io
 import zipfile
@@ -13,10 +13,19 @@ from stockflow.scratch import shared_root
 
 _PACKAGE = Path(__file__).parents[1]
 
+# A batch is copied several times on its way, outside the heap. The default of 64 MB can double an executor's memory.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8000000"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready for tasks that run this package's numpy code. A batch size that it has set is kept."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Add the package's sources to the application, once. One that was submitted as an archive is there already."""
     if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
         return

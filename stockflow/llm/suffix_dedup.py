@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm import arrays
 from stockflow.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, SPANS_TYPE, map_groups, row_key, settle, with_findings
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.suffix_array import SuffixArray
 from stockflow.llm.texts import Texts, small_batches, text_portions
 
@@ -66,7 +66,7 @@ def _find(documents: DataFrame, length: int, crowd: int, merged: bool) -> DataFr
     """`ROW_KEY` and the spans that are `covered` by the maximal repeats within segments."""
     if length < 1 or crowd < 1:
         raise ValueError("length and crowd must be positive")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     # Seeds have a quarter of the length: shorter ones recur by chance, and longer ones make more segments.
     found = _Search(length, length - length // 4, crowd, merged).run(documents.select(*row_key(), "text"))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))

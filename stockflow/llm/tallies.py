@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stockflow.llm.arrays import bounds_of, sums, to_lists
 from stockflow.llm.frames import settle
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.texts import PORTION_BYTES, Texts, small_batches
 
 type KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
@@ -37,7 +37,7 @@ def partial_counts(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
                 distinct, counts = keys.value_counts().flatten()
                 yield pa.record_batch({"label": np.full(len(counts), label), "key": distinct, "count": counts})
 
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     return texts.select("text", F.col("label").cast("int")).mapInArrow(count, "label int, key long, count long")
 
 
@@ -46,7 +46,7 @@ def add_up(texts: DataFrame, keys_of: KeysOf, table: DataFrame, broadcast_keys:
 
     `table` has one row per `key`, with its `count` in the corpus and its `value`.
     """
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     head = _most_frequent(table, broadcast_keys).select("key", "value").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast((head["key"].to_numpy(), head["value"].to_numpy()))
 

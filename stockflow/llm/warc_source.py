@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stockflow.llm.shipping import ship_package
+from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.warc_format import Record, encode_record, gzip_member, read_records, split_http
 
 # The columns that come straight from a record's headers. Predicates on these are pushed down.
@@ -186,7 +186,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
 
 def _register(spark: SparkSession) -> None:
-    ship_package(spark)
+    prepare_workers(spark)
     spark.dataSource.register(WarcDataSource)
 
 
