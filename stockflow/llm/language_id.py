@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import factorize, sums
-from stockflow.llm.frames import settle, with_fields
+from stockflow.llm.frames import with_fields
 from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.tallies import partial_counts
 from stockflow.llm.texts import PORTION_BYTES, Texts, text_portions
@@ -96,23 +96,24 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from the columns `text` and `lang` alone, skipping rows in which either is null.
 
-        The sample has, for each language, the `texts_per_language` different whole texts with the
-        smallest hashes. Its `max_grams` most frequent grams make the model, which bounds the broadcast.
+        The sample has, for each language, at most `texts_per_language` different whole texts, chosen
+        by their hashes. Its `max_grams` most frequent grams make the model, which bounds the broadcast.
         """
         if not 0 <= order <= 6:
             raise ValueError("contexts have up to 6 bytes")
         rows = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
-        rows = rows.select("lang", F.xxhash64("text").alias("lot"), "text")
-        drawn = settle(top_per_key(rows.drop("text").distinct(), ["lang"], ["lot"], texts_per_language, "place"))
-        last_lots = drawn.groupBy("lang").agg(F.max("lot")).orderBy("lang").take(MAX_LANGUAGES + 1)
-        if len(last_lots) > MAX_LANGUAGES:
+        rows = rows.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot"))
+        sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("lot")).orderBy("lang").take(MAX_LANGUAGES + 1))
+        if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"there are over {MAX_LANGUAGES} different values in lang")
-        if not last_lots:
+        if not sizes:
             return cls(order, {})
 
-        languages, lots = map(list, zip(*last_lots))
+        # Only somewhat more texts than needed enter the draw, however large a language is.
+        languages, shares = list(sizes), [(1.25 * texts_per_language + 50) / size for size in sizes.values()]
         rows = rows.withColumn("label", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"))
-        sample = rows.where(F.col("lot") <= F.lit(lots)[F.col("label")]).select("label", "text").distinct()
+        entrants = rows.where(F.col("lot") <= F.get(F.lit(shares), "label")).distinct()
+        sample = top_per_key(entrants, ["label"], ["lot"], texts_per_language, "place")
         counts = partial_counts(sample, lambda texts: (texts.grams(order), texts.bounds))
         counts = counts.groupBy("label", "key").agg(F.sum("count").alias("count"))
         table = counts.orderBy(F.desc("count"), "label", "key").limit(max_grams).toArrow()
