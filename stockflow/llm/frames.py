@@ -57,6 +57,11 @@ def flattened(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in given if name.lower() not in added), "result.*")
 
 
+def cut_from(content: Column, items: Column | str, cut: Callable[[Column, Column], Column]) -> Column:
+    """The array of `cut(content, item)`. Bound once like this, a long content is not copied for every item."""
+    return F.transform(F.array(content), lambda bound: F.transform(items, lambda item: cut(bound, item)))[0]
+
+
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:

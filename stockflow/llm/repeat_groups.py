@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.frames import settle
+from stockflow.llm.frames import cut_from, settle
 from stockflow.llm.suffix_array import BORDER, Repeat, scan_intervals
 from stockflow.llm.suffix_dedup import repeat_starts
 
@@ -43,22 +43,23 @@ def repeat_groups(documents: DataFrame, length: int = 400, crowd: int = 2000) ->
 def _left_diverse_suffixes(marked: DataFrame, length: int) -> DataFrame:
     """The suffixes whose first `length` bytes follow different symbols, up to where nothing repeats any more."""
 
-    def opening(start: Column) -> Column:
-        byte_before = F.conv(F.hex(F.substring("content", start, 1)), 16, 10).cast("int")
+    def opening(content: Column, start: Column) -> Column:
+        byte_before = F.conv(F.hex(F.substring(content, start, 1)), 16, 10).cast("int")
         preceding = F.when(start > 0, byte_before + 1).otherwise(BORDER)
-        head = F.xxhash64(F.substring("content", start + 1, length))
+        head = F.xxhash64(F.substring(content, start + 1, length))
         return F.struct(start.alias("start"), head.alias("head"), preceding.alias("preceding"))
 
-    def with_suffix(one: Column) -> Column:
+    def with_suffix(content: Column, one: Column) -> Column:
         end = F.filter("spans.end", lambda span_end: span_end > one["start"])[0]
-        return one.withField("suffix", F.substring("content", one["start"] + 1, end - one["start"]))
+        return one.withField("suffix", F.substring(content, one["start"] + 1, end - one["start"]))
 
     marked = settle(marked.withColumn("row", F.monotonically_increasing_id()))
-    openings = marked.select("row", F.inline(F.transform("starts", opening)))
+    openings = marked.select("row", F.inline(cut_from(F.col("content"), "starts", opening)))
     diverse = settle(openings.groupBy("head").agg(_sole_preceding()).where(F.col("preceding") == BORDER).select("head"))
     listed = F.collect_list(F.struct("start", "head", "preceding")).alias("wanted")
     wanted = openings.join(diverse, "head").groupBy("row").agg(listed)
-    return settle(marked.join(wanted, "row").select("doc_id", F.inline(F.transform("wanted", with_suffix))))
+    suffixes = cut_from(F.col("content"), "wanted", with_suffix)
+    return settle(marked.join(wanted, "row").select("doc_id", F.inline(suffixes)))
 
 
 def _sole_preceding() -> Column:

@@ -11,6 +11,7 @@ longer seeds; in the end a seed is the whole string, which has a single segment.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm import arrays
-from stockflow.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, SPANS_TYPE, map_groups, row_key, settle, with_findings
+from stockflow.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    SPANS_TYPE,
+    cut_from,
+    map_groups,
+    row_key,
+    settle,
+    with_findings,
+)
 from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.suffix_array import SuffixArray
 from stockflow.llm.texts import Texts, small_batches, text_portions
@@ -109,9 +119,10 @@ class _Search:
             F.collect_list(F.struct("seed", *_DIGEST, "start", "size", crowded)).alias("wanted")
         )
         sources = texts.join(per_text, ROW_KEY).dropDuplicates(ROW_KEY)
-        cut = F.transform(
+        cut = cut_from(
+            F.col("text").cast("binary"),
             "wanted",
-            lambda one: one.withField("text", F.substring(F.col("text").cast("binary"), one.start + 1, one["size"])),
+            lambda content, one: one.withField("text", F.substring(content, one["start"] + 1, one["size"])),
         )
         fetched = settle(sources.select(F.inline(cut)).drop("start", "size"))
         found = map_groups(fetched.where(~F.col("crowded")), "seed", self._scan, _FOUND)
@@ -122,35 +133,41 @@ class _Search:
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            column = batch["text"]
-            parts = [self._segments(Texts.of(column[rows])) for rows in text_portions(column, 4 * _CACHED_BYTES)]
-            yield batch.select(ROW_KEY).append_column("segments", pa.concat_arrays(parts))
-
-    def _segments(self, texts: Texts) -> pa.Array:
-        hashes = arrays.rolling_hashes(texts.data, self.length - self.choices + 1).view(np.int64)
+            texts = Texts.of(batch["text"])
+            parts = [self._segments(texts, first, last) for first, last in _stretches(texts)]
+            seeds, starts, ends, periodic = map(np.concatenate, zip(*parts))
+            content = memoryview(texts.data)
+            digests = [xxhash.xxh3_128_digest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+            bounds = np.searchsorted(starts, texts.bounds)
+            fields = {
+                "seed": seeds,
+                **dict(zip(_DIGEST, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T)),
+                "start": (starts - texts.bounds[arrays.owners(bounds)]).astype(np.int32),
+                "size": (ends - starts).astype(np.int32),
+                "periodic": periodic,
+            }
+            segments = arrays.to_lists(pa.record_batch(fields).to_struct_array(), bounds)
+            yield batch.select(ROW_KEY).append_column("segments", segments)
+
+    def _segments(self, texts: Texts, first: int, last: int) -> tuple[np.ndarray, ...]:
+        """The seeds, starts, ends and periodic flags of the segments whose strings start in a stretch."""
+        data = texts.data[first : last + self.length - 1]
+        hashes = arrays.rolling_hashes(data, self.length - self.choices + 1).view(np.int64)
         seeds = arrays.sliding_minimum(hashes, self.choices)
-        limits = np.maximum(texts.bounds[1:] - self.length + 1, texts.bounds[:-1])
-        cuts = np.union1d(np.flatnonzero(arrays.starts_run(seeds)), np.concatenate((texts.bounds, limits)))
+        bounds = texts.bounds - first
+        limits = np.maximum(bounds[1:] - self.length + 1, bounds[:-1])
+        cuts = np.union1d(np.flatnonzero(arrays.starts_run(seeds)), np.append(bounds, limits).clip(0, len(seeds)))
         # Only periodic text keeps one seed for longer than `length` strings.
         parts = -(-np.diff(cuts) // self.length)
         starts = np.repeat(cuts[:-1], parts) + arrays.ranges(0, parts) * self.length
         lasts = np.append(starts, cuts[-1])[1:] - 1
-        rows = np.searchsorted(texts.bounds, starts, "right") - 1
-        starts, lasts, rows = (values[starts < limits[rows]] for values in (starts, lasts, rows))
+        in_one_text = starts < limits[np.searchsorted(bounds, starts, "right") - 1]
+        starts, lasts = starts[in_one_text], lasts[in_one_text]
 
         # A segment can hold a string twice only if its seed stays the same when one occurrence of it drops out.
         leaving = np.flatnonzero(hashes[: len(seeds)] == seeds)
-        content = memoryview(texts.data)
-        spans = zip(starts.tolist(), (lasts + self.length).tolist())
-        digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(content[start:end]) for start, end in spans]), ">i8")
-        fields = {
-            "seed": seeds[starts],
-            **{half: digests[at::2].astype(np.int64) for at, half in enumerate(_DIGEST)},
-            "start": (starts - texts.bounds[rows]).astype(np.int32),
-            "size": (lasts - starts + self.length).astype(np.int32),
-            "periodic": np.searchsorted(leaving, lasts) > np.searchsorted(leaving, starts),
-        }
-        return arrays.to_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(starts, texts.bounds))
+        periodic = np.searchsorted(leaving, lasts) > np.searchsorted(leaving, starts)
+        return seeds[starts], first + starts, first + lasts + self.length, periodic
 
     def _scan(self, batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = []
@@ -169,6 +186,15 @@ class _Search:
         yield pa.concat_batches(found)
 
 
+def _stretches(texts: Texts) -> Iterator[tuple[int, int]]:
+    """Ranges of a few short texts, or of a part of a long one. Its copies are cut at the same offsets."""
+    step = 4 * _CACHED_BYTES
+    further = np.maximum(texts.lengths - 1, 0) // step
+    within = np.repeat(texts.bounds[:-1], further) + arrays.ranges(1, further) * step
+    between = texts.bounds[[rows.start for rows in arrays.portions(texts.lengths, step)]]
+    return pairwise([*np.union1d(within, between).tolist(), len(texts.data)])
+
+
 def _recurring_seeds(segments: DataFrame) -> DataFrame:
     totals = segments.groupBy("seed").agg(F.count("*").alias("segments"), F.bool_or("periodic").alias("periodic"))
     return totals.where((F.col("segments") > 1) | F.col("periodic")).drop("periodic")

@@ -12,8 +12,7 @@ from stockflow.llm.arrays import bounds_of, mix, portions, ranges, sums
 # Tasks work through this much text at a time, which keeps their arrays small and in the processor's cache.
 PORTION_BYTES = 1 << 19
 
-# Neither byte occurs in UTF-8.
-BEFORE_TEXT = 0xFF
+# A byte that does not occur in UTF-8.
 END_OF_TEXT = 0xFE
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -66,7 +65,10 @@ class Texts:
         return Texts(np.insert(self.data, self.bounds[1:], END_OF_TEXT), self.bounds + np.arange(len(self.bounds)))
 
     def grams(self, order: int) -> np.ndarray:
-        """For each byte, a number that has it in the lowest place and the `order` bytes before it above that."""
+        """For each byte, a number that has it in the lowest place and the `order` bytes before it above that.
+
+        What lies before the start of a text counts as 0xFF, which does not occur in UTF-8.
+        """
         padded = np.concatenate((np.zeros(7, np.uint8), self.data))
         grams = np.ndarray(len(self.data), ">u8", padded, strides=1) & _LOW_BYTES[order + 1]
         for place in range(order):

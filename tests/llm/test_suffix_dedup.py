@@ -68,7 +68,8 @@ def test_passages_around_the_length_periodic_text_and_a_long_text(spark, crowd):
     passages = [prose(chance, 200)[:size] for size in (399, 400, 401, 1000)]
     texts = [f"{prose(chance, at)}{mark}{passage}{mark}" for passage in passages for at, mark in enumerate("<>|#%")]
     texts += ["x" * 400, "y" * 401, "z" * 5000, "ab" * 201, prose(chance, 30) * 4, passages[1][:200], passages[1][200:]]
-    texts += [prose(chance, 30_000) + passages[3]]
+    long = prose(chance, 30_000)
+    texts += [long + passages[3], long[130_700:131_500]]
     assert_as_brute_force(spark, texts, 400, crowd=crowd)
 
 
