@@ -55,12 +55,11 @@ def dim_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = inputs.empty_layers()
     seed_once(layers.dim_product, dimension.seed_versions(inputs.products()))
 
-    events = inputs.events().select(*HISTORY_COLUMNS, "kafka_timestamp")
-    waiting, clean = (Table(spark, layers.path(name), events.schema) for name in ("waiting", "clean_events"))
-    waiting.append(events)
-    for week in waiting.partitions():
-        clean.append(waiting.read([week]))
-        finish(start_price_history(clean.stream(), layers.dim_product, layers.options("dim_product")))
+    clean = Table(spark, layers.path("clean_events"))
+    clean.append(inputs.events().select(*HISTORY_COLUMNS, "kafka_timestamp"))
+    weeks = clean.partitions()
+    for past in range(1, len(weeks) + 1):
+        finish(start_price_history(clean.stream(weeks[:past]), layers.dim_product, layers.options("dim_product")))
     return layers.dim_product.read()
 
 

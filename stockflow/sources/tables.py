@@ -68,9 +68,10 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.load([self._folder(value) for value in present], self.format, self.schema)
 
-    def stream(self) -> DataFrame:
-        """The rows that are in the table, and all that are appended to it later."""
-        return self.spark.readStream.load(self._folder("*"), self.format, self.schema, recursiveFileLookup=True)
+    def stream(self, partitions: Sequence[str] = ("*",)) -> DataFrame:
+        """The rows that are in all or some partitions, and all that are appended to them later."""
+        pattern = self._folder(f"{{{','.join(partitions)}}}")
+        return self.spark.readStream.load(pattern, self.format, self.schema, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""

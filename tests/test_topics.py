@@ -57,8 +57,8 @@ def test_a_backlog_can_be_taken_in_limited_batches(spark, layers, tmp_path):
     topic = topic_with(spark, **{"folder": str(tmp_path / "topic"), "option.maxFilesPerTrigger": "1"})
     for units in (1, 2, 3):
         topic.publish(messages(spark, movement(units)).repartition(1))
-    finish(start_ingest(topic, layers.bronze, layers.options("bronze")))
-    assert (layers.bronze.read().count(), len(layers.bronze.labels(0))) == (3, 3)
+    finish(ingest := start_ingest(topic, layers.bronze, layers.options("bronze")))
+    assert (layers.bronze.read().count(), len(ingest.recentProgress)) == (3, 3)
 
 
 @pytest.fixture
