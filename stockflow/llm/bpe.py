@@ -114,6 +114,8 @@ class BytePairCodec:
         words, word_bounds = self._splitter.words(stretches.dictionary)
         words = words.dictionary_encode()
         of_stretches = _concatenated(self._encode_words(words.dictionary), words.indices, word_bounds)
+        # Arrow would hold on to the hash tables' memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         of_texts = _concatenated(of_stretches, stretches.indices, np.searchsorted(cuts, texts.bounds))
         return of_texts.values.to_numpy(), of_texts.offsets.to_numpy()
 

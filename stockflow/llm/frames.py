@@ -1,6 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import copy_context
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import starts_run
-from stockflow.scratch import materialize
+from stockflow.scratch import materialize, scratch_scope
 from stockflow.session import session_settings
 
 # Rows that agree in both have the same text, so ids may be null or repeated, and copies still spread over tasks.
@@ -26,6 +28,18 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settled[**P](steps: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function `settle` its result, and then discard all that it has written on the way there."""
+
+    @wraps(steps)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(settle, steps(*args, **kwargs))
+
+    return run
+
+
 def row_key() -> list[Column]:
     """The columns of `ROW_KEY` for rows with a `doc_id` and a `text`."""
     return [F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key")]

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm import arrays
-from stockflow.llm.frames import map_groups, settle
+from stockflow.llm.frames import map_groups, settle, settled
 from stockflow.llm.odd_sketches import Sketcher, shingle_sets
 from stockflow.llm.shipping import prepare_workers
 from stockflow.llm.texts import Texts, small_batches
@@ -74,6 +74,7 @@ class _Linker:
     shingle_words: int
     tile_side: int
 
+    @settled
     def groups(self, documents: DataFrame) -> DataFrame:
         """The result of `near_duplicate_groups`, with the key of the text that stood for each id."""
         prepare_workers(documents.sparkSession)

@@ -28,6 +28,7 @@ from stockflow.llm.frames import (
     map_groups,
     row_key,
     settle,
+    settled,
     with_findings,
 )
 from stockflow.llm.shipping import prepare_workers
@@ -72,6 +73,7 @@ def repeat_starts(documents: DataFrame, length: int, crowd: int) -> DataFrame:
     )
 
 
+@settled
 def _find(documents: DataFrame, length: int, crowd: int, merged: bool) -> DataFrame:
     """`ROW_KEY` and the spans that are `covered` by the maximal repeats within segments."""
     if length < 1 or crowd < 1:
@@ -80,7 +82,7 @@ def _find(documents: DataFrame, length: int, crowd: int, merged: bool) -> DataFr
     # Seeds have a quarter of the length: shorter ones recur by chance, and longer ones make more segments.
     found = _Search(length, length - length // 4, crowd, merged).run(documents.select(*row_key(), "text"))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    return settle(found.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("covered")))
+    return found.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("covered"))
 
 
 @dataclass(frozen=True)
@@ -105,11 +107,12 @@ class _Search:
         start = (F.col("start") + F.col("offset")).alias("start")
         return places.join(found, _DIGEST).select(*ROW_KEY, start, "length")
 
+    @settled
     def _shared_segments(self, texts: DataFrame) -> DataFrame:
         """The places of the segments whose seed occurs more than once."""
         cut = settle(texts.mapInArrow(self._cut, f"{ROW_KEY_SCHEMA}, segments array<struct<{_SEGMENT}>>"))
         places = cut.select(*ROW_KEY, F.inline("segments"))
-        return settle(places.join(settle(_recurring_seeds(places).select("seed")), "seed"))
+        return places.join(settle(_recurring_seeds(places).select("seed")), "seed")
 
     def _within(self, segments: DataFrame, texts: DataFrame) -> DataFrame:
         """What different segments of one seed have in common, and what a periodic one has twice."""
@@ -207,7 +210,8 @@ def _removal(text: Column, covered: Column, whole_characters: bool) -> Column:
             for rows in text_portions(texts):
                 yield _without_spans(Texts.of(texts[rows]), spans[rows], whole_characters)
 
-    return without_repeats(text, covered)
+    # Otherwise a filter on the result makes Spark run the function twice, in two Python workers.
+    return without_repeats.asNondeterministic()(text, covered)
 
 
 def _without_spans(texts: Texts, covered: pa.Array, whole_characters: bool) -> pa.Array:

@@ -1,9 +1,11 @@
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import by_id, prose
+from stockflow.scratch import shared_root
+from tests.llm.support import by_id, numbered, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -45,3 +47,11 @@ def test_most_of_the_sample_ends_up_in_full_sequences(spark, sample):
     ).first()
     assert 0.75 < documents / spark.read.parquet(f"{sample.folder}/documents.parquet").count() < 0.95
     assert tokens / sequences == pytest.approx(2048, 0.01)
+
+
+def test_a_stage_leaves_only_its_findings_in_the_shared_folder(spark):
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    before = set(shared.glob("stockflow-rows-*"))
+    left = corpus_pipeline.cut_repeated_passages(spark, numbered(spark, ["a" * 300, "b"]), "")
+    assert left.collect() == [(1, "b")]
+    assert len(set(shared.glob("stockflow-rows-*")) - before) == 1
