@@ -38,7 +38,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 35, crowd: int = 1
     ids may be null or repeated, and a repeated row is a copy like any other. Other columns pass
     through, unless a result has their name. A task needs memory in proportion to its longest text.
     The hits of an anchor with more than `crowd` occurrences are dealt out by their windows, which
-    changes no result.
+    changes no result. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

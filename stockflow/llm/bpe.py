@@ -51,8 +51,8 @@ class BytePairCodec:
 
     Ids equal those of `tokenizers` without added special tokens, truncation or padding; as there, a
     special token that a text spells out becomes its id. A null text is empty and has no ids, and null
-    ids decode to empty text. Rows are independent, nothing is shuffled, and no other column is touched.
-    A task needs memory in proportion to its longest text.
+    ids decode to empty text. Rows are independent, repeated or not, and no other column is touched.
+    An empty table gives no rows. A task needs memory in proportion to its longest text.
     """
 
     def __init__(self, name: str, folder: str | None = None):

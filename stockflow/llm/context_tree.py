@@ -41,7 +41,7 @@ def context_tree_scores(
 
     A null text is empty. Every row is scored and learned from on its own, also if it is repeated or
     has no id, and other columns are ignored. Without training texts, every byte costs eight bits.
-    A task needs memory in proportion to its longest text.
+    An empty table gives no rows. A task needs memory in proportion to its longest text.
     """
     if not 2 <= depth <= 4:
         raise ValueError("contexts have 2 to 4 bytes")

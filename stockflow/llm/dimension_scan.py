@@ -44,7 +44,8 @@ def nearest_vectors(
     numbers. A list, or its queries, beyond `block_rows` is split over tasks.
 
     Only `usable_vectors` of the most common length take part, which also settles nulls and repeated
-    ids. A query never finds its own id, and gets all there are if they are fewer than `k`.
+    ids. A query never finds its own id, and gets all there are if they are fewer than `k`. If either
+    side is empty, so is the result.
     """
     prepare_workers(vectors.sparkSession)
     vectors = settle(usable_vectors(vectors))

@@ -49,7 +49,7 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, block_rows:
 
     A query never finds its own id, nor a code of another length, and gets all there are if they are
     fewer than `k`. Rows whose id is null, or whose code is null or empty, take no part. Of rows that
-    share an id, that with the smallest code counts.
+    share an id, that with the smallest code counts. If either side is empty, so is the result.
     """
     prepare_workers(codes.sparkSession)
     queries, codes = (settle(one_per_id(side.where(F.length("code") > 0), "code")) for side in (queries, codes))

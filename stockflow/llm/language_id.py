@@ -132,10 +132,10 @@ class LanguageIdentifier:
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add `lang_pred` and `score`, its posterior probability among equally likely languages, from `text` alone.
 
-        A text that is null or has no letter gets `und` and 0, as do all if no language was learned. A tie
-        goes to the first name. Rows are independent, repeated or not, and nothing is shuffled. Other
-        columns pass through, unless a result has their name. A task needs memory in proportion to its
-        longest text.
+        A text that is null or has no letter gets `und` and 0, as do all if no language was learned. One in
+        a foreign language gets the nearest, and a tie goes to the first name. Rows are independent, repeated
+        or not, and nothing is shuffled. Other columns pass through, unless a result has their name. No rows
+        give no rows. A task needs memory in proportion to its longest text.
         """
 
         @F.arrow_udf("lang_pred string, score double")

@@ -51,7 +51,7 @@ def near_duplicate_groups(
     A text that is null or has no words is linked with nothing. Rows without an id are left out, and
     rows that share one are a single document, with the text that has the most shingles. A task
     needs memory in proportion to its longest text. A tile has about `tile_side` documents on each
-    side, which changes no result.
+    side, which changes no result. An empty table gives no rows.
     """
     return _Linker(Sketcher(threshold), shingle_words, tile_side).groups(documents).drop("text_key")
 

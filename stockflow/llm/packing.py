@@ -59,7 +59,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
     `shard_pieces`, so each has the corpus's mix of lengths, and a shard is packed from its longest
     piece down, equal lengths in the order of their ids. Repeated rows each get their own place. A piece
     whose length is null or not from 1 to `capacity` gets nulls. Other columns pass through, unless a
-    result has their name.
+    result has their name. An empty table gives no rows.
     """
     prepare_workers(pieces.sparkSession)
     rows = settle(pieces.select(F.struct("*").alias("row")))

@@ -17,15 +17,14 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
-def archive_pages(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured: datetime | None = None
-) -> None:
+def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured: datetime | None = None) -> None:
     """Add a record for each row of (page_id, url, html) to the archives in `folder`. Other columns are ignored.
 
     Among equal payloads of `min_revisit_bytes` or more, that with the smallest id is a response, and
     the others are revisits of it. All are dated `captured`, which defaults to now. A null html is
     empty, and a null url becomes about:blank. A page without an id is always a response. Repeated rows
     get a record each, with the same record id, and rows that tie for the smallest id are all responses.
+    A page of any length is one record, and an empty table gives an empty folder.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.coalesce("url", F.lit("about:blank"))

@@ -56,7 +56,7 @@ def remove_repeated_bytes(
     A null text is empty, and a text shorter than `length` stays whole. Every row is a document: ids
     may be null or repeated, and a repeated row is a copy like any other. Other columns pass through,
     unless a result has their name. A task needs memory in proportion to its longest text. No suffix
-    array holds more than `crowd` segments of one seed, which changes no result.
+    array holds more than `crowd` segments of one seed, which changes no result. An empty table gives no rows.
     """
     findings = _find(documents, length, crowd, merged=True)
     return with_findings(documents, findings, lambda text: _removal(text, F.col("covered"), whole_characters))

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from itertools import groupby
 
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 
 DOCUMENTS = "doc_id long, text string"
 
+# The same examples in every run, however busy the machine is.
+MANY_EXAMPLES = settings(max_examples=300, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
+
 # Texts with nothing in them, odd white space, and characters of every width in UTF-8.
 ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r ", "one", " Two  words\n"]
 ODD_TEXTS += ["a\x00b \x1cc\u00a0d\u2003e", "é漢😀 " * 3, "12 !?"]

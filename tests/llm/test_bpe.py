@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,7 +16,7 @@ from stockflow.llm.arrays import bounds_of, to_lists
 from stockflow.llm.bpe import BytePairCodec
 from stockflow.llm.merge_tree import Merges
 from stockflow.llm.texts import Texts
-from tests.llm.support import ODD_TEXTS, by_id, numbered, table_rows
+from tests.llm.support import MANY_EXAMPLES, ODD_TEXTS, by_id, numbered, table_rows
 
 VOCABULARIES = [queries.BYTE_VOCABULARY, queries.WORD_VOCABULARY]
 FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\x85", "\x1c"]
@@ -51,7 +51,7 @@ def test_trees_merge_the_leftmost_pair_of_the_lowest_rank(count):
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
-@settings(deadline=None, database=None, max_examples=300)
+@MANY_EXAMPLES
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
 def test_any_text_is_coded_as_the_library_codes_it(name, texts):
     assert_as_library(name, texts)

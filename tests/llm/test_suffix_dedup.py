@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from stockflow.llm import queries
@@ -12,7 +12,17 @@ from stockflow.llm.repeat_groups import repeat_groups
 from stockflow.llm.suffix_array import SuffixArray
 from stockflow.llm.suffix_dedup import remove_repeated_bytes
 from stockflow.llm.texts import Texts
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, numbered, prose, repeated_places, runs, table_rows
+from tests.llm.support import (
+    DOCUMENTS,
+    MANY_EXAMPLES,
+    ODD_TEXTS,
+    by_id,
+    numbered,
+    prose,
+    repeated_places,
+    runs,
+    table_rows,
+)
 
 
 def expected_results(texts, length):
@@ -43,7 +53,7 @@ def maximal_repeats(texts, shortest):
     }
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@MANY_EXAMPLES
 @given(st.lists(st.text("ab\0", max_size=30), min_size=1, max_size=5), st.integers(1, 5))
 def test_the_interval_scan_gives_each_maximal_repeat_with_all_occurrences(texts, shortest):
     suffixes = SuffixArray.of(Texts.of(pa.array(texts)), shortest)
