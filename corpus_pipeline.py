@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 2048
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is more likely than not in one of the languages that `lang` names.
+    """Keep the documents for which one of the languages in `lang` is more probable than all others together.
 
     Texts that are null, have no letter or tie between languages go; so do all if no row has a label.
     A row is judged by its text alone, so other nulls and repeated rows stay.
