@@ -71,7 +71,7 @@ def all_layers_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     layers = inputs.empty_layers()
-    with layers.follow(inputs.topic(), seed_versions(inputs.products()), timedelta(milliseconds=200)) as streams:
+    with layers.follow(inputs.topic(), seed_versions(inputs.products()), timedelta(seconds=1)) as streams:
         streams.settle()
     stock = priced_stock(layers.stock_levels.read(), layers.dim_product.read())
     return stock.withColumn("is_low", F.coalesce(F.col("quantity_on_hand") < LOW_STOCK_UNITS, F.lit(False)))
