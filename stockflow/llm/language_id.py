@@ -25,6 +25,9 @@ from stockflow.operators.keys import top_per_key
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
+# What a byte of random Base64 costs. Prose in a learned language takes two to four bits.
+FOREIGN_BITS_PER_BYTE = 6.0
+
 
 class _Costs(NamedTuple):
     """Code lengths in bits, by sorted keys. A last key that matches nothing ends the list."""
@@ -130,15 +133,18 @@ class LanguageIdentifier:
         return np.column_stack([sums(of_grams[places], texts.bounds) for of_grams in lengths])
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Add `lang_pred` and `score`, its posterior probability among equally likely languages, from `text` alone.
+        """Add `lang_pred`, `score` and `bits_per_byte`, from `text` alone.
+
+        The score is the language's posterior probability among those learned, all equally likely. A
+        foreign text gets the nearest of them, often with a high score, so only the length of its code
+        gives it away. A tie goes to the first name.
 
-        A text that is null or has no letter gets `und` and 0, as do all if no language was learned. One in
-        a foreign language gets the nearest, and a tie goes to the first name. Rows are independent, repeated
-        or not, and nothing is shuffled. Other columns pass through, unless a result has their name. No rows
-        give no rows. A task needs memory in proportion to its longest text.
+        A text that is null or has no letter gets `und`, 0 and null, as do all if no language was learned.
+        Rows are independent, repeated or not, and nothing is shuffled. Other columns pass through, unless
+        a result has their name. No rows give no rows. A task needs memory in proportion to its longest text.
         """
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
         def best_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 for rows in text_portions(texts, 4 * PORTION_BYTES):
@@ -148,17 +154,30 @@ class LanguageIdentifier:
         return with_fields(documents, best_language(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), len(self.matchers)), np.zeros(len(texts))
+        best, (scores, rates) = np.full(len(texts), len(self.matchers)), np.zeros((2, len(texts)))
         if self.matchers:
-            given = texts.is_valid().to_numpy(zero_copy_only=False)
-            bits = self.code_lengths(Texts.of(texts))[given]
+            given, contents = texts.is_valid().to_numpy(zero_copy_only=False), Texts.of(texts)
+            bits = self.code_lengths(contents)[given]
             best[given] = bits.argmin(axis=1)
             scores[given] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        names = pa.array([*self.matchers, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
-
-
-def keep_identified(documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows whose language is determined, and more probable than `min_score`."""
+            rates[given] = bits.min(axis=1) / contents.lengths[given]
+        fields = {
+            "lang_pred": pa.array([*self.matchers, UNDETERMINED]).take(best),
+            "score": scores,
+            "bits_per_byte": pa.array(rates, mask=best == len(self.matchers)),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+
+def keep_identified(
+    documents: DataFrame,
+    identifier: LanguageIdentifier,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = FOREIGN_BITS_PER_BYTE,
+) -> DataFrame:
+    """The unchanged rows whose language is more probable than `min_score` and codes them within `max_bits_per_byte`.
+
+    The first test rejects what is undetermined or ambiguous, the second foreign scripts and encoded data.
+    """
     judged = identifier.identify(documents.select(F.struct("*").alias("row"), "text"))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > min_score)).select("row.*")
+    return judged.where((F.col("score") > min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)).select("row.*")

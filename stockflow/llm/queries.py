@@ -90,7 +90,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from the labels of three quarters of them."""
     documents = _table(spark, folder, "documents").withColumn("held_out", _is_held_out(folds=4))
     identifier = LanguageIdentifier.fit(documents.where(~F.col("held_out")))
-    return identifier.identify(documents).select("doc_id", "held_out", "lang_pred", "score")
+    return identifier.identify(documents).select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import base64
 import math
 import random
 import zlib
@@ -65,6 +66,25 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert sorted(keep_identified(documents, identifier).drop("text").collect()) == [(at, "old", 5) for at in (4, 5, 6)]
 
 
+def test_texts_that_no_language_compresses_are_rejected_however_sure_the_choice_is(spark, sample):
+    documents = spark.read.parquet(f"{sample.folder}/documents.parquet")
+    identifier = LanguageIdentifier.fit(documents)
+    # Random bytes, made up for the test.
+    encoded = base64.b64encode(random.Random(7).randbytes(300)).decode()
+    foreign = numbered(spark, ["Сегодня на складе пересчитали весь товар.", "今天仓库清点了所有的货物。", encoded])
+    assert all(row.score > 0.5 and row.bits_per_byte > 8 for row in identifier.identify(foreign).collect())
+    assert keep_identified(foreign, identifier).isEmpty()
+    assert keep_identified(documents, identifier).count() >= 0.995 * documents.count()
+
+
+def test_bits_per_byte_is_the_code_length_in_the_best_language(spark):
+    training = {"a": "abab cab", "b": "déd bed"}
+    identifier = LanguageIdentifier.fit(spark.createDataFrame(training.items(), LABELLED))
+    rows = identifier.identify(numbered(spark, ["cab ab", "bédé", None, "12"])).orderBy("doc_id").collect()
+    expected = [code_length([training["a"]], "cab ab", 3) / 6, code_length([training["b"]], "bédé", 3) / 6, None, None]
+    assert [row.bits_per_byte for row in rows] == pytest.approx(expected)
+
+
 def test_the_sample_is_bounded_per_language(spark):
     labelled = [("many", f"{letter}x") for letter in "abcdefgh"] + [("few", "z")]
     identifier = LanguageIdentifier.fit(spark.createDataFrame(labelled, LABELLED), order=0, texts_per_language=3)
@@ -73,7 +93,7 @@ def test_the_sample_is_bounded_per_language(spark):
 
 def test_without_labels_every_language_is_undetermined(spark):
     identifier = LanguageIdentifier.fit(spark.createDataFrame([], LABELLED))
-    assert identifier.identify(numbered(spark, ["word"])).collect() == [(0, "word", "und", 0)]
+    assert identifier.identify(numbered(spark, ["word"])).collect() == [(0, "word", "und", 0, None)]
     assert identifier.identify(numbered(spark, [])).collect() == []
 
 
