@@ -1,43 +1,57 @@
 """List the maximal repeats of a corpus at their full length, each with all of its occurrences.
 
 `suffix_dedup` finds where repeats start, but sees a long one only segment by segment. Here the
-suffixes at the true starts are sorted whole, as a sparse suffix array, and scanned in the same way.
+suffixes at the true starts are sorted whole, as one sparse suffix array over the cluster. It is
+scanned in blocks, and the intervals that reach beyond a block are completed in ever wider ones.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.frames import cut_from, settle
-from stockflow.llm.suffix_array import BORDER, Repeat, scan_intervals
+from stockflow.llm.frames import cut_from, map_groups, settle, settled
+from stockflow.llm.suffix_array import BEFORE_ALL, BORDER, scan_intervals
 from stockflow.llm.suffix_dedup import repeat_starts
+from stockflow.operators.keys import stack
+from stockflow.session import parallel_parts
 
-_INTERVALS = "length long, first long, last long"
+_STEPS = "place long, depth long, differs boolean"
+# A finished interval is a step together with the place at which it ends.
+_SCANNED = f"{_STEPS}, last long"
+_SCANNED_TYPE = pa.struct({"place": pa.int64(), "depth": pa.int64(), "differs": pa.bool_(), "last": pa.int64()})
 
 
-def repeat_groups(documents: DataFrame, length: int = 400, crowd: int = 2000) -> DataFrame:
+@settled
+def repeat_groups(documents: DataFrame, length: int = 400, crowd: int = 2000, block: int = 2000) -> DataFrame:
     """(repeat_id, length, doc_id, start) for every occurrence of every maximal repeat of `length` bytes or more.
 
     A repeat is maximal if it would lose an occurrence by growing at either end; `repeat_id` is the MD5
-    of its bytes. Together the repeats cover what `remove_repeated_bytes` removes, and odd rows count
-    as they do there. Exact copies are sorted once. The different continuations of one passage stream
-    through one task, and make a list that grows faster than their number, so drop near copies first.
+    of its bytes. Together the repeats cover what `remove_repeated_bytes` removes, and odd rows and
+    `crowd` count as they do there. However many documents share a passage, they are scanned and listed
+    `block` at a time, which changes no result. Near copies make many nested repeats, so drop them first.
     """
+    if block < 2:
+        raise ValueError("a block has at least two suffixes")
     suffixes = _left_diverse_suffixes(repeat_starts(documents, length, crowd), length)
-    distinct = suffixes.groupBy("head", "suffix").agg(F.count("*").alias("copies"), _sole_preceding())
-    ordered = distinct.repartition("head").sortWithinPartitions("suffix")
-    ordered = settle(ordered.withColumn("place", F.monotonically_increasing_id()))
-    scan = partial(_intervals, shortest=length)
-    repeats = ordered.repartition("head").sortWithinPartitions("place").mapInArrow(scan, _INTERVALS)
-    members = repeats.select("length", F.explode(F.sequence("first", F.col("last") - 1)).alias("place"))
-    repeat_id, digest = F.md5(F.substring("suffix", 1, "length")).alias("repeat_id"), F.md5("suffix").alias("digest")
-    named = members.join(ordered, "place").select(repeat_id, "length", digest)
-    return named.join(suffixes.select("doc_id", "start", digest), "digest").drop("digest")
+    array, size = _numbered(suffixes.groupBy("suffix").agg(F.count("*").alias("copies"), _sole_preceding()))
+    intervals = _maximal_intervals(_steps(array, block, length), size, block)
+
+    repeat_id = F.md5(F.substring("suffix", 1, "depth")).alias("repeat_id")
+    repeats = intervals.join(array, "place").select(repeat_id, F.col("depth").alias("length"), "place", "last")
+    parts = repeats.withColumn("place", F.explode(F.sequence("place", F.col("last") - 1, F.lit(block))))
+    places = F.sequence("place", F.least("last", F.col("place") + block) - 1)
+    # With a stated number of partitions, Spark does not merge these few rows into one task before they multiply.
+    members = parts.repartition(parallel_parts(parts.sparkSession), "place").withColumn("place", F.explode(places))
+    digest = F.md5("suffix").alias("digest")
+    named = members.join(array.where(~F.col("is_twin")).select("place", digest), "place")
+    return named.join(suffixes.select("doc_id", "start", digest), "digest").select(
+        "repeat_id", "length", "doc_id", "start"
+    )
 
 
 def _left_diverse_suffixes(marked: DataFrame, length: int) -> DataFrame:
@@ -67,19 +81,66 @@ def _sole_preceding() -> Column:
     return F.when(F.min("preceding") == F.max("preceding"), F.min("preceding")).otherwise(BORDER).alias("preceding")
 
 
-def _intervals(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for repeats in batched(scan_intervals(_steps(rows, shortest)), 10_000):
-        yield pa.record_batch(list(zip(*repeats)), Repeat._fields)
-
-
-def _steps(rows: Iterator[dict], shortest: int) -> Iterator[tuple[int, int, bool]]:
-    for row, following in pairwise(chain(rows, [{"suffix": b"", "preceding": BORDER}])):
-        is_diverse = row["preceding"] == BORDER
-        if row["copies"] > 1:
-            yield row["place"], len(row["suffix"]), is_diverse
-        size = min(len(row["suffix"]), len(following["suffix"]))
-        unequal = np.frombuffer(row["suffix"], np.uint8, size) != np.frombuffer(following["suffix"], np.uint8, size)
-        common = int(np.append(unequal, True).argmax())
-        differs = is_diverse or row["preceding"] != following["preceding"]
-        yield row["place"], common if common >= shortest else 0, differs
+def _numbered(distinct: DataFrame) -> tuple[DataFrame, int]:
+    """The suffixes with their `place` in sorted order, and their number. One twin stands for all copies of one."""
+    twins = F.explode(F.array_distinct(F.array(F.lit(False), F.col("copies") > 1))).alias("is_twin")
+    ordered = settle(distinct).repartitionByRange("suffix").sortWithinPartitions("suffix")
+    ordered = ordered.select("suffix", "preceding", twins)
+    ordered = settle(ordered.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    # One row per partition, within which the ids have no gaps.
+    parts = sorted(ordered.groupBy("part").agg(F.min("place"), F.count("*")).collect())
+    before = list(accumulate((size for *_, size in parts), initial=0))
+    shifts = [(part, start - first) for (part, first, _), start in zip(parts, before)]
+    shifted = ordered.join(F.broadcast(ordered.sparkSession.createDataFrame(shifts, "part int, shift long")), "part")
+    return shifted.withColumn("place", F.col("place") + F.col("shift")).drop("part", "shift"), before[-1]
+
+
+def _steps(array: DataFrame, block: int, shortest: int) -> DataFrame:
+    """The step from each suffix to the next. A block's first suffix also goes to the block before it."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            rows, steps = rows[-1:] + batch.to_pylist(), []
+            for row, following in pairwise(rows):
+                if row["block"] == following["block"]:
+                    common = _common_prefix(row["suffix"], following["suffix"])
+                    differs = row["preceding"] == BORDER or row["preceding"] != following["preceding"]
+                    steps.append((row["place"], common if common >= shortest else 0, differs, None))
+            yield pa.RecordBatch.from_struct_array(pa.array(steps, _SCANNED_TYPE))
+
+    blocks = F.array_distinct(F.array(_block_of(F.col("place") - 1, block), _block_of(F.col("place"), block)))
+    dealt = array.select("place", "suffix", "preceding", F.explode(blocks).alias("block"))
+    return dealt.repartition("block").sortWithinPartitions("block", "place").mapInArrow(compare, _SCANNED).drop("last")
+
+
+def _maximal_intervals(steps: DataFrame, size: int, block: int) -> DataFrame:
+    """(place, depth, last) of the maximal repeats. A block passes on at most two steps of each depth."""
+    steps = steps.union(steps.sparkSession.createDataFrame([BEFORE_ALL, (size - 1, 0, False)], _STEPS))
+    finished, width = [], 1
+    while not finished or width < size:
+        width *= block
+        dealt = steps.withColumn("block", _block_of(F.col("place"), width))
+        scanned = settle(map_groups(dealt, "block", _scan, _SCANNED))
+        finished.append(scanned.where(F.col("last").isNotNull()).drop("differs"))
+        steps = scanned.where(F.col("last").isNull()).drop("last")
+    return stack(finished)
+
+
+def _scan(batch: pa.RecordBatch, blocks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    steps = list(zip(*(batch[name].to_pylist() for name in ("place", "depth", "differs"))))
+    rows, unfinished = [], []
+    for start, end in pairwise(blocks):
+        repeats = scan_intervals(sorted(steps[start:end]), unfinished)
+        rows += [(first, length, True, last) for length, first, last in repeats]
+    rows += [(*step, None) for step in unfinished]
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, _SCANNED_TYPE))
+
+
+def _block_of(place: Column, width: int) -> Column:
+    return F.floor(F.greatest(place, F.lit(0)) / width)
+
+
+def _common_prefix(one: bytes, other: bytes) -> int:
+    size = min(len(one), len(other))
+    return int(np.append(np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size), True).argmax())

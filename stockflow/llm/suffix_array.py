@@ -6,6 +6,7 @@ enhanced suffix arrays" (2004).
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,11 @@ from stockflow.llm.texts import Texts
 
 BORDER = 0
 
+type Step = tuple[int, int, bool]
+"""A suffix's place, the prefix length that it shares with the next, and whether the two follow different symbols."""
+
+BEFORE_ALL: Step = (-1, 0, False)
+
 
 class Repeat(NamedTuple):
     """A string of `length` bytes that begins the suffixes from `first` up to `last`, and no others."""
@@ -63,28 +69,35 @@ class SuffixArray:
         # Most subtrees lie inside a longer repeat and follow one symbol throughout, so they need no visit.
         subtree = np.cumsum(depths == 0) - (depths == 0)
         visited = np.flatnonzero(np.isin(subtree, subtree[differs]))
-        return scan_intervals(zip(visited.tolist(), depths[visited].tolist(), differs[visited].tolist()))
+        steps = zip(visited.tolist(), depths[visited].tolist(), differs[visited].tolist())
+        return scan_intervals(chain([BEFORE_ALL], steps), unfinished=[])
 
 
-def scan_intervals(steps: Iterable[tuple[int, int, bool]]) -> Iterator[Repeat]:
+def scan_intervals(steps: Iterable[Step], unfinished: list[Step]) -> Iterator[Repeat]:
     """Walk the tree of common-prefix intervals with a stack, and yield the maximal ones, children first.
 
-    A step has a suffix's place, the prefix length that it shares with the next, and whether the two
-    follow different symbols. Every interval is maximal to the right. It is so to the left if any of
-    its steps differs, which a parent inherits from its children.
+    Every interval is maximal to the right. It is so to the left if any of its steps differs, which a
+    parent inherits from its children.
+
+    The steps may be any stretch of an array. An interval that reaches one of its ends is added to
+    `unfinished` as a single step, and a scan over those of neighbouring stretches completes it.
     """
-    stack = [(0, 0, False)]
+    stack = []
     for at, depth, differs in steps:
         first, diverse = at, False
-        while depth < stack[-1][0]:
-            length, first, diverse_before = stack.pop()
+        while stack and depth < stack[-1][1]:
+            first, length, diverse_before = stack.pop()
             diverse |= diverse_before
-            if diverse:
+            if not stack:
+                unfinished.append((first, length, diverse))
+                first, diverse = at, False
+            elif diverse:
                 yield Repeat(length, first, at + 1)
-        if depth == stack[-1][0]:
-            _, first, diverse_before = stack.pop()
+        if stack and depth == stack[-1][1]:
+            first, _, diverse_before = stack.pop()
             diverse |= diverse_before
-        stack.append((depth, first, diverse or differs))
+        stack.append((first, depth, diverse or differs))
+    unfinished += stack
 
 
 def _doubled(names: np.ndarray, span: int) -> np.ndarray:

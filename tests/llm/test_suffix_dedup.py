@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from stockflow.llm import queries
 from stockflow.llm.repeat_groups import repeat_groups
-from stockflow.llm.suffix_array import SuffixArray
+from stockflow.llm.suffix_array import BEFORE_ALL, SuffixArray, scan_intervals
 from stockflow.llm.suffix_dedup import remove_repeated_bytes
 from stockflow.llm.texts import Texts
 from tests.llm.support import (
@@ -65,6 +66,19 @@ def test_the_interval_scan_gives_each_maximal_repeat_with_all_occurrences(texts,
     assert sorted(found) == sorted(maximal_repeats(texts, shortest).items())
 
 
+@MANY_EXAMPLES
+@given(st.lists(st.tuples(st.integers(0, 4), st.booleans()), max_size=60), st.integers(1, 20))
+def test_scanning_in_blocks_gives_the_same_intervals_and_passes_few_steps_on(links, block):
+    steps = [BEFORE_ALL, *((at, *link) for at, link in enumerate([*links, (0, False)]))]
+    found, passed_on = [], []
+    for stretch in batched(steps, block):
+        unfinished = []
+        found += scan_intervals(stretch, unfinished)
+        assert len(unfinished) < 2 * len({depth for _, depth, _ in stretch})
+        passed_on += unfinished
+    assert sorted([*found, *scan_intervals(passed_on, [])]) == sorted(scan_intervals(steps, []))
+
+
 @pytest.mark.parametrize(("length", "letters", "crowd"), [(1, "abcdefgh", 99), (6, "abcé ", 999), (12, "ab", 3)])
 def test_texts_from_few_letters_lose_what_brute_force_finds(spark, distributed, length, letters, crowd):
     chance = random.Random(length)
@@ -83,12 +97,14 @@ def test_passages_around_the_length_periodic_text_and_a_long_text(spark, crowd):
     assert_as_brute_force(spark, texts, 400, crowd=crowd)
 
 
-def test_groups_list_all_occurrences_and_cover_what_is_removed(spark):
+@pytest.mark.parametrize("block", [7, 2000])
+def test_groups_list_all_occurrences_and_cover_what_is_removed(spark, distributed, block):
     chance = random.Random(4)
     texts = ["".join(chance.choices("abc", k=150)) for _ in range(20)]
-    texts += [texts[0], "ab" * 40]
+    texts += [texts[0], "ab" * 40, texts[0]]
+    texts += [f"{chance.choice('xyz')}a common passage{''.join(chance.choices('de', k=8))}" for _ in range(150)]
     groups, covered = defaultdict(list), [[False] * len(text) for text in texts]
-    for row in repeat_groups(numbered(spark, texts), length=8).collect():
+    for row in repeat_groups(numbered(spark, texts), length=8, block=block).collect():
         groups[row.repeat_id, texts[row.doc_id][row.start :][: row.length]].append((row.doc_id, row.start))
         covered[row.doc_id][row.start : row.start + row.length] = [True] * row.length
     assert covered == repeated_places(texts, 8)
