@@ -20,11 +20,17 @@ ROW_KEY_SCHEMA = "id_key long, text_key long"
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default, Spark leaves a join's hot key in one task if the next step groups by that key.
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, free the shuffle files that led to them, and go on from the copy."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    """Write `rows` to the shared folder, free the shuffle files that led to them, and go on from the copy.
+
+    The hot keys of the joins on the way are split over tasks, unless the session has turned that off.
+    """
+    spark = rows.sparkSession
+    with session_settings(spark, {**_FREE_SHUFFLES, _SPLIT_HOT_KEYS: spark.conf.get(_SPLIT_HOT_KEYS, "true")}):
         return materialize(rows)
 
 
