@@ -12,8 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow import folders
 from stockflow.functions.clock import interval_text
 from stockflow.scratch import scratch_scope
+from stockflow.session import session_settings
 from stockflow.sources.tables import KeyedTable, Table
 
+# On a mounted disk, Spark's default way of renaming a checkpoint file starts several processes. This one starts none.
+_RENAMER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -44,8 +49,9 @@ def start_batches(
     stream: DataFrame, options: StreamOptions, store: Callable[[Batch], None], mode: str = "append"
 ) -> StreamingQuery:
     """Hand each micro-batch to `store`. After a failure it gets the batch again, and must end up with the same."""
+    spark = stream.sparkSession
     # Spark logs a batch's offsets before it runs it.
-    begun = folders.matching_names(stream.sparkSession, f"{options.checkpoint}/offsets/*")
+    begun = folders.matching_names(spark, f"{options.checkpoint}/offsets/*")
 
     def handle(rows: DataFrame, number: int) -> None:
         with scratch_scope():
@@ -58,7 +64,10 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(options.interval))
-    return writer.start(queryName=options.checkpoint, checkpointLocation=options.checkpoint)
+    is_mounted = folders.qualified(spark, options.checkpoint).startswith("file:")
+    settings = {_RENAMER_SETTING: spark.conf.get(_RENAMER_SETTING, _PLAIN_RENAMER)} if is_mounted else {}
+    with session_settings(spark, settings):
+        return writer.start(queryName=options.checkpoint, checkpointLocation=options.checkpoint)
 
 
 def start_appending(stream: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
