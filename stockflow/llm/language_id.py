@@ -25,8 +25,8 @@ from stockflow.operators.keys import top_per_key
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
-# What a byte of random Base64 costs. Prose in a learned language takes two to four bits.
-FOREIGN_BITS_PER_BYTE = 6.0
+# Beyond this, the code is longer than the text. Prose that is unlike the training texts can come close to it.
+FOREIGN_BITS_PER_BYTE = 8.0
 
 
 class _Costs(NamedTuple):

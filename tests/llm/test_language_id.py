@@ -74,7 +74,9 @@ def test_texts_that_no_language_compresses_are_rejected_however_sure_the_choice_
     foreign = numbered(spark, ["Сегодня на складе пересчитали весь товар.", "今天仓库清点了所有的货物。", encoded])
     assert all(row.score > 0.5 and row.bits_per_byte > 8 for row in identifier.identify(foreign).collect())
     assert keep_identified(foreign, identifier).isEmpty()
-    assert keep_identified(documents, identifier).count() >= 0.995 * documents.count()
+    assert keep_identified(documents, identifier).count() == documents.count()
+    unfamiliar = "The committee reviewed the proposal yesterday and decided that further work would be required."
+    assert keep_identified(numbered(spark, [unfamiliar]), identifier).count() == 1
 
 
 def test_bits_per_byte_is_the_code_length_in_the_best_language(spark):
