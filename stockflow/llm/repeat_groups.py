@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.frames import cut_from, map_groups, settle, settled
+from stockflow.llm.frames import cut_from, map_groups, settle
 from stockflow.llm.suffix_array import BEFORE_ALL, BORDER, scan_intervals
 from stockflow.llm.suffix_dedup import repeat_starts
 from stockflow.operators.keys import stack
@@ -26,14 +26,16 @@ _SCANNED = f"{_STEPS}, last long"
 _SCANNED_TYPE = pa.struct({"place": pa.int64(), "depth": pa.int64(), "differs": pa.bool_(), "last": pa.int64()})
 
 
-@settled
 def repeat_groups(documents: DataFrame, length: int = 400, crowd: int = 2000, block: int = 2000) -> DataFrame:
     """(repeat_id, length, doc_id, start) for every occurrence of every maximal repeat of `length` bytes or more.
 
     A repeat is maximal if it would lose an occurrence by growing at either end; `repeat_id` is the MD5
     of its bytes. Together the repeats cover what `remove_repeated_bytes` removes, and odd rows and
     `crowd` count as they do there. However many documents share a passage, they are scanned and listed
-    `block` at a time, which changes no result. Near copies make many nested repeats, so drop them first.
+    `block` at a time, which changes no result.
+
+    The list can outgrow the corpus: near copies make many nested repeats, and one word written n times
+    in a row has about n * n / 2 occurrences of them. Drop such texts first.
     """
     if block < 2:
         raise ValueError("a block has at least two suffixes")
