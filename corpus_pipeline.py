@@ -29,7 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents for which one of the languages in `lang` is more probable than all others together.
 
     Texts that are null, have no letter or tie between languages go; so do all if no row has a label.
-    Foreign scripts, keys and other noise go because even their best language fails to compress them.
+    Foreign scripts and encoded data go because even their best language fails to compress them.
     A row is judged by its text alone, so other nulls and repeated rows stay.
     """
     return keep_identified(docs, LanguageIdentifier.fit(docs), min_score=0.5)
