@@ -96,6 +96,26 @@ def test_exact_cleaning_knows_old_ids_without_reading_the_clean_table(spark, lay
     assert values(spark.read.parquet(layers.clean.path), "quantity_change") == [(1,), (3,)]
 
 
+def test_exact_cleaning_reads_and_shuffles_a_batch_once_and_thins_it_out_before(spark, layers, capsys):
+    layers.bronze.append(bronze(spark, movement(2, at(hours=1), event_id="twice"), movement(1, event_id="twice")))
+    query = silver.start_exact_clean(layers.bronze.stream(), layers.clean, layers.options("clean"))
+    finish(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "row_number(), 1, Partial" in plan.partition("Exchange")[2]
+    assert values(layers.clean.read(), "quantity_change") == [(1,)]
+
+
+def test_a_recovered_event_hides_deliveries_of_the_same_batch_and_of_later_ones(spark, layers):
+    layers.recovered.append(events(spark, *(movement(9, at(days=1), event_id=name) for name in ("now", "later"))))
+    for delivery in ([movement(1, event_id="now"), movement(2)], [movement(3, event_id="later"), movement(4)]):
+        layers.bronze.append(bronze(spark, *delivery))
+        options = layers.options("clean")
+        finish(silver.start_exact_clean(layers.bronze.stream(), layers.clean, options, layers.recovered.stream()))
+    assert values(layers.clean.read(), "quantity_change") == [(2,), (4,)]
+
+
 def test_events_that_a_watermark_drops_are_logged(spark, layers, caplog):
     with progress_log(spark):
         for delivery in ([movement(1, at(days=1))], [movement(2), movement(3)]):
