@@ -4,6 +4,7 @@ import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -27,6 +28,27 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def test_rows_are_appended_with_plain_instants_and_no_dictionary_of_ids_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    rows = bronze(session, *(movement(1, event_id="again") for _ in range(50))).coalesce(1)
+    Table(session, str(tmp_path), schemas.BRONZE).append(rows)
+    (path,) = files_under(tmp_path)
+    stored = {part["path_in_schema"]: part for part in pq.read_metadata(path).row_group(0).to_dict()["columns"]}
+    assert stored["kafka_timestamp"]["physical_type"] == "INT64"
+    assert stored["event_type"]["has_dictionary_page"] and not stored["event_id"]["has_dictionary_page"]
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("weeks", [3, 20])
+def test_a_task_with_weeks_in_any_order_writes_one_file_for_each(spark, tmp_path, weeks):
+    rows = bronze(spark, *(movement(number, at(weeks=number % weeks)) for number in range(60))).coalesce(1)
+    table = Table(spark, str(tmp_path), schemas.BRONZE)
+    table.append(rows)
+    assert len(files_under(tmp_path)) == len(table.partitions()) == weeks
+    assert sorted(values(table.read(), "quantity_change")) == [(number,) for number in range(60)]
+
+
 def test_an_unwritten_table_is_empty_if_it_is_declared(spark, table):
     rows = Table(spark, table.path, schemas.CLEAN).read()
     assert (rows.schema, rows.count()) == (schemas.CLEAN, 0)
