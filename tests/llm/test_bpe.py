@@ -3,6 +3,8 @@ import json
 import os
 import random
 from functools import cache
+from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,20 @@ def test_all_early_characters_and_very_long_words(name):
     assert_as_library(name, [*texts, "a" * 50_001, "".join(chance.choices("etaoin", k=50_000)), " " * 9000 + "x"])
 
 
+def test_plain_latin_words_are_split_without_a_python_call_for_each(monkeypatch):
+    splitter = codec_and_library(queries.BYTE_VOCABULARY)[0]._splitter
+    pattern = Mock(wraps=splitter._pattern)
+    monkeypatch.setattr(splitter, "_pattern", pattern)
+    assert_as_library(queries.BYTE_VOCABULARY, ["Señor Weiß paid 12.50,\n\n  twice (2×): ½ off, it's said. "])
+    assert [call.args for call in pattern.findall.call_args_list] == [(" it's",)]
+
+
+def test_every_order_of_the_kinds_of_characters_is_split_as_the_pattern_splits_it():
+    splitter = codec_and_library(queries.BYTE_VOCABULARY)[0]._splitter
+    texts = ["".join(letters) for size in range(6) for letters in product("sñ1².× \n'\u00a0", repeat=size)]
+    assert to_lists(*splitter.words(pa.array(texts))).to_pylist() == list(map(splitter._pattern.findall, texts))
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(name):
     codec, library = codec_and_library(name)
