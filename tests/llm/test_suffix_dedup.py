@@ -135,6 +135,14 @@ def test_no_documents_give_no_rows(spark):
     assert repeat_groups(numbered(spark, [])).collect() == []
 
 
+def test_the_query_goes_by_bytes_and_not_by_words_and_reports_the_size_of_the_input(spark, tmp_path):
+    short, long = (" ".join(f"{letter}{number:03}" for number in range(80)) for letter in "ab")
+    texts = [f"<{short}>", f"[{short}]", f"<{long}.>", f"[{long}.]"]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_bytes(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_bytes, row.n_removed) for row in rows] == [(401, 0), (401, 0), (402, 400), (402, 400)]
+
+
 def test_the_query_on_the_sample(spark, sample):
     documents = table_rows(sample, "documents")
     results = expected_results([row["text"] for row in documents], 400)
