@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,7 @@ from stockflow.sources.tables import Table
 from stockflow.sources.topics import Topic
 from stockflow.streaming.bronze import start_ingest
 from stockflow.streaming.prices import start_price_history
-from stockflow.streaming.runner import RunningStreams, StreamOptions, finish, running
+from stockflow.streaming.runner import RunningStreams, StreamOptions, finish, layer_by_layer, running
 from stockflow.streaming.silver import start_bounded_clean, start_exact_clean, start_quarantine
 from stockflow.streaming.stock import start_stock_levels
 
@@ -106,13 +105,14 @@ class Layers:
     ) -> Iterator[RunningStreams]:
         """Keep all layers and marts following the topic for as long as the block lasts.
 
-        The progress is that of `catch_up`, so either can take over from the other.
+        The block begins when the first batch of waiting messages is clean. The progress is that of
+        `catch_up`, so either can take over from the other.
         """
         self._seed(starting_versions)
         self.publish()
         ingest = start_ingest(topic, self.bronze, self.options("bronze", interval))
-        later = chain(self._start_silver(self.bronze.stream(), interval), self._start_gold(interval))
-        with running(chain([ingest], later)) as streams:
+        later = self._start_silver(self.bronze.stream(), interval), self._start_gold(interval)
+        with running(layer_by_layer([ingest], *later)) as streams:
             yield streams
 
     def check(self) -> DataFrame:

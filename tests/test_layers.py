@@ -1,5 +1,6 @@
 """All layers together, and the checks over them."""
 
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from stockflow.jobs.quality import exit_status, failures
 from stockflow.layers import Layers, Policy, gated_build
 from stockflow.operators.suite import Check, suite_report
 from stockflow.plans.end_to_end import all_layers_catalog
+from stockflow.scratch import materialize
 from stockflow.session import session_settings
 from stockflow.sources.catalog import SCHEMA_SETTINGS
 from stockflow.sources.tables import FORMAT_SETTING
@@ -69,6 +71,27 @@ def test_following_the_topic_keeps_stock_prices_and_alerts_current(spark, layers
     assert stock_of(layers) == [("10001", 11)]
 
 
+@pytest.mark.parametrize("name", ["bronze", "clean"])
+def test_following_takes_a_backlog_whole_although_its_files_appear_one_by_one(spark, layers, topic, monkeypatch, name):
+    table = layers.tables()[name]
+    append = table.append
+
+    def later_week_first(rows):
+        rows, is_later = materialize(rows), F.col("kafka_timestamp") >= at(days=7)
+        append(rows.where(is_later))
+        time.sleep(3)
+        append(rows.where(~is_later))
+
+    monkeypatch.setattr(table, "append", later_week_first)
+    earlier = movement(4, event_id="again"), price_update(2.0)
+    later = movement(99, at(days=8), event_id="again"), price_update(3.0, at(days=8))
+    topic.publish(messages(spark, *earlier, *later))
+    with layers.follow(topic, versions(spark, version(1.0)), timedelta(milliseconds=100)) as streams:
+        streams.settle()
+    assert stock_of(layers) == [("10001", 4)]
+    assert values(layers.dim_product.read().where("is_current"), "unit_price") == [(3.0,)]
+
+
 @pytest.mark.parametrize(("settings", "kept"), [({}, [1, 2, 8]), ({"latenessAllowanceHours": "3"}, [1, 2, 4])])
 def test_the_policy_decides_about_old_repeats_and_very_late_events(spark, layers, settings, kept):
     first_run = movement(1, event_id="old"), movement(2, at(days=9), event_id="recent")
